@@ -45,11 +45,11 @@ def ein_format(ein: ColumnOrName) -> Column:
 
 
 def surrogate_key(*parts: ColumnOrName) -> Column:
-    """A SHA-256 key that depends only on ``parts``.
+    """A 128-bit hash that depends only on ``parts``.
 
     Each part is hashed with its length, so null, empty text and text that contains the separator
     all give different keys.
     """
     texts = [as_column(part).cast("string") for part in parts]
     framed = [F.concat_ws(":", F.length(text).cast("string"), text) for text in texts]
-    return F.sha2(F.concat_ws("|", *framed), 256)
+    return F.md5(F.concat_ws("|", *framed))

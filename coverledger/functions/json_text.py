@@ -27,7 +27,12 @@ def parse_object(body: ColumnOrName, schema: StructType) -> Column:
         ArrayType(StructType([*schema, StructField("_end_of_body", BooleanType())])),
         _STRICT,
     )
-    return F.when(F.get(items, 1)["_end_of_body"], F.get(items, 0).dropFields("_end_of_body"))
+
+    def first_if_marked(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_end_of_body"], F.get(parsed, 0).dropFields("_end_of_body"))
+
+    # Passing the items to a lambda keeps Spark from parsing them again for each use.
+    return F.get(F.transform(F.array(items), first_if_marked), 0)
 
 
 def is_string_map(body: ColumnOrName) -> Column:

@@ -10,9 +10,9 @@ from coverledger.schemas import AMOUNT
 # Money is summed as decimals, so that a total does not depend on how rows are partitioned.
 MONEY_TOTAL = DecimalType(28, 2)
 
-# The types that a text value can have. Their alphabetical order is also narrowest to widest, so
-# the type of a column is the ``max`` of the types of its values.
-INTEGER, REAL, TEXT = "INTEGER", "REAL", "TEXT"
+# The types that a text value can have, from narrowest to widest, and how each is stored.
+SPARK_TYPES = {"INTEGER": "bigint", "REAL": "double", "TEXT": "string"}
+INTEGER, REAL, TEXT = range(len(SPARK_TYPES))
 
 _INTEGER_SHAPE = r"\A *+[+-]?\d++ *\z"
 _REAL_SHAPE = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -61,10 +61,22 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 
 def value_type(text: ColumnOrName) -> Column:
-    """The narrowest of INTEGER, REAL and TEXT that fits the text; null if it is empty."""
+    """The narrowest of INTEGER, REAL and TEXT that fits the text; null if it is empty.
+
+    The type of a whole column is the ``max`` of these.
+    """
     text = as_column(text)
-    return (
-        F.when(text.rlike(_INTEGER_SHAPE), INTEGER)
-        .when(text.rlike(_REAL_SHAPE), REAL)
-        .when(text != "", TEXT)
-    )
+    number_type = F.when(text.rlike(_INTEGER_SHAPE), INTEGER).otherwise(REAL)
+    return F.when(text.rlike(_REAL_SHAPE), number_type).when(text != "", TEXT)
+
+
+def storage_type(text: ColumnOrName) -> Column:
+    """Like :func:`value_type`, but an integer beyond 64 bits is TEXT, so that no digit is lost."""
+    text = as_column(text)
+    too_long = (F.length(text) > 18) & text.rlike(_INTEGER_SHAPE) & text.try_cast("long").isNull()
+    return F.when(too_long, TEXT).otherwise(value_type(text))
+
+
+def type_name(kind: ColumnOrName) -> Column:
+    """The name of a :func:`value_type`. Without any value to go by, that is TEXT."""
+    return F.get(F.lit(list(SPARK_TYPES)), F.coalesce(kind, F.lit(TEXT)))

@@ -12,12 +12,14 @@ from coverledger.plans.ingest import discovery, maintenance, table_load, uploads
 from coverledger.plans.models import anomalies, forecast, titles
 from coverledger.plans.quality import checks, diagnosis, estimates, feeds, monitors, skew
 from coverledger.streaming import claims, coverage, employees, silences
+from coverledger.streaming.runner import StreamJob
 
 Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, list[Job]] = {
     "Loading and merging": [
         full_run.benefits_full_run,
+        runs.employee_etl,
         runs.incremental_etl,
         runs.incremental_etl_run_log,
         runs.incremental_etl_restart,
@@ -40,6 +42,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         exposure.carrier_monthly_costs,
         exposure.gap_exposure,
         exposure.employee_coverage_wait,
+        exposure.expiring_coverage,
     ],
     "Claim costs": [
         spikes.cost_spike_report,
@@ -84,12 +87,14 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         checks.table_profile,
         checks.key_and_null_checks,
         checks.plan_validation_errors,
+        checks.invalid_date_layouts,
         checks.duplicate_claim_ids,
         checks.orphan_company_keys,
         checks.row_count_reconciliation,
         monitors.source_freshness,
         monitors.daily_volume_anomalies,
         monitors.rows_lost_to_marks,
+        monitors.arrival_delays,
         skew.join_fanout,
         skew.partition_skew,
         skew.approx_heavy_keys,
@@ -118,3 +123,15 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for area in JOBS_BY_AREA.values() for job in area}
+
+# The streams that can watch an inbox.
+STREAMS: dict[str, type[StreamJob]] = {
+    "clean_employees": employees.CleanEmployees,
+    "employee_upsert": employees.LatestPeople,
+    "roster_mismatch": employees.RosterMismatch,
+    "dedupe_claims": claims.DistinctClaims,
+    "daily_claim_totals": claims.DailyClaimTotals,
+    "cost_spikes": claims.CostSpikeAlerts,
+    "coverage_gaps": coverage.CoverageGaps,
+    "feed_silences": silences.FeedSilences,
+}

@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 from coverledger.operators.joins import join_lookup
 from coverledger.sources.scratch import materialize
 
-# How many Arrow batches of links a task looks at together, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# How many links a task looks at together, which bounds its memory.
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label nodes with the least node that a chain of links connects them to.
 
     ``links`` has the columns ``a`` and ``b``, of one type; direction does not matter. Returns
     ``node`` and ``component`` for every node that is linked to a different one.
     """
-    links = _simplified(links)
     merges = []
-    while not merges or not links.isEmpty():
-        merges.append(_merge_targets(links, seed=len(merges)))
-        links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
+    for seed in itertools.count():
+        links = _simplified(links)
+        tasks = links.count() // links_per_task + 1
+        merges.append(_merge_targets(links.repartitionByRange(tasks, "a", "b"), seed))
+        if tasks == 1:
+            break
+        links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
 
     # Later passes are smaller, so composing from the last keeps the total work linear.
     roots = merges.pop()
@@ -55,7 +58,7 @@ def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``target`` of lowest rank that any one task finds connected to it.
 
-    Links stay in whichever task has them, so a node with millions of links is no bottleneck.
+    A node's links may lie in many tasks, so one with millions of links is no bottleneck.
     """
     rank_a, rank_b = (F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab")
     ranked = links.select("a", "b", rank_a, rank_b)
@@ -80,7 +83,7 @@ def _proposer():
         return parent
 
     def propose(batches):
-        while chunk := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+        if chunk := list(batches):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
             ranks = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in chunk])
             # Numbering the nodes in order of rank makes the least number the lowest rank.

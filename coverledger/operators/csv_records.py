@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.csv_text import is_blank_line, split_fields, without_bom
 from coverledger.functions.text import safe_name
 from coverledger.operators.joins import join_lookup
+from coverledger.sources.concurrency import spread
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -30,14 +31,17 @@ def records(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFram
     """The lines after each header, less those whose fields are all empty.
 
     Adds the columns of ``file_headers``, ``fields`` and ``well_formed``: whether the line keeps the
-    quoting and is as wide as its header. Only the files in ``file_headers`` are read.
+    quoting and is as wide as its header. No line of a file missing from ``file_headers`` is.
     """
     file_headers = headers(lines) if file_headers is None else file_headers
     as_wide = F.array_size("fields") == F.array_size("header")
+    # Spark copies a plain expression into every filter on its result. It cannot do that with a
+    # generator, so each line is split only once.
+    fields = F.explode(F.array(split_fields("line_text")))
     return (
-        join_lookup(lines.where(~is_blank_line("line_text")), file_headers, ["file_name"], "inner")
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("fields", split_fields("line_text"))
+        join_lookup(spread(lines), file_headers, ["file_name"])
+        .where(~F.col("line_no").eqNullSafe(F.col("header_line_no")) & ~is_blank_line("line_text"))
+        .withColumn("fields", fields)
         .withColumn("well_formed", F.coalesce(as_wide, F.lit(False)))
     )
 

@@ -32,14 +32,22 @@ _BODY = StructType(
 )
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """Call ``number`` for each value of the column ``key``, after a pause of ``wait_seconds``."""
+
+    key: str
+    number: int
+    wait_seconds: float
+
+
 class Provider(Protocol):
     """Something that answers one call for each of many keys."""
 
-    def call(self, requests: DataFrame, key: str, wait_seconds: float) -> DataFrame:
-        """Add ``status_code`` and ``body`` to ``requests``, which has one row per ``key``.
+    def call(self, requests: DataFrame, attempt: Attempt) -> DataFrame:
+        """Add ``status_code`` and ``body`` to ``requests``, which has one row per key.
 
-        The column ``attempt`` is the number of the call. Where it is null no call is due, and the
-        reply is ignored. ``wait_seconds`` is the pause that the service is owed beforehand.
+        A key that has ``succeeded`` needs no call, and its reply is ignored.
         """
 
 
@@ -54,8 +62,8 @@ class ServiceCalls:
     fetch: Callable[[str], tuple[int | None, str | None]]
     concurrency: int = 32
 
-    def call(self, requests: DataFrame, key: str, wait_seconds: float) -> DataFrame:
-        fetch = self.fetch
+    def call(self, requests: DataFrame, attempt: Attempt) -> DataFrame:
+        fetch, key = self.fetch, attempt.key
 
         def reply_to(value):
             try:
@@ -66,11 +74,12 @@ class ServiceCalls:
 
         @F.pandas_udf("status_code int, body string")
         def replies_to(values: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(map(reply_to, values), columns=["status_code", "body"], dtype=object)
+            replies = [reply_to(value) for value in values]
+            return pd.DataFrame(replies, columns=["status_code", "body"], dtype=object)
 
-        due = requests.where(F.col("attempt").isNotNull()).select(key)
-        if wait_seconds and not due.isEmpty():
-            time.sleep(wait_seconds)
+        due = requests.where(~F.col("succeeded")).select(key)
+        if attempt.wait_seconds and not due.isEmpty():
+            time.sleep(attempt.wait_seconds)
         reply = replies_to.asNondeterministic()(key).alias("reply")
         replies = due.repartition(self.concurrency, key).select(key, reply).select(key, "reply.*")
         return requests.join(materialize(replies), key, "left")
@@ -85,8 +94,9 @@ class RecordedReplies:
 
     replies: DataFrame
 
-    def call(self, requests: DataFrame, key: str, wait_seconds: float) -> DataFrame:
-        return join_lookup(requests, self.replies, [key, "attempt"])
+    def call(self, requests: DataFrame, attempt: Attempt) -> DataFrame:
+        recorded = self.replies.where(F.col("attempt") == attempt.number).drop("attempt")
+        return requests.join(recorded, attempt.key, "left")
 
     def after(self, calls: DataFrame, key: str) -> "RecordedReplies":
         """What is left of the recording once each key has had its ``attempts`` in ``calls``."""
@@ -101,7 +111,7 @@ class FixedReply:
 
     body: str
 
-    def call(self, requests: DataFrame, key: str, wait_seconds: float) -> DataFrame:
+    def call(self, requests: DataFrame, attempt: Attempt) -> DataFrame:
         return requests.withColumns({"status_code": F.lit(SUCCESS), "body": F.lit(self.body)})
 
 
@@ -137,13 +147,13 @@ class Enricher:
         progress = keyed.withColumns(
             {"attempts": F.lit(0), "succeeded": F.lit(False), "_answer": F.lit(None).cast("string")}
         )
-        for attempt in range(1, self.attempts + 1):
-            requests = progress.withColumn("attempt", F.when(~F.col("succeeded"), attempt))
-            replies = self.provider.call(requests, self.key, self.backoff_seconds * (attempt - 1))
-            answered = F.col("attempt").isNotNull() & F.col("status_code").eqNullSafe(SUCCESS)
-            progress = replies.select(
+        due = ~F.col("succeeded")
+        answered = due & F.col("status_code").eqNullSafe(SUCCESS)
+        for number in range(1, self.attempts + 1):
+            attempt = Attempt(self.key, number, self.backoff_seconds * (number - 1))
+            progress = self.provider.call(progress, attempt).select(
                 *keyed.columns,
-                F.coalesce("attempt", "attempts").alias("attempts"),
+                F.when(due, number).otherwise(F.col("attempts")).alias("attempts"),
                 (F.col("succeeded") | answered).alias("succeeded"),
                 F.when(answered, F.col("body")).otherwise(F.col("_answer")).alias("_answer"),
             )
@@ -155,22 +165,29 @@ class Enricher:
             "_payload.*",
         )
 
-    def resolve_cached(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Look up the keys of ``rows`` that the store's cache lacks, and cache the successes.
+    def update_cache(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Look up the keys of ``rows`` that the store's cache lacks, and return the new cache.
 
-        Returns the key, ``outcome`` (cached, fetched or failed), the ``attempts`` made this time
-        and the attributes. Failures are not cached, so the next run tries them again.
+        Only successes are cached, so the next run tries the failed keys again.
         """
-        wanted = missing = self.distinct_keys(rows)
+        missing = self.distinct_keys(rows)
         if CACHE_TABLE in draft:
-            missing = wanted.join(draft.read(CACHE_TABLE), self.key, "left_anti")
+            missing = missing.join(draft.read(CACHE_TABLE), self.key, "left_anti")
         fetched = self.resolve(missing).where("succeeded").select(self.key, "attempts", *ATTRIBUTES)
         draft.append(CACHE_TABLE, draft.audited(fetched))
+        return draft.read(CACHE_TABLE)
+
+    def resolve_cached(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Update the cache, and report on each key of ``rows``.
 
+        Returns the key, ``outcome`` (cached, fetched or failed), the ``attempts`` made this time
+        and the attributes.
+        """
+        cache = self.update_cache(draft, rows)
         failed, is_new = F.col("batch_id").isNull(), F.col("batch_id") == draft.version
         outcome = F.when(failed, "failed").when(is_new, "fetched").otherwise("cached")
         attempts = F.when(failed, self.attempts).when(is_new, F.col("attempts")).otherwise(0)
-        return wanted.join(draft.read(CACHE_TABLE), self.key, "left").select(
+        return self.distinct_keys(rows).join(cache, self.key, "left").select(
             self.key, outcome.alias("outcome"), attempts.alias("attempts"), *ATTRIBUTES
         )
 

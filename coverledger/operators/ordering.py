@@ -5,13 +5,14 @@ cut into blocks of about equal size. Windows run inside blocks, and one summary
 carries the result across them.
 """
 
-import json
+import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from coverledger.functions.numbers import or_zero
 
@@ -20,131 +21,123 @@ _MAX_BLOCKS = 50_000
 _PROBES_PER_BLOCK = 20
 
 
+@dataclass(frozen=True)
+class Total:
+    """The sum of ``value`` over a row and all rows before it."""
+
+    value: Column
+
+    def along(self, values: Column) -> Column:
+        return F.sum(values)
+
+    def of_block(self, place: Column, backward: bool) -> Column:
+        return F.sum(self.value)
+
+    def combine(self, in_block: Column, carried: Column) -> Column:
+        return or_zero(in_block) + or_zero(carried)
+
+
+@dataclass(frozen=True)
+class Nearest:
+    """A row's ``value``, or if that is null the nearest non-null one before it."""
+
+    value: Column
+
+    def along(self, values: Column) -> Column:
+        return F.last(values, ignorenulls=True)
+
+    def of_block(self, place: Column, backward: bool) -> Column:
+        last_by = F.min_by if backward else F.max_by
+        return last_by(self.value, F.when(self.value.isNotNull(), place))
+
+    def combine(self, in_block: Column, carried: Column) -> Column:
+        return F.coalesce(in_block, carried)
+
+
 class RowOrder:
-    """The order of ``rows`` by their numeric ``position`` columns, which are unique and not null.
+    """The order of ``rows`` by their numeric ``position`` column, which is unique and not null.
 
     With ``group``, methods can also work within each value of that column, and positions then
-    need only be unique there. A row whose group is null belongs to no group.
+    need only be unique there. A row whose group is null is a group of its own.
 
-    Creating an order probes a bounded number of positions, to place the block edges and to find
-    the groups that are larger than a block. Only those are split. The probes decide how the work
-    is spread and never affect a result, so the order also serves rows derived from ``rows``.
+    Creating an order probes at most a million positions, to place the block edges and to find the
+    groups that are larger than a block. Only those are split. The probes decide how the work is
+    spread and never affect a result, so the order also serves rows derived from ``rows``.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        position: Sequence[str],
-        group: str | None = None,
-        *,
-        row_count: int | None = None,
+        self, rows: DataFrame, position: str, group: str | None = None, row_count: int | None = None
     ):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS) * _PROBES_PER_BLOCK
-        row_count = rows.count() if row_count is None else row_count
-        probed = rows.select(F.struct(*position), F.xxhash64(group or F.lit(0)))
-        probes = probed.sample(min(1.0, wanted / max(row_count, 1)), seed=0).collect()
+        self.row_count = rows.count() if row_count is None else row_count
+        self._position = position
+        self._group = group
 
-        edges = sorted(place for place, _ in probes)[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+        share = min(1.0, blocks * _PROBES_PER_BLOCK / max(self.row_count, 1))
+        probes = rows.select(position, F.xxhash64(group or F.lit(0))).sample(share, 0).collect()
+
+        places = sorted(float(place) for place, _ in probes)
+        edges = dict.fromkeys(places[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]) or [0.0]
+        self._blocks = Bucketizer(
+            splits=[-math.inf, *edges, math.inf], inputCol=position, outputCol="_block"
+        )
         sizes = Counter(group_hash for _, group_hash in probes)
-        self._position = list(position)
-        self._group = group
-        self._block = _edges_passed(F.struct(*position), edges, probed.schema[0].dataType)
         self._crowded = [key for key, size in sizes.items() if size > _PROBES_PER_BLOCK]
 
     def number(self, rows: DataFrame, name: str, *, per_group: bool = False) -> DataFrame:
         """Add ``name``: how many rows come before this one."""
-        return self._scan(
-            rows,
-            name,
-            F.lit(1),
-            F.sum,
-            lambda carried, local: or_zero(carried) + local - 1,
-            per_group=per_group,
-        )
+        counted = self.scan(rows, {name: Total(F.lit(1))}, per_group=per_group)
+        return counted.withColumn(name, F.col(name) - 1)
 
     def number_where(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         """Number all rows, but return only those that meet ``condition``.
 
         Of the other rows, nothing but the position is shuffled.
         """
-        slim = rows.select(*self._position, F.when(condition, F.struct("*")).alias("_row"))
+        slim = rows.select(self._position, F.when(condition, F.struct("*")).alias("_row"))
         return self.number(slim, name).where(F.col("_row").isNotNull()).select("_row.*", name)
 
-    def nearest(
+    def scan(
         self,
         rows: DataFrame,
-        name: str,
-        value: Column,
+        columns: Mapping[str, Total | Nearest],
         *,
         per_group: bool = False,
-        later: bool = False,
+        backward: bool = False,
+        then_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Add ``name``: the row's ``value``, or if that is null the nearest earlier non-null one.
+        """Add or replace ``columns`` in one pass along the order, or against it if ``backward``.
 
-        With ``later``, look ahead instead.
+        Derived rows that share a position are ordered by the ``then_by`` columns.
         """
-        placed = F.when(value.isNotNull(), F.struct(*self._position, value.alias("_value")))
-        return self._scan(
-            rows,
-            name,
-            placed,
-            F.min if later else F.max,
-            lambda carried, local: F.coalesce(value, local["_value"], carried["_value"]),
-            per_group=per_group,
-            direction=F.desc if later else F.asc,
-        )
+        groups, place = [self._group] if per_group else [], [self._position, *then_by]
+        direction = F.desc if backward else F.asc
 
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        *,
-        per_group: bool,
-        direction: Callable[[str], Column] = F.asc,
-    ) -> DataFrame:
-        """Add ``combine`` of the aggregate over earlier blocks and of that in the row's block."""
-        groups = [self._group] if per_group else []
-        if per_group:
-            value = F.when(F.col(self._group).isNotNull(), value)
-
-        def running(*partition: str) -> Column:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, self._position))
-            return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        def window(partition: list, order: list[str], through: int) -> WindowSpec:
+            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, through)
 
         if per_group and not self._crowded:
-            nothing = F.when(F.lit(False), F.col("_local"))
-            scanned = rows.withColumn("_local", running(*groups)).withColumn("_carried", nothing)
+            scanned, so_far = rows, window(groups, place, 0)
+            results = {name: run.along(run.value).over(so_far) for name, run in columns.items()}
         else:
             is_split = F.xxhash64(self._group).isin(self._crowded) if per_group else F.lit(True)
-            blocked = rows.withColumn("_block", F.when(is_split, self._block).otherwise(-1))
-            earlier = (
-                Window.partitionBy(*groups or [F.lit(0)])
-                .orderBy(direction("_block"))
-                .rowsBetween(Window.unboundedPreceding, -1)
-            )
-            carried = (
-                blocked.where(is_split)
-                .groupBy(*groups, "_block")
-                .agg(aggregate(value).alias("_carried"))
-                .withColumn("_carried", aggregate(F.col("_carried")).over(earlier))
-            )
-            scanned = blocked.withColumn("_local", running(*groups, "_block")).join(
-                carried, [*groups, "_block"], "left"
-            )
-        result = scanned.withColumn(name, combine(F.col("_carried"), F.col("_local")))
-        return result.select(*dict.fromkeys([*rows.columns, name]))
-
-
-def _edges_passed(place: Column, edges: list, place_type: DataType) -> Column:
-    """How many of the sorted ``edges`` are at or before ``place``, by binary search."""
-    table = F.from_json(F.lit(json.dumps([edge.asDict() for edge in edges])), ArrayType(place_type))
-    steps = [1 << bit for bit in reversed(range(max(len(edges).bit_length(), 1)))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(table, passed + step - 1) <= place, step).otherwise(0)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+            block_no = F.when(is_split, F.col("_block").cast("int")).otherwise(0)
+            blocked = self._blocks.transform(rows).withColumn("_block", block_no)
+            block = [*groups, "_block"]
+            so_far, earlier = window(block, place, 0), window(groups or [F.lit(0)], ["_block"], -1)
+            summaries, carried, results = [], {}, {}
+            for name, run in columns.items():
+                carry = f"_carried_{name}"
+                summaries.append(run.of_block(F.struct(*place), backward).alias(carry))
+                carried[carry] = run.along(F.col(carry)).over(earlier)
+                results[name] = run.combine(run.along(run.value).over(so_far), F.col(carry))
+            carries = blocked.where(is_split).groupBy(*block).agg(*summaries).withColumns(carried)
+            scanned = blocked.repartition(*block).join(carries, block, "left")
+
+        if per_group:
+            alone = F.col(self._group).isNull()
+            for name, run in columns.items():
+                results[name] = F.when(alone, run.value).otherwise(results[name])
+        return scanned.withColumns(results).select(*dict.fromkeys([*rows.columns, *columns]))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.operators.joins import join_lookup
@@ -10,14 +10,16 @@ from coverledger.operators.joins import join_lookup
 MAX_EDITS = 2
 
 # Up to this many texts, comparing them directly is cheaper than building their signatures.
-_SMALL_BLOCK = 64
+SMALL_BLOCK = 500
 
 # Deletions grow with the square of a text's length, so longer texts are signed by their pieces.
 _SHORT_TEXT = 48
 _PIECE_LENGTH = 12
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
+) -> DataFrame:
     """The pairs of distinct texts of a block whose Levenshtein distance is at most 2.
 
     Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Rows with a null in the
@@ -28,17 +30,20 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     """
     texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
     sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    signatures = F.when(F.col("_size") <= _SMALL_BLOCK, F.array(F.lit(0).cast("bigint")))
-    signed = join_lookup(texts, sizes, block, "inner").select(
-        *block,
-        "_text",
-        F.explode(signatures.otherwise(_signatures(F.col("_text")))).alias("_signature"),
-    )
-    candidates = signed.withColumnRenamed("_text", "text_a").join(
-        signed.withColumnRenamed("_text", "text_b"), ["_signature", *block]
+    texts = join_lookup(texts, sizes, block, "inner")
+    is_small, length = F.col("_size") <= small_block, F.length("_text")
+    # Texts near the length limit get both kinds, so two close texts always have a kind in common.
+    signed = (
+        texts.where(is_small)
+        .withColumn("_signature", F.lit(0))
+        .union(_with_deletions(texts.where(~is_small & (length <= _SHORT_TEXT))))
+        .union(_with_least_pieces(texts.where(~is_small & (length > _SHORT_TEXT - MAX_EDITS))))
     )
+    # Spark's size estimate misses that signing multiplies the rows, so it must not broadcast.
+    side_a, side_b = (signed.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
     return (
-        candidates.where(F.col("text_a") < F.col("text_b"))
+        side_a.join(side_b.hint("merge"), ["_signature", *block])
+        .where(F.col("text_a") < F.col("text_b"))
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .select(*block, "text_a", "text_b", "distance")
@@ -46,44 +51,31 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     )
 
 
-def _signatures(text: Column) -> Column:
-    """Texts near the limit get both kinds, so two close texts always have a kind in common."""
-    length, none = F.length(text), F.array().cast("array<bigint>")
-    return F.concat(
-        F.when(length <= _SHORT_TEXT, _deletions(text)).otherwise(none),
-        F.when(length > _SHORT_TEXT - MAX_EDITS, _least_pieces(text)).otherwise(none),
-    )
-
-
-def _deletions(text: Column) -> Column:
-    """Hashes of the text with up to two characters deleted.
+def _with_deletions(texts: DataFrame) -> DataFrame:
+    """Sign each text with the hashes of what is left after deleting up to two characters.
 
     Deleting the edited characters from two close texts leaves the same text.
     """
-    beyond = F.length(text) + 1
-
-    def without(first: Column, second: Column) -> Column:
-        before = F.substring(text, 1, first - 1)
-        between = F.substring(text, first + 1, second - first - 1)
-        return F.xxhash64(F.concat(before, between, F.substr(text, second + 1)))
-
+    text, first, second = F.col("_text"), F.col("_first"), F.col("_second")
+    before = F.substring(text, 1, first - 1)
+    between = F.substring(text, first + 1, second - first - 1)
     # A position past the end deletes nothing, which gives the variants with fewer deletions.
-    variants = F.transform(
-        F.sequence(F.lit(1), beyond),
-        lambda first: F.transform(
-            F.sequence(first + 1, F.greatest(first + 1, beyond)),
-            lambda second: without(first, second),
-        ),
+    beyond = F.length(text) + 1
+    return (
+        texts.withColumn("_first", F.explode(F.sequence(F.lit(1), beyond)))
+        .withColumn("_second", F.explode(F.sequence(first + 1, F.greatest(first + 1, beyond))))
+        .withColumn("_signature", F.xxhash64(F.concat(before, between, F.substr(text, second + 1))))
+        .drop("_first", "_second")
     )
-    return F.array_distinct(F.flatten(variants))
 
 
-def _least_pieces(text: Column) -> Column:
-    """The least hashes among all overlapping pieces of the text.
+def _with_least_pieces(texts: DataFrame) -> DataFrame:
+    """Sign each text with the least hashes among all its overlapping pieces.
 
     An edit spoils at most as many pieces as a piece is long. With one more than two edits can
     spoil, the least piece that two close texts share is among those of both.
     """
-    starts = F.sequence(F.lit(1), F.length(text) - _PIECE_LENGTH + 1)
-    pieces = F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, _PIECE_LENGTH)))
-    return F.slice(F.sort_array(F.array_distinct(pieces)), 1, MAX_EDITS * _PIECE_LENGTH + 1)
+    starts = F.sequence(F.lit(1), F.length("_text") - _PIECE_LENGTH + 1)
+    pieces = F.transform(starts, lambda at: F.xxhash64(F.substring("_text", at, _PIECE_LENGTH)))
+    least = F.slice(F.sort_array(F.array_distinct(pieces)), 1, MAX_EDITS * _PIECE_LENGTH + 1)
+    return texts.withColumn("_signature", F.explode(least))

@@ -22,13 +22,12 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     )
 
 
-def first_copies(rows: DataFrame, columns: Sequence[str], positions: Sequence[str]) -> DataFrame:
-    """One row per distinct ``columns``, with its least ``positions`` and its ``copies``."""
-    firsts = [F.min(name).alias(name) for name in positions]
+def first_copies(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+    """One row per distinct ``columns``, with its least ``position`` and its ``copies``."""
     return (
         rows.groupBy(*columns)
-        .agg(*firsts, F.count("*").alias("copies"))
-        .select(*positions, *columns, "copies")
+        .agg(F.min(position).alias(position), F.count("*").alias("copies"))
+        .select(position, *columns, "copies")
     )
 
 

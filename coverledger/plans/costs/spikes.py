@@ -12,6 +12,7 @@ from coverledger.operators.joins import join_lookup
 from coverledger.operators.rolling import SpikeRule, daily_totals, episodes, rolling_totals, spikes
 from coverledger.plans.domain import dated_claims, latest_claims
 from coverledger.sources.reports import Report
+from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table, stack
 
@@ -97,7 +98,7 @@ def spike_episodes(
 def spike_top_claims(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Explain each company's latest spike by the largest claims in its window."""
     claims = read_table(spark, data_dir, "claims_raw")
-    latest = (
+    latest = materialize(
         spikes(_daily_costs(claims, _COMPANY), _COMPANY, "service_date", COST_SPIKE)
         .groupBy("company_ein")
         .agg(

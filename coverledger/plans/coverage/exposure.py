@@ -5,21 +5,25 @@ with millions of claims and thousands of plans never pairs them up.
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverledger.functions.dates import days_between, month_start, parse_date
+from coverledger.functions.dates import days_between, days_inclusive, month_start, parse_date
 from coverledger.functions.numbers import or_zero, total_cost
 from coverledger.operators.joins import join_as_of, join_lookup, join_within
 from coverledger.operators.precedence import in_force
 from coverledger.plans.domain import (
     COVER_KEYS,
+    REPORTING_DAY,
     TOLERATED_GAP_DAYS,
+    current_people,
     daily_joiners,
     dated_claims,
     plan_cover,
 )
+from coverledger.sources.scratch import materialize
 from coverledger.sources.tables import read_table
 
 _CLAIM_DAY = (*COVER_KEYS, "service_date")
@@ -33,7 +37,7 @@ def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = _read_claims(spark, data_dir)
     status = _cover_status(_read_spans(spark, data_dir))
     days = claims.select(*_CLAIM_DAY).distinct()
-    uncovered_days = (
+    uncovered_days = materialize(
         join_as_of(days, status, COVER_KEYS, "service_date", "since")
         .select(*_CLAIM_DAY, F.coalesce("status", F.lit("no_plan")).alias("reason"))
         .where(F.col("reason") != "covered")
@@ -122,6 +126,36 @@ def employee_coverage_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expiring_coverage(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DAY, within_days: int = 90
+) -> DataFrame:
+    """Warn of cover that runs out soon with no renewal on file, before it becomes a gap.
+
+    ``resumes_on`` is set if a later plan exists but starts too late. ``employee_count`` is the
+    number of people whose latest row names the company.
+    """
+    resumes_on = F.lead("span_start").over(Window.partitionBy(*COVER_KEYS).orderBy("span_start"))
+    lapse = days_between("last_covered_day", "resumes_on") - 1
+    lapses = (
+        _read_spans(spark, data_dir)
+        .select(
+            *COVER_KEYS,
+            F.col("span_end").alias("last_covered_day"),
+            days_inclusive(F.lit(as_of), "span_end").alias("days_left"),
+            resumes_on.alias("resumes_on"),
+        )
+        .where(F.col("days_left").between(1, within_days))
+        .where(lapse.isNull() | (lapse > TOLERATED_GAP_DAYS))
+    )
+    employees = read_table(spark, data_dir, "employees_raw")
+    staff = (
+        current_people(employees.select("person_id", "file_pos", "company_ein"))
+        .groupBy("company_ein")
+        .agg(F.count("*").alias("employee_count"))
+    )
+    return lapses.join(staff, "company_ein", "left").fillna({"employee_count": 0})
+
+
 def _read_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods of cover, whichever the carrier."""
     cover = replace(plan_cover(read_table(spark, data_dir, "plans_raw")), label=None)

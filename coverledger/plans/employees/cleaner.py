@@ -1,25 +1,29 @@
-"""The steps that turn a batch of raw employee rows into clean rows and a list of errors."""
+"""The steps that turn raw employee rows into clean rows and a list of errors.
+
+``file_pos`` orders the employee file but has holes. ``row_id`` counts its rows from 0.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import parse_timestamp
 from coverledger.functions.identifiers import EMAIL_PATTERN, is_valid_email
 from coverledger.operators.enrichment import Enricher
-from coverledger.operators.ordering import RowOrder
+from coverledger.operators.ordering import Nearest, RowOrder, Total
 from coverledger.operators.validation import Check, error_count, failed_checks
 from coverledger.operators.versions import first_copies
-from coverledger.plans.domain import with_inferred_ein
+from coverledger.plans.domain import recorded_enricher, with_inferred_ein
 from coverledger.schemas import EMPLOYEE
 from coverledger.sources.reports import Report
 from coverledger.sources.scratch import materialize
+from coverledger.sources.tables import read_table
 
 CLEAN_TABLE = "clean_data"
-ERROR_REPORT = Report("validation_errors", omitted=["file_pos"])
+ERROR_REPORT = Report("validation_errors")
 
 
 class Backfill(Enum):
@@ -49,22 +53,16 @@ class CleaningRules:
             Check("start_date", "Invalid date", self.start_time().isNull()),
         ]
 
+    def is_valid(self) -> Column:
+        return error_count(self.checks()) == 0
 
-STRICT_RULES = CleaningRules(drop_duplicates=True, drop_invalid=True, backfill=Backfill.SAME_NAME)
-
-
-@dataclass(frozen=True)
-class CleanBatch:
-    """``checked`` holds the rows that the checks saw, from which ``errors`` and ``clean`` come."""
 
-    checked: DataFrame
-    errors: DataFrame
-    clean: DataFrame
+STRICT_RULES = CleaningRules(drop_duplicates=True, drop_invalid=True, backfill=Backfill.SAME_NAME)
 
 
 @dataclass(frozen=True)
 class EmployeeCleaner:
-    """Infers EINs, drops copies, checks emails and dates, fills titles and enriches, in that order.
+    """Infers EINs, drops copies and invalid rows if the rules say so, fills titles and enriches.
 
     Without a ``lookup`` or an ``enricher``, the step that needs it is left out.
     """
@@ -73,57 +71,104 @@ class EmployeeCleaner:
     enricher: Enricher | None = None
     rules: CleaningRules = CleaningRules()
 
-    def clean(self, employees: DataFrame, order: RowOrder) -> CleanBatch:
-        """Clean rows that have ``file_pos`` and optionally ``row_id``. See :func:`file_order`."""
-        positions = [name for name in ("file_pos", "row_id") if name in employees.columns]
-        columns, checks = [*positions, *EMPLOYEE.names], self.rules.checks()
-        rows = employees.select(*columns)
+    def clean(self, employees: DataFrame, order: RowOrder, taken: Column) -> DataFrame:
+        """Clean the ``taken`` rows of the file whose order is given, and add their ``row_id``."""
+        kept = self.valid(self.repaired(employees.where(taken)))
+        left_out = employees.where(~taken.eqNullSafe(True))
+        if self.rules.drop_duplicates or self.rules.drop_invalid:
+            left_out = employees.join(kept, "file_pos", "left_anti")
+        return self.completed(kept, order, left_out)
+
+    def errors(self, employees: DataFrame, order: RowOrder, taken: Column) -> DataFrame:
+        """The failed checks of the ``taken`` rows: ``row_id``, ``field`` and ``error_reason``."""
+        checked = employees.select("file_pos", "email", "start_date", taken.alias("taken"))
+        invalid = order.number_where(checked, "row_id", F.col("taken") & ~self.rules.is_valid())
+        return failed_checks(invalid, self.rules.checks(), ["row_id"])
+
+    def repaired(self, employees: DataFrame) -> DataFrame:
+        """Infer EINs and, if the rules say so, keep the first of a row's ``copies``."""
+        rows = employees.select("file_pos", *EMPLOYEE.names)
         if self.lookup is not None:
             rows = with_inferred_ein(rows, self.lookup)
         if self.rules.drop_duplicates:
-            rows = first_copies(rows, EMPLOYEE.names, positions)
-        checked = materialize(rows.withColumn("error_count", error_count(checks)))
-
-        kept = checked.where(F.col("error_count") == 0) if self.rules.drop_invalid else checked
-        clean = (
-            fill_titles(kept, order, self.rules.backfill)
-            .withColumn("start_date", self.rules.start_time())
-            .select(*columns, "error_count")
-        )
-        if self.enricher:
-            companies = self.enricher.resolve(self.enricher.distinct_keys(kept))
-            clean = self.enricher.attach(clean, companies)
-        return CleanBatch(checked, failed_checks(checked, checks, positions), clean)
+            rows = materialize(first_copies(rows, EMPLOYEE.names, "file_pos"))
+        return rows
+
+    def valid(self, repaired: DataFrame) -> DataFrame:
+        """The rows that the rules let through."""
+        rows = repaired.drop("copies")
+        return rows.where(self.rules.is_valid()) if self.rules.drop_invalid else rows
+
+    def completed(
+        self, rows: DataFrame, order: RowOrder, left_out: DataFrame | None = None
+    ) -> DataFrame:
+        """Fill titles, parse start dates and enrich. See :func:`fill_titles` for ``left_out``."""
+        dated = rows.withColumn("start_date", self.rules.start_time())
+        clean = fill_titles(dated, order, self.rules.backfill, left_out)
+        clean = clean.drop("fill_kind", "donor_pos")
+        if self.enricher is None:
+            return clean
+        return self.enricher.attach(clean, self.enricher.resolve(self.enricher.distinct_keys(rows)))
+
+
+def standard_cleaner(
+    spark: SparkSession, data_dir: str, enricher: Enricher | None = None
+) -> EmployeeCleaner:
+    """The default rules with a data folder's lookup and, unless given, its recorded replies."""
+    lookup = read_table(spark, data_dir, "company_lookup")
+    return EmployeeCleaner(lookup, enricher or recorded_enricher(spark, data_dir))
 
 
 def file_order(employees: DataFrame, row_count: int | None = None) -> RowOrder:
     """The order of the employee file, overall and within each name."""
-    return RowOrder(employees, ["file_pos"], "full_name", row_count=row_count)
+    return RowOrder(employees, "file_pos", "full_name", row_count)
 
 
-def fill_titles(employees: DataFrame, order: RowOrder, backfill: Backfill) -> DataFrame:
+def fill_titles(
+    employees: DataFrame, order: RowOrder, backfill: Backfill, left_out: DataFrame | None = None
+) -> DataFrame:
     """Give each null title the nearest earlier one of the same name, or else a later one.
 
     Adds ``donor_pos``, the row on which the title was written, and ``fill_kind``: present,
-    forward, backward or none.
+    forward, backward or none. Given the rows of the file that are ``left_out`` of ``employees``,
+    the same pass also adds ``row_id``.
+
+    Whole rows are shuffled only once. Titles are matched by name on three narrow columns, and
+    each match is slipped into the file as a stand-in right after the row that it is for. Every
+    row then takes the first title at or after its own place.
     """
-    has_title = F.col("title").isNotNull()
-    own = F.when(has_title, F.struct("title", "file_pos"))
-    rows = order.nearest(employees, "_earlier", own, per_group=True)
-    if backfill is Backfill.NOBODY:
-        rows = rows.withColumn("_donor", F.col("_earlier"))
-    else:
-        same_name = backfill is Backfill.SAME_NAME
-        rows = order.nearest(rows, "_donor", F.col("_earlier"), per_group=same_name, later=True)
+    own_title = F.when(F.col("title").isNotNull(), F.struct("title", "file_pos"))
+    rows = employees.withColumns({"_stand_in": F.lit(False), "_donor": own_title})
+    rows = rows.unionByName(_stand_ins(rows, order, backfill), allowMissingColumns=True)
+    offer = F.when(F.col("_donor").isNotNull(), F.struct("file_pos", "_donor"))
+    columns, row_id = {"_offer": Nearest(offer)}, []
+    if left_out is not None:
+        rows = rows.unionByName(left_out.select("file_pos"), allowMissingColumns=True)
+        columns["_rows_to_end"] = Total(F.when(F.col("_stand_in"), 0).otherwise(1))
+        row_id = [(order.row_count - F.col("_rows_to_end")).alias("row_id")]
+
+    is_meant = F.col("_offer.file_pos") == F.col("file_pos")
+    donor = F.when(is_meant | F.lit(backfill is Backfill.ANYONE), F.col("_offer._donor"))
     fill_kind = (
-        F.when(has_title, "present")
-        .when(F.col("_earlier").isNotNull(), "forward")
-        .when(F.col("_donor").isNotNull(), "backward")
-        .otherwise("none")
+        F.when(donor.isNull(), "none")
+        .when(F.col("title").isNotNull(), "present")
+        .when(is_meant & (donor["file_pos"] < F.col("file_pos")), "forward")
+        .otherwise("backward")
+    )
+    filled = {"title": donor["title"], "fill_kind": fill_kind, "donor_pos": donor["file_pos"]}
+    return (
+        order.scan(rows, columns, backward=True, then_by=["_stand_in"])
+        .where(~F.col("_stand_in"))
+        .withColumns(filled)
+        .select(*row_id, *employees.columns, "fill_kind", "donor_pos")
     )
-    filled = {
-        "title": F.col("_donor.title"),
-        "fill_kind": fill_kind,
-        "donor_pos": F.col("_donor.file_pos"),
-    }
-    return rows.withColumns(filled).drop("_earlier", "_donor")
+
+
+def _stand_ins(rows: DataFrame, order: RowOrder, backfill: Backfill) -> DataFrame:
+    """For each untitled row that a namesake can help: its ``file_pos`` and the ``_donor``."""
+    donor = F.col("_donor")
+    named = rows.select("file_pos", "full_name", donor, donor.isNull().alias("_stand_in"))
+    named = order.scan(named.dropna(subset="full_name"), {"_donor": Nearest(donor)}, per_group=True)
+    if backfill is Backfill.SAME_NAME:
+        named = order.scan(named, {"_donor": Nearest(donor)}, per_group=True, backward=True)
+    return named.where(F.col("_stand_in") & donor.isNotNull()).drop("full_name")

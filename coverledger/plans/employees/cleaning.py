@@ -1,7 +1,4 @@
-"""Cleaning the whole employee file in one run, and auditing what the cleaning does.
-
-``row_id`` is a row's position in the file, counted from 0.
-"""
+"""Cleaning the whole employee file in one run, and auditing what the cleaning does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +7,20 @@ from coverledger.functions.identifiers import email_domain
 from coverledger.functions.numbers import or_zero
 from coverledger.operators.enrichment import Enricher
 from coverledger.operators.joins import join_lookup
-from coverledger.operators.validation import error_count, failed_checks
+from coverledger.operators.validation import failed_checks
 from coverledger.operators.versions import first_copies
-from coverledger.plans.domain import recorded_enricher
 from coverledger.plans.employees.cleaner import (
     CLEAN_TABLE,
     ERROR_REPORT,
     STRICT_RULES,
     Backfill,
-    CleaningRules,
     EmployeeCleaner,
     file_order,
     fill_titles,
+    standard_cleaner,
 )
 from coverledger.schemas import EMPLOYEE
+from coverledger.sources.concurrency import together
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
@@ -40,13 +37,15 @@ def clean_employees(
     Publishes ``clean_data`` and ``validation_errors``.
     """
     employees = read_table(spark, data_dir, "employees_raw")
-    lookup = read_table(spark, data_dir, "company_lookup")
-    cleaner = EmployeeCleaner(lookup, enricher or recorded_enricher(spark, data_dir))
-    order = file_order(employees)
-    batch = cleaner.clean(order.number(employees, "row_id"), order)
+    cleaner = standard_cleaner(spark, data_dir, enricher)
+    order, every_row = file_order(employees), F.lit(True)
     with Store(spark, output_dir).commit() as draft:
-        ERROR_REPORT.write(draft, batch.errors)
-        return draft.replace(CLEAN_TABLE, batch.clean).drop("file_pos", "error_count")
+        clean, _ = together(
+            spark,
+            lambda: draft.replace(CLEAN_TABLE, cleaner.clean(employees, order, every_row)),
+            lambda: ERROR_REPORT.write(draft, cleaner.errors(employees, order, every_row)),
+        )
+    return clean.drop("file_pos")
 
 
 def clean_employees_strict(
@@ -59,18 +58,20 @@ def clean_employees_strict(
     """
     employees = read_table(spark, data_dir, "employees_raw")
     cleaner = EmployeeCleaner(read_table(spark, data_dir, "company_lookup"), rules=STRICT_RULES)
-    batch = cleaner.clean(employees, file_order(employees))
-    invalid = failed_checks(batch.checked, STRICT_RULES.checks(), ["file_pos", *EMPLOYEE.names])
-    summary = batch.checked.agg(
+    distinct = cleaner.repaired(employees)
+    clean = cleaner.completed(cleaner.valid(distinct), file_order(distinct))
+    invalid = failed_checks(distinct, STRICT_RULES.checks(), distinct.columns)
+    summary = distinct.agg(
         or_zero(F.sum("copies")).alias("rows_in"),
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicates"),
-        F.count_if(F.col("error_count") > 0).alias("invalid_rows"),
-        F.count_if(F.col("error_count") == 0).alias("rows_out"),
+        F.count_if(~STRICT_RULES.is_valid()).alias("invalid_rows"),
+        F.count_if(STRICT_RULES.is_valid()).alias("rows_out"),
     )
     with Store(spark, output_dir).commit() as draft:
-        draft.replace("employee_quarantine", invalid)
-        draft.replace("cleaning_summary", summary)
-        return draft.replace("strict_employees", batch.clean.drop("error_count"))
+        draft.replace_all(
+            strict_employees=clean, employee_quarantine=invalid, cleaning_summary=summary
+        )
+    return draft.read("strict_employees")
 
 
 def employee_validation_errors(
@@ -78,17 +79,13 @@ def employee_validation_errors(
 ) -> DataFrame:
     """List every failed email and start date check by row. Publishes ``validation_errors``."""
     employees = read_table(spark, data_dir, "employees_raw")
-    checks = CleaningRules().checks()
-    invalid = file_order(employees).number_where(
-        employees.select("file_pos", "email", "start_date"), "row_id", error_count(checks) > 0
-    )
-    errors = failed_checks(invalid, checks, ["row_id"])
+    errors = EmployeeCleaner().errors(employees, file_order(employees), F.lit(True))
     return ERROR_REPORT.publish(Store(spark, output_dir), errors)
 
 
 def dedupe_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each set of identical employee rows, with the number of its copies."""
-    return first_copies(read_table(spark, data_dir, "employees_raw"), EMPLOYEE.names, ["file_pos"])
+    return first_copies(read_table(spark, data_dir, "employees_raw"), EMPLOYEE.names, "file_pos")
 
 
 def title_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:

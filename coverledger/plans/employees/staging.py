@@ -8,6 +8,7 @@ from coverledger.functions.identifiers import email_domain, standard_ein
 from coverledger.functions.text import null_if_empty, parse_flag, squeeze_spaces, without_filler
 from coverledger.operators.note_fields import explode_fields
 from coverledger.schemas import EMPLOYEE
+from coverledger.sources.concurrency import spread
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
@@ -19,25 +20,30 @@ def stage_employees(
 
     Publishes ``staged_employees``, which also has each row's source file, batch and load time.
     """
-    email = F.lower(without_filler("email"))
     standard = {
-        "full_name": squeeze_spaces(without_filler("full_name")),
-        "title": squeeze_spaces(without_filler("title")),
-        "email": email,
-        "email_domain": null_if_empty(email_domain(email)),
+        "full_name": squeeze_spaces("full_name"),
+        "title": squeeze_spaces("title"),
+        "email": F.lower("email"),
+        "email_domain": email_domain(F.lower("email")),
         "company_ein": standard_ein("company_ein"),
         "start_date": parse_date("start_date"),
     }
     columns = ["file_pos", "person_id", *standard]
-    employees = read_table(spark, data_dir, "employees_raw", with_source=True)
-    staged = employees.withColumns(standard).select(*columns, "source_file")
+    staged = (
+        spread(read_table(spark, data_dir, "employees_raw", with_source=True))
+        .withColumns({name: without_filler(name) for name in ("full_name", "title", "email")})
+        .withColumns(standard)
+        .withColumn("email_domain", null_if_empty("email_domain"))
+        .select(*columns, "source_file")
+    )
     with Store(spark, output_dir).commit() as draft:
         return draft.replace("staged_employees", draft.audited(staged)).select(*columns)
 
 
 def extract_note_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the ``name: value`` fields from employees' notes, reading yes and no as flags."""
-    fields = explode_fields(read_table(spark, data_dir, "employees_raw"), "notes", ["file_pos"])
+    employees = spread(read_table(spark, data_dir, "employees_raw"))
+    fields = explode_fields(employees, "notes", ["file_pos"])
     return fields.withColumn("flag_value", parse_flag("field_value"))
 
 

@@ -7,7 +7,7 @@ WITH contracts AS (
     WHERE standard_ein IS NOT NULL AND plan_type IS NOT NULL AND start_day <= end_day
     GROUP BY ALL
 )
-SELECT sha256(array_to_string([coalesce(length(part) || ':' || part, '') FOR part IN
+SELECT md5(array_to_string([coalesce(length(part) || ':' || part, '') FOR part IN
            [company_ein, plan_type, carrier_name, start_date::VARCHAR, end_date::VARCHAR]
        ], '|')) AS plan_key, *
 FROM contracts

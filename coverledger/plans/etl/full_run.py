@@ -8,11 +8,12 @@ from coverledger.operators.enrichment import Enricher
 from coverledger.operators.intervals import Intervals
 from coverledger.plans.costs.spikes import SPIKE_REPORT, spike_report_rows
 from coverledger.plans.coverage.timeline import GAP_REPORT, gap_report_rows
-from coverledger.plans.domain import COVER_KEYS, read_sources, recorded_enricher
-from coverledger.plans.employees.cleaner import CLEAN_TABLE, ERROR_REPORT, EmployeeCleaner
+from coverledger.plans.domain import COVER_KEYS, read_sources
+from coverledger.plans.employees.cleaner import CLEAN_TABLE, ERROR_REPORT, standard_cleaner
 from coverledger.plans.employees.headcount import ROSTER_REPORT, roster_report_rows
 from coverledger.plans.etl.incremental import IncrementalEtl
 from coverledger.plans.ingest.maintenance import normalized_plans
+from coverledger.sources.concurrency import together
 from coverledger.sources.csv_files import read_csv
 from coverledger.sources.literal import literal_table
 from coverledger.sources.store import Snapshot, Store
@@ -34,16 +35,18 @@ def benefits_full_run(
     store = Store(spark, output_dir)
     sources = read_sources(spark, data_dir)
     expected = read_table(spark, data_dir, "expected_counts")
-    lookup = read_table(spark, data_dir, "company_lookup")
-    cleaner = EmployeeCleaner(lookup, enricher or recorded_enricher(spark, data_dir))
+    cleaner = standard_cleaner(spark, data_dir, enricher)
 
     with store.commit() as draft:
-        plans = draft.replace("plans", normalized_plans(sources["plans"]))
-        claims = draft.replace("claims", sources["claims"])
-        employees = draft.replace("employees", sources["employees"])
-        GAP_REPORT.write(draft, gap_report_rows(Intervals(plans, COVER_KEYS, label="carrier_name")))
-        SPIKE_REPORT.write(draft, spike_report_rows(claims))
-        ROSTER_REPORT.write(draft, roster_report_rows(employees, expected))
+        draft.replace_all(**{**sources, "plans": normalized_plans(sources["plans"])})
+        plans, claims, employees = map(draft.read, ("plans", "claims", "employees"))
+        cover = Intervals(plans, COVER_KEYS, label="carrier_name")
+        together(
+            spark,
+            lambda: GAP_REPORT.write(draft, gap_report_rows(cover)),
+            lambda: SPIKE_REPORT.write(draft, spike_report_rows(claims)),
+            lambda: ROSTER_REPORT.write(draft, roster_report_rows(employees, expected)),
+        )
 
     # A mark keeps the time of day, which the loaded plans no longer have.
     IncrementalEtl(store, cleaner).run({**sources, "claims": claims, "employees": employees})

@@ -6,22 +6,24 @@ Data and marks are published in one step, so a run that stops anywhere can simpl
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import parse_timestamp, timestamp_literal
 from coverledger.operators.marks import Increment, Marks, find_increments, is_after_mark
+from coverledger.operators.ordering import RowOrder
 from coverledger.operators.versions import absent_from, latest_per_key
 from coverledger.plans.domain import SOURCE_DATES
 from coverledger.plans.employees.cleaner import (
     CLEAN_TABLE,
     ERROR_REPORT,
-    CleanBatch,
     EmployeeCleaner,
     file_order,
 )
 from coverledger.schemas import TABLES
+from coverledger.sources.concurrency import together
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Draft, Store
@@ -89,7 +91,8 @@ class IncrementalEtl:
         draft = self.store.draft()
         if CLEAN_TABLE in draft:
             return draft.read(CLEAN_TABLE)
-        return draft.audited(self._empty_batch().clean)
+        nobody = literal_table(self.store.spark, [], TABLES["employees_raw"])
+        return draft.audited(self.cleaner.clean(nobody, file_order(nobody), F.lit(True)))
 
     def run(self, sources: Mapping[str, DataFrame]) -> Run:
         """Load what is new. If no source has new rows, nothing is written."""
@@ -111,34 +114,37 @@ class IncrementalEtl:
         formats = self.cleaner.rules.date_formats if self.cleaner else ()
         dates = {name: parse_timestamp(SOURCE_DATES[name], formats) for name in sources}
         run = Run(draft, find_increments(sources, dates, draft.state.get("marks", {})))
+        steps = [
+            partial(_keep_source, draft, name, increment)
+            for name, increment in run.increments.items()
+            if self.keep_sources and increment.rows_new
+        ]
         if self.cleaner and not run.skipped:
-            errors = self._clean_employees(draft, run.increments["employees"])
-            run.error_count = ERROR_REPORT.write(draft, errors).count()
-        for name, increment in run.increments.items():
-            if self.keep_sources and increment.rows_new:
-                rows = increment.rows.where(increment.is_new).distinct()
-                _add_missing(draft, f"{name}_history", rows, increment.is_new)
+            employees = run.increments["employees"]
+            order = file_order(employees.rows, employees.rows_read)
+            steps.append(partial(self._merge_employees, draft, employees, order))
+            steps.append(partial(self._report_errors, run, employees, order))
+        together(self.store.spark, *steps)
         return run
 
-    def _clean_employees(self, draft: Draft, employees: Increment) -> DataFrame:
-        """Merge the new employees into the clean table, and return their errors."""
+    def _merge_employees(self, draft: Draft, employees: Increment, order: RowOrder) -> None:
         if not employees.rows_new:
-            return self._empty_batch().errors
-        # Row ids are positions in the whole file, so that an error can be found in it.
-        order = file_order(employees.rows, employees.rows_read)
-        numbered = order.number_where(employees.rows, "row_id", employees.is_new)
-        batch = self.cleaner.clean(numbered, order)
+            return
+        clean = self.cleaner.clean(employees.rows, order, employees.is_new)
         if self.merge_key:
-            _replace_by_key(draft, CLEAN_TABLE, materialize(batch.clean), self.merge_key)
+            _replace_by_key(draft, CLEAN_TABLE, materialize(clean), self.merge_key)
         else:
             is_new = is_after_mark(F.col("start_date"), timestamp_literal(employees.mark_before))
-            _add_missing(draft, CLEAN_TABLE, batch.clean, is_new)
-        return batch.errors
+            _add_missing(draft, CLEAN_TABLE, clean, is_new)
 
-    def _empty_batch(self) -> CleanBatch:
-        nobody = literal_table(self.store.spark, [], TABLES["employees_raw"])
-        numbered = nobody.withColumn("row_id", F.col("file_pos"))
-        return self.cleaner.clean(numbered, file_order(nobody, row_count=0))
+    def _report_errors(self, run: Run, employees: Increment, order: RowOrder) -> None:
+        errors = self.cleaner.errors(employees.rows, order, employees.is_new)
+        run.error_count = ERROR_REPORT.write(run.draft, errors).count()
+
+
+def _keep_source(draft: Draft, name: str, increment: Increment) -> None:
+    rows = increment.rows.where(increment.is_new).distinct()
+    _add_missing(draft, f"{name}_history", rows, increment.is_new)
 
 
 def _add_missing(draft: Draft, table: str, rows: DataFrame, could_match: Column) -> None:

@@ -1,4 +1,4 @@
-"""Sequences of incremental runs: catching up, logging, recovering and backfilling."""
+"""Incremental runs, singly and in sequence: catching up, logging, recovering and backfilling."""
 
 from dataclasses import replace
 from datetime import date
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from coverledger.functions.dates import format_timestamp, parse_timestamp
 from coverledger.operators.enrichment import ATTRIBUTES, Enricher
 from coverledger.operators.marks import Marks
-from coverledger.plans.domain import SOURCE_DATES, read_sources, received_before, recorded_enricher
-from coverledger.plans.employees.cleaner import EmployeeCleaner
+from coverledger.plans.domain import SOURCE_DATES, read_sources, received_before
+from coverledger.plans.employees.cleaner import EmployeeCleaner, standard_cleaner
 from coverledger.plans.etl.incremental import IncrementalEtl
 from coverledger.schemas import EMPLOYEE
 from coverledger.sources.literal import literal_table
@@ -25,6 +25,21 @@ _RESTART_COUNTS = (
 )
 
 
+def employee_etl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    enricher: Enricher | None = None,
+) -> DataFrame:
+    """Run the employee ETL once, from where the last run stopped, and report its counts.
+
+    This is the job to schedule. Publishes ``clean_data``, ``validation_errors`` and the marks.
+    """
+    etl = IncrementalEtl(Store(spark, output_dir), standard_cleaner(spark, data_dir, enricher))
+    return etl.run(read_sources(spark, data_dir)).counts()
+
+
 def incremental_etl(
     spark: SparkSession,
     data_dir: str,
@@ -37,9 +52,7 @@ def incremental_etl(
 
     Each run cleans only the employees who start after the mark that the run before left.
     """
-    lookup = read_table(spark, data_dir, "company_lookup")
-    cleaner = EmployeeCleaner(lookup, enricher or recorded_enricher(spark, data_dir))
-    etl = IncrementalEtl(Store(spark, output_dir), cleaner)
+    etl = IncrementalEtl(Store(spark, output_dir), standard_cleaner(spark, data_dir, enricher))
     for sources in _inputs_by_run(spark, data_dir, first_run_on):
         etl.run(sources)
     return etl.clean_data().select("file_pos", "row_id", *EMPLOYEE.names, *ATTRIBUTES)
@@ -105,17 +118,16 @@ def reprocess_merge_history(
     """
     store = Store(spark, output_dir)
     sources = {"employees": read_table(spark, data_dir, "employees_raw")}
-    lookup = read_table(spark, data_dir, "company_lookup")
-    enricher = enricher or recorded_enricher(spark, data_dir)
+    cleaner = standard_cleaner(spark, data_dir, enricher)
+    without_retries = replace(cleaner, enricher=replace(cleaner.enricher, attempts=1))
 
-    hasty = IncrementalEtl(store, EmployeeCleaner(lookup, replace(enricher, attempts=1)))
-    hasty.run(sources)
-    patient = IncrementalEtl(store, EmployeeCleaner(lookup, enricher))
-    patient.set_marks({})
-    backfill = patient.run(sources)
+    IncrementalEtl(store, without_retries).run(sources)
+    etl = IncrementalEtl(store, cleaner)
+    etl.set_marks({})
+    backfill = etl.run(sources)
 
     first_run = F.when(F.col("batch_id") == backfill.draft.version, 2).otherwise(1).cast("bigint")
-    return patient.clean_data().select(
+    return etl.clean_data().select(
         "file_pos", first_run.alias("first_run"), "person_id", "company_ein", *ATTRIBUTES
     )
 

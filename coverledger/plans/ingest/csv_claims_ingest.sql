@@ -8,11 +8,13 @@ WITH found AS (
            CASE WHEN header IS NULL OR NOT list_has_all(header, agreed) THEN 'header'
                 WHEN NOT well_formed THEN 'malformed'
                 WHEN NOT regexp_full_match(texts[1], '\d{1,18}') THEN 'claim_id'
-                WHEN NOT regexp_full_match(texts[3], '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
+                WHEN NOT regexp_full_match(
+                    texts[3], '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
                   OR texts[3] < '0001'
                   OR (texts[3] IS NOT NULL AND try_cast(texts[3] AS DATE) IS NULL)
                     THEN 'service_date'
-                WHEN NOT regexp_full_match(texts[4], '-?\d{1,16}(\.\d{1,2})?') THEN 'amount' END AS reject_reason,
+                WHEN NOT regexp_full_match(texts[4], '-?\d{1,16}(\.\d{1,2})?') THEN 'amount'
+           END AS reject_reason,
            CASE WHEN reject_reason IS NULL THEN texts END AS accepted
     FROM found
 )

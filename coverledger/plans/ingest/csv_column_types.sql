@@ -3,7 +3,8 @@ WITH header_fields AS (
 ), typed AS (
     SELECT file_name, column_no, line_no, fields[column_no] AS written,
            CASE WHEN regexp_full_match(trim(written, ' '), '[+-]?\d+') THEN 1
-                WHEN regexp_full_match(trim(written, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 2
+                WHEN regexp_full_match(trim(written, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    THEN 2
                 WHEN written <> '' THEN 3 END AS width
     FROM header_fields LEFT JOIN (FROM file_records WHERE well_formed) USING (file_name)
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.numbers import TEXT, value_type
+from coverledger.functions.numbers import type_name, value_type
 from coverledger.operators.csv_records import cells, header_columns, headers, records
 from coverledger.sources.tables import read_table
 
@@ -34,5 +34,6 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         header_columns(headers(lines))
         .select(*column)
         .join(types, column, "left")
-        .fillna({"value_count": 0, "first_row_type": TEXT, "column_type": TEXT})
+        .fillna({"value_count": 0})
+        .withColumns({name: type_name(name) for name in ("first_row_type", "column_type")})
     )

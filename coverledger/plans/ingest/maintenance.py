@@ -39,8 +39,11 @@ def lookup_json_merge(
     lookup = read_table(spark, data_dir, "company_lookup")
     entries = lookup.unionByName(updates, allowMissingColumns=True)
     with Store(spark, output_dir).commit() as draft:
-        draft.replace("lookup_files_quarantine", draft.audited(files.where(~is_accepted)))
-        return draft.replace("company_lookup", latest_per_key(entries, "domain", ["file_id"]))
+        draft.replace_all(
+            company_lookup=latest_per_key(entries, "domain", ["file_id"]),
+            lookup_files_quarantine=draft.audited(files.where(~is_accepted)),
+        )
+    return draft.read("company_lookup")
 
 
 def csv_folder_round_trip(

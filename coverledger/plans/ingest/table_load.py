@@ -9,14 +9,14 @@ one file back as an ordinary DataFrame.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.functions.numbers import INTEGER, REAL, TEXT, or_zero, value_type
+from coverledger.functions.numbers import SPARK_TYPES, or_zero, storage_type, type_name
 from coverledger.functions.text import null_if_empty, safe_name
 from coverledger.operators.csv_records import cells, headers, records
 from coverledger.operators.versions import upsert
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
-_SPARK_TYPES = {INTEGER: "bigint", REAL: "double", TEXT: "string"}
+_ROW_COLUMNS = ("table_name", "file_name", "batch_id", "line_no", "values")
 
 
 def csv_table_load(
@@ -41,10 +41,8 @@ def load_tables(store: Store, lines: DataFrame) -> DataFrame:
         tables = draft.replace("loaded_tables", typed).where(F.col("batch_id") == draft.version)
 
         values = F.map_from_arrays("column_names", F.zip_with("fields", "column_types", _typed))
-        rows = records(lines, tables).select(
-            "table_name", "file_name", "batch_id", "line_no", values.alias("values")
-        )
-        draft.append("loaded_rows", rows)
+        rows = records(lines, tables).where("well_formed").withColumn("values", values)
+        draft.append("loaded_rows", rows.select(*_ROW_COLUMNS))
     return outcomes.select("file_name", "table_name", "status", "row_count", "first_bad_line")
 
 
@@ -94,15 +92,11 @@ def _outcomes(lines: DataFrame) -> DataFrame:
 
 
 def _column_types(file_records: DataFrame) -> DataFrame:
-    """Each file's ``column_types``. Integers beyond 64 bits stay text, so no digit is lost."""
-    kind = value_type("value")
-    too_long = (kind == INTEGER) & F.col("value").try_cast("bigint").isNull()
-    widest = F.coalesce(F.max(F.when(too_long, TEXT).otherwise(kind)), F.lit(TEXT))
     in_header_order = F.sort_array(F.collect_list(F.struct("column_no", "type")))["type"]
     return (
         cells(file_records)
         .groupBy("file_name", "column_no")
-        .agg(widest.alias("type"))
+        .agg(type_name(F.max(storage_type("value"))).alias("type"))
         .groupBy("file_name")
         .agg(in_header_order.alias("column_types"))
     )
@@ -112,6 +106,6 @@ def _typed(value: Column, column_type: Column) -> Column:
     """A struct with one member per type, of which only that of the column is set."""
     members = [
         F.when(column_type == kind, null_if_empty(value).try_cast(spark_type)).alias(kind)
-        for kind, spark_type in _SPARK_TYPES.items()
+        for kind, spark_type in SPARK_TYPES.items()
     ]
     return F.struct(*members)

@@ -74,14 +74,18 @@ def csv_claims_ingest(
     )
     is_rejected = F.col("reject_reason").isNotNull()
     evidence = F.when(is_rejected, F.col("line_text")).alias("line_text")
-    judged = materialize(lines.select(*_LINE, *CLAIM.names, "reject_reason", evidence))
-    accepted = judged.where(~is_rejected).select(*_LINE, *CLAIM.names)
-    rejected = judged.where(is_rejected).select(*_LINE, "line_text", "reject_reason")
+    checked = materialize(lines.select(*_LINE, *CLAIM.names, "reject_reason", evidence))
+    accepted = checked.where(~is_rejected).select(*_LINE, *CLAIM.names)
+    rejected = checked.where(is_rejected).select(*_LINE, "line_text", "reject_reason")
 
     with Store(spark, output_dir).commit() as draft:
-        accepted = draft.replace("uploaded_claims", draft.audited(accepted))
-        rejected = draft.replace("uploaded_claims_quarantine", draft.audited(rejected))
-    stored = accepted.unionByName(rejected, allowMissingColumns=True)
+        draft.replace_all(
+            uploaded_claims=draft.audited(accepted),
+            uploaded_claims_quarantine=draft.audited(rejected),
+        )
+    stored = draft.read("uploaded_claims").unionByName(
+        draft.read("uploaded_claims_quarantine"), allowMissingColumns=True
+    )
     return stored.select(*_LINE, *CLAIM.names, "reject_reason")
 
 
@@ -98,13 +102,16 @@ def csv_employees_ingest(
     values = {name: null_if_in(field_named(name), EXPORTED_NULLS) for name in EMPLOYEE.names}
     values["person_id"] = parse_id(values["person_id"])
     employees = parsed.where("well_formed").withColumns(values).select(*_LINE, *values)
-    order = RowOrder(lines, ["line_no"], "file_name")
+    order = RowOrder(lines, "line_no", "file_name")
     numbered = order.number(employees, "row_id", per_group=True)
     malformed = parsed.where(~F.col("well_formed")).select(*_LINE, "line_text")
 
     with Store(spark, output_dir).commit() as draft:
-        draft.replace("uploaded_employees_quarantine", draft.audited(malformed))
-        return draft.replace("uploaded_employees", numbered.select("file_name", "row_id", *values))
+        draft.replace_all(
+            uploaded_employees=numbered.select("file_name", "row_id", *values),
+            uploaded_employees_quarantine=draft.audited(malformed),
+        )
+    return draft.read("uploaded_employees")
 
 
 def _is_from(source: str) -> Column:

@@ -25,6 +25,9 @@ _QUARTILE_RANGE = 1.349
 # A type whose amounts are nearly all equal must not make every other amount look extreme.
 _MIN_SPREAD = 0.5
 
+# Scores are whole multiples of this.
+_SCORE_STEP = 1 / 1024
+
 
 def claim_anomaly_scores(
     spark: SparkSession, data_dir: str, *, flagged_share: float = 0.05
@@ -55,10 +58,11 @@ def score_amounts(training: DataFrame, claims: DataFrame) -> DataFrame:
         F.sum("count").alias("count")
     )
     _, median, spread = _normal_amounts(pooled).first() or ("", 0.0, 1.0)
+    deviations = F.abs(F.log("amount") - F.col("median")) / F.col("spread")
     return (
         join_lookup(claims, _normal_amounts(histogram), ["claim_type"])
         .fillna({"median": median, "spread": spread})
-        .withColumn("anomaly_score", F.abs(F.log("amount") - F.col("median")) / F.col("spread"))
+        .withColumn("anomaly_score", F.rint(deviations / _SCORE_STEP) * _SCORE_STEP)
         .drop("median", "spread")
     )
 
@@ -80,10 +84,13 @@ def _normal_amounts(histogram: DataFrame) -> DataFrame:
 
 
 def _flag_highest(rows: DataFrame, score: str, share: float) -> DataFrame:
-    """Add ``is_flagged``. Identical rows can straddle the cut, so each gets a stored serial."""
-    position = {"_rank_key": -F.col(score), "_serial": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(position))
-    row_count = placed.count()
-    flagged = math.ceil(Fraction(str(share)) * row_count)
-    ranked = RowOrder(placed, list(position), row_count=row_count).number(placed, "_rank")
-    return ranked.select(*rows.columns, (F.col("_rank") < flagged).alias("is_flagged"))
+    """Add ``is_flagged``.
+
+    Any number of rows can tie at the cut. A stored random nudge of less than a step gives each
+    its own place without changing the order of different scores.
+    """
+    placed = materialize(rows.withColumn("_place", F.rand(0) * _SCORE_STEP / 2 - F.col(score)))
+    order = RowOrder(placed, "_place")
+    flagged = math.ceil(Fraction(str(share)) * order.row_count)
+    is_flagged = (F.col("_rank") < flagged).alias("is_flagged")
+    return order.number(placed, "_rank").select(*rows.columns, is_flagged)

@@ -26,6 +26,9 @@ _FACTORS = (1.0, 0.9, 0.95, 1.05, 1.1)
 # Amounts are capped this many standard deviations above the mean, on a logarithmic scale.
 _CAP_DEVIATIONS = 2
 
+# Weighted amounts are summed in whole millionths of the cap, so the order of rows does not matter.
+_PARTS_OF_CAP = 1_000_000
+
 
 def claim_cost_forecast(
     spark: SparkSession, data_dir: str, *, forecast_on: date = date(2025, 7, 1)
@@ -54,7 +57,7 @@ def _is_known(day: date) -> Column:
 def _amount_cap(history: DataFrame) -> float:
     size = F.log("amount")
     cap = F.round(F.avg(size) + _CAP_DEVIATIONS * F.stddev_pop(size), 2)
-    return history.agg(F.exp(cap)).first()[0] or 0.0
+    return history.agg(F.exp(cap)).first()[0] or 1.0
 
 
 def _backtest(history: DataFrame, day: date, cap: float) -> tuple[int, float]:
@@ -74,22 +77,28 @@ def _forecast(half_life: int, factor: float) -> Column:
 
 def _outlook(claims: DataFrame, day: date, cap: float, half_lives: tuple[int, ...]) -> DataFrame:
     """Per company with history on ``day``: its cost before and after, and smoothed daily costs."""
-    age, known = days_between("service_date", F.lit(day)), _is_known(day)
-    capped = F.greatest(F.least(or_zero("amount").cast("double"), F.lit(cap)), F.lit(0.0))
+    age, known = F.col("age"), F.col("known")
+    share_of_cap = F.greatest(F.least(or_zero("amount").cast("double") / cap, F.lit(1)), F.lit(0))
+    measures = {
+        "age": days_between("service_date", F.lit(day)),
+        "known": _is_known(day),
+        "parts": share_of_cap * _PARTS_OF_CAP,
+    }
     # A new company is averaged over its own lifetime, but never over less than the horizon.
     lifetime = F.greatest(F.max(F.when(known, age)), F.lit(HORIZON_DAYS))
 
     def daily_cost(half_life: int) -> Column:
         fade = 0.5 ** (1 / half_life)
-        # Summed as decimals, so that the result does not depend on the order of the rows.
-        weighted = F.when(known, capped * F.pow(fade, age - 1)).cast("decimal(28,4)")
+        weighted = F.when(known, F.col("parts") * F.pow(fade, age - 1)).cast("bigint")
         total_weight = (1 - F.pow(fade, lifetime)) / (1 - fade)
-        return (F.sum(weighted) / total_weight).alias(f"daily_cost_{half_life}")
+        mean_parts = F.sum(weighted) / total_weight
+        return (mean_parts * cap / _PARTS_OF_CAP).alias(f"daily_cost_{half_life}")
 
     in_last_period = known & (age <= HORIZON_DAYS)
     in_next_period = (-age).between(0, HORIZON_DAYS - 1)
     return (
-        claims.groupBy("company_ein")
+        claims.withColumns(measures)
+        .groupBy("company_ein")
         .agg(
             F.bool_or(known).alias("has_history"),
             total_cost(F.when(in_last_period, F.col("amount"))).alias("last_90d_cost"),

@@ -75,6 +75,24 @@ def plan_validation_errors(
     return PLAN_ERROR_REPORT.publish(Store(spark, output_dir), errors)
 
 
+def invalid_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the business dates that do not parse by how they are written, digits shown as 9.
+
+    A frequent layout such as 99/99/9999 is a sender's habit, which an extra date format recovers.
+    """
+    dates = {}
+    for name in RAW_TABLES:
+        rows = read_table(spark, data_dir, name)
+        columns = [column for column in rows.columns if column.endswith("_date")]
+        dates[name] = rows.unpivot([], columns, "column_name", "text")
+    return (
+        stack(dates, "table_name")
+        .where(parse_date("text").isNull())
+        .groupBy("table_name", "column_name", F.regexp_replace("text", r"\d", "9").alias("layout"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def duplicate_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find claim ids that occur more than once. A ``version_count`` of 1 means mere re-sends."""
     versions = (

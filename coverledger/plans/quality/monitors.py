@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import days_between, parse_timestamp, timestamp_literal
+from coverledger.functions.numbers import or_zero, ratio
 from coverledger.operators.marks import count_against_mark
 from coverledger.plans.domain import REPORTING_DAY, SOURCE_DATES, read_sources
 from coverledger.sources.tables import RAW_TABLES, read_stacked, stack
@@ -13,6 +14,9 @@ from coverledger.sources.tables import RAW_TABLES, read_stacked, stack
 # After how many days without a row a company's feed counts as stopped.
 STALE_AFTER_DAYS = {"employees_raw": 90, "plans_raw": 365, "claims_raw": 30}
 
+# The delays, in days, up to which arrivals are counted.
+DELAY_LIMITS = (0, 7, 30, 90, 365)
+
 
 def source_freshness(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DAY
@@ -73,14 +77,7 @@ def rows_lost_to_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     A single date far in the future shuts out everything after it.
     """
     run = ["source_name", "run_day"]
-    dated = {
-        name: rows.select(
-            F.to_date("received_at").alias("run_day"),
-            parse_timestamp(SOURCE_DATES[name]).alias("dated"),
-        )
-        for name, rows in read_sources(spark, data_dir).items()
-    }
-    arrivals = stack(dated, "source_name")
+    arrivals = _read_arrivals(spark, data_dir)
     earlier_runs = (
         Window.partitionBy("source_name")
         .orderBy("run_day")
@@ -98,3 +95,37 @@ def rows_lost_to_marks(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*count_against_mark(F.col("dated"), F.col("mark_before")))
         .withColumnsRenamed({"rows_new": "rows_taken", "rows_old": "rows_late"})
     )
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many dated rows arrive within a day, week, month, quarter and year of their date.
+
+    This tells how long to wait before a period can be treated as complete.
+    """
+    in_time = F.when(F.col("delay") <= F.col("within_days"), F.col("count"))
+    rows_within = or_zero(F.sum(in_time))
+    return (
+        _read_arrivals(spark, data_dir)
+        .groupBy("source_name", days_between(F.to_date("dated"), "run_day").alias("delay"))
+        .count()
+        .dropna()
+        .withColumn("within_days", F.explode(F.lit(list(DELAY_LIMITS)).cast("array<bigint>")))
+        .groupBy("source_name", "within_days")
+        .agg(
+            rows_within.alias("rows_within"),
+            (F.sum("count") - rows_within).alias("rows_later"),
+            ratio(rows_within, F.sum("count")).alias("share_within"),
+        )
+    )
+
+
+def _read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's ``source_name``, the ``run_day`` on which it landed and what it is ``dated``."""
+    dated = {
+        name: rows.select(
+            F.to_date("received_at").alias("run_day"),
+            parse_timestamp(SOURCE_DATES[name]).alias("dated"),
+        )
+        for name, rows in read_sources(spark, data_dir).items()
+    }
+    return stack(dated, "source_name")

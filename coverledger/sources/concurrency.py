@@ -1,0 +1,27 @@
+"""Keeping all cores busy when one step alone has too few tasks."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run each step in its own thread and return their results in order.
+
+    The steps stay in the caller's job group. An error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small file's rows out to all cores before costly work on each row.
+
+    A scan that has a task for every core is returned as it is, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

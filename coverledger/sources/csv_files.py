@@ -1,15 +1,15 @@
 """CSV files with a header and RFC 4180 quoting."""
 
 import posixpath
-import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from coverledger.sources.filesystem import FileSystem
+from coverledger.functions.numbers import SPARK_TYPES, storage_type, type_name
+from coverledger.functions.text import EXPORTED_NULLS, null_if_in, safe_name
+from coverledger.sources.filesystem import FileSystem, unique_name
 
 # Spark's defaults escape quotes with a backslash and trim values on write, which loses data.
 _DIALECT = {
@@ -19,20 +19,47 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With column pruning, Spark would not notice that a record is too short or too long.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
 ) -> DataFrame:
     """Read a file or folder against a declared schema. Empty fields become null.
 
-    A wrong header, a record of the wrong width or a value of the wrong type fails the job. Spark
-    only checks the columns that a job reads, so store the rows to check them all.
+    A wrong header, a record of the wrong width or a value of the wrong type fails the job.
 
     ``multiline`` allows line breaks inside quoted values, at the price of one task per file. Turn
     it off for very large files that have none.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema, mode="FAILFAST")
+    return spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(path, schema=schema)
+
+
+def read_csv_lenient(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_csv`, but null words and values of the wrong type become null."""
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    typed = {f.name: null_if_in(f.name, EXPORTED_NULLS).try_cast(f.dataType) for f in schema}
+    return read_csv(spark, path, as_text).withColumns(typed)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of unknown layout, typing each column by all its values in one extra scan.
+
+    Names are made safe, null words become null and blank rows are dropped. A column is bigint if
+    all its values fit that, else double if they are all numbers, else text.
+    """
+    raw = spark.read.options(**_DIALECT, **_STRICT, multiLine=True).csv(path, header=False)
+    header = [F.lit(name or "") for name in raw.first() or ()]
+    names = list(spark.range(1).select(F.array(*map(safe_name, header))).first()[0])
+    if not names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"{path} needs a header of distinct names, not {names}")
+    rows = spark.read.options(**_DIALECT, **_STRICT, multiLine=True).csv(path).toDF(*names)
+    rows = rows.select(*[null_if_in(name, EXPORTED_NULLS).alias(name) for name in names])
+
+    types = rows.agg(*[type_name(F.max(storage_type(name))) for name in names]).first()
+    typed = {name: F.col(name).try_cast(SPARK_TYPES[kind]) for name, kind in zip(names, types)}
+    return rows.dropna(how="all").withColumns(typed)
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
@@ -42,7 +69,7 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     once they are complete, and the export they replace is kept in ``_previous`` beside them.
     """
     parent, name = posixpath.split(path.rstrip("/"))
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = unique_name()
     pending = posixpath.join(parent, f"_pending-{name}-{stamp}")
     (rows.orderBy(*order_by) if order_by else rows).write.options(**_DIALECT).csv(pending)
     files = FileSystem(rows.sparkSession, path)

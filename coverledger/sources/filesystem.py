@@ -1,8 +1,16 @@
 """The few file operations that publishing needs, through Hadoop so that any URI scheme works."""
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A name that no other run uses, and that sorts by when it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 class FileSystem:
     """The file system that holds ``path``. It can create and rename, but never deletes."""
 

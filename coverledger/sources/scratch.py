@@ -4,17 +4,18 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverledger.sources.filesystem import unique_name
+
 _choosing_root = threading.Lock()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
     with _choosing_root:
-        return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        return f"{_shared_root(spark).rstrip('/')}/{purpose}-{unique_name()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ A store has one writer at a time. Nothing is deleted, so earlier versions stay r
 """
 
 import json
-import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverledger.sources.filesystem import FileSystem
+from coverledger.sources.concurrency import together
+from coverledger.sources.filesystem import FileSystem, unique_name
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import new_folder
 
+_APPENDS_PER_MERGE = 8
+
 
 class Store:
     """A folder of tables that change together. Without ``root``, a new one in working space."""
@@ -63,6 +66,18 @@ class Store:
         with self.commit() as draft:
             return draft.replace(name, rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that the latest version does not use.
+
+        A retention job can expire them, while no run is writing and once their readers are done.
+        """
+        latest, superseded = self.snapshot(), []
+        for name in sorted(latest.tables):
+            used = {folder.split("/")[0] for folder in latest.folders(name)}
+            unused = set(self.files.names(f"{self.root}/{name}/write=*")) - used
+            superseded += [f"{self.root}/{name}/{folder}" for folder in sorted(unused)]
+        return superseded
+
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
 
@@ -100,15 +115,37 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The version being written. Each write returns the rows that it stored, read back."""
+    """The version being written. A write returns the rows that it stored, read back.
+
+    Different tables can be written from different threads.
+    """
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, rows.schema, partition_by, kept=[])
+        return self._write(name, rows, rows.schema, [], partition_by)
+
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables, writing them side by side."""
+        together(self.store.spark, *[partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows. A column that only one side has is null on the other."""
-        return self._write(name, rows, self._widened(name, rows), None, self.folders(name))
+    def append(
+        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add rows. A column that only one side has is null on the other.
+
+        So that a table does not end up in thousands of folders, every eight appends are merged
+        into one folder, every eight of those likewise, and so on. A row is thus rewritten only a
+        logarithmic number of times. ``condense`` can shrink the rows that are merged.
+        """
+        earlier_appends = uncombined = self.tables.get(name, {}).get("appends", 0)
+        while uncombined and uncombined % _APPENDS_PER_MERGE == 0:
+            older = self.folders(name)[:-_APPENDS_PER_MERGE]
+            merged = self._scan(name, self.folders(name)[-_APPENDS_PER_MERGE:])
+            self._write(name, condense(merged) if condense else merged, self._schema(name), older)
+            uncombined //= _APPENDS_PER_MERGE
+        written = self._write(name, rows, self._widened(name, rows), self.folders(name))
+        self.tables[name]["appends"] = earlier_appends + 1
+        return written
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Collection[str]
@@ -116,7 +153,7 @@ class Draft(Snapshot):
         """Put ``rows`` in place of the partitions named by ``values``; keep the other files."""
         replaced = {f"{partition_by}={value}" for value in values}
         kept = [folder for folder in self.folders(name) if folder.split("/")[-1] not in replaced]
-        return self._write(name, rows, self._widened(name, rows), partition_by, kept)
+        return self._write(name, rows, self._widened(name, rows), kept, partition_by)
 
     def audited(self, rows: DataFrame) -> DataFrame:
         """Add ``batch_id``, which is this version, and ``loaded_at``."""
@@ -126,7 +163,7 @@ class Draft(Snapshot):
 
     def publish(self) -> None:
         """Make all tables and the state visible in one step."""
-        pending = f"{self.store.root}/_versions/{uuid.uuid4().hex}.pending"
+        pending = f"{self.store.root}/_versions/{unique_name()}.pending"
         manifest = json.dumps({"tables": self.tables, "state": self.state})
         self.store.files.write_text(pending, manifest)
         self.store.files.rename(pending, self.store.manifest_path(self.version))
@@ -146,10 +183,10 @@ class Draft(Snapshot):
         name: str,
         rows: DataFrame,
         schema: StructType,
-        partition_by: str | None,
         kept: list[str],
+        partition_by: str | None = None,
     ) -> DataFrame:
-        folder = f"write=v{self.version}-{uuid.uuid4().hex[:12]}"
+        folder = f"write={unique_name()}"
         path = f"{self.store.root}/{name}/{folder}"
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverledger.schemas import TABLES
-from coverledger.sources.csv_files import read_csv, read_lines, with_file_position
+from coverledger.sources.csv_files import read_csv_lenient, read_lines, with_file_position
 from coverledger.sources.filesystem import FileSystem
 from coverledger.sources.json_files import read_json_map
 
@@ -32,7 +32,7 @@ def read_table(
     schema, stem = TABLES[name], f"{data_dir}/{name}"
     files = FileSystem(spark, data_dir)
     if files.exists(f"{stem}.parquet"):
-        rows = _with_source(spark.read.schema(schema).parquet(f"{stem}.parquet"))
+        rows = spark.read.schema(schema).parquet(f"{stem}.parquet")
     elif files.exists(f"{stem}.csv"):
         rows = _read_delivered_csv(spark, f"{stem}.csv", schema)
     elif name == "company_lookup" and files.exists(f"{stem}.json"):
@@ -41,7 +41,10 @@ def read_table(
         rows = read_lines(spark, f"{data_dir}/uploads")
     else:
         raise FileNotFoundError(f"no table {name} in {data_dir}")
-    return rows.select(*schema.names, *(["source_file"] if with_source else []))
+    if not with_source:
+        return rows.select(*schema.names)
+    source = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
+    return rows.select(*schema.names, F.col(source).alias("source_file"))
 
 
 def read_stacked(
@@ -57,15 +60,9 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def _with_source(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("source_file", F.col("_metadata.file_path"))
-
-
 def _read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     sent = StructType([field for field in schema if field.name not in ("file_pos", "received_at")])
-    scan = read_csv(spark, path, sent).withColumn(
+    scan = read_csv_lenient(spark, path, sent).withColumn(
         "received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     )
-    if "file_pos" in schema.names:
-        return with_file_position(scan, "file_pos")
-    return _with_source(scan)
+    return with_file_position(scan, "file_pos") if "file_pos" in schema.names else scan

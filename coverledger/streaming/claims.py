@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.operators.rolling import rolling_totals
+from coverledger.functions.numbers import total_cost
+from coverledger.operators.rolling import daily_totals, spikes
 from coverledger.plans.costs.spikes import COST_SPIKE, WINDOW_DAYS, spike_measures
 from coverledger.plans.domain import dated_claims
 from coverledger.schemas import CLAIM
@@ -61,31 +62,46 @@ class DailyClaimTotals(StreamJob):
         return DAILY_TOTALS.read(self.store.snapshot())
 
 
-class CostSpikeAlerts(DailyClaimTotals):
-    """Also keeps ``spike_alerts``, by testing again the days whose windows a batch changed."""
+class CostSpikeAlerts(StreamJob):
+    """Keeps ``spike_alerts``, by testing again the days whose windows a batch has changed.
+
+    Of past claims only ``daily_costs`` is needed, to which each batch adds its own sums.
+    """
+
+    source = "claims_raw"
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        changed = DAILY_TOTALS.write(draft, batch)
-        periods = changed.groupBy("company_ein").agg(
-            F.min("service_date").alias("first_change"), F.max("service_date").alias("last_change")
+        arrived = daily_totals(dated_claims(batch), ["company_ein"], "service_date", "amount")
+        # A day's cost lies in the windows of this many later days.
+        reach = 2 * WINDOW_DAYS - 1
+        periods = (
+            draft.append("daily_costs", arrived, condense=_summed)
+            .groupBy("company_ein")
+            .agg(
+                F.min("service_date").alias("first"),
+                F.date_add(F.max("service_date"), reach).alias("last"),
+            )
         )
-        # A day's total lies in the windows of this many later days.
-        reach, day = 2 * WINDOW_DAYS - 1, F.col("service_date")
+        first, last = F.col("first"), F.col("last")
+        # A company has at most a few rows per calendar day, so it is kept together throughout.
         needed = (
-            DAILY_TOTALS.read(draft, periods.select("company_ein"))
+            draft.read("daily_costs")
             .join(periods, "company_ein")
-            .where(day.between(F.date_sub("first_change", reach), F.date_add("last_change", reach)))
-            .withColumnRenamed("daily_cost", "daily_total")
+            .where(F.col("service_date").between(F.date_sub(first, reach), last))
         )
-        tested = (
-            rolling_totals(needed, ["company_ein"], "service_date", WINDOW_DAYS)
-            .where(day >= F.col("first_change"))
-            .select("company_ein", *spike_measures(), COST_SPIKE.is_spike().alias("is_spike"))
+        alerts = (
+            spikes(_summed(needed), ["company_ein"], "service_date", COST_SPIKE)
+            .where(F.col("service_date") >= first)
+            .select("company_ein", *spike_measures())
         )
-        SPIKE_ALERTS.write(draft, tested, keep=F.col("is_spike"))
+        retested = None
+        if SPIKE_ALERTS.name in draft:
+            standing = SPIKE_ALERTS.read(draft).join(periods, "company_ein")
+            retested = standing.where(F.col("window_end").between(first, last))
+        SPIKE_ALERTS.write(draft, alerts, cleared=retested)
 
     def result(self) -> DataFrame:
-        return SPIKE_ALERTS.read(self.store.snapshot()).drop("is_spike")
+        return SPIKE_ALERTS.read(self.store.snapshot())
 
 
 def stream_dedupe_claims(
@@ -119,3 +135,8 @@ def stream_cost_spikes(
 ) -> DataFrame:
     """Keep the cost spike alerts current, revising or withdrawing them as late claims arrive."""
     return CostSpikeAlerts(Store(spark, output_dir)).replay(data_dir, deliveries)
+
+
+def _summed(partial_sums: DataFrame) -> DataFrame:
+    keys = partial_sums.drop("daily_total").columns
+    return partial_sums.groupBy(*keys).agg(total_cost("daily_total").alias("daily_total"))

@@ -31,10 +31,7 @@ class CoverageGaps(StreamJob):
         spans = COVER_SPANS.write(draft, cover.spans().drop("interval_count"))
 
         gaps = replace(cover, rows=spans).gaps(TOLERATED_GAP_DAYS)
-        touched = spans.select(*COVER_KEYS).distinct()
-        revised = touched.unionByName(gaps, allowMissingColumns=True)
-        revised = revised.drop("previous_label", "next_label")
-        COVER_GAPS.write(draft, revised, keep=F.col("gap_start").isNotNull())
+        COVER_GAPS.write(draft, gaps.drop("previous_label", "next_label"), cleared=spans)
 
     def result(self) -> DataFrame:
         return COVER_GAPS.read(self.store.snapshot())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coverledger.operators.enrichment import Enricher
 from coverledger.operators.reconcile import graded, reconcile_counts
+from coverledger.operators.validation import error_count, failed_checks
 from coverledger.operators.versions import latest_per_key
 from coverledger.plans.domain import CHANGE_VERSION, latest_changes, recorded_enricher
 from coverledger.plans.employees.cleaner import (
@@ -14,6 +15,7 @@ from coverledger.plans.employees.cleaner import (
     file_order,
 )
 from coverledger.plans.etl.merges import unchanged_people
+from coverledger.sources.concurrency import together
 from coverledger.sources.store import Draft, Store
 from coverledger.sources.tables import read_table
 from coverledger.streaming.keyed_table import KeyedTable
@@ -38,11 +40,24 @@ class CleanEmployees(StreamJob):
         self.cleaner = EmployeeCleaner(lookup)
         self.enricher = enricher
 
+    @classmethod
+    def prepare(
+        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
+    ) -> StreamJob:
+        lookup = read_table(store.spark, data_dir, "company_lookup")
+        return cls(store, lookup, enricher or recorded_enricher(store.spark, data_dir))
+
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        cleaned = self.cleaner.clean(batch, file_order(batch))
-        companies = self.enricher.resolve_cached(draft, cleaned.checked)
-        draft.append(ERROR_REPORT.name, draft.audited(cleaned.errors))
-        draft.append(CLEAN_TABLE, draft.audited(self.enricher.attach(cleaned.clean, companies)))
+        checks = self.cleaner.rules.checks()
+        rows = self.cleaner.repaired(batch).withColumn("error_count", error_count(checks))
+        errors = draft.audited(failed_checks(batch, checks, ["file_pos"]))
+        filled, companies, _ = together(
+            self.store.spark,
+            lambda: self.cleaner.completed(rows, file_order(batch)),
+            lambda: self.enricher.update_cache(draft, rows),
+            lambda: draft.append(ERROR_REPORT.name, errors),
+        )
+        draft.append(CLEAN_TABLE, draft.audited(self.enricher.attach(filled, companies)))
 
     def result(self) -> DataFrame:
         clean = self.store.read(CLEAN_TABLE)
@@ -83,13 +98,18 @@ class RosterMismatch(StreamJob):
 
     source = "employee_changes"
 
-    def seed(self, employees: DataFrame, expected: DataFrame) -> None:
-        """Start a new store from the employee file and the declared headcounts."""
-        if ROSTER.name in self.store.snapshot():
-            return
-        with self.store.commit() as draft:
-            people = EMPLOYERS.write(draft, _employers(unchanged_people(employees)))
-            ROSTER.write(draft, reconcile_counts(people, expected, ["company_ein"]))
+    @classmethod
+    def prepare(
+        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
+    ) -> StreamJob:
+        """A new store starts from the employee file and the declared headcounts."""
+        if ROSTER.name not in store.snapshot():
+            employees = read_table(store.spark, data_dir, "employees_raw")
+            expected = read_table(store.spark, data_dir, "expected_counts")
+            with store.commit() as draft:
+                people = EMPLOYERS.write(draft, _employers(unchanged_people(employees)))
+                ROSTER.write(draft, reconcile_counts(people, expected, ["company_ein"]))
+        return cls(store)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         changed = _employers(latest_changes(batch))
@@ -124,9 +144,8 @@ def stream_clean_employees(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Clean employee rows as their files arrive, keeping late rows that a date mark would drop."""
-    lookup = read_table(spark, data_dir, "company_lookup")
-    enricher = enricher or recorded_enricher(spark, data_dir)
-    return CleanEmployees(Store(spark, output_dir), lookup, enricher).replay(data_dir, deliveries)
+    job = CleanEmployees.prepare(Store(spark, output_dir), data_dir, enricher)
+    return job.replay(data_dir, deliveries)
 
 
 def stream_employee_upsert(
@@ -148,11 +167,7 @@ def stream_roster_mismatch(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Keep headcount mismatches current as hires, moves and deletions arrive."""
-    job = RosterMismatch(Store(spark, output_dir))
-    job.seed(
-        read_table(spark, data_dir, "employees_raw"), read_table(spark, data_dir, "expected_counts")
-    )
-    return job.replay(data_dir, deliveries)
+    return RosterMismatch.prepare(Store(spark, output_dir), data_dir).replay(data_dir, deliveries)
 
 
 def _employers(people: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.sources.store import Draft, Snapshot
@@ -13,33 +13,32 @@ from coverledger.sources.store import Draft, Snapshot
 class KeyedTable:
     """A write appends the new rows of the keys it names; a read takes each key's latest write.
 
-    After ``compact_after`` writes, the superseded rows are left out of a new copy, so reading
-    stays in proportion to the table. A key may have several rows, but not unboundedly many.
+    A key may have several rows, but not unboundedly many.
     """
 
     name: str
     keys: Sequence[str]
-    compact_after: int = 16
 
-    def write(self, draft: Draft, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+    def write(self, draft: Draft, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows``, and return the new ones as stored.
 
-        A row for which ``keep`` is false only names its key, and so withdraws what it had.
+        The keys in ``cleared`` lose their rows even if ``rows`` has none for them.
         """
-        if len(draft.folders(self.name)) >= self.compact_after:
-            draft.replace(self.name, self._current(draft.read(self.name)))
-        marks = {"_version": F.lit(draft.version), "_kept": F.lit(True) if keep is None else keep}
-        return draft.append(self.name, rows.withColumns(marks)).where("_kept").drop(*marks)
+        entries = rows.withColumn("_is_row", F.lit(True))
+        if cleared is not None:
+            entries = entries.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
+        entries = entries.withColumn("_version", F.lit(draft.version))
+        return _rows(draft.append(self.name, entries, condense=self._latest))
 
     def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``.
 
         ``matching`` has some or all of the key columns. It is applied before the shuffle.
         """
-        writes = snapshot.read(self.name)
+        entries = snapshot.read(self.name)
         if matching is not None:
-            writes = writes.join(matching.distinct(), matching.columns, "left_semi")
-        return self._current(writes).drop("_version", "_kept")
+            entries = entries.join(matching.distinct(), matching.columns, "left_semi")
+        return _rows(self._latest(entries))
 
     def with_stored(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """``rows`` together with the current rows of their keys, if the table exists yet."""
@@ -48,7 +47,10 @@ class KeyedTable:
         stored = self.read(snapshot, rows.select(*self.keys))
         return stored.unionByName(rows, allowMissingColumns=True)
 
-    def _current(self, writes: DataFrame) -> DataFrame:
+    def _latest(self, entries: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        latest = writes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return latest.where("_kept")
+        return entries.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _rows(entries: DataFrame) -> DataFrame:
+    return entries.where("_is_row").drop("_is_row", "_version")

@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverledger.functions.dates import timestamp_literal
+from coverledger.operators.enrichment import Enricher
 from coverledger.schemas import TABLES
 from coverledger.sources.store import Draft, Store
 from coverledger.sources.tables import read_table
+from coverledger.streaming.replay import deliver
 
 # Into how many periods of arrival a stored table is cut when it is replayed.
 DELIVERIES = 3
@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,6 +39,13 @@ class StreamJob(ABC):
     def __init__(self, store: Store):
         self.store = store
 
+    @classmethod
+    def prepare(
+        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
+    ) -> "StreamJob":
+        """The job, with whatever it needs besides its stream taken from a data folder."""
+        return cls(store)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Streaming operations to apply first. Of an aggregate, batches get the changed rows."""
         return arrivals
@@ -62,7 +70,7 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = (
-            self.transform(reader.parquet(inbox))
+            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .foreachBatch(self.process)
@@ -83,31 +91,24 @@ class StreamJob(ABC):
         draft.publish()
 
     def replay(self, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-        """Fill a new store from the stored ``source`` table, and return :meth:`result`.
+        """Catch up with the stored ``source`` table, and return :meth:`result`.
 
-        The rows are delivered to ``<root>/inbox`` period by period, in their order of arrival.
+        Its rows are delivered to ``<root>/inbox`` period by period, in their order of arrival.
         The stream stops after each delivery and resumes from its checkpoint for the next.
         """
         inbox = f"{self.store.root}/inbox"
-        if self.store.files.exists(inbox):
-            raise FileExistsError(f"a second replay would deliver the rows in {inbox} again")
         history = read_table(self.store.spark, data_dir, self.source)
-        for delivery in _periods(history, deliveries):
-            delivery.write.mode("append").parquet(inbox)
+        if self.store.files.exists(inbox):
             self.start(inbox).awaitTermination()
+        for _ in deliver(history, inbox, deliveries):
+            self.start(inbox).awaitTermination()
+        if "last_batch" not in self.store.snapshot().state:
+            # There is no history. An empty batch gives the tables their columns.
+            with self.store.commit() as draft:
+                self.apply(draft, self.transform(history))
         return self.result()
 
 
-def _periods(history: DataFrame, count: int) -> Iterator[DataFrame]:
-    first, last = history.agg(F.min("received_at"), F.max("received_at")).first()
-    if first != last:
-        for number in range(1, count):
-            cut = timestamp_literal(first + (last - first) * number / count)
-            yield history.where(F.col("received_at") < cut)
-            history = history.where(F.col("received_at") >= cut)
-    yield history
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are only needed that long."""

@@ -29,10 +29,11 @@ class FeedSilences(StreamJob):
         draft.state["now"] = batch.agg(latest.cast("string")).first()[0]
         is_overdue = _is_silence(F.col("silent_since"), timestamp_literal(draft.state["now"]))
 
-        # No silence fits inside a day, so a day's first and last arrival stand for all of them.
+        # No silence fits inside such a period, so its first and last arrival stand for all.
+        period = F.floor(F.unix_date(F.to_date("received_at")) / LONGEST_PAUSE_DAYS)
         stretches = (
             batch.dropna(subset="company_ein")
-            .groupBy("company_ein", F.to_date("received_at"))
+            .groupBy("company_ein", period)
             .agg(
                 F.min("received_at").alias("active_from"),
                 F.max("received_at").alias("silent_since"),

@@ -111,7 +111,8 @@ class _Maker(Random):
         end = start + timedelta(days=self.choice([-1, 0, 2, 3, 3, 7, 11, 12, 30, 47, 120]))
         first = self.either(self.date_text(start), ["0001-01-01"], 0.01)
         last = self.either(self.date_text(end), ["2099-12-31", "9999-12-31"], 0.02)
-        return self.ein(), self.choice(TYPES), self.choice(CARRIERS), first, last, self.received_at()
+        contract = (self.ein(), self.choice(TYPES), self.choice(CARRIERS), first, last)
+        return *contract, self.received_at()
 
     def person(self) -> tuple:
         return (
