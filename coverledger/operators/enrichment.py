@@ -4,9 +4,9 @@ Keys are made distinct before any call. An attempt is one pass over all keys tha
 unanswered, so the job waits once per attempt instead of once per failure.
 """
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import Protocol
 
 import pandas as pd
@@ -79,7 +79,7 @@ class ServiceCalls:
 
         due = requests.where(~F.col("succeeded")).select(key)
         if attempt.wait_seconds and not due.isEmpty():
-            time.sleep(attempt.wait_seconds)
+            sleep(attempt.wait_seconds)
         reply = replies_to.asNondeterministic()(key).alias("reply")
         replies = due.repartition(self.concurrency, key).select(key, reply).select(key, "reply.*")
         return requests.join(materialize(replies), key, "left")

@@ -73,7 +73,7 @@ class RowOrder:
         self._group = group
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+        blocks = min(partitions * _BLOCKS_PER_PARTITION, math.isqrt(self.row_count), _MAX_BLOCKS)
         share = min(1.0, blocks * _PROBES_PER_BLOCK / max(self.row_count, 1))
         probes = rows.select(position, F.xxhash64(group or F.lit(0))).sample(share, 0).collect()
 

@@ -58,7 +58,7 @@ def carrier_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     Where plans overlap, the one that started last pays, so no claim is charged twice.
     """
     paying = in_force(plan_cover(read_table(spark, data_dir, "plans_raw")))
-    days = _read_claim_days(spark, data_dir)
+    days = _per_day(_read_claims(spark, data_dir))
     return (
         join_within(days, paying, COVER_KEYS, "service_date", "start_date", "end_date")
         .groupBy("carrier_name", "plan_type", month_start("service_date").alias("service_month"))
@@ -72,9 +72,14 @@ def gap_exposure(
     """Size each coverage gap by the claims that fell into it and the people hired by its end."""
     gap = [*COVER_KEYS, "gap_start", "gap_end"]
     cover = replace(plan_cover(read_table(spark, data_dir, "plans_raw")), label=None)
-    gaps = cover.gaps(longer_than).select(*gap)
+    gaps = materialize(cover.gaps(longer_than).select(*gap))
 
-    days = _read_claim_days(spark, data_dir)
+    # Most claims lie before their company's first gap or after its last, and are dropped early.
+    reach = gaps.groupBy(*COVER_KEYS).agg(
+        F.min("gap_start").alias("first_day"), F.max("gap_end").alias("last_day")
+    )
+    in_reach = F.col("service_date").between(F.col("first_day"), F.col("last_day"))
+    days = _per_day(join_lookup(_read_claims(spark, data_dir), reach, COVER_KEYS).where(in_reach))
     claims = (
         join_within(days, gaps, COVER_KEYS, "service_date", "gap_start", "gap_end")
         .groupBy(*gap)
@@ -168,12 +173,9 @@ def _read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.withColumnRenamed("claim_type", "plan_type").dropna(subset=_CLAIM_DAY)
 
 
-def _read_claim_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        _read_claims(spark, data_dir)
-        .groupBy(*_CLAIM_DAY)
-        .agg(F.count("*").alias("claims"), F.sum("amount").alias("cost"))
-    )
+def _per_day(claims: DataFrame) -> DataFrame:
+    totals = [F.count("*").alias("claims"), F.sum("amount").alias("cost")]
+    return claims.groupBy(*_CLAIM_DAY).agg(*totals)
 
 
 def _cover_status(spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from coverledger.plans.domain import CLAIM_VALUES, dated_claims, latest_claims
 from coverledger.schemas import CLAIM, EMPLOYEE, PLAN
 from coverledger.sources.reports import Report
 from coverledger.sources.store import Store
-from coverledger.sources.tables import RAW_TABLES, read_stacked, read_table, stack
+from coverledger.sources.tables import RAW_TABLES, read_as_stored, read_stacked, read_table, stack
 
 PLAN_ERROR_REPORT = Report("plan_validation_errors")
 
@@ -50,7 +50,7 @@ def plan_checks(has_usable_ein: Column) -> list[Check]:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the three sources: column names, types and non-null counts."""
-    profiles = {name: profile(read_table(spark, data_dir, name)) for name in RAW_TABLES}
+    profiles = {name: profile(read_as_stored(spark, data_dir, name)) for name in RAW_TABLES}
     return stack(profiles, "table_name")
 
 

@@ -15,7 +15,14 @@ from coverledger.sources.scratch import materialize
 from coverledger.sources.tables import read_table, stack
 
 # The ways in which costs can differ. For any set of claims they add up to new cost less old cost.
-CAUSES = ("changed_amounts", "repeated_rows", "added_claims", "dropped_claims", "rows_without_id")
+CAUSES = (
+    "amounts_in_cents",
+    "changed_amounts",
+    "repeated_rows",
+    "added_claims",
+    "dropped_claims",
+    "rows_without_id",
+)
 
 _MEASURES = ("old_cost", *CAUSES)
 
@@ -89,11 +96,13 @@ def _cost_changes(old: DataFrame, new: DataFrame, new_feed_start: date) -> DataF
     )
     was_there, is_there = F.col("old").isNotNull(), F.col("new").isNotNull()
     latest_change = or_zero("new.amount") - or_zero("old.amount")
+    in_cents = F.col("new.amount").eqNullSafe(F.col("old.amount") * 100)
     both_ran = F.col("old.received_at") >= timestamp_literal(new_feed_start)
     with_id = matched.where(is_there | both_ran).select(
         F.coalesce("new", "old").alias("claim"),
         "old_cost",
-        F.when(was_there & is_there, latest_change).alias("changed_amounts"),
+        F.when(in_cents, latest_change).alias("amounts_in_cents"),
+        F.when(was_there & is_there & ~in_cents, latest_change).alias("changed_amounts"),
         (F.col("change") - latest_change).alias("repeated_rows"),
         F.when(~was_there, latest_change).alias("added_claims"),
         F.when(~is_there, latest_change).alias("dropped_claims"),

@@ -11,10 +11,11 @@ from coverledger.functions.numbers import SPARK_TYPES, storage_type, type_name
 from coverledger.functions.text import EXPORTED_NULLS, null_if_in, safe_name
 from coverledger.sources.filesystem import FileSystem, unique_name
 
-# Spark's defaults escape quotes with a backslash and trim values on write, which loses data.
+# Spark's defaults lose data: they trim values, and give backslash and NUL a meaning in quoted text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -29,9 +29,10 @@ class FileSystem:
         """The last path component of everything that matches a glob pattern."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        """How many files and folders match a glob pattern."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of :meth:`names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -57,4 +58,5 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def _matches(self, pattern: str):
+        """The matching files and folders, sorted by path."""
         return self._fs.globStatus(self._path(pattern)) or []

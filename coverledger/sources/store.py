@@ -39,7 +39,8 @@ class Store:
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The state after a given publication, by default the latest. Version 0 is empty."""
         if version is None:
-            version = self.files.count(f"{self.root}/_versions/*.json")
+            latest = self.files.last_name(f"{self.root}/_versions/*.json")
+            version = int(latest.removesuffix(".json")) if latest else 0
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.files.read_text(self.manifest_path(version)))

@@ -47,6 +47,14 @@ def read_table(
     return rows.select(*schema.names, F.col(source).alias("source_file"))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but Parquet keeps its own columns and types, whatever they are."""
+    path = f"{data_dir}/{name}.parquet"
+    if FileSystem(spark, data_dir).exists(path):
+        return spark.read.parquet(path)
+    return read_table(spark, data_dir, name)
+
+
 def read_stacked(
     spark: SparkSession, data_dir: str, names: Sequence[str], label: str = "table_name"
 ) -> DataFrame:

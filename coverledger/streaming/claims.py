@@ -83,7 +83,6 @@ class CostSpikeAlerts(StreamJob):
             )
         )
         first, last = F.col("first"), F.col("last")
-        # A company has at most a few rows per calendar day, so it is kept together throughout.
         needed = (
             draft.read("daily_costs")
             .join(periods, "company_ein")
@@ -96,8 +95,8 @@ class CostSpikeAlerts(StreamJob):
         )
         retested = None
         if SPIKE_ALERTS.name in draft:
-            standing = SPIKE_ALERTS.read(draft).join(periods, "company_ein")
-            retested = standing.where(F.col("window_end").between(first, last))
+            raised = SPIKE_ALERTS.ever_held(draft).join(periods, "company_ein")
+            retested = raised.where(F.col("window_end").between(first, last))
         SPIKE_ALERTS.write(draft, alerts, cleared=retested)
 
     def result(self) -> DataFrame:

@@ -33,13 +33,17 @@ class KeyedTable:
     def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns. It is applied before the shuffle.
+        ``matching`` has some or all of the key columns. Only those keys' writes are compared.
         """
         entries = snapshot.read(self.name)
         if matching is not None:
             entries = entries.join(matching.distinct(), matching.columns, "left_semi")
         return _rows(self._latest(entries))
 
+    def ever_held(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows and some superseded ones. Unlike :meth:`read`, this needs no shuffle."""
+        return _rows(snapshot.read(self.name))
+
     def with_stored(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """``rows`` together with the current rows of their keys, if the table exists yet."""
         if self.name not in snapshot:

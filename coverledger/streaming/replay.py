@@ -20,8 +20,8 @@ def deliver(history: DataFrame, inbox: str, periods: int) -> Iterator[str]:
     """
     files = FileSystem(history.sparkSession, inbox)
     received = F.col("received_at")
-    if delivered := files.names(f"{inbox}/until=*"):
-        until = datetime.strptime(max(delivered), f"until={_MOMENT}")
+    if delivered := files.last_name(f"{inbox}/until=*"):
+        until = datetime.strptime(delivered, f"until={_MOMENT}")
         history = history.where(received > timestamp_literal(until))
     first, last = history.agg(F.min(received), F.max(received)).first()
     if first is None:

@@ -82,7 +82,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Apply and publish a batch, unless that has been done before."""
         draft = self.store.draft()
-        if batch_no <= draft.state.get("last_batch", -1):
+        last_batch = draft.state.get("last_batch", -1)
+        if batch_no < last_batch:
+            raise RuntimeError(f"the checkpoint is behind the store in {self.store.root}")
+        if batch_no == last_batch:
             # Spark saves its own state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
             return

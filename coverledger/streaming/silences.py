@@ -25,26 +25,18 @@ class FeedSilences(StreamJob):
     source = "claims_raw"
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        latest = F.greatest(F.max("received_at"), timestamp_literal(draft.state.get("now")))
+        before = timestamp_literal(draft.state.get("now"))
+        latest = F.greatest(F.max("received_at"), before)
         draft.state["now"] = batch.agg(latest.cast("string")).first()[0]
         is_overdue = _is_silence(F.col("silent_since"), timestamp_literal(draft.state["now"]))
 
-        # No silence fits inside such a period, so its first and last arrival stand for all.
-        period = F.floor(F.unix_date(F.to_date("received_at")) / LONGEST_PAUSE_DAYS)
-        stretches = (
-            batch.dropna(subset="company_ein")
-            .groupBy("company_ein", period)
-            .agg(
-                F.min("received_at").alias("active_from"),
-                F.max("received_at").alias("silent_since"),
-            )
-            .select("company_ein", "active_from", "silent_since")
-        )
+        stretches = _stretches(batch)
         if ACTIVITY.name in draft:
-            fallen_silent = ACTIVITY.read(draft).where(is_overdue & ~F.col("is_alert"))
-            stretches = stretches.unionByName(fallen_silent.select(*stretches.columns))
-        merged = _merge_stretches(ACTIVITY.with_stored(draft, stretches))
-        ACTIVITY.write(draft, merged.withColumn("is_alert", is_overdue))
+            was_overdue = _is_silence(F.col("silent_since"), before)
+            fallen_silent = ACTIVITY.ever_held(draft).where(is_overdue & ~was_overdue)
+            affected = batch.select("company_ein").union(fallen_silent.select("company_ein"))
+            stretches = stretches.union(ACTIVITY.read(draft, affected).select(*stretches.columns))
+        ACTIVITY.write(draft, _merge_stretches(stretches).withColumn("is_alert", is_overdue))
 
     def result(self) -> DataFrame:
         alerts = ACTIVITY.read(self.store.snapshot()).where("is_alert")
@@ -66,6 +58,17 @@ def _is_silence(since: Column, until: Column) -> Column:
     return until > since + F.make_dt_interval(days=F.lit(LONGEST_PAUSE_DAYS))
 
 
+def _stretches(claims: DataFrame) -> DataFrame:
+    """Each company's first and last arrival in each period that is too short to hold a silence."""
+    period = F.floor(F.unix_date(F.to_date("received_at")) / LONGEST_PAUSE_DAYS)
+    return (
+        claims.dropna(subset="company_ein")
+        .groupBy("company_ein", period)
+        .agg(F.min("received_at").alias("active_from"), F.max("received_at").alias("silent_since"))
+        .select("company_ein", "active_from", "silent_since")
+    )
+
+
 def _merge_stretches(stretches: DataFrame) -> DataFrame:
     """Join the stretches that no silence separates, and add when the next one begins."""
     in_order = Window.partitionBy("company_ein").orderBy("active_from", "silent_since")

@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
 
 from coverledger.schemas import TABLES
 from coverledger.session import build_session
@@ -12,16 +11,6 @@ from coverledger.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
-# Every example is a Spark job, so there are few of them and each holds many cases.
-settings.register_profile(
-    "spark",
-    max_examples=5,
-    deadline=None,
-    derandomize=True,
-    suppress_health_check=list(HealthCheck),
-)
-settings.load_profile("spark")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

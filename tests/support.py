@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coverledger.schemas import TABLES
 from coverledger.specs import with_definitions
@@ -19,6 +20,13 @@ from coverledger.specs import with_definitions
 RECEIVED = datetime(2024, 1, 1)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    parsed = StructType.fromDDL(schema)
+    records = [dict(zip(parsed.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(parsed)), parsed)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """An input table from whole tuples, or from dicts of the columns that matter to a test."""
     schema = TABLES[name]
