@@ -17,7 +17,7 @@ from coverledger.streaming.replay import deliver
 DELIVERIES = 3
 
 # Without a watermark, state grows with the data. It is kept on disk instead of the executors'
-# heap, and only its changes are saved with each batch. The session's own choices go first.
+# heap, and only its changes are saved with each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,7 +76,7 @@ class StreamJob(ABC):
             .foreachBatch(self.process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _default_settings(self.store.spark, _STATE_SETTINGS):
+        with _stream_defaults(self.store.spark):
             return writer.start()
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -113,8 +113,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are only needed that long."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
+    # Every partition of state has a fixed cost in every batch, so there is one per core.
+    cores = spark.sparkContext.defaultParallelism
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
