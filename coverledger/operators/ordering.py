@@ -6,6 +6,7 @@ carries the result across them.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,11 +23,27 @@ _PROBES_PER_BLOCK = 20
 
 
 @dataclass(frozen=True)
-class Total:
-    """The sum of ``value`` over a row and all rows before it."""
+class Running(ABC):
+    """An aggregate of ``value`` over a row and all before it, which can be built up by blocks."""
 
     value: Column
 
+    @abstractmethod
+    def along(self, values: Column) -> Column:
+        """The window function, for the values of rows and the summaries of blocks alike."""
+
+    @abstractmethod
+    def of_block(self, place: Column, backward: bool) -> Column:
+        """The summary of a whole block, whose rows come in no particular order."""
+
+    @abstractmethod
+    def combine(self, in_block: Column, carried: Column) -> Column:
+        """A row's result, from that within its block and that of all earlier blocks."""
+
+
+class Total(Running):
+    """The sum of ``value`` over a row and all rows before it."""
+
     def along(self, values: Column) -> Column:
         return F.sum(values)
 
@@ -37,12 +54,9 @@ class Total:
         return or_zero(in_block) + or_zero(carried)
 
 
-@dataclass(frozen=True)
-class Nearest:
+class Nearest(Running):
     """A row's ``value``, or if that is null the nearest non-null one before it."""
 
-    value: Column
-
     def along(self, values: Column) -> Column:
         return F.last(values, ignorenulls=True)
 
@@ -60,9 +74,9 @@ class RowOrder:
     With ``group``, methods can also work within each value of that column, and positions then
     need only be unique there. A row whose group is null is a group of its own.
 
-    Creating an order probes at most a million positions, to place the block edges and to find the
-    groups that are larger than a block. Only those are split. The probes decide how the work is
-    spread and never affect a result, so the order also serves rows derived from ``rows``.
+    Creating an order probes about a million positions at most, to place the block edges and find
+    the groups that are larger than a block. Only those are split. The probes decide how the work
+    is spread and never affect a result, so the order also serves rows derived from ``rows``.
     """
 
     def __init__(
@@ -101,7 +115,7 @@ class RowOrder:
     def scan(
         self,
         rows: DataFrame,
-        columns: Mapping[str, Total | Nearest],
+        columns: Mapping[str, Running],
         *,
         per_group: bool = False,
         backward: bool = False,
@@ -112,32 +126,51 @@ class RowOrder:
         Derived rows that share a position are ordered by the ``then_by`` columns.
         """
         groups, place = [self._group] if per_group else [], [self._position, *then_by]
-        direction = F.desc if backward else F.asc
-
-        def window(partition: list, order: list[str], through: int) -> WindowSpec:
-            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, through)
-
         if per_group and not self._crowded:
-            scanned, so_far = rows, window(groups, place, 0)
+            scanned, so_far = rows, _window(groups, place, backward, through=0)
             results = {name: run.along(run.value).over(so_far) for name, run in columns.items()}
         else:
-            is_split = F.xxhash64(self._group).isin(self._crowded) if per_group else F.lit(True)
-            block_no = F.when(is_split, F.col("_block").cast("int")).otherwise(0)
-            blocked = self._blocks.transform(rows).withColumn("_block", block_no)
-            block = [*groups, "_block"]
-            so_far, earlier = window(block, place, 0), window(groups or [F.lit(0)], ["_block"], -1)
-            summaries, carried, results = [], {}, {}
-            for name, run in columns.items():
-                carry = f"_carried_{name}"
-                summaries.append(run.of_block(F.struct(*place), backward).alias(carry))
-                carried[carry] = run.along(F.col(carry)).over(earlier)
-                results[name] = run.combine(run.along(run.value).over(so_far), F.col(carry))
-            carries = blocked.where(is_split).groupBy(*block).agg(*summaries).withColumns(carried)
-            scanned = blocked.repartition(*block).join(carries, block, "left")
-
+            scanned = self._with_carries(rows, columns, groups, place, backward)
+            so_far = _window([*groups, "_block"], place, backward, through=0)
+            results = {
+                name: run.combine(run.along(run.value).over(so_far), F.col("_carried")[name])
+                for name, run in columns.items()
+            }
         if per_group:
             alone = F.col(self._group).isNull()
             for name, run in columns.items():
                 results[name] = F.when(alone, run.value).otherwise(results[name])
         return scanned.withColumns(results).select(*dict.fromkeys([*rows.columns, *columns]))
+
+    def _with_carries(
+        self,
+        rows: DataFrame,
+        columns: Mapping[str, Running],
+        groups: list[str],
+        place: list[str],
+        backward: bool,
+    ) -> DataFrame:
+        """Add each row's ``_block``, and what is ``_carried`` into it from the blocks before."""
+        block = [*groups, "_block"]
+        is_split = F.xxhash64(*groups).isin(self._crowded) if groups else F.lit(True)
+        block_no = F.when(is_split, F.col("_block").cast("int")).otherwise(0)
+        blocked = self._blocks.transform(rows).withColumn("_block", block_no)
+
+        summaries = [
+            run.of_block(F.struct(*place), backward).alias(name) for name, run in columns.items()
+        ]
+        # This window has one row per block, however large the table is.
+        earlier = _window(groups or [F.lit(0)], ["_block"], backward, through=-1)
+        totals = [run.along(F.col(name)).over(earlier).alias(name) for name, run in columns.items()]
+        carries = (
+            blocked.where(is_split)
+            .groupBy(*block)
+            .agg(*summaries)
+            .select(*block, F.struct(*totals).alias("_carried"))
+        )
+        return blocked.repartition(*block).join(carries, block, "left")
+
+
+def _window(partition: list, order: list[str], backward: bool, through: int) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, through)

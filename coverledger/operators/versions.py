@@ -33,8 +33,10 @@ def first_copies(rows: DataFrame, columns: Sequence[str], position: str) -> Data
 
 def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in ``columns``, nulls being equal."""
-    known = stored.select(F.struct(*columns).alias("_stored"))
-    return rows.join(known, F.struct(*columns) == F.col("_stored"), "left_anti")
+    # Sorting by a hash first is much cheaper than sorting by whole rows.
+    digest, row = F.xxhash64(*columns), F.struct(*columns)
+    known = stored.select(digest.alias("_digest"), row.alias("_row"))
+    return rows.join(known, (digest == F.col("_digest")) & (row == F.col("_row")), "left_anti")
 
 
 def upsert(

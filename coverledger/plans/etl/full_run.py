@@ -59,7 +59,8 @@ def _control_totals(saved: Snapshot) -> DataFrame:
     for report in (GAP_REPORT, SPIKE_REPORT, ROSTER_REPORT, ERROR_REPORT):
         if report.name in saved:
             schema = saved.read(report.name).drop(*report.omitted).schema
-            outputs[report.name] = read_csv(spark, report.csv_path(saved.store), schema)
+            path = report.csv_path(saved.store)
+            outputs[report.name] = read_csv(spark, path, schema, multiline=True)
     totals = {
         GAP_REPORT.name: F.sum("gap_length_days"),
         # An EIN that is empty text comes back from CSV as null.

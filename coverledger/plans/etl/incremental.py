@@ -148,7 +148,7 @@ def _keep_source(draft: Draft, name: str, increment: Increment) -> None:
 
 
 def _add_missing(draft: Draft, table: str, rows: DataFrame, could_match: Column) -> None:
-    """Append the rows that the table lacks. History is never rewritten.
+    """Append the rows that the table lacks.
 
     Only a stored row that is itself after the mark can equal a new one, so ``could_match``
     normally keeps all of the history out of the join.

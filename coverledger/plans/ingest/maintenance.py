@@ -57,4 +57,4 @@ def csv_folder_round_trip(
     roster = read_table(spark, data_dir, "employees_raw").drop("received_at")
     folder = f"{store.root}/roster.csv"
     write_csv(roster, folder)
-    return store.replace("imported_roster", read_csv(spark, folder, roster.schema))
+    return store.replace("imported_roster", read_csv(spark, folder, roster.schema, multiline=True))

@@ -22,8 +22,12 @@ _BIN_WIDTH = 0.02
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
-# A type whose amounts are nearly all equal must not make every other amount look extreme.
-_MIN_SPREAD = 0.5
+# A flood of copies narrows or widens a type's spread. That must neither make every other amount
+# look extreme, nor hide those that are.
+_MIN_SPREAD, _MAX_SPREAD = 0.5, 1.0
+
+# An amount that is too low costs less than one that is too high.
+_WEIGHT_IF_LOW = 0.5
 
 # Scores are whole multiples of this.
 _SCORE_STEP = 1 / 1024
@@ -47,7 +51,7 @@ def claim_anomaly_scores(
 
 
 def score_amounts(training: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``: by how many standard deviations a positive amount is off.
+    """Add ``anomaly_score``: by how many standard deviations a positive amount is too high.
 
     A claim whose type is missing or new is compared with all training claims together.
     """
@@ -58,9 +62,13 @@ def score_amounts(training: DataFrame, claims: DataFrame) -> DataFrame:
         F.sum("count").alias("count")
     )
     _, median, spread = _normal_amounts(pooled).first() or ("", 0.0, 1.0)
-    deviations = F.abs(F.log("amount") - F.col("median")) / F.col("spread")
+    per_type = _normal_amounts(histogram).withColumn(
+        "spread", F.least("spread", F.lit(_MAX_SPREAD))
+    )
+    above = (F.log("amount") - F.col("median")) / F.col("spread")
+    deviations = F.greatest(above, -above * _WEIGHT_IF_LOW)
     return (
-        join_lookup(claims, _normal_amounts(histogram), ["claim_type"])
+        join_lookup(claims, per_type, ["claim_type"])
         .fillna({"median": median, "spread": spread})
         .withColumn("anomaly_score", F.rint(deviations / _SCORE_STEP) * _SCORE_STEP)
         .drop("median", "spread")

@@ -1,34 +1,38 @@
-"""Forecasting each company's claim cost from its smoothed daily cost.
+"""Forecasting each company's claim cost from its smoothed past.
 
-The last 90 days alone are a noisy guide. The forecast weighs a company's whole history, recent
-days most, and caps single amounts so that one huge claim is not expected again. How fast the past
-fades, and a factor for growth and claims still on their way, are chosen by a backtest that lies
-wholly inside the history.
+The last 90 days alone are a noisy guide. The forecast averages a company's whole history in
+periods of 30 days, weighing recent ones most. Neither one huge claim nor one burst of claims is
+expected again. How fast the past fades, and a factor for growth and for claims still on their way,
+are chosen by a backtest that lies wholly inside the history.
+
+Periods are numbered from the day of the forecast: 0 starts on it, and -1 ends the day before.
 """
 
-from datetime import date, timedelta
-from itertools import product
+from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import days_between
-from coverledger.functions.numbers import or_zero, total_cost
-from coverledger.plans.domain import dated_claims, received_before
+from coverledger.functions.numbers import MONEY_TOTAL, or_zero, total_cost
+from coverledger.plans.domain import dated_claims
+from coverledger.schemas import AMOUNT
+from coverledger.sources.scratch import materialize
 from coverledger.sources.tables import read_table
 
-HORIZON_DAYS = 90
+_PERIOD_DAYS = 30
+_HORIZON = 3
 
-# The settings that the backtest tries. The first of each is used if it has nothing to go by.
-_HALF_LIVES = (120, 90, 180, 270)
-_FACTORS = (1.0, 0.9, 0.95, 1.05, 1.1)
+# The settings that the backtest tries, and those that are used if it has nothing to go by.
+_HALF_LIVES = (2, 4, 6, 9)
+_FACTORS = (0.8, 0.9, 1.0, 1.05, 1.1, 1.15, 1.2, 1.3)
+_DEFAULT_SETTINGS = (4, 1.0)
 
 # Amounts are capped this many standard deviations above the mean, on a logarithmic scale.
 _CAP_DEVIATIONS = 2
 
-# Weighted amounts are summed in whole millionths of the cap, so the order of rows does not matter.
-_PARTS_OF_CAP = 1_000_000
-
 
 def claim_cost_forecast(
     spark: SparkSession, data_dir: str, *, forecast_on: date = date(2025, 7, 1)
@@ -38,72 +42,85 @@ def claim_cost_forecast(
     Only claims that were known on ``forecast_on`` are used. The cost of the 90 days before and
     the actual cost, as far as it is known by now, are shown for comparison.
     """
-    claims = dated_claims(read_table(spark, data_dir, "claims_raw")).dropna(subset="company_ein")
-    history = claims.where(_is_known(forecast_on))
-    cap = _amount_cap(history)
-    half_life, factor = _backtest(history, forecast_on - timedelta(days=HORIZON_DAYS), cap)
-    return _outlook(claims, forecast_on, cap, (half_life,)).select(
+    costs = materialize(_period_costs(read_table(spark, data_dir, "claims_raw"), forecast_on))
+    half_life, factor = _backtest(costs.where(_is_known_at(0)))
+    return _outlook(costs, 0, [half_life]).select(
         "company_ein",
         "last_90d_cost",
         "actual_cost",
-        _forecast(half_life, factor).alias("forecast_cost"),
+        F.round(F.col("smoothed_cost") * factor, 2).alias("forecast_cost"),
     )
 
 
-def _is_known(day: date) -> Column:
-    return received_before(day) & (F.col("service_date") < F.lit(day))
-
+def _period_costs(claims: DataFrame, day: date) -> DataFrame:
+    """``cost`` and ``capped_cost`` per company, ``period`` of care and period of being known."""
+    cared, landed = (
+        F.floor(days_between(F.lit(day), F.to_date(name)) / _PERIOD_DAYS)
+        for name in ("service_date", "received_at")
+    )
+    placed = (
+        dated_claims(claims)
+        .dropna(subset=["company_ein", "service_date"])
+        .withColumns({"period": cared, "known_in": F.greatest(cared, landed)})
+    )
+    cap = _amount_cap(placed.where(_is_known_at(0)))
+    capped = F.greatest(F.least(or_zero("amount"), F.lit(cap)), F.lit(0))
+    return placed.groupBy("company_ein", "period", "known_in").agg(
+        total_cost("amount").alias("cost"), total_cost(capped).alias("capped_cost")
+    )
 
-def _amount_cap(history: DataFrame) -> float:
-    size = F.log("amount")
-    cap = F.round(F.avg(size) + _CAP_DEVIATIONS * F.stddev_pop(size), 2)
-    return history.agg(F.exp(cap)).first()[0] or 1.0
 
+def _is_known_at(period: int) -> Column:
+    return F.col("known_in") < period
 
-def _backtest(history: DataFrame, day: date, cap: float) -> tuple[int, float]:
-    """The half-life and factor that would have missed by least on ``day``."""
-    settings = list(product(_HALF_LIVES, _FACTORS))
-    errors = [
-        total_cost(F.abs(_forecast(*setting) - F.col("actual_cost")).cast("decimal(28,2)"))
-        for setting in settings
-    ]
-    totals = _outlook(history, day, cap, _HALF_LIVES).agg(F.array(*errors)).first()[0]
-    return settings[totals.index(min(totals))]
 
+def _amount_cap(claims: DataFrame) -> Decimal | None:
+    size = F.log("amount")
+    cap = F.round(F.avg(size) + _CAP_DEVIATIONS * F.stddev_pop(size), 2)
+    return claims.agg(F.exp(cap).try_cast(AMOUNT)).first()[0]
+
+
+def _backtest(history: DataFrame) -> tuple[int, float]:
+    """The half-life and factor that would have missed by least one horizon ago."""
+    miss = F.abs(F.col("smoothed_cost") * F.col("factor") - F.col("actual_cost"))
+    best = (
+        _outlook(history, -_HORIZON, _HALF_LIVES)
+        .withColumn("factor", F.explode(F.lit(list(_FACTORS))))
+        .groupBy("half_life", "factor")
+        .agg(F.sum(miss.cast(MONEY_TOTAL)).alias("missed"))
+        .orderBy("missed", "half_life", "factor")
+        .first()
+    )
+    return (best.half_life, best.factor) if best else _DEFAULT_SETTINGS
 
-def _forecast(half_life: int, factor: float) -> Column:
-    return F.round(F.col(f"daily_cost_{half_life}") * HORIZON_DAYS * factor, 2)
 
+def _outlook(costs: DataFrame, start: int, half_lives: Sequence[int]) -> DataFrame:
+    """Per half-life and company with history at ``start``: its cost before, after and smoothed."""
+    known, age = _is_known_at(start), F.col("age")
+    periods = costs.groupBy("company_ein", (start - F.col("period")).alias("age")).agg(
+        F.sum("cost").alias("cost"),
+        F.sum(F.when(known, F.col("cost"))).alias("known_cost"),
+        F.sum(F.when(known, F.col("capped_cost"))).alias("usual_cost"),
+    )
+    # The costliest period is lowered to the second costliest.
+    by_cost = Window.partitionBy("company_ein").orderBy(F.desc("usual_cost"), "age")
+    is_peak, runner_up = F.row_number().over(by_cost) == 1, F.lead("usual_cost").over(by_cost)
+    levelled = F.when(is_peak, or_zero(runner_up)).otherwise(F.col("usual_cost"))
 
-def _outlook(claims: DataFrame, day: date, cap: float, half_lives: tuple[int, ...]) -> DataFrame:
-    """Per company with history on ``day``: its cost before and after, and smoothed daily costs."""
-    age, known = F.col("age"), F.col("known")
-    share_of_cap = F.greatest(F.least(or_zero("amount").cast("double") / cap, F.lit(1)), F.lit(0))
-    measures = {
-        "age": days_between("service_date", F.lit(day)),
-        "known": _is_known(day),
-        "parts": share_of_cap * _PARTS_OF_CAP,
-    }
+    fade = F.pow(0.5, 1 / F.col("half_life"))
     # A new company is averaged over its own lifetime, but never over less than the horizon.
-    lifetime = F.greatest(F.max(F.when(known, age)), F.lit(HORIZON_DAYS))
-
-    def daily_cost(half_life: int) -> Column:
-        fade = 0.5 ** (1 / half_life)
-        weighted = F.when(known, F.col("parts") * F.pow(fade, age - 1)).cast("bigint")
-        total_weight = (1 - F.pow(fade, lifetime)) / (1 - fade)
-        mean_parts = F.sum(weighted) / total_weight
-        return (mean_parts * cap / _PARTS_OF_CAP).alias(f"daily_cost_{half_life}")
-
-    in_last_period = known & (age <= HORIZON_DAYS)
-    in_next_period = (-age).between(0, HORIZON_DAYS - 1)
+    lifetime = F.max(F.when(F.col("usual_cost").isNotNull(), age))
+    total_weight = (1 - F.pow(fade, F.greatest(lifetime, F.lit(_HORIZON)))) / (1 - fade)
+    per_period = F.sum(F.col("levelled") * F.pow(fade, age - 1)) / total_weight
     return (
-        claims.withColumns(measures)
-        .groupBy("company_ein")
+        periods.withColumn("levelled", levelled)
+        .withColumn("half_life", F.explode(F.lit(list(half_lives))))
+        .groupBy("company_ein", "half_life")
         .agg(
-            F.bool_or(known).alias("has_history"),
-            total_cost(F.when(in_last_period, F.col("amount"))).alias("last_90d_cost"),
-            total_cost(F.when(in_next_period, F.col("amount"))).alias("actual_cost"),
-            *map(daily_cost, half_lives),
+            lifetime.alias("lifetime"),
+            total_cost(F.when(age <= _HORIZON, F.col("known_cost"))).alias("last_90d_cost"),
+            total_cost(F.when(age.between(1 - _HORIZON, 0), F.col("cost"))).alias("actual_cost"),
+            (per_period * _HORIZON).alias("smoothed_cost"),
         )
-        .where("has_history")
+        .dropna(subset="lifetime")
     )

@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,25 +23,29 @@ _DIALECT = {
 # With column pruning, Spark would not notice that a record is too short or too long.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
+_EXPORT_MARKER = "_EXPORT"
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool | None = None
 ) -> DataFrame:
     """Read a file or folder against a declared schema. Empty fields become null.
 
     A wrong header, a record of the wrong width or a value of the wrong type fails the job.
 
-    ``multiline`` allows line breaks inside quoted values, at the price of one task per file. Turn
-    it off for very large files that have none.
+    A file is split over many tasks unless it is ``multiline``, with line breaks inside quoted
+    values. If the caller does not know, an extra scan finds out.
     """
-    return spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(path, schema=schema)
+    return _reader(spark, path, multiline).csv(path, schema=schema)
 
 
-def read_csv_lenient(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_lenient(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool | None = None
+) -> DataFrame:
     """Like :func:`read_csv`, but null words and values of the wrong type become null."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     typed = {f.name: null_if_in(f.name, EXPORTED_NULLS).try_cast(f.dataType) for f in schema}
-    return read_csv(spark, path, as_text).withColumns(typed)
+    return read_csv(spark, path, as_text, multiline=multiline).withColumns(typed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +54,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Names are made safe, null words become null and blank rows are dropped. A column is bigint if
     all its values fit that, else double if they are all numbers, else text.
     """
-    raw = spark.read.options(**_DIALECT, **_STRICT, multiLine=True).csv(path, header=False)
-    header = [F.lit(name or "") for name in raw.first() or ()]
+    first_record = _reader(spark, path, multiline=True).csv(path, header=False).first()
+    header = [F.lit(name or "") for name in first_record or ()]
     names = list(spark.range(1).select(F.array(*map(safe_name, header))).first()[0])
     if not names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"{path} needs a header of distinct names, not {names}")
-    rows = spark.read.options(**_DIALECT, **_STRICT, multiLine=True).csv(path).toDF(*names)
+    rows = _reader(spark, path, multiline=None).csv(path).toDF(*names)
     rows = rows.select(*[null_if_in(name, EXPORTED_NULLS).alias(name) for name in names])
 
     types = rows.agg(*[type_name(F.max(storage_type(name))) for name in names]).first()
@@ -68,13 +72,18 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
 
     With ``order_by``, the files are in that order when taken by name. They are swapped in only
     once they are complete, and the export they replace is kept in ``_previous`` beside them.
+    Anything else at ``path`` is left alone, and raises an error.
     """
+    files = FileSystem(rows.sparkSession, path)
+    replaces_export = files.exists(f"{path}/{_EXPORT_MARKER}")
+    if files.exists(path) and not replaces_export:
+        raise FileExistsError(f"{path} is not an earlier export")
     parent, name = posixpath.split(path.rstrip("/"))
     stamp = unique_name()
     pending = posixpath.join(parent, f"_pending-{name}-{stamp}")
     (rows.orderBy(*order_by) if order_by else rows).write.options(**_DIALECT).csv(pending)
-    files = FileSystem(rows.sparkSession, path)
-    if files.exists(path):
+    files.write_text(f"{pending}/{_EXPORT_MARKER}", stamp)
+    if replaces_export:
         files.rename(path, posixpath.join(parent, "_previous", f"{name}-{stamp}"))
     files.rename(pending, path)
 
@@ -125,3 +134,11 @@ def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) ->
     return rows.join(F.broadcast(shifts), split).select(
         *scan.columns, "source_file", (F.col("_serial") + F.col("_shift")).alias(name)
     )
+
+
+def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
+    if multiline is None:
+        # A record goes on in the next line exactly if it leaves a quote open.
+        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multiline = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    return spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline)

@@ -136,8 +136,11 @@ class Draft(Snapshot):
 
         So that a table does not end up in thousands of folders, every eight appends are merged
         into one folder, every eight of those likewise, and so on. A row is thus rewritten only a
-        logarithmic number of times. ``condense`` can shrink the rows that are merged.
+        logarithmic number of times, and the first load, usually the largest, never. ``condense``
+        can shrink the rows that are merged.
         """
+        if name not in self:
+            return self.replace(name, rows)
         earlier_appends = uncombined = self.tables.get(name, {}).get("appends", 0)
         while uncombined and uncombined % _APPENDS_PER_MERGE == 0:
             older = self.folders(name)[:-_APPENDS_PER_MERGE]

@@ -23,9 +23,10 @@ def read_table(
     """Read ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files.
 
     CSV files hold only what their sender writes: ``received_at`` is the time at which the file
-    was last changed, and ``file_pos`` the number of the row. Two tables have a further form:
-    ``company_lookup.json`` is an object from domain to EIN, and ``csv_lines`` can be the uploaded
-    files themselves, in the folder ``uploads``.
+    was last changed, and ``file_pos`` the number of the row. Only notes may span lines.
+
+    Two tables have a further form: ``company_lookup`` can be a ``.json`` object from domain to
+    EIN, and ``csv_lines`` can be the uploaded files themselves, in the folder ``uploads``.
 
     ``with_source`` adds the path of each row's file as ``source_file``.
     """
@@ -70,7 +71,8 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def _read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     sent = StructType([field for field in schema if field.name not in ("file_pos", "received_at")])
-    scan = read_csv_lenient(spark, path, sent).withColumn(
+    multiline = None if "notes" in sent.names else False
+    scan = read_csv_lenient(spark, path, sent, multiline=multiline).withColumn(
         "received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     )
     return with_file_position(scan, "file_pos") if "file_pos" in schema.names else scan

@@ -38,6 +38,9 @@ class StreamJob(ABC):
 
     def __init__(self, store: Store):
         self.store = store
+        owner = store.snapshot().state.get("stream", type(self).__name__)
+        if owner != type(self).__name__:
+            raise ValueError(f"{store.root} belongs to the stream {owner}")
 
     @classmethod
     def prepare(
@@ -90,7 +93,7 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         self.apply(draft, batch)
-        draft.state["last_batch"] = batch_no
+        draft.state.update(stream=type(self).__name__, last_batch=batch_no)
         draft.publish()
 
     def replay(self, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

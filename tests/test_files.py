@@ -34,6 +34,23 @@ def test_an_export_is_sorted_replaced_and_always_has_a_header(spark, tmp_path):
     assert read_export(path) == (["id"], [])
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), f"{tmp_path}/mine.csv")
+    assert (tmp_path / "mine.csv").read_text() == "kept"
+
+
+@pytest.mark.parametrize("text", ['say "hi"', "two\nlines"])
+def test_a_file_is_split_unless_its_records_span_lines(spark, tmp_path, text):
+    quoted = text.replace('"', '""')
+    (tmp_path / "in.csv").write_text("a\n" + f'"{quoted}"\n' * 2000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a string"))
+        assert rows_of(rows) == [(text,)] * 2000
+        assert (rows.rdd.getNumPartitions() == 1) == ("\n" in text)
+
+
 @pytest.mark.parametrize("content", ["a,b\n1\n", "a,b\n1,2,3\n", "b,a\n1,2\n", "a,b\nx,2\n"])
 def test_a_file_that_breaks_its_schema_fails_the_load(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)

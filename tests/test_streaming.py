@@ -17,6 +17,7 @@ from tests.support import (
     rows_of,
     run_sql,
     sql_rows,
+    table,
     write_tables,
 )
 
@@ -101,6 +102,15 @@ def test_a_second_replay_takes_only_newer_rows(spark, store, tmp_path):
     assert [replay(2021, 2022), replay(2021, 2022), replay(2021, 2022, 2023)] == [2, 2, 3]
 
 
+def test_a_store_serves_one_stream_and_one_checkpoint(spark, store):
+    job, batch = STREAMS["coverage_gaps"](store), table(spark, "plans_raw", [])
+    job.process(batch, 5)
+    with pytest.raises(RuntimeError, match="checkpoint is behind"):
+        job.process(batch, 0)
+    with pytest.raises(ValueError, match="CoverageGaps"):
+        STREAMS["cost_spikes"](store)
+
+
 def test_a_late_claim_revises_and_then_withdraws_a_spike(store, tmp_path):
     def claim(service_date, amount):
         return {"company_ein": "a", "service_date": service_date, "amount": Decimal(amount)}
