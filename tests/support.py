@@ -76,9 +76,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree. Doubles may differ in their last digits."""
-    found = actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = rows_of(found), rows_of(expected)
     for found_row, expected_row in zip(found_rows, expected_rows):

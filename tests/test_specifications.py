@@ -1,37 +1,45 @@
 """Every job that has SQL returns what that SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coverledger.jobs import JOBS
 from coverledger.specs import specifications
-from tests.support import assert_same_table, run_sql, session_settings
+from tests.support import assert_same_table, run_sql
 
 SPECIFICATIONS = specifications()
 
-# Makes small tables take the plans that large ones get: shuffled joins over many partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of the selected tests' jobs. Small jobs mostly wait, so several run at once."""
+    # The awkward tables take the plans that large ones get: shuffled joins over many partitions.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_table(JOBS[name](spark, sample_dir), run_sql(sample_dir, SPECIFICATIONS[name]))
+    def run(name, session, data_dir):
+        return JOBS[name](session, data_dir).toArrow()
+
+    pool, running = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if "results" in test.fixturenames:
+            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
+            session = as_if_large if folder == "awkward_dir" else spark
+            running[name, folder] = pool.submit(run, name, session, request.getfixturevalue(folder))
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, SPECIFICATIONS[name])
-    assert expected.num_rows > 0
-    with session_settings(spark, AS_IF_LARGE):
-        assert_same_table(JOBS[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in SPECIFICATIONS:
-        assert_same_table(result, run_sql(empty_dir, SPECIFICATIONS[name]))
-    else:
-        assert result.isEmpty()
+def test_a_job_matches_its_sql(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), SPECIFICATIONS[name])
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_table(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFICATIONS])
+def test_the_other_jobs_accept_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).isEmpty()

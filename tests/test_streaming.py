@@ -75,7 +75,8 @@ def test_order_and_stops_do_not_matter(store, awkward_dir, tmp_path, monkeypatch
     if name == "clean_employees":
         assert rows_of(job.result().drop("title")) == sql_rows(awkward_dir, CLEAN_EMPLOYEES)
     else:
-        assert_same_table(job.result(), run_sql(awkward_dir, specifications()[f"stream_{name}"]))
+        expected = run_sql(awkward_dir, specifications()[f"stream_{name}"])
+        assert_same_table(job.result().toArrow(), expected)
     version = store.snapshot().version
     inbox.run()
     assert store.snapshot().version == version
