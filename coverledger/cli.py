@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     watch.add_argument("--output-dir", required=True, help="the stream's own store")
-    watch.add_argument("--data-dir", help="the input tables, for streams that need lookups")
+    watch.add_argument("--data-dir", default=".", help="the tables that a stream needs besides")
     watch.add_argument("--every", help='keep running, and look this often, such as "5 minutes"')
     watch.add_argument("--max-files", type=int, help="the most files to take in one batch")
     _add_enricher_arguments(watch)
@@ -50,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?", help="a table of the store")
     show.add_argument("--rows", type=int, default=5, help="how many rows to show")
     show.set_defaults(command=_show)
+
+    sql = commands.add_parser("sql", help="query the tables of a store")
+    sql.add_argument("store")
+    sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    sql.set_defaults(command=_sql)
     return parser
 
 
@@ -68,6 +74,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_enricher_arguments(parser)
         elif name == "output_dir":
             parser.add_argument(flag, required=True, help="the store to publish to")
+        elif default is False:
+            parser.add_argument(flag, action="store_true")
         else:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
@@ -138,6 +146,13 @@ def _show(args: argparse.Namespace) -> None:
         print("no longer in use:", *store.superseded_folders(), sep="\n  ")
 
 
+def _sql(args: argparse.Namespace) -> None:
+    spark = build_session()
+    Store(spark, args.store).snapshot().create_views()
+    spark.sql(args.query).show(args.rows, truncate=60)
+
+
 def _preview(rows: DataFrame, count: int) -> None:
-    rows.show(count, truncate=60)
+    in_file_order = rows.orderBy("file_pos") if "file_pos" in rows.columns else rows
+    in_file_order.show(count, truncate=60)
     profile(rows).show(len(rows.columns), truncate=False)

@@ -159,8 +159,9 @@ class RowOrder:
         summaries = [
             run.of_block(F.struct(*place), backward).alias(name) for name, run in columns.items()
         ]
-        # This window has one row per block, however large the table is.
-        earlier = _window(groups or [F.lit(0)], ["_block"], backward, through=-1)
+        # This window has one row per block, however large the table is. Without groups it is a
+        # single partition; naming it by a condition keeps Spark from warning that it may be large.
+        earlier = _window(groups or [F.col("_block") >= 0], ["_block"], backward, through=-1)
         totals = [run.along(F.col(name)).over(earlier).alias(name) for name, run in columns.items()]
         carries = (
             blocked.where(is_split)

@@ -60,6 +60,34 @@ class CleaningRules:
 STRICT_RULES = CleaningRules(drop_duplicates=True, drop_invalid=True, backfill=Backfill.SAME_NAME)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The ``taken`` rows of the employee file, with what it takes to number them.
+
+    ``rows`` is the file from the first of them on. Of the part before, only the size is needed.
+    """
+
+    rows: DataFrame
+    taken: Column
+    order: RowOrder
+    rows_before: int
+
+    @classmethod
+    def whole(cls, employees: DataFrame, row_count: int | None = None) -> "Selection":
+        return cls(employees, F.lit(True), file_order(employees, row_count), 0)
+
+    @classmethod
+    def part(cls, employees: DataFrame, taken: Column, row_count: int) -> "Selection":
+        first_taken = employees.where(taken).agg(F.min("file_pos")).first()[0]
+        rest = employees.where(F.col("file_pos") >= F.lit(first_taken))
+        order = file_order(rest)
+        return cls(rest, taken, order, row_count - order.row_count)
+
+    def with_file_row_ids(self, numbered: DataFrame) -> DataFrame:
+        """Turn a ``row_id`` within ``rows`` into one within the whole file."""
+        return numbered.withColumn("row_id", F.col("row_id") + self.rows_before)
+
+
 @dataclass(frozen=True)
 class EmployeeCleaner:
     """Infers EINs, drops copies and invalid rows if the rules say so, fills titles and enriches.
@@ -71,19 +99,22 @@ class EmployeeCleaner:
     enricher: Enricher | None = None
     rules: CleaningRules = CleaningRules()
 
-    def clean(self, employees: DataFrame, order: RowOrder, taken: Column) -> DataFrame:
-        """Clean the ``taken`` rows of the file whose order is given, and add their ``row_id``."""
-        kept = self.valid(self.repaired(employees.where(taken)))
-        left_out = employees.where(~taken.eqNullSafe(True))
+    def clean(self, selection: Selection) -> DataFrame:
+        """Clean the selected rows, and add their ``row_id``."""
+        rows, taken = selection.rows, selection.taken
+        kept = self.valid(self.repaired(rows.where(taken)))
         if self.rules.drop_duplicates or self.rules.drop_invalid:
-            left_out = employees.join(kept, "file_pos", "left_anti")
-        return self.completed(kept, order, left_out)
-
-    def errors(self, employees: DataFrame, order: RowOrder, taken: Column) -> DataFrame:
-        """The failed checks of the ``taken`` rows: ``row_id``, ``field`` and ``error_reason``."""
-        checked = employees.select("file_pos", "email", "start_date", taken.alias("taken"))
-        invalid = order.number_where(checked, "row_id", F.col("taken") & ~self.rules.is_valid())
-        return failed_checks(invalid, self.rules.checks(), ["row_id"])
+            left_out = rows.join(kept, "file_pos", "left_anti")
+        else:
+            left_out = rows.where(~taken.eqNullSafe(True))
+        return selection.with_file_row_ids(self.completed(kept, selection.order, left_out))
+
+    def errors(self, selection: Selection) -> DataFrame:
+        """The failed checks of the selected rows: ``row_id``, ``field`` and ``error_reason``."""
+        is_invalid = (selection.taken & ~self.rules.is_valid()).alias("is_invalid")
+        checked = selection.rows.select("file_pos", "email", "start_date", is_invalid)
+        invalid = selection.order.number_where(checked, "row_id", F.col("is_invalid"))
+        return failed_checks(selection.with_file_row_ids(invalid), self.rules.checks(), ["row_id"])
 
     def repaired(self, employees: DataFrame) -> DataFrame:
         """Infer EINs and, if the rules say so, keep the first of a row's ``copies``."""

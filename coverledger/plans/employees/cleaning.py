@@ -15,6 +15,7 @@ from coverledger.plans.employees.cleaner import (
     STRICT_RULES,
     Backfill,
     EmployeeCleaner,
+    Selection,
     file_order,
     fill_titles,
     standard_cleaner,
@@ -36,14 +37,13 @@ def clean_employees(
 
     Publishes ``clean_data`` and ``validation_errors``.
     """
-    employees = read_table(spark, data_dir, "employees_raw")
+    employees = Selection.whole(read_table(spark, data_dir, "employees_raw"))
     cleaner = standard_cleaner(spark, data_dir, enricher)
-    order, every_row = file_order(employees), F.lit(True)
     with Store(spark, output_dir).commit() as draft:
         clean, _ = together(
             spark,
-            lambda: draft.replace(CLEAN_TABLE, cleaner.clean(employees, order, every_row)),
-            lambda: ERROR_REPORT.write(draft, cleaner.errors(employees, order, every_row)),
+            lambda: draft.replace(CLEAN_TABLE, cleaner.clean(employees)),
+            lambda: ERROR_REPORT.write(draft, cleaner.errors(employees)),
         )
     return clean.drop("file_pos")
 
@@ -79,7 +79,7 @@ def employee_validation_errors(
 ) -> DataFrame:
     """List every failed email and start date check by row. Publishes ``validation_errors``."""
     employees = read_table(spark, data_dir, "employees_raw")
-    errors = EmployeeCleaner().errors(employees, file_order(employees), F.lit(True))
+    errors = EmployeeCleaner().errors(Selection.whole(employees))
     return ERROR_REPORT.publish(Store(spark, output_dir), errors)
 
 

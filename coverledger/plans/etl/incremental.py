@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.dates import parse_timestamp, timestamp_literal
 from coverledger.operators.marks import Increment, Marks, find_increments, is_after_mark
-from coverledger.operators.ordering import RowOrder
 from coverledger.operators.versions import absent_from, latest_per_key
 from coverledger.plans.domain import SOURCE_DATES
 from coverledger.plans.employees.cleaner import (
     CLEAN_TABLE,
     ERROR_REPORT,
     EmployeeCleaner,
-    file_order,
+    Selection,
 )
 from coverledger.schemas import TABLES
 from coverledger.sources.concurrency import together
@@ -92,7 +91,7 @@ class IncrementalEtl:
         if CLEAN_TABLE in draft:
             return draft.read(CLEAN_TABLE)
         nobody = literal_table(self.store.spark, [], TABLES["employees_raw"])
-        return draft.audited(self.cleaner.clean(nobody, file_order(nobody), F.lit(True)))
+        return draft.audited(self.cleaner.clean(Selection.whole(nobody)))
 
     def run(self, sources: Mapping[str, DataFrame]) -> Run:
         """Load what is new. If no source has new rows, nothing is written."""
@@ -120,28 +119,34 @@ class IncrementalEtl:
             if self.keep_sources and increment.rows_new
         ]
         if self.cleaner and not run.skipped:
-            employees = run.increments["employees"]
-            order = file_order(employees.rows, employees.rows_read)
-            steps.append(partial(self._merge_employees, draft, employees, order))
-            steps.append(partial(self._report_errors, run, employees, order))
+            selection = _select_new(run.increments["employees"])
+            steps.append(partial(self._merge_employees, run, selection))
+            steps.append(partial(self._report_errors, run, selection))
         together(self.store.spark, *steps)
         return run
 
-    def _merge_employees(self, draft: Draft, employees: Increment, order: RowOrder) -> None:
+    def _merge_employees(self, run: Run, selection: Selection) -> None:
+        employees = run.increments["employees"]
         if not employees.rows_new:
             return
-        clean = self.cleaner.clean(employees.rows, order, employees.is_new)
+        clean = self.cleaner.clean(selection)
         if self.merge_key:
-            _replace_by_key(draft, CLEAN_TABLE, materialize(clean), self.merge_key)
+            _replace_by_key(run.draft, CLEAN_TABLE, materialize(clean), self.merge_key)
         else:
             is_new = is_after_mark(F.col("start_date"), timestamp_literal(employees.mark_before))
-            _add_missing(draft, CLEAN_TABLE, clean, is_new)
+            _add_missing(run.draft, CLEAN_TABLE, clean, is_new)
 
-    def _report_errors(self, run: Run, employees: Increment, order: RowOrder) -> None:
-        errors = self.cleaner.errors(employees.rows, order, employees.is_new)
+    def _report_errors(self, run: Run, selection: Selection) -> None:
+        errors = self.cleaner.errors(selection)
         run.error_count = ERROR_REPORT.write(run.draft, errors).count()
 
 
+def _select_new(employees: Increment) -> Selection:
+    if employees.rows_new == employees.rows_read:
+        return Selection.whole(employees.rows, employees.rows_read)
+    return Selection.part(employees.rows, employees.is_new, employees.rows_read)
+
+
 def _keep_source(draft: Draft, name: str, increment: Increment) -> None:
     rows = increment.rows.where(increment.is_new).distinct()
     _add_missing(draft, f"{name}_history", rows, increment.is_new)

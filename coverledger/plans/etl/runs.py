@@ -10,7 +10,12 @@ from coverledger.functions.dates import format_timestamp, parse_timestamp
 from coverledger.operators.enrichment import ATTRIBUTES, Enricher
 from coverledger.operators.marks import Marks
 from coverledger.plans.domain import SOURCE_DATES, read_sources, received_before
-from coverledger.plans.employees.cleaner import EmployeeCleaner, standard_cleaner
+from coverledger.plans.employees.cleaner import (
+    STRICT_RULES,
+    CleaningRules,
+    EmployeeCleaner,
+    standard_cleaner,
+)
 from coverledger.plans.etl.incremental import IncrementalEtl
 from coverledger.schemas import EMPLOYEE
 from coverledger.sources.literal import literal_table
@@ -31,12 +36,19 @@ def employee_etl(
     *,
     output_dir: str | None = None,
     enricher: Enricher | None = None,
+    strict: bool = False,
+    by_person: bool = False,
 ) -> DataFrame:
     """Run the employee ETL once, from where the last run stopped, and report its counts.
 
     This is the job to schedule. Publishes ``clean_data``, ``validation_errors`` and the marks.
+    ``strict`` drops copies and invalid rows, and borrows no title from another name.
+    ``by_person`` keeps only each person's latest row.
     """
-    etl = IncrementalEtl(Store(spark, output_dir), standard_cleaner(spark, data_dir, enricher))
+    rules = STRICT_RULES if strict else CleaningRules()
+    cleaner = replace(standard_cleaner(spark, data_dir, enricher), rules=rules)
+    merge_key = "person_id" if by_person else None
+    etl = IncrementalEtl(Store(spark, output_dir), cleaner, merge_key=merge_key)
     return etl.run(read_sources(spark, data_dir)).counts()
 
 

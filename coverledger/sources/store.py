@@ -104,6 +104,11 @@ class Snapshot:
             raise KeyError(f"no table {name!r} in version {self.version} of {self.store.root}")
         return self._scan(name, self.folders(name))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"]) if name in self else StructType()
 

@@ -41,9 +41,7 @@ class CleanEmployees(StreamJob):
         self.enricher = enricher
 
     @classmethod
-    def prepare(
-        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
-    ) -> StreamJob:
+    def prepare(cls, store: Store, data_dir: str, enricher: Enricher | None = None) -> StreamJob:
         lookup = read_table(store.spark, data_dir, "company_lookup")
         return cls(store, lookup, enricher or recorded_enricher(store.spark, data_dir))
 
@@ -71,9 +69,11 @@ class LatestPeople(StreamJob):
     source = "employee_changes"
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        changes = batch.dropna(subset="person_id").drop("received_at").distinct()
+        changes = batch.dropna(subset="person_id").drop("received_at").dropDuplicates(["change_id"])
         if "change_log" in draft:
-            changes = changes.join(draft.read("change_log"), "change_id", "left_anti")
+            # Narrowing the log to this batch first lets Spark filter it instead of shuffling it.
+            repeats = draft.read("change_log").join(changes, "change_id", "left_semi")
+            changes = changes.join(repeats, "change_id", "left_anti")
         unseen = draft.append("change_log", changes).withColumn("change_count", F.lit(1))
 
         others = [name for name in changes.columns if name not in ("person_id", *CHANGE_VERSION)]
@@ -99,9 +99,7 @@ class RosterMismatch(StreamJob):
     source = "employee_changes"
 
     @classmethod
-    def prepare(
-        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
-    ) -> StreamJob:
+    def prepare(cls, store: Store, data_dir: str, enricher: Enricher | None = None) -> StreamJob:
         """A new store starts from the employee file and the declared headcounts."""
         if ROSTER.name not in store.snapshot():
             employees = read_table(store.spark, data_dir, "employees_raw")

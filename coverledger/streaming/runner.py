@@ -43,9 +43,7 @@ class StreamJob(ABC):
             raise ValueError(f"{store.root} belongs to the stream {owner}")
 
     @classmethod
-    def prepare(
-        cls, store: Store, data_dir: str | None = None, enricher: Enricher | None = None
-    ) -> "StreamJob":
+    def prepare(cls, store: Store, data_dir: str, enricher: Enricher | None = None) -> "StreamJob":
         """The job, with whatever it needs besides its stream taken from a data folder."""
         return cls(store)
 

@@ -70,6 +70,13 @@ def test_options_come_from_the_jobs_signature(data_dir):
     assert read_export(f"{data_dir}/due.csv")[1] == [expected]
 
 
+def test_a_strict_run_and_a_query_of_its_store(data_dir, capsys):
+    out, reply = f"{data_dir}/out", f"{data_dir}/reply.json"
+    main(["run", "employee_etl", data_dir, "--output-dir", out, "--fixed-reply", reply, "--strict"])
+    main(["sql", out, "SELECT collect_list(full_name) FROM clean_data"])
+    assert "[Ana]" in capsys.readouterr().out
+
+
 def test_watch_catches_up_with_an_inbox(store, tmp_path):
     (tmp_path / "inbox").mkdir()
     rows = arrow_table("claims_new_feed", [{"claim_id": 1}, {"claim_id": 1}])

@@ -4,14 +4,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from coverledger.plans.employees.cleaner import (
     STRICT_RULES,
     Backfill,
     CleaningRules,
     EmployeeCleaner,
-    file_order,
+    Selection,
 )
 from coverledger.plans.etl.facts import load_claim_facts
 from coverledger.plans.etl.incremental import IncrementalEtl
@@ -29,7 +28,7 @@ def roster(spark, *people):
 
 def clean(spark, rules, *people):
     employees = table(spark, "employees_raw", people)
-    return EmployeeCleaner(rules=rules).clean(employees, file_order(employees), F.lit(True))
+    return EmployeeCleaner(rules=rules).clean(Selection.whole(employees))
 
 
 @pytest.mark.parametrize(
