@@ -29,7 +29,9 @@ def in_force(intervals: Intervals) -> DataFrame:
         .sortWithinPartitions(*keys, start, F.desc_nulls_last(label))
         .select(*keys, F.unix_date(start).alias(start), F.unix_date(end).alias(end), label)
     )
-    pieces = by_precedence.mapInArrow(_sweeper(len(keys)), by_precedence.schema)
+    # Rebalancing gives the sweep a stage of its own. Sharing one with a much larger input would
+    # leave it only a sliver of the tasks.
+    pieces = by_precedence.mapInArrow(_sweeper(len(keys)), by_precedence.schema).hint("rebalance")
     return pieces.withColumns({name: F.date_from_unix_date(name) for name in (start, end)})
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverledger.functions.dates import parse_date, timestamp_literal
+from coverledger.functions.dates import parse_date
 from coverledger.functions.identifiers import ein_format, standard_ein
 from coverledger.functions.numbers import or_zero, ratio, total_cost
 from coverledger.operators.joins import join_lookup
@@ -77,28 +77,44 @@ def feed_regression_diagnosis(
 def _cost_changes(old: DataFrame, new: DataFrame, new_feed_start: date) -> DataFrame:
     """One row per claim of the parallel period: its latest ``claim``, old cost and causes.
 
+    The old feed's earlier rows belong to that period if either feed has sent their claim since.
+    """
+    is_earlier = received_before(new_feed_start)
+    recent = stack({"old": old.where(~is_earlier), "new": new}, "feed")
+    seen_since = recent.select("claim_id").distinct()
+    earlier = join_lookup(old.where(is_earlier), seen_since, ["claim_id"], "left_semi")
+
+    is_old, amount = F.col("feed") == "old", F.col("amount")
+    measures = {
+        "claim": F.struct(*CLAIM_VERSION),
+        "old_cost": F.when(is_old, amount),
+        "change": F.when(is_old, -amount).otherwise(amount),
+    }
+    with_id = recent.dropna(subset="claim_id").unionByName(stack({"old": earlier}, "feed"))
+    without_id = (
+        recent.where(F.isnull("claim_id"))
+        .withColumns(measures)
+        .select("claim", "old_cost", F.col("change").alias("rows_without_id"))
+    )
+    return _causes(with_id.withColumns(measures)).unionByName(without_id, allowMissingColumns=True)
+
+
+def _causes(rows: DataFrame) -> DataFrame:
+    """Split each claim's ``change`` by cause.
+
     Claims are matched by id and described as the new feed has them. A changed date or EIN format
     thus marks the claims it happened to, instead of looking like cost that moved.
     """
-    rows = stack({"old": old, "new": new}, "feed").withColumn("claim", F.struct(*CLAIM_VERSION))
-    is_old = F.col("feed") == "old"
-    old_amount = F.when(is_old, F.col("amount"))
-    signed_amount = F.when(is_old, -F.col("amount")).otherwise(F.col("amount"))
-    matched = (
-        rows.dropna(subset="claim_id")
-        .groupBy("claim_id")
-        .agg(
-            F.max(F.when(is_old, F.col("claim"))).alias("old"),
-            F.max(F.when(~is_old, F.col("claim"))).alias("new"),
-            total_cost(old_amount).alias("old_cost"),
-            total_cost(signed_amount).alias("change"),
-        )
+    matched = rows.groupBy("claim_id").agg(
+        F.max(F.when(F.col("feed") == "old", F.col("claim"))).alias("old"),
+        F.max(F.when(F.col("feed") == "new", F.col("claim"))).alias("new"),
+        total_cost("old_cost").alias("old_cost"),
+        total_cost("change").alias("change"),
     )
     was_there, is_there = F.col("old").isNotNull(), F.col("new").isNotNull()
     latest_change = or_zero("new.amount") - or_zero("old.amount")
     in_cents = F.col("new.amount").eqNullSafe(F.col("old.amount") * 100)
-    both_ran = F.col("old.received_at") >= timestamp_literal(new_feed_start)
-    with_id = matched.where(is_there | both_ran).select(
+    return matched.select(
         F.coalesce("new", "old").alias("claim"),
         "old_cost",
         F.when(in_cents, latest_change).alias("amounts_in_cents"),
@@ -107,10 +123,6 @@ def _cost_changes(old: DataFrame, new: DataFrame, new_feed_start: date) -> DataF
         F.when(~was_there, latest_change).alias("added_claims"),
         F.when(~is_there, latest_change).alias("dropped_claims"),
     )
-    without_id = rows.where(
-        F.isnull("claim_id") & ~(is_old & received_before(new_feed_start))
-    ).select("claim", old_amount.alias("old_cost"), signed_amount.alias("rows_without_id"))
-    return with_id.unionByName(without_id, allowMissingColumns=True)
 
 
 def _slices(changes: DataFrame) -> DataFrame:

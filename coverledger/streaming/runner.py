@@ -116,9 +116,10 @@ class StreamJob(ABC):
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, while a starting query copies them."""
-    # Every partition of state has a fixed cost in every batch, so there is one per core.
-    cores = spark.sparkContext.defaultParallelism
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition of state has a fixed cost per batch; 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
