@@ -25,3 +25,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,10 +8,10 @@ over many tasks and thousands of small ones need no loop.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import spread
 from coverledger.functions.csv_text import is_blank_line, split_fields, without_bom
 from coverledger.functions.text import safe_name
 from coverledger.operators.joins import join_lookup
-from coverledger.sources.concurrency import spread
 
 
 def headers(lines: DataFrame) -> DataFrame:

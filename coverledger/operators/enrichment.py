@@ -130,7 +130,11 @@ class Enricher:
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Add the attributes to any rows, looking up each distinct non-null key once."""
-        return self.attach(rows, self.resolve(self.distinct_keys(rows)))
+        return self.attach(rows, self.attributes_for(rows))
+
+    def attributes_for(self, rows: DataFrame) -> DataFrame:
+        """The attributes of each key in ``rows``, stored so that a join knows their true size."""
+        return materialize(self.resolve(self.distinct_keys(rows)).select(self.key, *ATTRIBUTES))
 
     def distinct_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.key).dropna().distinct()

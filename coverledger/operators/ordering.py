@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import shuffle_partitions
 from coverledger.functions.numbers import or_zero
 
 _BLOCKS_PER_PARTITION = 8
@@ -86,7 +87,7 @@ class RowOrder:
         self._position = position
         self._group = group
 
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         blocks = min(partitions * _BLOCKS_PER_PARTITION, math.isqrt(self.row_count), _MAX_BLOCKS)
         share = min(1.0, blocks * _PROBES_PER_BLOCK / max(self.row_count, 1))
         probes = rows.select(position, F.xxhash64(group or F.lit(0))).sample(share, 0).collect()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import shuffle_partitions
 from coverledger.operators.joins import join_lookup
 
 MAX_EDITS = 2
@@ -32,14 +33,16 @@ def similar_texts(
     sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
     texts = join_lookup(texts, sizes, block, "inner")
     is_small, length = F.col("_size") <= small_block, F.length("_text")
+    # Signing multiplies the rows, which Spark's estimates miss. So the number of tasks is fixed
+    # here, and the join below is told not to broadcast.
+    crowded = texts.where(~is_small).repartition(shuffle_partitions(rows.sparkSession), "_text")
     # Texts near the length limit get both kinds, so two close texts always have a kind in common.
     signed = (
         texts.where(is_small)
         .withColumn("_signature", F.lit(0))
-        .union(_with_deletions(texts.where(~is_small & (length <= _SHORT_TEXT))))
-        .union(_with_least_pieces(texts.where(~is_small & (length > _SHORT_TEXT - MAX_EDITS))))
+        .union(_with_deletions(crowded.where(length <= _SHORT_TEXT)))
+        .union(_with_least_pieces(crowded.where(length > _SHORT_TEXT - MAX_EDITS)))
     )
-    # Spark's size estimate misses that signing multiplies the rows, so it must not broadcast.
     side_a, side_b = (signed.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
     return (
         side_a.join(side_b.hint("merge"), ["_signature", *block])

@@ -6,10 +6,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.functions.dates import parse_timestamp
 from coverledger.functions.identifiers import EMAIL_PATTERN, is_valid_email
 from coverledger.operators.enrichment import Enricher
@@ -135,11 +137,15 @@ class EmployeeCleaner:
     ) -> DataFrame:
         """Fill titles, parse start dates and enrich. See :func:`fill_titles` for ``left_out``."""
         dated = rows.withColumn("start_date", self.rules.start_time())
-        clean = fill_titles(dated, order, self.rules.backfill, left_out)
-        clean = clean.drop("fill_kind", "donor_pos")
+
+        def titled() -> DataFrame:
+            filled = fill_titles(dated, order, self.rules.backfill, left_out)
+            return filled.drop("fill_kind", "donor_pos")
+
         if self.enricher is None:
-            return clean
-        return self.enricher.attach(clean, self.enricher.resolve(self.enricher.distinct_keys(rows)))
+            return titled()
+        look_up = partial(self.enricher.attributes_for, rows)
+        return self.enricher.attach(*together(rows.sparkSession, titled, look_up))
 
 
 def standard_cleaner(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.functions.identifiers import email_domain
 from coverledger.functions.numbers import or_zero
 from coverledger.operators.enrichment import Enricher
@@ -21,7 +22,6 @@ from coverledger.plans.employees.cleaner import (
     standard_cleaner,
 )
 from coverledger.schemas import EMPLOYEE
-from coverledger.sources.concurrency import together
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import spread
 from coverledger.functions.dates import parse_date
 from coverledger.functions.identifiers import email_domain, standard_ein
 from coverledger.functions.text import null_if_empty, parse_flag, squeeze_spaces, without_filler
 from coverledger.operators.note_fields import explode_fields
 from coverledger.schemas import EMPLOYEE
-from coverledger.sources.concurrency import spread
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 

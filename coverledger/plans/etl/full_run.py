@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.functions.numbers import or_zero
 from coverledger.operators.enrichment import Enricher
 from coverledger.operators.intervals import Intervals
@@ -13,7 +14,6 @@ from coverledger.plans.employees.cleaner import CLEAN_TABLE, ERROR_REPORT, stand
 from coverledger.plans.employees.headcount import ROSTER_REPORT, roster_report_rows
 from coverledger.plans.etl.incremental import IncrementalEtl
 from coverledger.plans.ingest.maintenance import normalized_plans
-from coverledger.sources.concurrency import together
 from coverledger.sources.csv_files import read_csv
 from coverledger.sources.literal import literal_table
 from coverledger.sources.store import Snapshot, Store

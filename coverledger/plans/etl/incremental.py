@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.functions.dates import parse_timestamp, timestamp_literal
 from coverledger.operators.marks import Increment, Marks, find_increments, is_after_mark
 from coverledger.operators.versions import absent_from, latest_per_key
@@ -22,7 +23,6 @@ from coverledger.plans.employees.cleaner import (
     Selection,
 )
 from coverledger.schemas import TABLES
-from coverledger.sources.concurrency import together
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Draft, Store

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverledger.sources.concurrency import together
+from coverledger.concurrency import together
 from coverledger.sources.filesystem import FileSystem, unique_name
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import new_folder

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.operators.enrichment import Enricher
 from coverledger.operators.reconcile import graded, reconcile_counts
 from coverledger.operators.validation import error_count, failed_checks
@@ -15,7 +16,6 @@ from coverledger.plans.employees.cleaner import (
     file_order,
 )
 from coverledger.plans.etl.merges import unchanged_people
-from coverledger.sources.concurrency import together
 from coverledger.sources.store import Draft, Store
 from coverledger.sources.tables import read_table
 from coverledger.streaming.keyed_table import KeyedTable

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from coverledger.sources.concurrency import together
+from coverledger.concurrency import together
 from coverledger.sources.scratch import materialize, new_folder
 from coverledger.streaming.keyed_table import KeyedTable
 from tests.support import executed_plan, frame, rows_of
