@@ -31,16 +31,18 @@ def records(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFram
     """The lines after each header, less those whose fields are all empty.
 
     Adds the columns of ``file_headers``, ``fields`` and ``well_formed``: whether the line keeps the
-    quoting and is as wide as its header. No line of a file missing from ``file_headers`` is.
+    quoting and is as wide as its header. That is false for a file that ``file_headers`` lacks.
     """
     file_headers = headers(lines) if file_headers is None else file_headers
     as_wide = F.array_size("fields") == F.array_size("header")
     # Spark copies a plain expression into every filter on its result. It cannot do that with a
     # generator, so each line is split only once.
     fields = F.explode(F.array(split_fields("line_text")))
+    # A null-safe test keeps the join an outer one, so that only the headers can be broadcast.
+    is_header = F.col("line_no").eqNullSafe(F.col("header_line_no"))
     return (
         join_lookup(spread(lines), file_headers, ["file_name"])
-        .where(~F.col("line_no").eqNullSafe(F.col("header_line_no")) & ~is_blank_line("line_text"))
+        .where(~is_header & ~is_blank_line("line_text"))
         .withColumn("fields", fields)
         .withColumn("well_formed", F.coalesce(as_wide, F.lit(False)))
     )

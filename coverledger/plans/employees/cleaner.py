@@ -64,7 +64,7 @@ STRICT_RULES = CleaningRules(drop_duplicates=True, drop_invalid=True, backfill=B
 
 @dataclass(frozen=True)
 class Selection:
-    """The ``taken`` rows of the employee file, with what it takes to number them.
+    """The ``taken`` rows of the employee file, and enough of the rest to number them.
 
     ``rows`` is the file from the first of them on. Of the part before, only the size is needed.
     """
@@ -144,6 +144,7 @@ class EmployeeCleaner:
 
         if self.enricher is None:
             return titled()
+        # The fill is planned while the companies are being looked up.
         look_up = partial(self.enricher.attributes_for, rows)
         return self.enricher.attach(*together(rows.sparkSession, titled, look_up))
 
@@ -180,6 +181,7 @@ def fill_titles(
     offer = F.when(F.col("_donor").isNotNull(), F.struct("file_pos", "_donor"))
     columns, row_id = {"_offer": Nearest(offer)}, []
     if left_out is not None:
+        # These are only counted. Their _stand_in is null, so they are dropped with the stand-ins.
         rows = rows.unionByName(left_out.select("file_pos"), allowMissingColumns=True)
         columns["_rows_to_end"] = Total(F.when(F.col("_stand_in"), 0).otherwise(1))
         row_id = [(order.row_count - F.col("_rows_to_end")).alias("row_id")]

@@ -49,7 +49,7 @@ def read_csv_lenient(
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of unknown layout, typing each column by all its values in one extra scan.
+    """Read files of unknown layout, typing each column by all its values.
 
     Names are made safe, null words become null and blank rows are dropped. A column is bigint if
     all its values fit that, else double if they are all numbers, else text.
