@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for seed in itertools.count():
         links = _simplified(links)
         tasks = links.count() // links_per_task + 1
-        merges.append(_merge_targets(links.repartitionByRange(tasks, "a", "b"), seed))
+        dealt = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        merges.append(_merge_targets(dealt, seed))
         if tasks == 1:
             break
         links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])

@@ -19,8 +19,8 @@ def join_lookup(
 
     The columns of ``rows`` stay first and in order.
     """
-    key_hash = F.xxhash64(*keys)
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    key_hash, schema = F.xxhash64(*keys), rows.schema.toNullable()
+    same_types = {key: F.col(key).cast(schema[key].dataType) for key in keys}
     joined = rows.withColumn("_key_hash", key_hash).join(
         lookup.withColumns(same_types).withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )

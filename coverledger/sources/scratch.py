@@ -7,8 +7,11 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverledger.session import session_settings
 from coverledger.sources.filesystem import unique_name
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _choosing_root = threading.Lock()
 
 
@@ -18,15 +21,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
         return f"{_shared_root(spark).rstrip('/')}/{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, release_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there.
 
     This cuts the lineage. Unlike a cache, the result is never recomputed, and later steps can
     prune its columns and plan joins by its true size.
+
+    With ``release_shuffles``, Spark frees the step's shuffle files as soon as it ends, instead of
+    at some later garbage collection. A chain of large steps then needs disk for one at a time.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    with session_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from coverledger.plans.ingest.table_load import load_tables, read_loaded_table
+from coverledger.session import session_settings
 from coverledger.sources.csv_files import read_csv, read_csv_inferred, read_lines, write_csv
 from coverledger.sources.json_files import read_json_map
 from coverledger.sources.tables import read_table
-from tests.support import frame, read_export, rows_of, session_settings, table
+from tests.support import frame, read_export, rows_of, table
 
 
 def test_every_short_awkward_text_survives_export_and_load(spark, tmp_path):

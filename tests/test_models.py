@@ -8,7 +8,8 @@ import pytest
 
 from coverledger.jobs import JOBS
 from coverledger.plans.quality.diagnosis import CAUSES
-from tests.support import rows_of, session_settings, sql_rows, write_tables
+from coverledger.session import session_settings
+from tests.support import rows_of, sql_rows, write_tables
 
 
 @pytest.fixture

@@ -10,8 +10,9 @@ from coverledger.operators.ordering import RowOrder
 from coverledger.plans.costs.spikes import spike_report_rows
 from coverledger.plans.coverage.timeline import gap_report_rows
 from coverledger.plans.domain import plan_cover
+from coverledger.session import session_settings
 from coverledger.sources.tables import read_table
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 ROWS = 300_000
 
