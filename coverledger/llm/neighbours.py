@@ -11,7 +11,7 @@ and only its best few for each query are shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,7 @@ from coverledger.sources.scratch import materialize
 _QUERIES_PER_TASK = 4096
 _VECTORS_PER_STEP = 512
 _FIRST_ROUND_PER_NEIGHBOUR = 8
+_CLEAR_FALL = 0.07
 
 
 @dataclass(frozen=True)
@@ -194,7 +195,6 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exact: bool) -> pa
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     files = InvertedFiles(_matrix(shard["nearest"]))
-    first_round = len(ids) if exact else k * _FIRST_ROUND_PER_NEIGHBOUR
 
     found = []
     for query_id, query, nearest in zip(
@@ -203,24 +203,38 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exact: bool) -> pa
         # Agreement grows about exponentially with the cosine, so this is ordered roughly like the
         # inner product. Among vectors of one norm it is the footrule order.
         agreement = files.farthest + 1 - files.footrule(nearest)
-        candidates = np.argsort(-norms * np.log(agreement / agreement.mean()), kind="stable")
-        rows, scores = _rerank(vectors, query, candidates[ids[candidates] != query_id], k, first_round)
+        promise = norms * np.log1p(agreement / agreement.mean())
+        others = np.flatnonzero(ids != query_id)
+        rounds = [others] if exact else _rounds(others, promise[others], k)
+        rows, scores = _rerank(vectors, query, rounds, k)
         found.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
 
 
+def _rounds(rows: np.ndarray, promise: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """The rows by falling promise, in rounds that at least double.
+
+    A round also goes on until the promise has clearly fallen. Otherwise a crowd of near copies,
+    which the pivots cannot tell apart, could fill it and end the search.
+    """
+    order = np.argsort(-promise)
+    doubt, done, end = -promise[order], 0, k * _FIRST_ROUND_PER_NEIGHBOUR
+    while done < len(rows):
+        end = max(end, doubt.searchsorted(doubt[done] + _CLEAR_FALL * abs(doubt[done]), "right"))
+        yield rows[order[done:end]]
+        done, end = end, 2 * end
+
+
 def _rerank(
-    vectors: np.ndarray, query: np.ndarray, candidates: np.ndarray, k: int, first_round: int
+    vectors: np.ndarray, query: np.ndarray, rounds: Iterable[np.ndarray], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    rows, scores, done = candidates[:0], np.empty(0), 0
-    while done < len(candidates):
-        fresh, earlier = candidates[done : max(first_round, 2 * done)], len(rows)
-        done += len(fresh)
-        rows = np.concatenate([rows, fresh])
+    rows, scores = np.empty(0, dtype=np.int64), np.empty(0)
+    for fresh in rounds:
+        earlier, rows = len(rows), np.concatenate([rows, fresh])
         # Unlike a matrix product, this sums every row the same way, so that copies tie exactly.
         scores = np.concatenate([scores, (vectors[fresh] * query).sum(axis=1)])
         best = np.lexsort((rows, -scores))[:k]
         rows, scores = rows[best], scores[best]
-        if best.max() < earlier:
+        if (best < earlier).all():
             break
     return rows, scores

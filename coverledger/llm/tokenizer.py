@@ -30,7 +30,7 @@ class Encoder:
 
     Most tokenizers never let a token reach across the start of a word. Each distinct word is then
     encoded once and remembered, which gives the same ids several times faster. A tokenizer that
-    encodes a probe text differently that way is given whole texts instead.
+    does not split at spaces, or encodes a probe text differently that way, gets whole texts.
 
     The string of a special token in a text becomes that token, as is the library's default, unless
     ``special_as_text`` is set.
@@ -54,9 +54,10 @@ class Encoder:
         )
         self.greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
-        self._by_word = True
+        splitter = self._tokenizer.pre_tokenizer
+        self._by_word = splitter is not None and len(splitter.pre_tokenize_str("of the")) > 1
         in_words, _ = self.encode(pa.array([_PROBE]))
-        self._by_word = in_words[:-1].tobytes() == self._encode_anew([_PROBE.encode()])[0]
+        self._by_word &= in_words[:-1].tobytes() == self._encode_anew([_PROBE.encode()])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the texts' offsets in them."""

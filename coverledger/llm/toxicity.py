@@ -5,6 +5,7 @@ text dilute an attack nor do stray words add up to one. Labelled documents teach
 insults, as words or as stems, and the curve from evidence to a probability.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -31,9 +32,12 @@ from coverledger.sources.scratch import materialize
 PASSAGE_TOKENS = 300
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-_VOTES_PER_DOCUMENT = 3
+# A candidate is in so many toxic texts, and that is such a share of all texts that have it.
 _MIN_DOCUMENTS = 3
 _MIN_PRECISION = 0.7
+_VOTES_PER_DOCUMENT = 5
+_MIN_VOTERS = 2
+_MIN_FAMILY = 3
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
 def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """The terms that are nearly only in toxic texts and that best explain several of them.
 
-    The second condition keeps out the harmless words of a toxic text that has many near copies.
+    The second condition keeps out the harmless words of a toxic text that has many near copies. A
+    stem that a family of such terms shares is added, so that its unseen forms are caught too.
     """
     toxic, total = F.col("toxic"), F.col("total")
     candidates = (
@@ -108,8 +113,10 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     )
     trust = {term: trust for term, trust, _ in candidates}
     votes = sample.where(toxic == 1).mapInArrow(partial(_vote, trust), "term string")
-    voters = dict(votes.groupBy("term").count().collect())
-    return {term: weight for term, _, weight in candidates if voters.get(term, 0) >= _MIN_DOCUMENTS}
+    chosen = {term for term, voters in votes.groupBy("term").count().collect() if voters >= _MIN_VOTERS}
+    families = Counter(f"{term[:n]}*" for term in chosen for n in STEM_LENGTHS if n <= len(term))
+    chosen.update(stem for stem, members in families.items() if members >= _MIN_FAMILY)
+    return {term: weight for term, _, weight in candidates if term in chosen}
 
 
 def _lower_bound(hits: Column, trials: Column) -> Column:
