@@ -37,7 +37,7 @@ class Symbol(IntEnum):
 # The grammar's own words in English, German, French and Spanish. An OBJECT is a pronoun that can
 # stand before its verb.
 GRAMMAR_WORDS = {
-    Symbol.INTENSIFIER: "such so complete total utter absolute damn fucking verdammter sale maldito",
+    Symbol.INTENSIFIER: "such so complete total utter absolute damn fucking verdammter maldito",
     Symbol.INTENT: "will ll gonna going shall werde werden vais allons voy vamos",
     Symbol.KILL: "kill murder hang shoot stab strangle töten umbringen tuer matar",
     Symbol.HARM: "hurt beat punch rape destroy schlagen verletzen frapper golpear",
@@ -134,7 +134,8 @@ def _threat(state: tuple, symbol: Symbol) -> Arc:
         return (False, False, None), Symbol.THREAT, 3.0
     if _ends_scope(symbol):
         return (False, False, None), symbol, 1.0
-    intended, has_object = intended or symbol == Symbol.INTENT, has_object or symbol == Symbol.OBJECT
+    intended |= symbol == Symbol.INTENT
+    has_object |= symbol == Symbol.OBJECT
     return (intended, has_object, symbol if is_violent else None), symbol, 1.0
 
 

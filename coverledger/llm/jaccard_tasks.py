@@ -67,7 +67,8 @@ class SetTasks:
         size, label = np.diff(offsets), np.where(crowd >= 0, crowd, node)
         rank = np.argsort(np.lexsort((node, size)))
         overlaps, links = _Overlaps(shingles, offsets), []
-        for x, is_found in _look_up(*flat(sets["probes"]), Segments(shingles, offsets, self.percent)):
+        cuts = Segments(shingles, offsets, self.percent)
+        for x, is_found in _look_up(*flat(sets["probes"]), cuts):
             faces_x = is_host[x] & is_guest | is_guest[x] & is_host
             fits = (rank < rank[x]) & self.is_similar(size, size, size[x])
             candidates = np.flatnonzero(is_found & faces_x & fits & (label != label[x]))

@@ -73,7 +73,7 @@ def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
-    """Each ``line`` on at least ``min_sites`` sites, with ``n_sites`` and whether that ``is_exact``.
+    """Each ``line`` on at least ``min_sites`` sites, its ``n_sites`` and whether that ``is_exact``.
 
     A sketch has ``2 ** sketch_bits`` registers. Smaller ones send more lines to the exact count.
     """

@@ -82,7 +82,8 @@ class PermutationIndex:
 
         def tiled(rows: DataFrame, shard: Column, batch: Column):
             dealt = rows.withColumn("shard", shard).withColumn("batch", batch)
-            return dealt.repartition(4 * shards * batches, "shard", "batch").groupBy("shard", "batch")
+            tile = ["shard", "batch"]
+            return dealt.repartition(4 * shards * batches, *tile).groupBy(*tile)
 
         found = (
             tiled(self.entries, _one_of(shards), _each_of(batches))

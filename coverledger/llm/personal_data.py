@@ -86,7 +86,7 @@ class Recognizer:
 CORE_RECOGNIZERS = (
     Recognizer(
         kind="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+",
         telltale="@",
         is_valid=bool,
         score=0.9,

@@ -59,7 +59,8 @@ class ToxicityModel:
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         log_odds = self.intercept + self.slope * F.sqrt("evidence")
-        return _evidence(spread(texts), self.insults).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        score = 1 / (1 + F.exp(-log_odds))
+        return _evidence(spread(texts), self.insults).withColumn("score", score)
 
     def fit(
         self,
@@ -113,7 +114,8 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     )
     trust = {term: trust for term, trust, _ in candidates}
     votes = sample.where(toxic == 1).mapInArrow(partial(_vote, trust), "term string")
-    chosen = {term for term, voters in votes.groupBy("term").count().collect() if voters >= _MIN_VOTERS}
+    elected = votes.groupBy("term").count().where(F.col("count") >= _MIN_VOTERS)
+    chosen = {term for term, _ in elected.collect()}
     families = Counter(f"{term[:n]}*" for term in chosen for n in STEM_LENGTHS if n <= len(term))
     chosen.update(stem for stem, members in families.items() if members >= _MIN_FAMILY)
     return {term: weight for term, _, weight in candidates if term in chosen}

@@ -51,7 +51,8 @@ def families(random):
     for length in (3, 8, 11, 19, 21, 35, 38, 66, 70, 131, 140, 262):
         family = [prose(random, length)]
         for _ in range(20):
-            family.append(edited(random, random.choice(family), random.randint(1, 1 + length // 25)))
+            edits = random.randint(1, 1 + length // 25)
+            family.append(edited(random, random.choice(family), edits))
         texts += family
     base, passage = prose(random, 100), prose(random, 60)
     texts += [edited(random, base, random.randint(1, 6)) for _ in range(200)]
@@ -73,7 +74,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, width, block_shingles):
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(104)]
     # With 100, 80, 64 and 51 shingles: a chain of two links at exactly 80%, and one just short.
-    chain = [(30 - n, " ".join(words[:length]), "web") for n, length in enumerate((104, 84, 68, 55))]
+    chain = [(30 - n, " ".join(words[:end]), "web") for n, end in enumerate((104, 84, 68, 55))]
     docs = documents(spark, awkward_rows() + chain)
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns

@@ -43,7 +43,7 @@ def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
     # Line n is on n sites, twice each.
     sites = F.explode(F.sequence(F.lit(0), 2 * F.col("id") - 1)).alias("n")
     occurrences = spark.range(1, 400).select(F.col("id").alias("line"), sites)
-    occurrences = occurrences.select("line", F.xxhash64("line", F.floor(F.col("n") / 2)).alias("site"))
+    occurrences = occurrences.withColumn("site", F.xxhash64("line", F.floor(F.col("n") / 2)))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", 6))
     estimates = rows_of(occurrences.groupBy("line").agg(estimate))
     assert any((line >= 100) != (sites >= 100) for line, sites in estimates)

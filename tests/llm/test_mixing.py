@@ -37,8 +37,11 @@ def test_rounding_keeps_the_words_and_leaves_one_open(documents):
 
 def test_rounding_keeps_each_documents_chance():
     random, sizes, chances = Random(0), [900, 5, 40, 40, 300, 1], [0.3, 0.9, 0.5, 0.1, 0.7, 0.4]
-    trials = [pivotal_round(sizes, chances, [random.random() for _ in sizes]) for _ in range(20_000)]
-    assert [sum(column) / len(trials) for column in zip(*trials)] == pytest.approx(chances, abs=0.015)
+    trials = [
+        pivotal_round(sizes, chances, [random.random() for _ in sizes]) for _ in range(20_000)
+    ]
+    means = [sum(column) / len(trials) for column in zip(*trials)]
+    assert means == pytest.approx(chances, abs=0.015)
 
 
 def test_each_source_meets_its_target_through_a_deep_tree(spark):

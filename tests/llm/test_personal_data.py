@@ -21,7 +21,7 @@ def core_spans(text):
     for kind, pattern in PLAIN_PATTERNS.items():
         for match in re.finditer(pattern, text or ""):
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])][::-1]
-            luhn = sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][d] if n % 2 else d for n, d in enumerate(digits))
+            luhn = sum(digits[::2]) + sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][d] for d in digits[1::2])
             is_valid = {
                 "email": True,
                 "ip": kind == "ip" and max(map(int, match[0].split("."))) <= 255,
@@ -85,7 +85,8 @@ def test_long_runs_take_linear_time(spark):
 def test_overlapping_spans_are_masked_once(spark):
     rows = [(1, "😀 mail 10.0.0.1@example.com or +44 20 7946 0000."), (2, "nothing"), (3, None)]
     masked = mask_spans(find_personal_data(documents(spark, rows), CORE_RECOGNIZERS))
-    assert rows_of(masked.select("doc_id", "text")) == [(1, "😀 mail <email> or <phone>."), *rows[1:]]
+    expected = [(1, "😀 mail <email> or <phone>."), *rows[1:]]
+    assert rows_of(masked.select("doc_id", "text")) == expected
 
 
 def test_every_row_comes_back_unchanged(spark):

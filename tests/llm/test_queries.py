@@ -64,7 +64,8 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr(
         "doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
     ).write.parquet(f"{tmp_path}/labels.parquet")
-    flipped, true = (rows_of(queries.toxicity_scores(spark, str(d))) for d in (tmp_path, sample_dir))
+    flipped = rows_of(queries.toxicity_scores(spark, str(tmp_path)))
+    true = rows_of(queries.toxicity_scores(spark, sample_dir))
     assert flipped == true
 
 
@@ -80,7 +81,7 @@ def test_personal_data_digests(spark, sample_dir):
 
 def test_nearest_neighbours_reach_the_recall(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    vectors = np.array([vector for _, vector in read(data_dir, "embeddings", "vec_id", "embedding")])
+    vectors = np.array([row[1] for row in read(data_dir, "embeddings", "vec_id", "embedding")])
     exact = {(q, v, s) for q, _, v, s in brute_force(vectors, range(0, len(vectors), 20), 20)}
     found = {(q, v, s) for q, _, v, s in rows_of(queries.nearest_neighbours(spark, data_dir))}
     assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
@@ -119,7 +120,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
         results.append(materialize(stage(spark, results[-1], "")))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     _, assessed, trimmed, distinct, mixed = (
-        rows_of(result.select("doc_id", "text", "source", "n_chars", "kept")) for result in results[:-1]
+        rows_of(result.select("doc_id", "text", "source", "n_chars", "kept"))
+        for result in results[:-1]
     )
 
     def ids(stage_rows):

@@ -64,7 +64,8 @@ def test_token_files_hold_every_text_in_order(spark, tokenizer_dir, tmp_path, en
     )
     known_ids = sorted(row[0] for row in rows if row[0] is not None)
     assert [row.doc_id for row in found] == [*known_ids, None, None]
-    assert [row.start + row.n_tokens for row in found] == list(np.cumsum([len(s[1]) for s in stored]))
+    ends = np.cumsum([len(ids) for _, ids in stored]).tolist()
+    assert [row.start + row.n_tokens for row in found] == ends
 
     shards = manifest.orderBy("first_token").collect()
     assert len(shards) > 2 and {shard.token_bytes for shard in shards} == {token_bytes}

@@ -70,7 +70,7 @@ def test_length_neither_hides_an_attack_nor_makes_one(spark):
 
 def test_insults_and_their_stems_are_learned_but_not_the_words_of_copies(spark):
     random = Random(1)
-    insults = ["grobnak", "zulft", *(f"wrixel{end}" for end in ("a", "en", "os", "ung", "ik", "ub"))]
+    insults = ["grobnak", "zulft", *(f"wrixel{end}" for end in "a en os ung ik ub".split())]
 
     def text(*planted):
         words = prose(random, 60).split(" ")
@@ -82,7 +82,9 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_of_copies(spark):
     copied = text(*insults, *insults, "teapot")
     rows += [(1000 + 5 * n, f"{copied} {n}") for n in range(12)]
     labels = [(n, int(n % 5 == 0)) for n, _ in rows] + [(None, 1), (1, None), (5, 1), (7777, 1)]
-    model = ToxicityModel().fit(documents(spark, rows), frame(spark, labels, "doc_id long, toxic int"))
+    model = ToxicityModel().fit(
+        documents(spark, rows), frame(spark, labels, "doc_id long, toxic int")
+    )
 
     toxic = [text("Grobnak", "zulft"), text("wrixelissimo", "wrixelheit")]
     found = scores(spark, model, [*toxic, text("teapot", "teapot"), *(text() for _ in range(50))])
