@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole ``row``, where their new columns cannot replace any."""
+    """What the operators read, and the whole ``row``, safe from the columns that they add."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
 
 
