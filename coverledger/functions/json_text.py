@@ -4,6 +4,8 @@
 numbers into strings. A damaged document must give nothing instead of half an answer.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
@@ -12,6 +14,9 @@ from coverledger.functions import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member name that no body can know.
+_END = f"end_{uuid.uuid4().hex}"
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
@@ -23,13 +28,13 @@ def parse_object(body: ColumnOrName, schema: StructType) -> Column:
     # The body is parsed as the first item of an array. The end marker can only come out as the
     # second item if nothing but white space follows the object.
     items = F.from_json(
-        F.concat(F.lit("["), as_column(body), F.lit(',{"_end_of_body":true}]')),
-        ArrayType(StructType([*schema, StructField("_end_of_body", BooleanType())])),
+        F.concat(F.lit("["), as_column(body), F.lit(f',{{"{_END}":true}}]')),
+        ArrayType(StructType([*schema, StructField(_END, BooleanType())])),
         _STRICT,
     )
 
     def first_if_marked(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_end_of_body"], F.get(parsed, 0).dropFields("_end_of_body"))
+        return F.when(F.get(parsed, 1)[_END], F.get(parsed, 0).dropFields(_END))
 
     # Passing the items to a lambda keeps Spark from parsing them again for each use.
     return F.get(F.transform(F.array(items), first_if_marked), 0)

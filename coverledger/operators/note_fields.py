@@ -19,27 +19,21 @@ def explode_fields(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame
         return ~F.get(fields, index + 1)["field_name"].eqNullSafe(field["field_name"])
 
     return (
-        rows.select(*keep, F.sort_array(_fields(text)).alias("_fields"))
+        rows.select(*keep, F.sort_array(fields_of(text)).alias("_fields"))
         .select(*keep, F.inline(F.filter(fields, is_last_of_its_name)))
         .drop("_piece_no")
     )
 
 
-def with_fields(rows: DataFrame, text: str, columns: dict[str, str]) -> DataFrame:
-    """Add the values of chosen fields. ``columns`` maps each new column to its field name."""
+def field_value(fields: str, name: str) -> Column:
+    """The last value that the array ``fields``, from :func:`fields_of`, has for a name."""
+    named = F.filter(fields, lambda field: field["field_name"] == name)
+    return F.try_element_at(named, F.lit(-1))["field_value"]
 
-    def value_of(name: str) -> Column:
-        named = F.filter("_fields", lambda field: field["field_name"] == name)
-        return F.try_element_at(named, F.lit(-1))["field_value"]
-
-    return (
-        rows.withColumn("_fields", _fields(text))
-        .withColumns({column: value_of(name) for column, name in columns.items()})
-        .drop("_fields")
-    )
 
+def fields_of(text: str) -> Column:
+    """The ``field_name`` and ``field_value`` of each piece of a text, as an array in its order."""
 
-def _fields(text: str) -> Column:
     def field(piece: Column, index: Column) -> Column:
         value = F.substr(piece, F.instr(piece, ":") + 1)
         return F.struct(

@@ -22,13 +22,18 @@ _BIN_WIDTH = 0.02
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
-# A flood of copies narrows or widens a type's spread. That must neither make every other amount
-# look extreme, nor hide those that are.
+# A flood of copies narrows or widens a type's spread, so only this much of it is believed.
 _MIN_SPREAD, _MAX_SPREAD = 0.5, 1.0
 
+# An amount of this many times its type's median is gross, and outranks every one that is not.
+GROSS_RATIO = 50
+
 # An amount that is too low costs less than one that is too high.
 _WEIGHT_IF_LOW = 0.5
 
+# Leaves room for the error of a median that was read from the histogram.
+_SHORT_OF_GROSS = 0.99
+
 # Scores are whole multiples of this.
 _SCORE_STEP = 1 / 1024
 
@@ -51,9 +56,11 @@ def claim_anomaly_scores(
 
 
 def score_amounts(training: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``: by how many standard deviations a positive amount is too high.
+    """Add ``anomaly_score``, which for a gross amount is the logarithm of its ratio to the median.
 
-    A claim whose type is missing or new is compared with all training claims together.
+    Every other amount scores less than any gross one. Below that bound, a high amount scores more
+    the narrower its type's spread is. Low amounts approach the bound without reaching it, as do
+    claims whose type is missing or new, which are compared with all training claims together.
     """
     histogram = materialize(
         training.groupBy("claim_type", F.rint(F.log("amount") / _BIN_WIDTH).alias("bin")).count()
@@ -61,16 +68,17 @@ def score_amounts(training: DataFrame, claims: DataFrame) -> DataFrame:
     pooled = histogram.groupBy(F.lit("").alias("claim_type"), "bin").agg(
         F.sum("count").alias("count")
     )
-    _, median, spread = _normal_amounts(pooled).first() or ("", 0.0, 1.0)
-    per_type = _normal_amounts(histogram).withColumn(
-        "spread", F.least("spread", F.lit(_MAX_SPREAD))
+    _, pooled_median, _ = _normal_amounts(pooled).first() or ("", 0.0, 1.0)
+    bound = math.log(GROSS_RATIO)
+    above = (F.log("amount") - F.coalesce("median", F.lit(pooled_median))) / bound
+    share_of_bound = (
+        F.when(above < 0, F.tanh(-above * _WEIGHT_IF_LOW) * _SHORT_OF_GROSS)
+        .when(F.isnull("median"), F.tanh(above) * _SHORT_OF_GROSS)
+        .otherwise(F.greatest(above, F.pow(above, "spread") * _SHORT_OF_GROSS))
     )
-    above = (F.log("amount") - F.col("median")) / F.col("spread")
-    deviations = F.greatest(above, -above * _WEIGHT_IF_LOW)
     return (
-        join_lookup(claims, per_type, ["claim_type"])
-        .fillna({"median": median, "spread": spread})
-        .withColumn("anomaly_score", F.rint(deviations / _SCORE_STEP) * _SCORE_STEP)
+        join_lookup(claims, _normal_amounts(histogram), ["claim_type"])
+        .withColumn("anomaly_score", F.rint(share_of_bound * bound / _SCORE_STEP) * _SCORE_STEP)
         .drop("median", "spread")
     )
 
@@ -80,14 +88,17 @@ def _normal_amounts(histogram: DataFrame) -> DataFrame:
     of_type = Window.partitionBy("claim_type")
     reached = F.sum("count").over(of_type.orderBy("bin")) / F.sum("count").over(of_type)
 
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("bin"))) * _BIN_WIDTH
+    def first_bin(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("bin"))) * _BIN_WIDTH
 
-    spread = F.greatest((quantile(0.75) - quantile(0.25)) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    low, middle, high = (first_bin(F.col("reached") >= share) for share in (0.25, 0.5, 0.75))
+    # With an even count, the median lies between two amounts, which may be far apart.
+    median = F.log((F.exp(middle) + F.exp(first_bin(F.col("reached") > 0.5))) / 2)
+    spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
     return (
         histogram.withColumn("reached", reached)
         .groupBy("claim_type")
-        .agg(quantile(0.5).alias("median"), spread.alias("spread"))
+        .agg(median.alias("median"), F.least(spread, F.lit(_MAX_SPREAD)).alias("spread"))
     )
 
 

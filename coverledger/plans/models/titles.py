@@ -1,9 +1,9 @@
 """Predicting job titles with a decision list.
 
-A clue is a person's id, or a combination of values of the few note fields that say most about
-titles. Each clue seen in training becomes a rule: its most frequent title, and how often that was
-right. A row gets the title of the most reliable rule that applies to it. Rules are joined like any
-table, so neither the number of titles nor of clues is limited.
+A clue is a person's id, the value of any note field, or a combination of values of the few fields
+that say most about titles. Each clue seen in training becomes a rule: its most frequent title, and
+how often that was right. A row gets the title of the most reliable rule that applies to it. Rules
+are joined like any table, so neither the number of titles nor of fields or clues is limited.
 """
 
 from datetime import date
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.operators.joins import join_lookup
-from coverledger.operators.note_fields import explode_fields, with_fields
+from coverledger.operators.note_fields import explode_fields, field_value, fields_of
 from coverledger.plans.domain import received_before
 from coverledger.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def learned_title_fill(
     data_dir: str,
     *,
     trained_on: date = date(2025, 7, 1),
-    note_fields: int = 3,
+    combined_fields: int = 3,
 ) -> DataFrame:
     """Learn titles from earlier rows and predict them for later ones, beside the stated title.
 
@@ -34,13 +34,16 @@ def learned_title_fill(
     """
     employees = read_table(spark, data_dir, "employees_raw")
     is_earlier = received_before(trained_on)
-    return predict_titles(employees.where(is_earlier), employees.where(~is_earlier), note_fields)
+    earlier, later = employees.where(is_earlier), employees.where(~is_earlier)
+    return predict_titles(earlier, later, combined_fields)
 
 
-def predict_titles(training: DataFrame, employees: DataFrame, note_fields: int = 3) -> DataFrame:
+def predict_titles(
+    training: DataFrame, employees: DataFrame, combined_fields: int = 3
+) -> DataFrame:
     """``file_pos``, ``title`` and ``predicted_title`` of ``employees``, ignoring their titles."""
     training = training.dropna(subset="title")
-    fields = _telling_fields(training, note_fields)
+    fields = _telling_fields(training, combined_fields)
     reliability = F.col("hits") / (F.col("rows") + _SMOOTHING)
     rules = _best_titles(_clues(training, fields), ["clue"]).select(
         "clue", F.struct(reliability, "title").alias("rule")
@@ -69,14 +72,15 @@ def _telling_fields(training: DataFrame, count: int) -> list[str]:
 
 def _clues(employees: DataFrame, fields: list[str]) -> DataFrame:
     """One row per row and hashed ``clue``. The empty combination applies to every row."""
-    columns = {f"field_{number}": name for number, name in enumerate(fields)}
-    subsets = [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
-    clues = [
-        F.xxhash64(F.lit(number), *[F.xxhash64(column) for column in subset])
-        for number, subset in enumerate([*subsets, ["person_id"]])
+    subsets = [subset for size in range(len(fields) + 1) for subset in combinations(fields, size)]
+    combined = [
+        F.xxhash64(F.lit(number), *[F.xxhash64(field_value("fields", name)) for name in subset])
+        for number, subset in enumerate(subsets)
     ]
-    return with_fields(employees, "notes", columns).select(
-        "file_pos", "title", F.explode(F.array(*clues)).alias("clue")
+    each_field = F.transform("fields", lambda f: F.xxhash64(f["field_name"], f["field_value"]))
+    clues = F.array_union(F.array(*combined, F.xxhash64(F.lit(-1), "person_id")), each_field)
+    return employees.withColumn("fields", fields_of("notes")).select(
+        "file_pos", "title", F.explode(clues).alias("clue")
     )
 
 

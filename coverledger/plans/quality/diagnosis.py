@@ -37,7 +37,8 @@ def feed_regression_diagnosis(
     all claims, and for a pair also after allowing for the growth of either half. So neither a
     slice that is merely large nor one that restates another ranks highly.
 
-    Rank 0 is the whole difference. Every row splits its change by cause and names the main one.
+    Every slice is scored, and the ``top`` best are returned. Rank 0 is the whole difference. Every
+    row splits its change by cause and names the main one.
     """
     old, new = (read_table(spark, data_dir, name) for name in ("claims_raw", "claims_new_feed"))
     slices = materialize(_slices(_cost_changes(old, new, new_feed_start)))

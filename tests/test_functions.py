@@ -99,6 +99,7 @@ def test_only_a_whole_valid_object_is_parsed(spark):
     # These bodies are damaged on purpose.
     damaged = [None, "", '{"a": "x"', '{"a": "x"} y', '{"a": "x"}]', '{"a": "x"}, {}']
     damaged += ['[{"a": "x"}]', '{"a": "x",}', '{"a": "x", "b": NaN}', "{'a': 'x'}"]
+    damaged += ['{"a": "x"},{"_end_of_body":true}']
     schema = StructType([StructField("a", StringType())])
     bodies = ['\n{"b": [1], "a": "caf\\u00e9"} ', *damaged]
     found = apply(spark, lambda body: json_text.parse_object(body, schema)["a"], bodies)

@@ -41,6 +41,14 @@ def test_every_later_row_gets_a_known_title(spark, awkward_dir):
     assert {row[2] for row in found} <= known
 
 
+def test_a_title_that_only_a_minor_note_field_reveals_is_predicted(spark, tmp_path):
+    rows = [{"title": title, "notes": f"a: {title}; b: {title}; c: {title}"} for title in "XY" * 20]
+    rows += [{"title": title, "notes": f"licence: {title}"} for title in ("Pilot", "Diver")] * 3
+    later = [{**row, "received_at": datetime(2025, 8, 1)} for row in rows[-2:]]
+    found = JOBS["learned_title_fill"](spark, write_tables(tmp_path, employees_raw=rows + later))
+    assert rows_of(found.drop("file_pos")) == [("Diver", "Diver"), ("Pilot", "Pilot")]
+
+
 def test_the_forecast_beats_repeating_the_last_90_days(spark, large_dir):
     rows = rows_of(JOBS["claim_cost_forecast"](spark, large_dir))
     naive = sum(abs(last - actual) for _, last, actual, _ in rows)
@@ -82,6 +90,20 @@ def test_extreme_amounts_are_flagged(spark, large_dir):
     assert len(flags) >= 20 and all(flags)
 
 
+@pytest.mark.parametrize(
+    "flood", [("wide", "0.01"), ("narrow", "8000"), ("narrow", "45000"), (None, "999999999")]
+)
+def test_no_flood_of_other_odd_amounts_hides_the_extreme_ones(spark, tmp_path, flood):
+    def claims(*groups):
+        return [{"claim_type": t, "amount": Decimal(a)} for t, a, n in groups for _ in range(n)]
+
+    old = claims(("narrow", 1000, 300), *[("wide", amount, 100) for amount in (100, 1000, 10_000)])
+    new = claims(("wide", 51_000, 30), (*flood, 120), ("wide", 1000, 1850))
+    data_dir = write_tables(tmp_path, claims_raw=old, claims_new_feed=new)
+    scored = JOBS["claim_anomaly_scores"](spark, data_dir)
+    assert scored.where("amount = 51000 AND is_flagged").count() == 30
+
+
 def test_exactly_five_percent_are_flagged_despite_ties(spark, awkward_dir):
     found = rows_of(JOBS["claim_anomaly_scores"](spark, awkward_dir))
     assert [row[:4] for row in found] == sql_rows(
