@@ -1,70 +1,59 @@
 """Deciding which of several overlapping intervals is in force on each day."""
 
-import itertools
-import math
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.operators.intervals import Intervals
 
-_ROWS_PER_BATCH = 10_000
-
 
 def in_force(intervals: Intervals) -> DataFrame:
     """Flatten labelled intervals into pieces that do not overlap, with the same columns.
 
     Each covered day goes to the interval that started last, and among those to the least label.
-    When that one ends, the interval it interrupted resumes. Resuming needs a stack, which no
-    window can keep, so Spark partitions and sorts the intervals and each task sweeps them once.
-    A key brings at most one row per start day and label.
+    When that one ends, the interval it interrupted resumes.
+
+    An interval is the union of a few aligned ranges of 1, 2, 4, ... days, and a day lies in one
+    range of each length. The best interval is found per range, and a piece takes the best of the
+    ranges that hold its first day. Both steps are keyed by range, so a key with many intervals is
+    spread over many tasks, and its intervals are never paired with its pieces.
     """
     keys, start, end, label = intervals.keys, intervals.start, intervals.end, intervals.label
-    by_precedence = (
+    aligned = [*keys, "level", "range_no"]
+
+    first_day, day_after = F.unix_date(start), F.unix_date(end) + 1
+    first_whole, after_whole = -_range_no(-first_day), _range_no(day_after)
+    # The ranges between these two pair up into those of the next level.
+    unpaired = F.array(
+        F.when(first_whole % 2 != 0, first_whole), F.when(after_whole % 2 != 0, after_whole - 1)
+    )
+    winners = (
         intervals.valid()
-        .groupBy(*keys, start, label)
-        .agg(F.max(end).alias(end))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, start, F.desc_nulls_last(label))
-        .select(*keys, F.unix_date(start).alias(start), F.unix_date(end).alias(end), label)
+        .withColumn("level", _levels(day_after - first_day))
+        .where(first_whole < after_whole)
+        .withColumn("range_no", F.explode(unpaired))
+        .dropna(subset="range_no")
+        .groupBy(*aligned)
+        .agg(F.min(F.struct(-first_day, label)).alias("winner"))
     )
-    # Rebalancing gives the sweep a stage of its own. Sharing one with a much larger input would
-    # leave it only a sliver of the tasks.
-    pieces = by_precedence.mapInArrow(_sweeper(len(keys)), by_precedence.schema).hint("rebalance")
-    return pieces.withColumns({name: F.date_from_unix_date(name) for name in (start, end)})
 
+    timeline = Window.partitionBy(*keys)
+    extent = F.datediff(F.max("seg_end").over(timeline), F.min("seg_start").over(timeline)) + 1
+    return (
+        intervals.segments()
+        .withColumn("extent", extent)
+        .where(F.col("interval_count") > 0)
+        .withColumn("level", _levels(F.col("extent")))
+        .withColumn("range_no", _range_no(F.unix_date("seg_start")))
+        .join(winners, aligned)
+        .groupBy(*keys, F.col("seg_start").alias(start), F.col("seg_end").alias(end))
+        .agg(F.min("winner")[label].alias(label))
+    )
 
-def _sweeper(key_count: int):
-    """The task function. It is a closure, so executors need not have this package installed."""
 
-    def sweep(key, rows):
-        # Interrupted intervals as (last day, label). Each ends before the one below it, so the
-        # calendar bounds the depth.
-        stack, day = [], None
-        for *_, first, last, label in itertools.chain(rows, [(math.inf, math.inf, None)]):
-            while stack and day < first:
-                top_last, top_label = stack[-1]
-                until = min(top_last, first - 1)
-                yield *key, day, until, top_label
-                day = until + 1
-                if until == top_last:
-                    stack.pop()
-            while stack and stack[-1][0] <= last:
-                stack.pop()
-            stack.append((last, label))
-            day = first
+def _levels(days: Column) -> Column:
+    """Generator: each level whose ranges, of ``2 ** level`` days, are no longer than ``days``."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(days)) - 1))
 
-    def sweep_partition(batches):
-        head = next(batches, None)
-        if head is None:
-            return
-        rows = itertools.chain.from_iterable(
-            zip(*batch.to_pydict().values()) for batch in itertools.chain([head], batches)
-        )
-        by_key = itertools.groupby(rows, lambda row: row[:key_count])
-        pieces = itertools.chain.from_iterable(itertools.starmap(sweep, by_key))
-        while chunk := list(itertools.islice(pieces, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=head.schema)
 
-    return sweep_partition
+def _range_no(day: Column) -> Column:
+    return F.call_function("shiftright", day, F.col("level"))

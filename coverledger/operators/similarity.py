@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import shuffle_partitions
 from coverledger.operators.joins import join_lookup
+from coverledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -15,7 +16,7 @@ SMALL_BLOCK = 500
 
 # Deletions grow with the square of a text's length, so longer texts are signed by their pieces.
 _SHORT_TEXT = 48
-_PIECE_LENGTH = 12
+_PIECE_LENGTHS = (2, 4, 12)
 
 
 def similar_texts(
@@ -26,31 +27,48 @@ def similar_texts(
     Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Rows with a null in the
     block or text are ignored.
 
-    Only texts that share a signature are compared. Any two texts within two edits share one, so
-    the result is complete, and a crowded block is spread over the cluster by its signatures.
+    Only the pairs of :func:`candidate_pairs` are compared.
+    """
+    return (
+        candidate_pairs(rows, block, text, small_block)
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def candidate_pairs(
+    rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
+) -> DataFrame:
+    """The block columns, ``text_a`` and ``text_b``, once for every signature that the two share.
+
+    Any two texts within two edits share one, so no such pair is missing, and a crowded block is
+    spread over the cluster by its signatures.
     """
     texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
     sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    texts = join_lookup(texts, sizes, block, "inner")
+    texts = materialize(join_lookup(texts, sizes, block, "inner"))
     is_small, length = F.col("_size") <= small_block, F.length("_text")
     # Signing multiplies the rows, which Spark's estimates miss. So the number of tasks is fixed
-    # here, and the join below is told not to broadcast.
+    # here, and the joins on signatures are told not to broadcast.
     crowded = texts.where(~is_small).repartition(shuffle_partitions(rows.sparkSession), "_text")
-    # Texts near the length limit get both kinds, so two close texts always have a kind in common.
     signed = (
         texts.where(is_small)
         .withColumn("_signature", F.lit(0))
         .union(_with_deletions(crowded.where(length <= _SHORT_TEXT)))
-        .union(_with_least_pieces(crowded.where(length > _SHORT_TEXT - MAX_EDITS)))
     )
-    side_a, side_b = (signed.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
+    pairs = _sharing(signed, signed, block)
+    # Texts near the length limit get both kinds, so two close texts always have a kind in common.
+    long_texts = crowded.where(length > _SHORT_TEXT - MAX_EDITS)
+    return pairs if long_texts.isEmpty() else pairs.union(_by_rarest_pieces(long_texts, block))
+
+
+def _sharing(lesser: DataFrame, greater: DataFrame, block: Sequence[str]) -> DataFrame:
     return (
-        side_a.join(side_b.hint("merge"), ["_signature", *block])
+        lesser.withColumnRenamed("_text", "text_a")
+        .join(greater.withColumnRenamed("_text", "text_b").hint("merge"), ["_signature", *block])
         .where(F.col("text_a") < F.col("text_b"))
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .select(*block, "text_a", "text_b", "distance")
-        .distinct()
+        .select(*block, "text_a", "text_b")
     )
 
 
@@ -72,13 +90,42 @@ def _with_deletions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _with_least_pieces(texts: DataFrame) -> DataFrame:
-    """Sign each text with the least hashes among all its overlapping pieces.
+def _by_rarest_pieces(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Cut each text into pieces, and look for three of them in the other texts.
 
-    An edit spoils at most as many pieces as a piece is long. With one more than two edits can
-    spoil, the least piece that two close texts share is among those of both.
+    Two edits leave one of any three pieces whole, at most two places from where it was. Each text
+    chooses the piece length and the pieces that the fewest others have, so a part that all texts
+    share brings none together. Until then a digest stands for the text, which may be long.
     """
-    starts = F.sequence(F.lit(1), F.length("_text") - _PIECE_LENGTH + 1)
-    pieces = F.transform(starts, lambda at: F.xxhash64(F.substring("_text", at, _PIECE_LENGTH)))
-    least = F.slice(F.sort_array(F.array_distinct(pieces)), 1, MAX_EDITS * _PIECE_LENGTH + 1)
-    return texts.withColumn("_signature", F.explode(least))
+    size, slot, shift = F.col("_length"), F.col("_slot"), F.col("_shift")
+    start = slot * size + shift + 1
+    signature = F.xxhash64(size, slot, F.substring("_text", start, size)).alias("_signature")
+    digested = texts.select(*block, "_text", F.unhex(F.md5("_text")).alias("_digest"))
+    pieces = materialize(
+        digested.withColumn("_length", F.explode(F.lit(list(_PIECE_LENGTHS))))
+        .withColumn("_slot", F.explode(F.sequence(F.lit(0), F.floor(F.length("_text") / size))))
+        .withColumn("_shift", F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))))
+        .where(start.between(1, F.length("_text") - size + 1))
+        .groupBy(*block, F.col("_digest").alias("_text"), size, signature)
+        .agg(F.bool_or(shift == 0).alias("_is_own"))
+    )
+    holders = pieces.groupBy(*block, "_signature").count()
+    by_rarity = Window.partitionBy(*block, "_text", size).orderBy("count", "_signature")
+    rarest = (
+        join_lookup(pieces.where("_is_own"), holders, [*block, "_signature"])
+        .withColumn("_rank", F.row_number().over(by_rarity))
+        .where(F.col("_rank") <= MAX_EDITS + 1)
+        .groupBy(*block, "_text", size)
+        .agg(
+            F.struct(F.sum("count"), size).alias("cost"),
+            F.collect_list("_signature").alias("three"),
+        )
+        .groupBy(*block, "_text")
+        .agg(F.explode(F.min_by("three", "cost")).alias("_signature"))
+    )
+    pairs = _sharing(rarest, pieces, block)
+    for side in ("text_a", "text_b"):
+        named = digested.toDF(*block, f"whole_{side}", side)
+        pairs = join_lookup(pairs, named, [*block, side])
+    ends = ("whole_text_a", "whole_text_b")
+    return pairs.select(*block, F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b"))

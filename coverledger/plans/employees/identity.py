@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import shuffle_partitions
 from coverledger.functions.dates import parse_date
 from coverledger.functions.identifiers import email_domain, is_valid_email
 from coverledger.operators.components import connected_components
@@ -11,36 +12,58 @@ from coverledger.operators.similarity import similar_texts
 from coverledger.sources.scratch import materialize
 from coverledger.sources.tables import read_table
 
+_IDS_PER_PART = 200
+
 
 def near_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of ids that probably belong to one person, and so inflate a roster.
 
     They started at the same company on the same day, under names at most two edits apart.
     """
+    return (
+        matching_ids(read_table(spark, data_dir, "employees_raw"))
+        .groupBy(F.least("a", "b").alias("person_id_a"), F.greatest("a", "b").alias("person_id_b"))
+        .agg(F.min("distance").cast("bigint").alias("name_distance"))
+    )
+
+
+def matching_ids(employees: DataFrame) -> DataFrame:
+    """Different ids ``a`` and ``b`` with their names' ``distance``, once per matching two names.
+
+    Names are matched first and ids attached afterwards, so every pair of ids formed is a result.
+    """
     intake = ["company_ein", "start_date"]
     people = (
-        read_table(spark, data_dir, "employees_raw")
-        .withColumn("start_date", parse_date("start_date"))
+        employees.withColumn("start_date", parse_date("start_date"))
         .select(*intake, F.lower("full_name").alias("name"), "person_id")
         .dropna()
         .distinct()
     )
     people = materialize(join_lookup(people, _shared_by_ids(people, intake), intake, "left_semi"))
-    same_names = _shared_by_ids(people, [*intake, "name"]).select(
-        *intake,
-        F.col("name").alias("text_a"),
-        F.col("name").alias("text_b"),
-        F.lit(0).alias("distance"),
+    names = materialize(people.groupBy(*intake, "name").count())
+    same_names = names.where(F.col("count") > 1).select(*intake, "name", "name", F.lit(0))
+    matches = similar_texts(names, intake, "name").union(same_names)
+
+    # A name with many ids is cut into parts, and each two parts make their pairs in a task of their
+    # own. The number of tasks is fixed, as Spark would size them by their input, which is tiny.
+    parts = F.ceil(F.col("count") / _IDS_PER_PART)
+    part = F.pmod(F.xxhash64("person_id"), parts)
+    ids = (
+        join_lookup(people, names, [*intake, "name"])
+        .groupBy(*intake, "name", part)
+        .agg(F.collect_list("person_id"))
     )
-    # Names are matched first and ids attached afterwards, so every pair of ids formed is a result.
-    matches = similar_texts(people, intake, "name").unionByName(same_names)
     for side in "ab":
-        ids = people.select(*intake, "name", "person_id").toDF(*intake, f"text_{side}", side)
-        matches = join_lookup(matches, ids, [*intake, f"text_{side}"], "inner")
+        renamed = ids.toDF(*intake, f"text_{side}", f"part_{side}", side)
+        matches = join_lookup(matches, renamed, [*intake, f"text_{side}"], "inner").repartition(
+            shuffle_partitions(employees.sparkSession), *intake, "text_a", "part_a", f"part_{side}"
+        )
+    a, b = F.col("a"), F.col("b")
     return (
-        matches.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("person_id_a"), F.greatest("a", "b").alias("person_id_b"))
-        .agg(F.min("distance").cast("bigint").alias("name_distance"))
+        matches.withColumn("a", F.explode(a))
+        .withColumn("b", F.explode(b))
+        .where(F.when(F.col("distance") == 0, a < b).otherwise(a != b))
+        .select(a, b, "distance")
     )
 
 

@@ -3,11 +3,12 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
 from coverledger.operators.components import connected_components
-from coverledger.operators.similarity import similar_texts
+from coverledger.operators.similarity import candidate_pairs, similar_texts
 from coverledger.plans.employees.identity import employee_identity_clusters
 from tests.support import frame, rows_of, sql_rows
 
@@ -93,3 +94,10 @@ def test_all_close_texts_are_found_at_any_length(spark, small_block):
     expected = [(1, a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
     rows = frame(spark, [*((1, text) for text in texts), (2, ""), (1, None)], "block int, t string")
     assert rows_of(similar_texts(rows, ["block"], "t", small_block)) == expected
+
+
+def test_a_long_common_part_brings_few_texts_together(spark):
+    random, common = Random(2), "the honourable and most worshipful keeper of the rolls "
+    texts = {common + "".join(random.choices(ascii_lowercase, k=8)) for _ in range(2000)}
+    rows = frame(spark, [(1, text) for text in texts], "block int, t string")
+    assert candidate_pairs(rows, ["block"], "t").count() < 0.03 * len(texts) ** 2 / 2
