@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from coverledger.jobs import JOBS, JOBS_BY_AREA, STREAMS, Job
 from coverledger.operators.enrichment import Enricher, FixedReply, ServiceCalls
 from coverledger.operators.validation import profile
+from coverledger.plans.ingest.table_load import create_loaded_views
 from coverledger.session import build_session
-from coverledger.sources.csv_files import read_csv_inferred, write_csv
+from coverledger.sources.csv_files import write_csv
+from coverledger.sources.deliveries import read_csv_inferred
 from coverledger.sources.filesystem import FileSystem
 from coverledger.sources.store import Store
+from coverledger.streaming.landing import CsvLanding
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = commands.add_parser("watch", help="keep a store current as files arrive")
     watch.add_argument("stream", choices=STREAMS)
-    watch.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    watch.add_argument("--inbox", required=True, help="the folder in which files arrive")
+    watch.add_argument("--csv", action="store_true", help="the files are CSV, not Parquet")
     watch.add_argument("--output-dir", required=True, help="the stream's own store")
     watch.add_argument("--data-dir", default=".", help="the tables that a stream needs besides")
     watch.add_argument("--every", help='keep running, and look this often, such as "5 minutes"')
@@ -128,7 +133,18 @@ def _watch(args: argparse.Namespace) -> None:
     job = STREAMS[args.stream].prepare(
         Store(spark, args.output_dir), args.data_dir, _enricher(spark, args)
     )
-    job.start(args.inbox, every=args.every, max_files=args.max_files).awaitTermination()
+    steps = [(job, args.inbox)]
+    if args.csv:
+        landed = f"{job.store.root}/landed"
+        job.store.files.make_folder(landed)
+        landing = CsvLanding(Store(spark, f"{job.store.root}/landing"), job.source, landed)
+        steps = [(landing, args.inbox), (job, landed)]
+    for step, inbox in steps:
+        query = step.start(inbox, every=args.every, max_files=args.max_files)
+        if not args.every:
+            query.awaitTermination()
+    if args.every:
+        spark.streams.awaitAnyTermination()
     job.result().show(truncate=60)
 
 
@@ -148,7 +164,9 @@ def _show(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     spark = build_session()
-    Store(spark, args.store).snapshot().create_views()
+    store = Store(spark, args.store)
+    store.snapshot().create_views()
+    create_loaded_views(store, re.findall(r"\w+", args.query))
     spark.sql(args.query).show(args.rows, truncate=60)
 
 

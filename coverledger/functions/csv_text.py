@@ -11,7 +11,9 @@ from coverledger.functions import ColumnOrName, as_column
 
 # Wholly quoted with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive so that a line of any length is matched without backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_LEAVES_OPEN = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -28,6 +30,21 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def opens_quote(line: ColumnOrName) -> Column:
+    """Whether the line is a valid start of a record, and ends inside a quoted value."""
+    return as_column(line).rlike(rf"\A{_LEAVES_OPEN}\z")
+
+
+def stays_quoted(line: ColumnOrName) -> Column:
+    """Whether the line, if it begins inside a quoted value, is valid and ends inside one."""
+    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}(?:",{_LEAVES_OPEN})?\z')
+
+
+def closes_quote(line: ColumnOrName) -> Column:
+    """Whether the line, if it begins inside a quoted value, is a valid end of the record."""
+    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def is_blank_line(line: ColumnOrName) -> Column:
     """Whether all fields of the line are empty, however many there are."""
     return as_column(line).rlike(r'\A(?:"")?+(?:,(?:"")?+)*+\z')

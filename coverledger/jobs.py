@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from coverledger.plans.costs import companies, spikes
 from coverledger.plans.coverage import exposure, timeline
 from coverledger.plans.employees import cleaning, enrichment, headcount, identity, staging
-from coverledger.plans.etl import facts, full_run, merges, runs
-from coverledger.plans.ingest import discovery, maintenance, table_load, uploads
+from coverledger.plans.etl import facts, full_run, history, merges, runs, warehouse
+from coverledger.plans.ingest import discovery, maintenance, source_load, table_load, uploads
 from coverledger.plans.models import anomalies, forecast, titles
 from coverledger.plans.quality import checks, diagnosis, estimates, feeds, monitors, skew
 from coverledger.streaming import claims, coverage, employees, silences
@@ -21,13 +21,16 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         full_run.benefits_full_run,
         runs.employee_etl,
         runs.incremental_etl,
+        runs.incremental_etl_by_person,
         runs.incremental_etl_run_log,
         runs.incremental_etl_restart,
         runs.reprocess_merge_history,
         facts.fact_employees,
         facts.fact_plans,
         facts.fact_claims,
+        warehouse.warehouse_build,
         merges.employee_upsert,
+        history.employee_history,
         merges.claims_feed_merge,
     ],
     "Coverage": [
@@ -79,6 +82,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         discovery.csv_header_sanitize,
         discovery.csv_column_types,
         table_load.csv_table_load,
+        source_load.csv_sources_load,
         maintenance.csv_folder_round_trip,
         maintenance.lookup_json_merge,
         maintenance.normalize_plan_dates,

@@ -5,24 +5,91 @@ its header, and no record spans lines. Headers are joined to the lines, so a hug
 over many tasks and thousands of small ones need no loop.
 """
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverledger.concurrency import spread
-from coverledger.functions.csv_text import is_blank_line, split_fields, without_bom
-from coverledger.functions.text import safe_name
+from coverledger.functions.csv_text import (
+    closes_quote,
+    is_blank_line,
+    opens_quote,
+    split_fields,
+    stays_quoted,
+    without_bom,
+)
+from coverledger.functions.text import null_if_empty, safe_name
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.ordering import Nearest, Previous, RowOrder, Total
+from coverledger.sources.scratch import materialize
+
+LINE = ["file_name", "line_no"]
+
+Parsers = Mapping[str, Callable[[Column], Column]]
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one line, under the first one's number, of the lines that a quoted value spans.
+
+    A final carriage return is dropped. A line whose quote is never properly closed stays alone, so
+    it is later rejected alone and cannot swallow the lines after it.
+    """
+    text = F.col("line_text")
+    # Only a line that cannot lie wholly inside a quoted value can begin or end one.
+    edges = lines.where(text.contains('"') & ~stays_quoted(text)).select(
+        *LINE, opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
+    )
+    if not edges.where("opens").isEmpty():
+        placed = join_lookup(lines, materialize(_spanned_lines(materialize(edges))), LINE)
+        parts = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+        others = lines.drop("line_no", "line_text").columns
+        joined = (
+            placed.where(F.col("first_line").isNotNull())
+            .groupBy(*others, "first_line")
+            .agg(F.array_join(parts, "\n").alias("line_text"))
+            .withColumnRenamed("first_line", "line_no")
+        )
+        single = placed.where(F.isnull("first_line")).drop("first_line")
+        lines = materialize(single.unionByName(joined))
+    shortened = F.left(text, F.length(text) - 1)
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), shortened).otherwise(text))
+
+
+def _spanned_lines(edges: DataFrame) -> DataFrame:
+    """Each line of a record of several lines, with that record's ``first_line``.
+
+    A line such as a lone quote could close a value or open one. In a chain of edges that could each
+    close the one before, every second one does.
+    """
+    order = RowOrder(edges, "line_no", "file_name")
+    neighbours = {"edge_no": Total(F.lit(1)), "before": Previous(F.struct("line_no", "opens"))}
+    edges = materialize(order.scan(edges, neighbours, per_group=True))
+    could_close = (F.col("closes") & F.col("before.opens")).eqNullSafe(True)
+    chain_start = Nearest(F.when(~could_close, F.col("edge_no")))
+    first_line = F.col("before.line_no")
+    return (
+        order.scan(edges, {"chain_start": chain_start}, per_group=True)
+        .where((F.col("edge_no") - F.col("chain_start")) % 2 == 1)
+        .select("file_name", first_line, F.explode(F.sequence(first_line, "line_no")))
+        .toDF("file_name", "first_line", "line_no")
+    )
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_line_no`` and ``header``, null if its quoting is broken."""
+    """Per file: ``header_line_no``, ``header`` (null if its quoting is broken) and ``has_rows``."""
+    last_filled = F.max(F.when(~is_blank_line("line_text"), F.col("line_no"))).alias("last_filled")
     return (
         lines.groupBy("file_name")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+        .agg(F.min(F.struct("line_no", "line_text")).alias("first"), last_filled)
         .select(
             "file_name",
             F.col("first.line_no").alias("header_line_no"),
             split_fields(without_bom("first.line_text")).alias("header"),
+            (F.col("last_filled") > F.col("first.line_no")).eqNullSafe(True).alias("has_rows"),
         )
     )
 
@@ -33,21 +100,71 @@ def records(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFram
     Adds the columns of ``file_headers``, ``fields`` and ``well_formed``: whether the line keeps the
     quoting and is as wide as its header. That is false for a file that ``file_headers`` lacks.
     """
-    file_headers = headers(lines) if file_headers is None else file_headers
+    split = _split(lines, headers(lines) if file_headers is None else file_headers)
+    return split.where(~_is_header() & ~is_blank_line("line_text"))
+
+
+def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataFrame:
+    """Account for every line: add its ``outcome``, a ``reject_reason`` and the layout's columns.
+
+    Columns are found by name, and others are ignored. A field is read by its entry in ``parsers``,
+    or else cast. Text stays as it is, and an empty field is null. The outcome is one of:
+
+    - ``loaded``: the only lines with values
+    - ``rejected``: a line that is ``malformed`` or has a ``bad_value``, or the first line of a file
+      that is refused for its ``header`` or has ``no_rows``. Only these keep their ``line_text``
+    - ``in_refused_file``, ``header`` or ``blank``
+    """
+    texts = {name: null_if_empty(field_named(name)) for name in layout.names}
+    values = {f.name: texts[f.name].try_cast(f.dataType) for f in layout}
+    values |= {name: parse(texts[name]) for name, parse in parsers.items() if name in values}
+    has_bad_value = reduce(or_, [texts[name].isNotNull() & values[name].isNull() for name in texts])
+    has_columns = F.array_size(F.array_except(F.lit(layout.names), "header")).eqNullSafe(0)
+    refusal = F.when(~has_columns, "header").when(~F.col("has_rows"), "no_rows")
+
+    is_sound = F.col("well_formed") & F.is_valid_utf8("line_text")
+    kind = (
+        F.when(_is_header(), "header")
+        .when(is_blank_line("line_text"), "blank")
+        .when(F.col("refusal").isNotNull(), "in_refused_file")
+        .otherwise("loaded")
+    )
+    outcome = F.col("outcome")
+    fault = F.when(~is_sound, "malformed").when(has_bad_value, "bad_value")
+    reason = F.when(outcome == "header", F.col("refusal")).when(outcome == "loaded", fault)
+    is_rejected = F.col("reject_reason").isNotNull()
+    return (
+        _split(lines, headers(lines).withColumn("refusal", refusal))
+        .withColumn("outcome", kind)
+        .withColumn("reject_reason", reason)
+        .withColumn("outcome", F.when(is_rejected, "rejected").otherwise(outcome))
+        .withColumn("line_text", F.when(is_rejected, F.make_valid_utf8("line_text")))
+        .select(
+            *lines.columns,
+            "outcome",
+            "reject_reason",
+            *[F.when(outcome == "loaded", value).alias(name) for name, value in values.items()],
+        )
+    )
+
+
+def _split(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     as_wide = F.array_size("fields") == F.array_size("header")
     # Spark copies a plain expression into every filter on its result. It cannot do that with a
     # generator, so each line is split only once.
     fields = F.explode(F.array(split_fields("line_text")))
-    # A null-safe test keeps the join an outer one, so that only the headers can be broadcast.
-    is_header = F.col("line_no").eqNullSafe(F.col("header_line_no"))
     return (
         join_lookup(spread(lines), file_headers, ["file_name"])
-        .where(~is_header & ~is_blank_line("line_text"))
         .withColumn("fields", fields)
         .withColumn("well_formed", F.coalesce(as_wide, F.lit(False)))
     )
 
 
+def _is_header() -> Column:
+    # A null-safe test keeps the join an outer one, so that only the headers can be broadcast.
+    return F.col("line_no").eqNullSafe(F.col("header_line_no"))
+
+
 def field_named(name: str) -> Column:
     """A record's field under the first header name that is exactly ``name``; null if none is."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)

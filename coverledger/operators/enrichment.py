@@ -121,12 +121,15 @@ class Enricher:
 
     A key whose calls all fail gets null attributes and never fails the job. So does a successful
     call whose body is not valid JSON, which is not retried.
+
+    With a ``cache``, the keys that earlier runs on that store resolved are not looked up again.
     """
 
     provider: Provider
     key: str = "company_ein"
     attempts: int = 3
     backoff_seconds: float = 0.5
+    cache: Draft | None = None
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Add the attributes to any rows, looking up each distinct non-null key once."""
@@ -134,6 +137,8 @@ class Enricher:
 
     def attributes_for(self, rows: DataFrame) -> DataFrame:
         """The attributes of each key in ``rows``, stored so that a join knows their true size."""
+        if self.cache is not None:
+            return self.update_cache(self.cache, rows)
         return materialize(self.resolve(self.distinct_keys(rows)).select(self.key, *ATTRIBUTES))
 
     def distinct_keys(self, rows: DataFrame) -> DataFrame:

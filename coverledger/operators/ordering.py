@@ -28,6 +28,8 @@ class Running(ABC):
     """An aggregate of ``value`` over a row and all before it, which can be built up by blocks."""
 
     value: Column
+    # The last row that counts, relative to the current one.
+    through = 0
 
     @abstractmethod
     def along(self, values: Column) -> Column:
@@ -69,6 +71,12 @@ class Nearest(Running):
         return F.coalesce(in_block, carried)
 
 
+class Previous(Nearest):
+    """The nearest non-null ``value`` before a row, whatever its own."""
+
+    through = -1
+
+
 class RowOrder:
     """The order of ``rows`` by their numeric ``position`` column, which is unique and not null.
 
@@ -127,20 +135,18 @@ class RowOrder:
         Derived rows that share a position are ordered by the ``then_by`` columns.
         """
         groups, place = [self._group] if per_group else [], [self._position, *then_by]
-        if per_group and not self._crowded:
-            scanned, so_far = rows, _window(groups, place, backward, through=0)
-            results = {name: run.along(run.value).over(so_far) for name, run in columns.items()}
-        else:
-            scanned = self._with_carries(rows, columns, groups, place, backward)
-            so_far = _window([*groups, "_block"], place, backward, through=0)
-            results = {
-                name: run.combine(run.along(run.value).over(so_far), F.col("_carried")[name])
-                for name, run in columns.items()
-            }
-        if per_group:
-            alone = F.col(self._group).isNull()
-            for name, run in columns.items():
-                results[name] = F.when(alone, run.value).otherwise(results[name])
+        is_split = not per_group or self._crowded
+        scanned = self._with_carries(rows, columns, groups, place, backward) if is_split else rows
+        results = {}
+        for name, run in columns.items():
+            partition = [*groups, "_block"] if is_split else groups
+            so_far = _window(partition, place, backward, run.through)
+            results[name] = run.along(run.value).over(so_far)
+            if is_split:
+                results[name] = run.combine(results[name], F.col("_carried")[name])
+            if per_group:
+                alone = run.value if run.through == 0 else None
+                results[name] = F.when(F.isnull(self._group), alone).otherwise(results[name])
         return scanned.withColumns(results).select(*dict.fromkeys([*rows.columns, *columns]))
 
     def _with_carries(

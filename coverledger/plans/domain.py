@@ -11,6 +11,7 @@ from coverledger.operators.enrichment import Enricher, RecordedReplies
 from coverledger.operators.intervals import Intervals
 from coverledger.operators.joins import fill_from_lookup
 from coverledger.operators.versions import latest_per_key
+from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
 # The day on which ages, tenure and freshness are measured, unless a job is given another.
@@ -32,9 +33,14 @@ CLAIM_VERSION = ("received_at", "amount", "service_date", "company_ein", "claim_
 CHANGE_VERSION = ("updated_at", "change_id")
 
 
-def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_sources(
+    spark: SparkSession, data_dir: str, quarantine_in: Store | None = None
+) -> dict[str, DataFrame]:
     """The raw employees, plans and claims, by source name."""
-    return {name: read_table(spark, data_dir, f"{name}_raw") for name in SOURCE_DATES}
+    return {
+        name: read_table(spark, data_dir, f"{name}_raw", quarantine_in=quarantine_in)
+        for name in SOURCE_DATES
+    }
 
 
 def recorded_enricher(spark: SparkSession, data_dir: str) -> Enricher:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coverledger.concurrency import together
 from coverledger.functions.dates import parse_timestamp
 from coverledger.functions.identifiers import EMAIL_PATTERN, is_valid_email
+from coverledger.functions.text import null_if_in
 from coverledger.operators.enrichment import Enricher
 from coverledger.operators.ordering import Nearest, RowOrder, Total
 from coverledger.operators.validation import Check, error_count, failed_checks
@@ -38,13 +39,21 @@ class Backfill(Enum):
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """By default every row is kept and as many titles as possible are filled."""
+    """By default every row is kept and as many titles as possible are filled.
+
+    Text that is exactly one of the ``null_words`` counts as missing.
+    """
 
     drop_duplicates: bool = False
     drop_invalid: bool = False
     backfill: Backfill = Backfill.ANYONE
     email_pattern: str = EMAIL_PATTERN
     date_formats: Sequence[str] = ()
+    null_words: Sequence[str] = ()
+
+    def without_null_words(self, employees: DataFrame) -> DataFrame:
+        texts = [name for name, kind in employees.dtypes if kind == "string" and self.null_words]
+        return employees.withColumns({name: null_if_in(name, self.null_words) for name in texts})
 
     def start_time(self) -> Column:
         return parse_timestamp("start_date", self.date_formats)
@@ -106,10 +115,11 @@ class EmployeeCleaner:
         rows, taken = selection.rows, selection.taken
         kept = self.valid(self.repaired(rows.where(taken)))
         if self.rules.drop_duplicates or self.rules.drop_invalid:
-            left_out = rows.join(kept, "file_pos", "left_anti")
+            named, left_out = kept, rows.join(kept, "file_pos", "left_anti")
         else:
+            named = self.rules.without_null_words(rows.where(taken))
             left_out = rows.where(~taken.eqNullSafe(True))
-        return selection.with_file_row_ids(self.completed(kept, selection.order, left_out))
+        return selection.with_file_row_ids(self.completed(kept, selection.order, left_out, named))
 
     def errors(self, selection: Selection) -> DataFrame:
         """The failed checks of the selected rows: ``row_id``, ``field`` and ``error_reason``."""
@@ -120,7 +130,7 @@ class EmployeeCleaner:
 
     def repaired(self, employees: DataFrame) -> DataFrame:
         """Infer EINs and, if the rules say so, keep the first of a row's ``copies``."""
-        rows = employees.select("file_pos", *EMPLOYEE.names)
+        rows = self.rules.without_null_words(employees.select("file_pos", *EMPLOYEE.names))
         if self.lookup is not None:
             rows = with_inferred_ein(rows, self.lookup)
         if self.rules.drop_duplicates:
@@ -133,18 +143,32 @@ class EmployeeCleaner:
         return rows.where(self.rules.is_valid()) if self.rules.drop_invalid else rows
 
     def completed(
-        self, rows: DataFrame, order: RowOrder, left_out: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        order: RowOrder,
+        left_out: DataFrame | None = None,
+        named: DataFrame | None = None,
     ) -> DataFrame:
-        """Fill titles, parse start dates and enrich. See :func:`fill_titles` for ``left_out``."""
-        dated = rows.withColumn("start_date", self.rules.start_time())
+        """Fill titles, parse start dates and enrich. See :func:`fill_titles` for ``left_out``.
+
+        Titles are worked out on three narrow columns and stored, so that whole rows are read only
+        to be written. Those columns come from ``named`` if that is cheaper to read than ``rows``.
+        """
+        narrow = (rows if named is None else named).select("file_pos", "full_name", "title")
+        row_id = [] if left_out is None else ["row_id"]
 
         def titled() -> DataFrame:
-            filled = fill_titles(dated, order, self.rules.backfill, left_out)
-            return filled.drop("fill_kind", "donor_pos")
+            filled = fill_titles(narrow, order, self.rules.backfill, left_out)
+            titles = materialize(filled.select("file_pos", "title", *row_id))
+            return (
+                rows.drop("title")
+                .join(titles, "file_pos", "left")
+                .withColumn("start_date", self.rules.start_time())
+                .select(*row_id, *rows.columns)
+            )
 
         if self.enricher is None:
             return titled()
-        # The fill is planned while the companies are being looked up.
         look_up = partial(self.enricher.attributes_for, rows)
         return self.enricher.attach(*together(rows.sparkSession, titled, look_up))
 
@@ -171,9 +195,8 @@ def fill_titles(
     forward, backward or none. Given the rows of the file that are ``left_out`` of ``employees``,
     the same pass also adds ``row_id``.
 
-    Whole rows are shuffled only once. Titles are matched by name on three narrow columns, and
-    each match is slipped into the file as a stand-in right after the row that it is for. Every
-    row then takes the first title at or after its own place.
+    Titles are first matched by name, and each match is slipped into the file as a stand-in right
+    after the row that it is for. Every row then takes the first title at or after its own place.
     """
     own_title = F.when(F.col("title").isNotNull(), F.struct("title", "file_pos"))
     rows = employees.withColumns({"_stand_in": F.lit(False), "_donor": own_title})

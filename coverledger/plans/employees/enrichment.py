@@ -1,5 +1,6 @@
 """Looking up the industry, revenue and headcount of the companies on the roster."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ def enrich_cached(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    enricher: Enricher | None = None,
     first_run_on: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Enrich an earlier roster and then today's, calling only for new or failed companies.
@@ -34,12 +36,14 @@ def enrich_cached(
     """
     store = Store(spark, output_dir)
     employees = read_table(spark, data_dir, "employees_raw")
-    service = RecordedReplies(read_table(spark, data_dir, "enrichment_replies"))
+    enricher = enricher or recorded_enricher(spark, data_dir)
     with store.commit() as draft:
-        earlier_roster = employees.where(received_before(first_run_on))
-        first = Enricher(service).resolve_cached(draft, earlier_roster)
+        first = enricher.resolve_cached(draft, employees.where(received_before(first_run_on)))
+    if isinstance(enricher.provider, RecordedReplies):
+        # Unlike a service, a recording has to be told which of its answers are used up.
+        enricher = replace(enricher, provider=enricher.provider.after(first, "company_ein"))
     with store.commit() as draft:
-        second = Enricher(service.after(first, "company_ein")).resolve_cached(draft, employees)
+        second = enricher.resolve_cached(draft, employees)
 
     earlier = first.select("company_ein", F.col("attempts").alias("earlier_attempts"))
     calls = F.col("attempts") + or_zero("earlier_attempts")

@@ -18,10 +18,10 @@ from coverledger.functions.dates import (
 )
 from coverledger.functions.identifiers import standard_ein, surrogate_key
 from coverledger.operators.enrichment import ATTRIBUTES, Enricher
-from coverledger.operators.marks import is_after_mark
 from coverledger.operators.validation import error_count, failed_checks, require_one_row_per
 from coverledger.plans.domain import (
     CLAIM_VALUES,
+    CLAIM_VERSION,
     REPORTING_DAY,
     current_people,
     dated_plans,
@@ -32,6 +32,7 @@ from coverledger.plans.domain import (
 )
 from coverledger.plans.quality.checks import plan_checks
 from coverledger.schemas import PLAN
+from coverledger.sources.merging import append_unseen, replace_by_key
 from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Draft, Store
 from coverledger.sources.tables import read_table
@@ -122,38 +123,34 @@ def fact_claims(
 def load_claim_facts(store: Store, claims: DataFrame) -> None:
     """Upsert the raw claims that landed since the last load. Without any, nothing changes.
 
+    More rows can land at the very time of the last load's latest, so that time is looked at again.
     Only the months that gain or lose a claim are rewritten. Rows without an id are added to
     ``fact_claims_quarantine``.
     """
     draft = store.draft()
-    mark = timestamp_literal(draft.state.get("claims_received_through"))
-    arrived = claims.where(is_after_mark(F.col("received_at"), mark))
-    received_through = arrived.agg(F.max("received_at").cast("string")).first()[0]
-    if received_through is None and CLAIM_FACTS in draft:
-        return
+    if mark := draft.state.get("claims_received_through"):
+        claims = claims.where(F.col("received_at") >= timestamp_literal(mark))
+    latest = claims.agg(F.max("received_at").cast("string")).first()[0] or mark
+    is_changed = append_unseen(draft, "fact_claims_quarantine", claims.where(F.isnull("claim_id")))
 
     derived = {
         "claim_key": surrogate_key("claim_id"),
         "service_month": period_label("service_date", "yyyy-MM"),
     }
-    incoming = draft.audited(standard_claims(arrived).withColumns(derived))
-    if CLAIM_FACTS in draft:
-        _merge_by_month(draft, materialize(incoming))
-    else:
-        draft.replace(CLAIM_FACTS, incoming, partition_by="service_month")
-    draft.append("fact_claims_quarantine", draft.audited(arrived.where(F.isnull("claim_id"))))
-    draft.state["claims_received_through"] = received_through
-    draft.publish()
-
-
-def _merge_by_month(draft: Draft, incoming: DataFrame) -> None:
-    """Incoming claims landed after all stored ones, so they always win."""
-    stored = draft.read(CLAIM_FACTS)
-    replaced = stored.join(incoming, "claim_id", "left_semi")
-    touched = replaced.select("service_month").union(incoming.select("service_month")).distinct()
-    months = [row.service_month for row in touched.collect()]
-    kept = stored.where(F.col("service_month").isin(months)).join(incoming, "claim_id", "left_anti")
-    draft.replace_partitions(CLAIM_FACTS, kept.unionByName(incoming), "service_month", months)
+    versioned = claims.withColumn("raw_version", F.struct(*CLAIM_VERSION))
+    incoming = draft.audited(standard_claims(versioned).withColumns(derived))
+    if mark:
+        # Only a claim that was stored at the mark can be as recent as an incoming one.
+        rivals = draft.read(CLAIM_FACTS).where(F.col("received_at") >= timestamp_literal(mark))
+        rivals = rivals.select("claim_id", "raw_version").toDF("rival_id", "rival")
+        is_beaten = (F.col("claim_id") == rivals.rival_id) & (F.col("raw_version") <= rivals.rival)
+        incoming = materialize(incoming.join(rivals, is_beaten, "left_anti"))
+    if CLAIM_FACTS not in draft or not incoming.isEmpty():
+        replace_by_key(draft, CLAIM_FACTS, incoming, "claim_id", "service_month")
+        is_changed = True
+    if is_changed:
+        draft.state["claims_received_through"] = latest
+        draft.publish()
 
 
 def _replace_by_start_year(draft: Draft, name: str, facts: DataFrame) -> DataFrame:

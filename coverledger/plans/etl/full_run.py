@@ -30,10 +30,11 @@ def benefits_full_run(
     """Load plans, claims and employees, write the three reports, then run the employee ETL.
 
     Running it again on the same ``output_dir`` rewrites the reports, and the ETL takes only what
-    is new. Returns the row count and a control total of each output, read back from its files.
+    is new. Lines of CSV sources that cannot be loaded are kept in ``source_quarantine``. Returns
+    the row count and a control total of each output, read back from its files.
     """
     store = Store(spark, output_dir)
-    sources = read_sources(spark, data_dir)
+    sources = read_sources(spark, data_dir, store)
     expected = read_table(spark, data_dir, "expected_counts")
     cleaner = standard_cleaner(spark, data_dir, enricher)
 

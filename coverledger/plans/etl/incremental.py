@@ -5,14 +5,14 @@ Data and marks are published in one step, so a run that stops anywhere can simpl
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import together
-from coverledger.functions.dates import parse_timestamp, timestamp_literal
+from coverledger.functions.dates import parse_timestamp, period_label, timestamp_literal
 from coverledger.operators.marks import Increment, Marks, find_increments, is_after_mark
 from coverledger.operators.versions import absent_from, latest_per_key
 from coverledger.plans.domain import SOURCE_DATES
@@ -24,6 +24,7 @@ from coverledger.plans.employees.cleaner import (
 )
 from coverledger.schemas import TABLES
 from coverledger.sources.literal import literal_table
+from coverledger.sources.merging import append_unseen, replace_by_key
 from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Draft, Store
 
@@ -37,21 +38,26 @@ _RUN_COUNTS = (
 
 @dataclass
 class Run:
-    """What a run found and wrote. ``error_count`` is for the new employee rows."""
+    """What a run found and wrote. The counts are of employees.
+
+    ``inserted`` is how many rows of the file, or with a merge key how many keys, are new to the
+    table. ``updated`` is how many stored keys got another row.
+    """
 
     draft: Draft
     increments: dict[str, Increment]
+    number: int
     error_count: int = 0
+    inserted: int = 0
+    updated: int = 0
 
     @property
     def skipped(self) -> bool:
         return not any(increment.rows_new for increment in self.increments.values())
 
     def counts(self) -> DataFrame:
-        """One row per source. ``rows_stored`` counts the employee file's rows taken so far."""
-        stored = 0
-        if CLEAN_TABLE in self.draft:
-            stored = self.draft.read(CLEAN_TABLE).select("file_pos").distinct().count()
+        """One row per source. ``rows_stored`` is what all runs so far have ``inserted``."""
+        stored = self.draft.state.get("rows_stored", 0)
         rows = []
         for name, new in self.increments.items():
             cleaned = (self.error_count, stored) if name == "employees" else (0, 0)
@@ -65,7 +71,10 @@ class IncrementalEtl:
 
     With a ``cleaner``, new employees are cleaned and merged into ``clean_data``, and their errors
     replace ``validation_errors``. A row is added unless an identical one is stored. With a
-    ``merge_key`` it replaces the stored rows of its key instead.
+    ``merge_key``, each key's last row replaces the stored one instead, with the ``first_run`` and
+    ``last_run`` that took the key. Rows without a key then go to ``clean_data_quarantine``.
+
+    With ``use_cache``, companies that an earlier run looked up are taken from the store.
 
     With ``keep_sources``, the distinct new rows of every source are also stored as they came, in
     ``<source>_history``.
@@ -75,6 +84,7 @@ class IncrementalEtl:
     cleaner: EmployeeCleaner | None = None
     keep_sources: bool = False
     merge_key: str | None = None
+    use_cache: bool = False
 
     def marks(self) -> Marks:
         """The saved marks."""
@@ -91,28 +101,35 @@ class IncrementalEtl:
         if CLEAN_TABLE in draft:
             return draft.read(CLEAN_TABLE)
         nobody = literal_table(self.store.spark, [], TABLES["employees_raw"])
-        return draft.audited(self.cleaner.clean(Selection.whole(nobody)))
+        clean = self.cleaner.clean(Selection.whole(nobody))
+        return draft.audited(_taken_in(clean, 0) if self.merge_key else clean)
 
-    def run(self, sources: Mapping[str, DataFrame]) -> Run:
-        """Load what is new. If no source has new rows, nothing is written."""
-        run = self.write_data(sources)
+    def run(self, sources: Mapping[str, DataFrame], number: int | None = None) -> Run:
+        """Load what is new, by default as the next run. Without new rows, nothing is written."""
+        run = self.write_data(sources, number)
         if run.skipped:
             log.info("no source has new rows")
             return run
+        state = run.draft.state
         advanced = {name: increment.mark_after for name, increment in run.increments.items()}
-        run.draft.state["marks"] = {**run.draft.state.get("marks", {}), **advanced}
+        state["marks"] = {**state.get("marks", {}), **advanced}
+        state["rows_stored"] = state.get("rows_stored", 0) + run.inserted
+        state["last_run"] = run.number
         run.draft.publish()
         for name, increment in run.increments.items():
             log.info("%s: took %d of %d rows", name, increment.rows_new, increment.rows_read)
-        log.info("%d validation errors", run.error_count)
+        log.info("%d inserted, %d updated, %d errors", run.inserted, run.updated, run.error_count)
         return run
 
-    def write_data(self, sources: Mapping[str, DataFrame]) -> Run:
+    def write_data(self, sources: Mapping[str, DataFrame], number: int | None = None) -> Run:
         """The first half of :meth:`run`: write the new rows, but publish neither them nor marks."""
         draft = self.store.draft()
+        if draft.state.setdefault("merge_key", self.merge_key) != self.merge_key:
+            raise ValueError(f"{self.store.root} has the merge key {draft.state['merge_key']}")
         formats = self.cleaner.rules.date_formats if self.cleaner else ()
         dates = {name: parse_timestamp(SOURCE_DATES[name], formats) for name in sources}
-        run = Run(draft, find_increments(sources, dates, draft.state.get("marks", {})))
+        increments = find_increments(sources, dates, draft.state.get("marks", {}))
+        run = Run(draft, increments, number or draft.state.get("last_run", 0) + 1)
         steps = [
             partial(_keep_source, draft, name, increment)
             for name, increment in run.increments.items()
@@ -129,12 +146,13 @@ class IncrementalEtl:
         employees = run.increments["employees"]
         if not employees.rows_new:
             return
-        clean = self.cleaner.clean(selection)
+        cleaner = self.cleaner
+        if self.use_cache and cleaner.enricher:
+            cleaner = replace(cleaner, enricher=replace(cleaner.enricher, cache=run.draft))
         if self.merge_key:
-            _replace_by_key(run.draft, CLEAN_TABLE, materialize(clean), self.merge_key)
+            _merge_by_key(run, cleaner.clean(selection), self.merge_key)
         else:
-            is_new = is_after_mark(F.col("start_date"), timestamp_literal(employees.mark_before))
-            _add_missing(run.draft, CLEAN_TABLE, clean, is_new)
+            _merge_whole_rows(run, cleaner.clean(selection))
 
     def _report_errors(self, run: Run, selection: Selection) -> None:
         errors = self.cleaner.errors(selection)
@@ -152,8 +170,8 @@ def _keep_source(draft: Draft, name: str, increment: Increment) -> None:
     _add_missing(draft, f"{name}_history", rows, increment.is_new)
 
 
-def _add_missing(draft: Draft, table: str, rows: DataFrame, could_match: Column) -> None:
-    """Append the rows that the table lacks.
+def _add_missing(draft: Draft, table: str, rows: DataFrame, could_match: Column) -> DataFrame:
+    """Append the rows that the table lacks, and return them.
 
     Only a stored row that is itself after the mark can equal a new one, so ``could_match``
     normally keeps all of the history out of the join.
@@ -162,15 +180,35 @@ def _add_missing(draft: Draft, table: str, rows: DataFrame, could_match: Column)
         stored = draft.read(table).where(could_match)
         comparable = stored.unionByName(rows.limit(0), allowMissingColumns=True)
         rows = absent_from(rows, comparable, rows.columns)
-    draft.append(table, draft.audited(rows))
-
-
-def _replace_by_key(draft: Draft, table: str, rows: DataFrame, key: str) -> None:
-    """Let each key's last row replace its stored ones. Rows without a key are added if missing."""
-    merged = draft.audited(latest_per_key(rows, key, ["file_pos"]))
-    if table in draft:
-        untouched = draft.read(table).join(merged, key, "left_anti")
-        merged = merged.unionByName(untouched, allowMissingColumns=True)
-    draft.replace(table, merged)
-    is_keyless = F.col(key).isNull()
-    _add_missing(draft, table, rows.where(is_keyless), is_keyless)
+    return draft.append(table, draft.audited(rows))
+
+
+def _merge_whole_rows(run: Run, clean: DataFrame) -> None:
+    draft, mark = run.draft, timestamp_literal(run.increments["employees"].mark_before)
+    could_match = is_after_mark(F.col("start_date"), mark)
+    before = draft.read(CLEAN_TABLE).where(could_match) if CLEAN_TABLE in draft else None
+    added = _add_missing(draft, CLEAN_TABLE, clean, could_match)
+    firsts = added if before is None else added.join(before, "file_pos", "left_anti")
+    run.inserted = firsts.count()
+
+
+def _merge_by_key(run: Run, clean: DataFrame, key: str) -> None:
+    """Only the years of starting that gain or lose a row are rewritten."""
+    draft, employees = run.draft, run.increments["employees"]
+    keyless = employees.rows.where(employees.is_new & F.isnull(key)).drop("received_at")
+    append_unseen(draft, f"{CLEAN_TABLE}_quarantine", keyless)
+
+    latest = _taken_in(latest_per_key(clean, key, ["file_pos"]), run.number)
+    stored = draft.read(CLEAN_TABLE) if CLEAN_TABLE in draft else latest.limit(0)
+    known = stored.select(key, F.col("first_run").alias("known_since"))
+    incoming = materialize(latest.join(known, key, "left"))
+    run.inserted, run.updated = incoming.agg(
+        F.count_if(F.isnull("known_since")), F.count("known_since")
+    ).first()
+    merged = incoming.withColumn("first_run", F.coalesce("known_since", "first_run"))
+    replace_by_key(draft, CLEAN_TABLE, draft.audited(merged.drop("known_since")), key, "start_year")
+
+
+def _taken_in(clean: DataFrame, run_number: int) -> DataFrame:
+    runs = dict.fromkeys(("first_run", "last_run"), F.lit(run_number).cast("bigint"))
+    return clean.withColumns({**runs, "start_year": period_label(F.to_date("start_date"), "yyyy")})

@@ -7,6 +7,8 @@ from coverledger.operators.validation import require_one_row_per
 from coverledger.operators.versions import upsert
 from coverledger.plans.domain import CHANGE_VERSION, current_people, latest_changes, standard_claims
 from coverledger.schemas import CLAIM
+from coverledger.sources.merging import append_unseen
+from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
@@ -42,16 +44,23 @@ def unchanged_people(employees: DataFrame) -> DataFrame:
 
 
 def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
-    """Merge changes into ``people``, and return it with each person's ``merge_action``.
+    """Merge changes into ``people``. Return it with what this merge did: kept, updated or inserted.
 
-    A change replaces the whole row unless a more recent one is stored, so changes can be applied
-    in any order and more than once. Those without a person go to ``people_quarantine``.
+    A change replaces the whole row unless it or a more recent one is stored, so changes can be
+    applied in any order and more than once. Those without a person are added to
+    ``people_quarantine``.
     """
     winners = latest_changes(changes.select(*_PERSON, "is_deleted", *CHANGE_VERSION))
     with store.commit() as draft:
-        merged = upsert(draft.read(PEOPLE), winners, "person_id", CHANGE_VERSION)
-        draft.replace("people_quarantine", draft.audited(changes.where(F.isnull("person_id"))))
-        return draft.replace(PEOPLE, merged)
+        before = draft.read(PEOPLE)
+        merged = upsert(before, winners, "person_id", CHANGE_VERSION)
+        append_unseen(draft, "people_quarantine", changes.where(F.isnull("person_id")))
+        after = draft.replace(PEOPLE, merged.drop("merge_action"))
+
+    was = before.select("person_id", F.struct("change_id").alias("was"))
+    is_same = F.col("was.change_id").eqNullSafe(F.col("change_id"))
+    action = F.when(F.isnull("was"), "inserted").when(is_same, "kept").otherwise("updated")
+    return after.join(was, "person_id", "left").withColumn("merge_action", action).drop("was")
 
 
 def claims_feed_merge(
@@ -72,7 +81,6 @@ def merge_claims(store: Store, feed: DataFrame) -> DataFrame:
     """Merge a raw feed into ``merged_claims``. The feed wins, whenever its rows were received."""
     incoming = standard_claims(feed).select(*CLAIM.names)
     with store.commit() as draft:
-        merged = upsert(draft.read(MERGED_CLAIMS), incoming, "claim_id")
-        stored = draft.replace(MERGED_CLAIMS, merged)
-        require_one_row_per(stored, "claim_id")
-    return stored
+        merged = materialize(upsert(draft.read(MERGED_CLAIMS), incoming, "claim_id"))
+        require_one_row_per(draft.replace(MERGED_CLAIMS, merged.drop("merge_action")), "claim_id")
+    return merged

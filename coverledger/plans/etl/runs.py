@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import format_timestamp, parse_timestamp
+from coverledger.functions.text import EXPORTED_NULLS
 from coverledger.operators.enrichment import ATTRIBUTES, Enricher
 from coverledger.operators.marks import Marks
 from coverledger.plans.domain import SOURCE_DATES, read_sources, received_before
@@ -24,6 +25,7 @@ from coverledger.sources.tables import read_table
 
 FIRST_RUN_DAY = date(2025, 1, 1)
 
+_MERGE_COUNTS = "run_no bigint, inserted bigint, updated bigint, error_count bigint"
 _RESTART_COUNTS = (
     "source_name string, mark_before timestamp_ntz, rows_new bigint, rows_old bigint,"
     " rows_undated bigint, rows_stored bigint, mark_after timestamp_ntz"
@@ -38,18 +40,23 @@ def employee_etl(
     enricher: Enricher | None = None,
     strict: bool = False,
     by_person: bool = False,
+    null_words: bool = False,
+    use_cache: bool = False,
 ) -> DataFrame:
     """Run the employee ETL once, from where the last run stopped, and report its counts.
 
     This is the job to schedule. Publishes ``clean_data``, ``validation_errors`` and the marks.
     ``strict`` drops copies and invalid rows, and borrows no title from another name.
-    ``by_person`` keeps only each person's latest row.
+    ``by_person`` keeps only each person's latest row. ``null_words`` reads NA, NULL and the like as
+    missing. ``use_cache`` looks up only the companies that no earlier run has resolved.
     """
+    store = Store(spark, output_dir)
     rules = STRICT_RULES if strict else CleaningRules()
+    rules = replace(rules, null_words=EXPORTED_NULLS if null_words else ())
     cleaner = replace(standard_cleaner(spark, data_dir, enricher), rules=rules)
     merge_key = "person_id" if by_person else None
-    etl = IncrementalEtl(Store(spark, output_dir), cleaner, merge_key=merge_key)
-    return etl.run(read_sources(spark, data_dir)).counts()
+    etl = IncrementalEtl(store, cleaner, merge_key=merge_key, use_cache=use_cache)
+    return etl.run(read_sources(spark, data_dir, store)).counts()
 
 
 def incremental_etl(
@@ -70,6 +77,36 @@ def incremental_etl(
     return etl.clean_data().select("file_pos", "row_id", *EMPLOYEE.names, *ATTRIBUTES)
 
 
+def incremental_etl_by_person(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    enricher: Enricher | None = None,
+    first_run_on: date = date(2024, 1, 1),
+    backfill_on: date = FIRST_RUN_DAY,
+) -> DataFrame:
+    """Build one clean row per person by a first load, a backfill and a catch-up.
+
+    The backfill clears the marks. A reprocessed or newer row replaces the stored one instead of
+    doubling it. Each run's counts are added to ``runs`` in the store ``log``.
+    """
+    store = Store(spark, output_dir)
+    etl = IncrementalEtl(store, standard_cleaner(spark, data_dir, enricher), merge_key="person_id")
+    sources = read_sources(spark, data_dir, store)
+    before = store.snapshot().state.get("last_run", 0)
+    runs = [etl.run(_as_received(sources, first_run_on), before + 1)]
+    etl.set_marks({})
+    runs += [etl.run(_as_received(sources, backfill_on), before + 2), etl.run(sources, before + 3)]
+
+    counts = [(run.number, run.inserted, run.updated, run.error_count) for run in runs]
+    with Store(spark, f"{store.root}/log").commit() as draft:
+        draft.append("runs", literal_table(spark, counts, _MERGE_COUNTS))
+    values = [name for name in EMPLOYEE.names if name != "person_id"]
+    people = etl.clean_data()
+    return people.select("person_id", "first_run", "last_run", "file_pos", *values, *ATTRIBUTES)
+
+
 def incremental_etl_run_log(
     spark: SparkSession,
     data_dir: str,
@@ -148,8 +185,11 @@ def _inputs_by_run(
     spark: SparkSession, data_dir: str, first_run_on: date
 ) -> list[dict[str, DataFrame]]:
     now = read_sources(spark, data_dir)
-    then = {name: rows.where(received_before(first_run_on)) for name, rows in now.items()}
-    return [then, now, now]
+    return [_as_received(now, first_run_on), now, now]
+
+
+def _as_received(sources: dict[str, DataFrame], day: date) -> dict[str, DataFrame]:
+    return {name: rows.where(received_before(day)) for name, rows in sources.items()}
 
 
 def _read_marks(spark: SparkSession, data_dir: str) -> Marks:

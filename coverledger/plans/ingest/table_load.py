@@ -1,22 +1,28 @@
 """Loading CSV files of unknown layout as typed tables, each file wholly or not at all.
 
 Thousands of files with different layouts cannot each have a Spark job. They are loaded together:
-``loaded_rows`` holds every row as a map from column name to typed value, and ``loaded_tables``
-holds each file's columns and the batch that has its current rows. :func:`read_loaded_table` gives
-one file back as an ordinary DataFrame.
+``loaded_rows`` holds every row as a map from column name to typed value, in partitions by a hash of
+the table's name, and ``loaded_tables`` holds each file's columns. :func:`read_loaded_table` gives
+one file back as an ordinary DataFrame, and :func:`create_loaded_views` as a view for SQL.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import together
 from coverledger.functions.numbers import SPARK_TYPES, or_zero, storage_type, type_name
 from coverledger.functions.text import null_if_empty, safe_name
-from coverledger.operators.csv_records import cells, headers, records
+from coverledger.operators.csv_records import headers, records
 from coverledger.operators.versions import upsert
+from coverledger.sources.merging import hash_bucket, replace_by_key
+from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Store
 from coverledger.sources.tables import read_table
 
-_ROW_COLUMNS = ("table_name", "file_name", "batch_id", "line_no", "values")
+_ROW_COLUMNS = ("table_name", "file_name", "batch_id", "line_no", "values", "bucket")
+_BUCKETS = 8
 
 
 def csv_table_load(
@@ -34,15 +40,21 @@ def load_tables(store: Store, lines: DataFrame) -> DataFrame:
     """Load the files in a table of lines, and return their outcomes."""
     with store.commit() as draft:
         outcomes = draft.append("load_outcomes", draft.audited(_outcomes(lines)))
-        loaded = outcomes.where(F.col("status") == "loaded")
-        typed = loaded.join(_column_types(records(lines, loaded)), "file_name")
+        loaded = outcomes.where(F.col("status") == "loaded").withColumn(
+            "bucket", hash_bucket("table_name", _BUCKETS)
+        )
+        tables = loaded
         if "loaded_tables" in draft:
-            typed = upsert(draft.read("loaded_tables"), typed, "file_name").drop("merge_action")
-        tables = draft.replace("loaded_tables", typed).where(F.col("batch_id") == draft.version)
+            tables = upsert(draft.read("loaded_tables"), loaded, "file_name").drop("merge_action")
 
         values = F.map_from_arrays("column_names", F.zip_with("fields", "column_types", _typed))
-        rows = records(lines, tables).where("well_formed").withColumn("values", values)
-        draft.append("loaded_rows", rows.select(*_ROW_COLUMNS))
+        rows = records(lines, loaded).where("well_formed").withColumn("values", values)
+        rows = rows.select(*_ROW_COLUMNS)
+        together(
+            store.spark,
+            lambda: draft.replace("loaded_tables", tables),
+            lambda: replace_by_key(draft, "loaded_rows", rows, "file_name", "bucket", loaded),
+        )
     return outcomes.select("file_name", "table_name", "status", "row_count", "first_bad_line")
 
 
@@ -53,33 +65,54 @@ def read_loaded_table(store: Store, table_name: str) -> DataFrame:
     table = named.orderBy(F.desc("batch_id"), F.desc("file_name")).first()
     if table is None:
         raise KeyError(f"no file has been loaded as {table_name!r}")
-    is_current = (F.col("file_name") == table.file_name) & (F.col("batch_id") == table.batch_id)
+    in_table = (F.col("bucket") == table.bucket) & (F.col("file_name") == table.file_name)
     columns = [
         F.col("values")[name][kind].alias(name)
         for name, kind in zip(table.column_names, table.column_types)
     ]
-    return snapshot.read("loaded_rows").where(is_current).select(*columns)
+    return snapshot.read("loaded_rows").where(in_table).select(*columns)
+
+
+def create_loaded_views(store: Store, names: Collection[str]) -> None:
+    """Make those of ``names`` that are loaded files available to ``spark.sql``, in any case."""
+    if "loaded_tables" in (snapshot := store.snapshot()):
+        is_named = F.lower("table_name").isin([name.lower() for name in names])
+        named = snapshot.read("loaded_tables").where(is_named).select("table_name").distinct()
+        for (name,) in named.collect():
+            read_loaded_table(store, name).createOrReplaceTempView(f"`{name}`")
 
 
 def _outcomes(lines: DataFrame) -> DataFrame:
+    """Each file's status, counts and column types, from one pass over its fields."""
+    file_headers = materialize(headers(lines))
+    # A malformed line has no fields, and is counted under a null column.
+    fields = F.posexplode_outer(F.when(F.col("well_formed"), F.col("fields")))
+    in_header_order = F.sort_array(F.collect_list(F.struct("column_no", "type")))["type"]
     counts = (
-        records(lines)
+        records(lines, file_headers)
+        .select("file_name", "line_no", fields.alias("column_no", "value"))
+        .groupBy("file_name", "column_no")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first_line"),
+            type_name(F.max(storage_type("value"))).alias("type"),
+        )
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.min(F.when(~F.col("well_formed"), F.col("line_no"))).alias("first_bad_line"),
+            F.max("lines").alias("row_count"),
+            F.min(F.when(F.isnull("column_no"), F.col("first_line"))).alias("first_bad_line"),
+            in_header_order.alias("column_types"),
         )
     )
     distinct_names = F.array_distinct(F.transform("column_names", F.lower))
     status = (
         F.when(F.col("header").isNull() | (F.size(distinct_names) < F.size("header")), "bad_header")
-        .when(F.col("row_count").isNull(), "no_rows")
+        .when(~F.col("has_rows"), "no_rows")
         .when(F.col("first_bad_line").isNotNull(), "bad_rows")
         .otherwise("loaded")
     )
     return (
-        headers(lines)
-        .join(counts, "file_name", "left")
+        file_headers.join(counts, "file_name", "left")
         .withColumn("column_names", F.transform("header", safe_name))
         .withColumns({"table_name": safe_name("file_name"), "status": status})
         .withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.dates import parse_date
 from coverledger.functions.numbers import or_zero, parse_amount, parse_id
 from coverledger.functions.text import EXPORTED_NULLS, null_if_empty, null_if_in
-from coverledger.operators.csv_records import field_named, headers, records
+from coverledger.operators.csv_records import LINE, field_named, headers, records
 from coverledger.operators.ordering import RowOrder
 from coverledger.schemas import CLAIM, EMPLOYEE, PLAN
 from coverledger.sources.scratch import materialize
@@ -21,8 +21,6 @@ AGREED_LAYOUTS = {"claims": CLAIM, "plans": PLAN, "employees": EMPLOYEE}
 # The claim fields that must parse, in the order in which they are checked.
 _CLAIM_PARSERS = {"claim_id": parse_id, "service_date": parse_date, "amount": parse_amount}
 
-_LINE = ["file_name", "line_no"]
-
 
 def csv_schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload against the agreed layout of its source before it is loaded.
@@ -30,7 +28,7 @@ def csv_schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A file passes if its header is exactly the agreed one and no line is malformed.
     """
     layouts = [
-        F.when(_is_from(source), F.lit(layout.names)) for source, layout in AGREED_LAYOUTS.items()
+        F.when(is_from(source), F.lit(layout.names)) for source, layout in AGREED_LAYOUTS.items()
     ]
     agreed = F.coalesce(*layouts)
     lines = read_table(spark, data_dir, "csv_lines").where(agreed.isNotNull())
@@ -67,16 +65,16 @@ def csv_claims_ingest(
     for name, parse in _CLAIM_PARSERS.items():
         reason = reason.when(F.col(name).isNotNull() & parse(name).isNull(), name)
     lines = (
-        records(read_table(spark, data_dir, "csv_lines").where(_is_from("claims")))
+        records(read_table(spark, data_dir, "csv_lines").where(is_from("claims")))
         .withColumns({name: null_if_empty(field_named(name)) for name in CLAIM.names})
         .withColumn("reject_reason", reason)
         .withColumns({name: parse(name) for name, parse in _CLAIM_PARSERS.items()})
     )
     is_rejected = F.col("reject_reason").isNotNull()
     evidence = F.when(is_rejected, F.col("line_text")).alias("line_text")
-    checked = materialize(lines.select(*_LINE, *CLAIM.names, "reject_reason", evidence))
-    accepted = checked.where(~is_rejected).select(*_LINE, *CLAIM.names)
-    rejected = checked.where(is_rejected).select(*_LINE, "line_text", "reject_reason")
+    checked = materialize(lines.select(*LINE, *CLAIM.names, "reject_reason", evidence))
+    accepted = checked.where(~is_rejected).select(*LINE, *CLAIM.names)
+    rejected = checked.where(is_rejected).select(*LINE, "line_text", "reject_reason")
 
     with Store(spark, output_dir).commit() as draft:
         draft.replace_all(
@@ -86,7 +84,7 @@ def csv_claims_ingest(
     stored = draft.read("uploaded_claims").unionByName(
         draft.read("uploaded_claims_quarantine"), allowMissingColumns=True
     )
-    return stored.select(*_LINE, *CLAIM.names, "reject_reason")
+    return stored.select(*LINE, *CLAIM.names, "reject_reason")
 
 
 def csv_employees_ingest(
@@ -97,14 +95,14 @@ def csv_employees_ingest(
     Columns are found by name, and one that a file lacks is null. Publishes ``uploaded_employees``
     and the malformed lines as ``uploaded_employees_quarantine``.
     """
-    lines = read_table(spark, data_dir, "csv_lines").where(_is_from("employees"))
+    lines = read_table(spark, data_dir, "csv_lines").where(is_from("employees"))
     parsed = records(lines)
     values = {name: null_if_in(field_named(name), EXPORTED_NULLS) for name in EMPLOYEE.names}
     values["person_id"] = parse_id(values["person_id"])
-    employees = parsed.where("well_formed").withColumns(values).select(*_LINE, *values)
+    employees = parsed.where("well_formed").withColumns(values).select(*LINE, *values)
     order = RowOrder(lines, "line_no", "file_name")
     numbered = order.number(employees, "row_id", per_group=True)
-    malformed = parsed.where(~F.col("well_formed")).select(*_LINE, "line_text")
+    malformed = parsed.where(~F.col("well_formed")).select(*LINE, "line_text")
 
     with Store(spark, output_dir).commit() as draft:
         draft.replace_all(
@@ -114,5 +112,6 @@ def csv_employees_ingest(
     return draft.read("uploaded_employees")
 
 
-def _is_from(source: str) -> Column:
+def is_from(source: str) -> Column:
+    """Whether a line's file belongs to ``source``."""
     return F.col("file_name").startswith(f"{source}/")

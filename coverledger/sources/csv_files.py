@@ -1,15 +1,15 @@
-"""CSV files with a header and RFC 4180 quoting."""
+"""CSV files with a header and RFC 4180 quoting: exports, and the lines of delivered files."""
 
 import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from coverledger.functions.numbers import SPARK_TYPES, storage_type, type_name
-from coverledger.functions.text import EXPORTED_NULLS, null_if_in, safe_name
 from coverledger.sources.filesystem import FileSystem, unique_name
+from coverledger.sources.scratch import materialize
 
 # Spark's defaults lose data: they trim values, and give backslash and NUL a meaning in quoted text.
 _DIALECT = {
@@ -27,44 +27,15 @@ _EXPORT_MARKER = "_EXPORT"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool | None = None
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
 ) -> DataFrame:
-    """Read a file or folder against a declared schema. Empty fields become null.
+    """Read well-formed files, such as exports, against a schema. Empty fields become null.
 
     A wrong header, a record of the wrong width or a value of the wrong type fails the job.
-
-    A file is split over many tasks unless it is ``multiline``, with line breaks inside quoted
-    values. If the caller does not know, an extra scan finds out.
+    ``multiline`` allows line breaks inside quoted values, and makes each file a single task.
+    Files that others wrote are read by :mod:`coverledger.sources.deliveries` instead.
     """
-    return _reader(spark, path, multiline).csv(path, schema=schema)
-
-
-def read_csv_lenient(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool | None = None
-) -> DataFrame:
-    """Like :func:`read_csv`, but null words and values of the wrong type become null."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    typed = {f.name: null_if_in(f.name, EXPORTED_NULLS).try_cast(f.dataType) for f in schema}
-    return read_csv(spark, path, as_text, multiline=multiline).withColumns(typed)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of unknown layout, typing each column by all its values.
-
-    Names are made safe, null words become null and blank rows are dropped. A column is bigint if
-    all its values fit that, else double if they are all numbers, else text.
-    """
-    first_record = _reader(spark, path, multiline=True).csv(path, header=False).first()
-    header = [F.lit(name or "") for name in first_record or ()]
-    names = list(spark.range(1).select(F.array(*map(safe_name, header))).first()[0])
-    if not names or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"{path} needs a header of distinct names, not {names}")
-    rows = _reader(spark, path, multiline=None).csv(path).toDF(*names)
-    rows = rows.select(*[null_if_in(name, EXPORTED_NULLS).alias(name) for name in names])
-
-    types = rows.agg(*[type_name(F.max(storage_type(name))) for name in names]).first()
-    typed = {name: F.col(name).try_cast(SPARK_TYPES[kind]) for name, kind in zip(names, types)}
-    return rows.dropna(how="all").withColumns(typed)
+    return spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(path, schema=schema)
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
@@ -74,71 +45,64 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     once they are complete, and the export they replace is kept in ``_previous`` beside them.
     Anything else at ``path`` is left alone, and raises an error.
     """
-    files = FileSystem(rows.sparkSession, path)
-    replaces_export = files.exists(f"{path}/{_EXPORT_MARKER}")
-    if files.exists(path) and not replaces_export:
-        raise FileExistsError(f"{path} is not an earlier export")
+    release_export(FileSystem(rows.sparkSession, path), prepare_export(rows, path, order_by), path)
+
+
+def prepare_export(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> str:
+    """The first half of :func:`write_csv`: write beside ``path``, and return where."""
+    _require_replaceable(FileSystem(rows.sparkSession, path), path)
     parent, name = posixpath.split(path.rstrip("/"))
-    stamp = unique_name()
-    pending = posixpath.join(parent, f"_pending-{name}-{stamp}")
+    pending = posixpath.join(parent, f"_pending-{name}-{unique_name()}")
     (rows.orderBy(*order_by) if order_by else rows).write.options(**_DIALECT).csv(pending)
-    files.write_text(f"{pending}/{_EXPORT_MARKER}", stamp)
-    if replaces_export:
-        files.rename(path, posixpath.join(parent, "_previous", f"{name}-{stamp}"))
+    FileSystem(rows.sparkSession, path).write_text(f"{pending}/{_EXPORT_MARKER}", name)
+    return pending
+
+
+def release_export(files: FileSystem, pending: str, path: str) -> None:
+    """The second half of :func:`write_csv`: swap the prepared files in."""
+    _require_replaceable(files, path)
+    if files.exists(path):
+        parent, name = posixpath.split(path.rstrip("/"))
+        files.rename(path, posixpath.join(parent, "_previous", f"{name}-{unique_name()}"))
     files.rename(pending, path)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``: ``file_name``, ``line_no``, ``line_text``.
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of a file or of all files under a folder, ready for :func:`number_lines`.
 
-    File names are relative to the folder, and lines count from 1.
+    Only a line feed ends a line here, since a carriage return may be part of a quoted value.
     """
-    scan = spark.read.text(folder, recursiveFileLookup=True)
-    prefix = FileSystem(spark, folder).absolute(folder).rstrip("/") + "/"
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
-    return with_file_position(scan, "position", per_file=True).select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
-        (F.col("position") + 1).alias("line_no"),
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("line_text"),
     )
 
 
-def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
-    """Add ``source_file`` and each row's position, from 0, to a file scan.
+def number_lines(scan: DataFrame, path: str) -> DataFrame:
+    """``file_name`` (within ``path``), ``line_no`` (from 1), ``line_text`` and ``received_at``.
 
-    Files are counted in the order of their paths, or each on its own with ``per_file``. A task
-    reads a file split in order, so a row's position is its place in its split plus the sizes of
-    the splits before. The rows are not shuffled. The broadcast has one row per split, like the
-    list from which Spark schedules the scan.
+    A task reads a split of a file in order, so a line's number is its place in its split plus the
+    sizes of the splits before.
     """
-    split = ["source_file", "_split_start"]
-    rows = scan.withColumns(
-        {
-            "source_file": F.col("_metadata.file_path"),
-            "_split_start": F.col("_metadata.file_block_start"),
-            "_serial": F.monotonically_increasing_id(),
-        }
-    )
-    earlier = (
-        Window.partitionBy("source_file" if per_file else F.lit(0))
-        .orderBy(*split)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    shifts = (
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-        .select(*split, (rows_before - F.col("first")).alias("_shift"))
-    )
-    return rows.join(F.broadcast(shifts), split).select(
-        *scan.columns, "source_file", (F.col("_serial") + F.col("_shift")).alias(name)
+    split = ["source_file", "split_start"]
+    lines = materialize(scan.withColumn("serial", F.monotonically_increasing_id()))
+    through = F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start"))
+    # The file's path is a URI, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    root = FileSystem(scan.sparkSession, path).absolute(path).rstrip("/")
+    relative = F.substr(F.regexp_replace(decoded, "^file:///", "file:/"), F.lit(len(root) + 2))
+    file_name = F.when(relative != "", relative).otherwise(posixpath.basename(root))
+    splits = materialize(
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+        .select(*split, file_name.alias("file_name"), (through - F.col("last")).alias("shift"))
     )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(splits, split).select("file_name", line_no, "line_text", "received_at")
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
-    if multiline is None:
-        # A record goes on in the next line exactly if it leaves a quote open.
-        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-        multiline = not spark.read.text(path).where(leaves_quote_open).isEmpty()
-    return spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline)
+def _require_replaceable(files: FileSystem, path: str) -> None:
+    if files.exists(path) and not files.exists(f"{path}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{path} is not an earlier export")

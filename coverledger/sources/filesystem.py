@@ -49,6 +49,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that must not exist yet."""
         if self.exists(target):

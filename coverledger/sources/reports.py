@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverledger.sources.csv_files import write_csv
 from coverledger.sources.store import Draft, Store
 
 
@@ -23,7 +22,7 @@ class Report:
     def write(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Replace both forms, computing ``rows`` once, and return the stored rows."""
         stored = draft.replace(self.name, rows)
-        write_csv(stored.drop(*self.omitted), self.csv_path(draft.store), self.order_by)
+        draft.export(f"{self.name}.csv", stored.drop(*self.omitted), self.order_by)
         return stored
 
     def publish(self, store: Store, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ A store has one writer at a time. Nothing is deleted, so earlier versions stay r
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+import posixpath
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverledger.concurrency import together
+from coverledger.sources.csv_files import prepare_export, release_export
 from coverledger.sources.filesystem import FileSystem, unique_name
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import new_folder
 
 _APPENDS_PER_MERGE = 8
+# In a sorted table, the least that a read can skip or must take.
+_ROWS_PER_PAGE = 500
 
 
 class Store:
@@ -44,7 +48,7 @@ class Store:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.files.read_text(self.manifest_path(version)))
-        return Snapshot(self, version, manifest["tables"], manifest["state"])
+        return Snapshot(self, version, **manifest)
 
     def read(self, name: str) -> DataFrame:
         """The latest published rows of a table."""
@@ -53,6 +57,8 @@ class Store:
     def draft(self) -> "Draft":
         """Start the next version. Nobody sees it until it is published."""
         latest = self.snapshot()
+        # The last run may have stopped between publishing and this step.
+        latest.release_exports()
         return Draft(self, latest.version + 1, latest.tables, latest.state)
 
     @contextmanager
@@ -84,13 +90,21 @@ class Store:
 
 
 class Snapshot:
-    """The tables and the saved ``state`` of one version."""
+    """The tables and the saved ``state`` of one version, and the ``exports`` that it prepared."""
 
-    def __init__(self, store: Store, version: int, tables: dict[str, dict], state: dict[str, Any]):
+    def __init__(
+        self,
+        store: Store,
+        version: int,
+        tables: dict[str, dict],
+        state: dict[str, Any],
+        exports: dict[str, str] | None = None,
+    ):
         self.store = store
         self.version = version
         self.tables = tables
         self.state = state
+        self.exports = exports or {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -109,6 +123,13 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def release_exports(self) -> None:
+        """Move this version's exports to their paths, unless that has been done."""
+        root, files = self.store.root, self.store.files
+        for name, pending in self.exports.items():
+            if files.exists(f"{root}/{pending}"):
+                release_export(files, f"{root}/{pending}", f"{root}/{name}")
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"]) if name in self else StructType()
 
@@ -135,7 +156,11 @@ class Draft(Snapshot):
         together(self.store.spark, *[partial(self.replace, *table) for table in tables.items()])
 
     def append(
-        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         """Add rows. A column that only one side has is null on the other.
 
@@ -143,16 +168,19 @@ class Draft(Snapshot):
         into one folder, every eight of those likewise, and so on. A row is thus rewritten only a
         logarithmic number of times, and the first load, usually the largest, never. ``condense``
         can shrink the rows that are merged.
+
+        With ``sort_by``, a read that asks for a few values of that column skips the other rows.
         """
+        write = partial(self._write, name, sort_by=sort_by)
         if name not in self:
-            return self.replace(name, rows)
-        earlier_appends = uncombined = self.tables.get(name, {}).get("appends", 0)
+            return write(rows, rows.schema, [])
+        earlier_appends = uncombined = self.tables[name].get("appends", 0)
         while uncombined and uncombined % _APPENDS_PER_MERGE == 0:
             older = self.folders(name)[:-_APPENDS_PER_MERGE]
             merged = self._scan(name, self.folders(name)[-_APPENDS_PER_MERGE:])
-            self._write(name, condense(merged) if condense else merged, self._schema(name), older)
+            write(condense(merged) if condense else merged, self._schema(name), older)
             uncombined //= _APPENDS_PER_MERGE
-        written = self._write(name, rows, self._widened(name, rows), self.folders(name))
+        written = write(rows, self._widened(name, rows), self.folders(name))
         self.tables[name]["appends"] = earlier_appends + 1
         return written
 
@@ -164,6 +192,11 @@ class Draft(Snapshot):
         kept = [folder for folder in self.folders(name) if folder.split("/")[-1] not in replaced]
         return self._write(name, rows, self._widened(name, rows), kept, partition_by)
 
+    def export(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Write CSV files that take the place of ``<root>/<name>`` once this is published."""
+        pending = prepare_export(rows, f"{self.store.root}/{name}", order_by)
+        self.exports[name] = posixpath.basename(pending)
+
     def audited(self, rows: DataFrame) -> DataFrame:
         """Add ``batch_id``, which is this version, and ``loaded_at``."""
         return rows.withColumns(
@@ -173,9 +206,10 @@ class Draft(Snapshot):
     def publish(self) -> None:
         """Make all tables and the state visible in one step."""
         pending = f"{self.store.root}/_versions/{unique_name()}.pending"
-        manifest = json.dumps({"tables": self.tables, "state": self.state})
+        manifest = json.dumps({"tables": self.tables, "state": self.state, "exports": self.exports})
         self.store.files.write_text(pending, manifest)
         self.store.files.rename(pending, self.store.manifest_path(self.version))
+        self.release_exports()
 
     def _widened(self, name: str, rows: DataFrame) -> StructType:
         stored = self._schema(name)
@@ -194,16 +228,20 @@ class Draft(Snapshot):
         schema: StructType,
         kept: list[str],
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         folder = f"write={unique_name()}"
         path = f"{self.store.root}/{name}/{folder}"
+        written = [folder]
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
             partitions = self.store.files.names(f"{path}/{partition_by}=*")
             written = [f"{folder}/{partition}" for partition in partitions]
+        elif sort_by:
+            in_order = rows.hint("rebalance", sort_by).sortWithinPartitions(sort_by)
+            in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
         else:
             rows.write.parquet(path)
-            written = [folder]
         self.tables[name] = {"schema": schema.jsonValue(), "folders": kept + written}
         return self._scan(name, written)

@@ -5,12 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coverledger.schemas import TABLES
-from coverledger.sources.csv_files import read_csv_lenient, read_lines, with_file_position
+from coverledger.sources.deliveries import Delivery, read_records
 from coverledger.sources.filesystem import FileSystem
 from coverledger.sources.json_files import read_json_map
+from coverledger.sources.store import Store
 
 # The three sources that companies send, and the old and new feed of claims.
 RAW_TABLES = ("employees_raw", "plans_raw", "claims_raw")
@@ -18,28 +18,38 @@ CLAIM_FEEDS = ("claims_raw", "claims_new_feed")
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, with_source: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    with_source: bool = False,
+    quarantine_in: Store | None = None,
 ) -> DataFrame:
     """Read ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files.
 
-    CSV files hold only what their sender writes: ``received_at`` is the time at which the file
-    was last changed, and ``file_pos`` the number of the row. Only notes may span lines.
+    CSV files are checked as :class:`~coverledger.sources.deliveries.Delivery` describes. Rejected
+    lines are logged and kept in the store ``quarantine_in``, by default one in working space. If
+    every file is refused, that is an error and not an empty table.
 
     Two tables have a further form: ``company_lookup`` can be a ``.json`` object from domain to
-    EIN, and ``csv_lines`` can be the uploaded files themselves, in the folder ``uploads``.
+    EIN, and ``csv_lines`` can be the uploaded files themselves, in the folder ``uploads``. Last,
+    ``data_dir`` can be a store that has the table.
 
-    ``with_source`` adds the path of each row's file as ``source_file``.
+    ``with_source`` adds each row's file as ``source_file``.
     """
     schema, stem = TABLES[name], f"{data_dir}/{name}"
     files = FileSystem(spark, data_dir)
     if files.exists(f"{stem}.parquet"):
         rows = spark.read.schema(schema).parquet(f"{stem}.parquet")
     elif files.exists(f"{stem}.csv"):
-        rows = _read_delivered_csv(spark, f"{stem}.csv", schema)
+        delivery = Delivery(name, read_records(spark, f"{stem}.csv"))
+        rows = delivery.take(quarantine_in or Store(spark))
     elif name == "company_lookup" and files.exists(f"{stem}.json"):
         rows = read_json_map(spark, f"{stem}.json", *schema.names)
     elif name == "csv_lines" and files.exists(f"{data_dir}/uploads"):
-        rows = read_lines(spark, f"{data_dir}/uploads")
+        rows = read_records(spark, f"{data_dir}/uploads")
+    elif name in (published := Store(spark, data_dir).snapshot()):
+        rows = published.read(name)
     else:
         raise FileNotFoundError(f"no table {name} in {data_dir}")
     if not with_source:
@@ -67,12 +77,3 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Union tables by column name, with each one's name in the first column, ``label``."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-
-
-def _read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    sent = StructType([field for field in schema if field.name not in ("file_pos", "received_at")])
-    multiline = None if "notes" in sent.names else False
-    scan = read_csv_lenient(spark, path, sent, multiline=multiline).withColumn(
-        "received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    )
-    return with_file_position(scan, "file_pos") if "file_pos" in schema.names else scan

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Each is a :class:`~coverledger.streaming.runner.StreamJob`, which watches a folder of Parquet files.
-The ``stream_*`` functions build the same tables from history, by replaying a stored input table
-through the job.
+CSV files reach such a folder through :mod:`~coverledger.streaming.landing`. The ``stream_*``
+functions build the same tables from history, by replaying a stored input table through the job.
 
 None sets a watermark: rows come a year or more late, and must still count.
 """

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coverledger.operators.enrichment import Enricher
 from coverledger.schemas import TABLES
@@ -47,6 +47,10 @@ class StreamJob(ABC):
         """The job, with whatever it needs besides its stream taken from a data folder."""
         return cls(store)
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The stream of what arrives in ``inbox``."""
+        return reader.schema(TABLES[self.source]).parquet(inbox, recursiveFileLookup=True)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Streaming operations to apply first. Of an aggregate, batches get the changed rows."""
         return arrivals
@@ -67,11 +71,11 @@ class StreamJob(ABC):
         The query stops once it has caught up, unless ``every`` gives an interval such as
         "5 minutes" at which to look for more.
         """
-        reader = self.store.spark.readStream.schema(TABLES[self.source])
+        reader = self.store.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = (
-            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
+            self.transform(self.read(reader, inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .foreachBatch(self.process)

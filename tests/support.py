@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -110,3 +111,27 @@ def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by the driver's record of stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(stages.lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
+def csv_lines(files: Mapping[str, str]) -> list[tuple]:
+    """The rows of ``csv_lines`` for files given by name and content."""
+    return [
+        (name, number, line)
+        for name, content in files.items()
+        for number, line in enumerate(content.split("\n"), start=1)
+    ]

@@ -83,3 +83,12 @@ def test_watch_catches_up_with_an_inbox(store, tmp_path):
     pq.write_table(rows, tmp_path / "inbox" / "first.parquet")
     main(["watch", "dedupe_claims", "--inbox", f"{tmp_path}/inbox", "--output-dir", store.root])
     assert store.read("distinct_claims").count() == 1
+
+
+def test_watch_takes_csv_files(store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    options = ["--csv", "--inbox", f"{tmp_path}/inbox", "--output-dir", store.root]
+    for name, more in [("first.csv", ""), ("second.csv", "3,,,,\n4,,,$5,\n")]:
+        (tmp_path / "inbox" / name).write_text(FILES["claims_raw.csv"] + more)
+        main(["watch", "dedupe_claims", *options])
+    assert rows_of(store.read("distinct_claims").select("claim_id")) == [(1,), (2,), (3,)]

@@ -2,12 +2,14 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from coverledger.jobs import JOBS
 from coverledger.operators import enrichment
 from coverledger.operators.enrichment import Enricher, FixedReply, ServiceCalls
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -75,6 +77,28 @@ def test_only_successes_are_cached(spark, store, service):
     assert rows_of(store.read(enrichment.CACHE_TABLE).select("company_ein")) == [("0",), ("4",)]
 
 
+def test_the_cached_job_calls_a_real_service(spark, tmp_path, service):
+    provider, calls = service
+    rows = [{"company_ein": key, "received_at": datetime(2023, 1, 1)} for key in "04"]
+    data_dir = write_tables(tmp_path, employees_raw=[*rows, {"company_ein": "1"}])
+    found = JOBS["enrich_cached"](spark, data_dir, enricher=Enricher(provider))
+    expected = [("0", "cached", 1), ("1", "fetched", 2), ("4", "fetched", 5)]
+    assert rows_of(found.select("company_ein", "outcome", "calls")) == expected
+    assert calls() == {"0": 1, "1": 2, "4": 5}
+
+
+def test_the_etl_can_take_companies_from_its_stores_cache(spark, tmp_path, store, service):
+    provider, calls = service
+    options = {"output_dir": store.root, "enricher": Enricher(provider), "use_cache": True}
+    rows = [{"company_ein": "0", "start_date": f"202{year}-01-01"} for year in range(2)]
+    for known in (rows[:1], rows):
+        tables = dict.fromkeys(["plans_raw", "claims_raw", "company_lookup"], [])
+        data_dir = write_tables(tmp_path, employees_raw=known, **tables)
+        JOBS["employee_etl"](spark, data_dir, **options)
+    assert rows_of(store.read("clean_data").select("industry")) == [("call 1",)] * 2
+    assert calls() == {"0": 1}
+
+
 def test_a_fixed_reply_serves_any_key_column(spark):
     reply = FixedReply('{"sample_response": {"industry": "Tea", "headcount": "7"}}')
     rows = frame(spark, [("a.example",)], "domain string")

@@ -13,6 +13,7 @@ from coverledger.plans.employees.cleaner import (
     Selection,
 )
 from coverledger.plans.etl.facts import load_claim_facts
+from coverledger.plans.etl.history import load_history
 from coverledger.plans.etl.incremental import IncrementalEtl
 from coverledger.plans.etl.merges import apply_changes, unchanged_people
 from tests.support import files_under, read_export, rows_of, table
@@ -103,21 +104,59 @@ def test_bad_dates_alone_set_no_mark_and_are_not_stored_twice(spark, store):
 def test_a_stopped_run_is_invisible_and_can_be_repeated(spark, store):
     etl = IncrementalEtl(store, EmployeeCleaner())
     etl.run(roster(spark, person(1)))
-    grown = roster(spark, person(1), person(2, "2022-02-01"))
+    grown = roster(spark, person(1), person(2, "2022-02-01", email=None))
     etl.write_data(grown)
     assert etl.clean_data().count() == 1
+    assert read_export(f"{store.root}/validation_errors.csv")[1] == []
     assert etl.marks() == {"employees": "2022-01-01 00:00:00"}
     etl.run(grown)
     assert rows_of(etl.clean_data().select("person_id")) == [(1,), (2,)]
+    assert len(read_export(f"{store.root}/validation_errors.csv")[1]) == 1
 
 
 def test_a_merge_key_replaces_instead_of_adding(spark, store):
     etl = IncrementalEtl(store, EmployeeCleaner(), merge_key="person_id")
     known = [person(1, title="Clerk"), person(2, title="Buyer"), person(None, title="Guest")]
+    known.append(person(3, "2020-01-01", title="Owner"))
     etl.run(roster(spark, *known))
-    etl.run(roster(spark, *known, person(1, "2023-01-01", title="Chief")))
-    expected = [(None, "Guest"), (1, "Chief"), (2, "Buyer")]
-    assert rows_of(etl.clean_data().select("person_id", "title")) == expected
+    etl.set_marks({})
+    etl.run(roster(spark, *known))
+    files_before = set(etl.clean_data().inputFiles())
+    later = [person(1, "2023-01-01", title="Chief"), person(4, "2023-01-01", title="Cook")]
+    run = etl.run(roster(spark, *known, *later))
+
+    found = rows_of(etl.clean_data().select("person_id", "title", "first_run", "last_run"))
+    assert found == [(1, "Chief", 1, 3), (2, "Buyer", 1, 2), (3, "Owner", 1, 2), (4, "Cook", 3, 3)]
+    assert (run.inserted, run.updated) == (1, 1)
+    assert rows_of(store.read("clean_data_quarantine").select("title")) == [("Guest",)]
+    (untouched,) = files_before & set(etl.clean_data().inputFiles())
+    assert "start_year=2020" in untouched
+    with pytest.raises(ValueError, match="merge key"):
+        IncrementalEtl(store, EmployeeCleaner()).run(roster(spark, *known))
+
+
+def test_null_words_count_as_missing_only_on_request(spark):
+    people = [person(1, full_name="x", title="Clerk"), person(2, full_name="x", title="NA")]
+    for null_words, title in [((), "NA"), (("NA",), "Clerk")]:
+        found = clean(spark, CleaningRules(null_words=null_words), *people)
+        assert rows_of(found.select("person_id", "title")) == [(1, "Clerk"), (2, title)]
+
+
+def test_claims_that_land_at_the_mark_are_loaded_once(spark, store):
+    def load(*claims):
+        rows = [{"claim_id": claim_id, "service_date": day} for claim_id, day in claims]
+        load_claim_facts(store, table(spark, "claims_raw", rows))
+        return rows_of(store.read("fact_claims").select("claim_id", "service_month", "batch_id"))
+
+    # All land at the same time, so the greater date text wins, valid or not.
+    first = [(1, "2022-01-05"), (3, "2022-01-05"), (4, "soon"), (None, None)]
+    second = [*first, (2, "2022-02-05"), (3, "2022-03-05"), (4, "2022-04-05"), (None, None)]
+    load(*first)
+    expected = [(1, "2022-01", 1), (2, "2022-02", 2), (3, "2022-03", 2), (4, "undated", 1)]
+    assert load(*second) == expected
+    before = files_under(store.root)
+    assert load(*second) == expected and files_under(store.root) == before
+    assert store.read("fact_claims_quarantine").count() == 2
 
 
 def test_a_claim_whose_date_changes_leaves_its_old_month(spark, store):
@@ -150,7 +189,38 @@ def test_changes_can_come_in_any_order_and_twice(spark, store):
 
     store.replace("people", unchanged_people(roster(spark, person(1))["employees"]))
     assert apply(2, 2024, "Chief") == [("Chief", "updated")]
-    assert apply(2, 2024, "Chief") == [("Chief", "unchanged")]
-    assert apply(3, 2023, "Clerk") == [("Chief", "kept")]
+    stored = rows_of(store.read("people"))
     assert apply(4, 2025, "Nobody", person_id=None) == [("Chief", "kept")]
+    assert apply(4, 2025, "Nobody", person_id=None) == [("Chief", "kept")]
+    assert apply(2, 2024, "Chief") == [("Chief", "kept")]
+    assert apply(3, 2023, "Clerk") == [("Chief", "kept")]
+    assert rows_of(store.read("people")) == stored
     assert rows_of(store.read("people_quarantine").select("change_id")) == [(4,)]
+
+
+def test_a_late_change_splits_a_version_at_a_state_that_had_changed_nothing(spark, store):
+    def load(*changes):
+        rows = [
+            {"change_id": n, "person_id": who, "title": title, "updated_at": datetime(year, 1, 1)}
+            for n, who, title, year in changes
+        ]
+        employees = table(spark, "employees_raw", [{"person_id": 1, "title": "Clerk"}])
+        load_history(store, employees, table(spark, "employee_changes", rows))
+        return rows_of(
+            store.read("employee_history").selectExpr(
+                "version_no", "title", "year(valid_from)", "year(valid_to)", "is_current"
+            )
+        )
+
+    first = [(1, 1, "Clerk", 2024), (2, None, "Nobody", 2024)]
+    assert load(*first) == [(1, "Clerk", None, None, True)]
+    late = [(3, 1, "Cook", 2023), (4, 1, "Chief", 2023), (2, None, "Nobody", 2024)]
+    assert load(*late) == [
+        (1, "Clerk", None, 2023, False),
+        (2, "Chief", 2023, 2024, False),
+        (3, "Clerk", 2024, None, True),
+    ]
+    before = files_under(store.root)
+    load(*late)
+    assert files_under(store.root) == before
+    assert store.read("employee_history_quarantine").count() == 1

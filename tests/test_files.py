@@ -6,12 +6,14 @@ from itertools import product
 import pytest
 from pyspark.sql.types import StructType
 
+from coverledger.cli import main
 from coverledger.plans.ingest.table_load import load_tables, read_loaded_table
 from coverledger.session import session_settings
-from coverledger.sources.csv_files import read_csv, read_csv_inferred, read_lines, write_csv
+from coverledger.sources.csv_files import read_csv, write_csv
+from coverledger.sources.deliveries import read_csv_inferred, read_records
 from coverledger.sources.json_files import read_json_map
 from coverledger.sources.tables import read_table
-from tests.support import frame, read_export, rows_of, table
+from tests.support import csv_lines, frame, read_export, rows_of, table
 
 
 def test_every_short_awkward_text_survives_export_and_load(spark, tmp_path):
@@ -20,7 +22,7 @@ def test_every_short_awkward_text_survives_export_and_load(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate([None, "NULL", *texts])]
     written = frame(spark, rows, "a string, id int, b string").repartition(3)
     write_csv(written, f"{tmp_path}/out.csv")
-    loaded = read_csv(spark, f"{tmp_path}/out.csv", written.schema)
+    loaded = read_csv(spark, f"{tmp_path}/out.csv", written.schema, multiline=True)
     assert rows_of(loaded.select("id", "a", "b")) == [(n, a or None, b or None) for a, n, b in rows]
 
 
@@ -42,16 +44,6 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "mine.csv").read_text() == "kept"
 
 
-@pytest.mark.parametrize("text", ['say "hi"', "two\nlines"])
-def test_a_file_is_split_unless_its_records_span_lines(spark, tmp_path, text):
-    quoted = text.replace('"', '""')
-    (tmp_path / "in.csv").write_text("a\n" + f'"{quoted}"\n' * 2000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a string"))
-        assert rows_of(rows) == [(text,)] * 2000
-        assert (rows.rdd.getNumPartitions() == 1) == ("\n" in text)
-
-
 @pytest.mark.parametrize("content", ["a,b\n1\n", "a,b\n1,2,3\n", "b,a\n1,2\n", "a,b\nx,2\n"])
 def test_a_file_that_breaks_its_schema_fails_the_load(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -79,20 +71,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"line {n}\r\n" for n in range(1, size + 1)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = rows_of(read_lines(spark, str(tmp_path)))
+        lines = rows_of(read_records(spark, str(tmp_path)).drop("received_at"))
     assert lines == [(name, n, f"line {n}") for name in sizes for n in range(1, sizes[name] + 1)]
 
 
-def test_a_csv_table_gets_positions_across_its_files(spark, tmp_path):
-    folder = tmp_path / "employees_raw.csv"
-    folder.mkdir()
-    header = "person_id,full_name,title,email,company_ein,start_date,notes\n"
-    (folder / "1.csv").write_text(header + '5,A,NA,,00-0000001,,"two\nlines"\nx,B,,,,,\n')
-    (folder / "2.csv").write_text(header + "3,C,Clerk,,,,\n" * 50)
-    rows = read_table(spark, str(tmp_path), "employees_raw", with_source=True)
-    found = rows_of(rows.select("file_pos", "person_id", "title", "source_file"))
-    assert [row[:3] for row in found[:3]] == [(0, 5, None), (1, None, None), (2, 3, "Clerk")]
-    assert found[-1][0] == 51 and found[-1][3].endswith("2.csv")
+def test_a_malformed_record_of_unknown_layout_is_named(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,2\n3,"open\n5,6\n')
+    with pytest.raises(ValueError, match="in.csv line 3"):
+        read_csv_inferred(spark, f"{tmp_path}/in.csv")
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -110,13 +96,9 @@ def test_json_maps_merge_and_must_be_valid(spark, tmp_path):
         read_json_map(spark, str(tmp_path), "domain", "ein").collect()
 
 
-def test_loading_again_replaces_a_table_unless_the_file_fails(spark, store):
+def test_loading_again_replaces_a_table_unless_the_file_fails(spark, store, capsys):
     def load(**files):
-        lines = [
-            (f"{name}.csv", number, line)
-            for name, content in files.items()
-            for number, line in enumerate(content.split("\n"))
-        ]
+        lines = csv_lines({f"{name}.csv": content for name, content in files.items()})
         outcomes = load_tables(store, table(spark, "csv_lines", lines))
         return dict(rows_of(outcomes.select("table_name", "status")))
 
@@ -131,3 +113,7 @@ def test_loading_again_replaces_a_table_unless_the_file_fails(spark, store):
     assert contents == [[("new",)], [(1,)], [("kept",)]]
     with pytest.raises(KeyError):
         read_loaded_table(store, "d_csv")
+    assert store.read("loaded_rows").count() == 3
+
+    main(["sql", store.root, "SELECT concat(z, x + 1) FROM A_csv JOIN b_csv ON x = 1"])
+    assert "new2" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from coverledger.operators.ordering import Nearest, RowOrder, Total
+from coverledger.operators.ordering import Nearest, Previous, RowOrder, Total
 from tests.support import frame, rows_of
 
 SCHEMA = "position bigint, name string, value string"
@@ -33,14 +33,16 @@ def test_scan_equals_a_loop(spark, rows, per_group, backward):
     for position, name, value in reversed(rows) if backward else rows:
         group = (name or position) if per_group else "all"
         counts[group] = counts.get(group, 0) + 1
-        latest[group] = value or latest.get(group)
-        expected.append((position, counts[group], latest[group]))
+        before = latest.get(group)
+        latest[group] = value or before
+        expected.append((position, counts[group], latest[group], before))
 
     shuffled = frame(spark, rows, SCHEMA).repartition(5)
-    columns = {"count": Total(F.lit(1)), "value": Nearest(F.col("value"))}
+    values = F.col("value")
+    columns = {"count": Total(F.lit(1)), "value": Nearest(values), "before": Previous(values)}
     order = RowOrder(shuffled, "position", "name")
     scanned = order.scan(shuffled, columns, per_group=per_group, backward=backward)
-    assert rows_of(scanned.select("position", "count", "value")) == sorted(expected)
+    assert rows_of(scanned.select("position", "count", "value", "before")) == sorted(expected)
 
 
 def test_rows_that_are_left_out_keep_their_numbers(spark, rows):

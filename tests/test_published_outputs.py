@@ -3,7 +3,9 @@
 import pytest
 
 from coverledger.jobs import JOBS
-from tests.support import read_export, rows_of, sql_rows
+from coverledger.plans.etl import warehouse
+from coverledger.specs import specifications
+from tests.support import read_export, rows_of, sql_rows, write_tables
 
 REPORT_HEADERS = {
     "sql_gaps": "company_ein,gap_start,gap_end,gap_length_days,previous_carrier,next_carrier",
@@ -38,6 +40,19 @@ def test_the_full_run_and_its_rerun(spark, sample_dir, store):
             """FROM file_records JOIN csv_lines USING (file_name, line_no)
                WHERE file_name LIKE 'employees/%' AND NOT well_formed""",
         ),
+        (
+            "csv_claims_ingest",
+            "uploaded_claims_quarantine",
+            "file_name, line_no, line_text, reject_reason",
+            f"""FROM ({specifications()["csv_claims_ingest"]})
+                JOIN csv_lines USING (file_name, line_no) WHERE reject_reason IS NOT NULL""",
+        ),
+        (
+            "fact_claims",
+            "fact_claims_quarantine",
+            "company_ein, service_date, amount, received_at",
+            "FROM claims_raw WHERE claim_id IS NULL",
+        ),
         (
             "fact_plans",
             "fact_plans_quarantine",
@@ -72,3 +87,41 @@ def test_staged_rows_say_where_they_came_from(spark, awkward_dir, store):
     audit = store.read("staged_employees").select("source_file", "batch_id", "loaded_at")
     ((source_file, batch_id, loaded_at),) = rows_of(audit.distinct())
     assert source_file.endswith("employees_raw.parquet") and batch_id == 1 and loaded_at
+
+
+def test_broken_lookup_files_are_quarantined_whole(spark, tmp_path, store):
+    # All but the first body are damaged on purpose.
+    files = list(enumerate(['{"a.example": "1"}', '{"b.example": "2"', '{"c.example": 3}', None]))
+    data_dir = write_tables(tmp_path, lookup_files=files, company_lookup=[])
+    assert JOBS["lookup_json_merge"](spark, data_dir, output_dir=store.root).count() == 1
+    assert rows_of(store.read("lookup_files_quarantine").select("file_id", "body")) == files[1:]
+
+
+def test_the_plan_error_report_has_a_header_even_when_empty(spark, empty_dir, store):
+    errors = JOBS["plan_validation_errors"](spark, empty_dir, output_dir=store.root)
+    assert read_export(f"{store.root}/plan_validation_errors.csv") == (errors.columns, [])
+
+
+@pytest.mark.parametrize("job", ["fact_employees", "fact_plans"])
+def test_facts_lie_in_the_folder_of_their_start_year(spark, awkward_dir, store, job):
+    JOBS[job](spark, awkward_dir, output_dir=store.root)
+    placed = rows_of(store.read(job).selectExpr("year(start_date)", "input_file_name()").distinct())
+    assert len(placed) > 1
+    assert all(f"/start_year={f'{y:04d}' if y else 'undated'}/" in path for y, path in placed)
+
+
+def test_the_warehouse_is_published_only_if_its_tests_pass(spark, awkward_dir, store, monkeypatch):
+    JOBS["warehouse_build"](spark, awkward_dir, output_dir=store.root)
+    accounts = rows_of(store.read("row_accounts").drop("batch_id", "loaded_at"))
+    assert [rows_in for _, rows_in, *_ in accounts] == [sum(fates) for _, _, *fates in accounts]
+    published, derive = store.snapshot().tables, warehouse.derive
+
+    faults = {
+        "accounted for": lambda rows: rows.limit(1),
+        "rows have": lambda rows: rows.union(rows),
+    }
+    for message, fault in faults.items():
+        monkeypatch.setattr(warehouse, "derive", lambda *given, fault=fault: fault(derive(*given)))
+        with pytest.raises(ValueError, match=message):
+            JOBS["warehouse_build"](spark, awkward_dir, output_dir=store.root)
+    assert store.snapshot().tables == published

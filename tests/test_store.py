@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverledger.concurrency import together
 from coverledger.sources.scratch import materialize, new_folder
 from coverledger.streaming.keyed_table import KeyedTable
-from tests.support import executed_plan, frame, rows_of
+from tests.support import executed_plan, frame, read_export, rows_of
 
 
 def test_a_failed_run_publishes_nothing(spark, store):
@@ -42,6 +42,15 @@ def test_the_second_of_two_writers_is_refused(store):
         second.publish()
 
 
+def test_the_next_run_releases_an_export_that_a_stop_held_back(spark, store, monkeypatch):
+    with store.commit() as draft:
+        draft.export("report.csv", spark.range(1))
+        monkeypatch.setattr(draft, "release_exports", lambda: None)
+    assert not Path(store.root, "report.csv").exists()
+    store.draft()
+    assert read_export(f"{store.root}/report.csv") == (["id"], [["0"]])
+
+
 def test_appends_can_add_columns_but_not_change_types(spark, store):
     with store.commit() as draft:
         draft.append("t", frame(spark, [(1,)], "a int"))
