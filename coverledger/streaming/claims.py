@@ -9,10 +9,11 @@ from coverledger.plans.costs.spikes import COST_SPIKE, WINDOW_DAYS, spike_measur
 from coverledger.plans.domain import dated_claims
 from coverledger.schemas import CLAIM
 from coverledger.sources.store import Draft, Store
-from coverledger.streaming.keyed_table import KeyedTable
+from coverledger.streaming.keyed_table import KeyedTable, Log, Touched
 from coverledger.streaming.runner import DELIVERIES, StreamJob
 
 DAILY_TOTALS = KeyedTable("daily_claim_totals", ["company_ein", "service_date"])
+DAILY_COSTS = Log("daily_costs", by="company_ein")
 SPIKE_ALERTS = KeyedTable("spike_alerts", ["company_ein", "window_end"])
 
 
@@ -72,19 +73,17 @@ class CostSpikeAlerts(StreamJob):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         arrived = daily_totals(dated_claims(batch), ["company_ein"], "service_date", "amount")
+        arrived = DAILY_COSTS.append(draft, arrived, _summed)
+        companies = Touched(arrived, "company_ein")
         # A day's cost lies in the windows of this many later days.
         reach = 2 * WINDOW_DAYS - 1
-        periods = (
-            draft.append("daily_costs", arrived, condense=_summed)
-            .groupBy("company_ein")
-            .agg(
-                F.min("service_date").alias("first"),
-                F.date_add(F.max("service_date"), reach).alias("last"),
-            )
+        periods = arrived.groupBy("company_ein").agg(
+            F.min("service_date").alias("first"),
+            F.date_add(F.max("service_date"), reach).alias("last"),
         )
         first, last = F.col("first"), F.col("last")
         needed = (
-            draft.read("daily_costs")
+            DAILY_COSTS.read(draft, companies)
             .join(periods, "company_ein")
             .where(F.col("service_date").between(F.date_sub(first, reach), last))
         )
@@ -95,7 +94,7 @@ class CostSpikeAlerts(StreamJob):
         )
         retested = None
         if SPIKE_ALERTS.name in draft:
-            raised = SPIKE_ALERTS.ever_held(draft).join(periods, "company_ein")
+            raised = SPIKE_ALERTS.ever_held(draft, companies).join(periods, "company_ein")
             retested = raised.where(F.col("window_end").between(first, last))
         SPIKE_ALERTS.write(draft, alerts, cleared=retested)
 

@@ -16,11 +16,13 @@ from coverledger.plans.employees.cleaner import (
     file_order,
 )
 from coverledger.plans.etl.merges import unchanged_people
+from coverledger.sources.scratch import materialize
 from coverledger.sources.store import Draft, Store
 from coverledger.sources.tables import read_table
-from coverledger.streaming.keyed_table import KeyedTable
+from coverledger.streaming.keyed_table import KeyedTable, Log, Touched
 from coverledger.streaming.runner import DELIVERIES, StreamJob
 
+CHANGE_LOG = Log("change_log", by="change_id")
 PEOPLE = KeyedTable("people", ["person_id"])
 EMPLOYERS = KeyedTable("employers", ["person_id"])
 ROSTER = KeyedTable("roster_mismatch", ["company_ein"])
@@ -70,11 +72,10 @@ class LatestPeople(StreamJob):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         changes = batch.dropna(subset="person_id").drop("received_at").dropDuplicates(["change_id"])
-        if "change_log" in draft:
-            # Narrowing the log to this batch first lets Spark filter it instead of shuffling it.
-            repeats = draft.read("change_log").join(changes, "change_id", "left_semi")
+        if CHANGE_LOG.name in draft:
+            repeats = CHANGE_LOG.read(draft, Touched(batch, "change_id"))
             changes = changes.join(repeats, "change_id", "left_anti")
-        unseen = draft.append("change_log", changes).withColumn("change_count", F.lit(1))
+        unseen = CHANGE_LOG.append(draft, changes).withColumn("change_count", F.lit(1))
 
         others = [name for name in changes.columns if name not in ("person_id", *CHANGE_VERSION)]
         people = (
@@ -111,11 +112,11 @@ class RosterMismatch(StreamJob):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         changed = _employers(latest_changes(batch))
-        before = EMPLOYERS.read(draft, changed.select("person_id"))
+        before = EMPLOYERS.read(draft, Touched(batch, "person_id"))
         after = EMPLOYERS.write(
             draft, latest_per_key(before.unionByName(changed), "person_id", CHANGE_VERSION)
         )
-        moves = (
+        moves = materialize(
             after.withColumn("move", F.lit(1))
             .unionByName(before.withColumn("move", F.lit(-1)))
             .groupBy("company_ein")
@@ -123,7 +124,7 @@ class RosterMismatch(StreamJob):
             .where(F.col("net_moves") != 0)
         )
         counts = (
-            ROSTER.read(draft)
+            ROSTER.read(draft, Touched(moves, "company_ein"))
             .join(moves, "company_ein")
             .withColumn("observed", F.col("observed") + F.col("net_moves"))
         )

@@ -1,19 +1,61 @@
-"""Stored tables that a stream revises by key without rewriting them for every batch."""
+"""Stored tables of which a batch reads and writes only the part that its keys touch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverledger.sources.merging import hash_bucket
 from coverledger.sources.store import Draft, Snapshot
 
+_BUCKETS = 1 << 16
+# A batch that touches more buckets than this would skip too little to be worth listing them.
+_MOST_LISTED = _BUCKETS // 16
+
+
+class Touched:
+    """The values that a batch has in one ``column``, and the hash buckets that they fall into."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._values = rows.select(column).distinct()
+        buckets = rows.select(hash_bucket(column, _BUCKETS)).distinct().take(_MOST_LISTED + 1)
+        listed = ", ".join(["-1", *[str(bucket) for (bucket,) in buckets]])
+        self._in_buckets = "true" if len(buckets) > _MOST_LISTED else f"_bucket IN ({listed})"
+
+    def among(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with these values. The scan skips the pages of other buckets."""
+        return stored.where(self._in_buckets).join(self._values, self._values.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class Log:
+    """A table that only grows, in files sorted by a hash of the column that it is read ``by``."""
+
+    name: str
+    by: str
+
+    def append(
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Add rows and return them as stored. ``condense`` must carry unknown columns along."""
+        bucketed = rows.withColumn("_bucket", hash_bucket(self.by, _BUCKETS))
+        return draft.append(self.name, bucketed, condense, sort_by="_bucket").drop("_bucket")
+
+    def read(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
+        stored = snapshot.read(self.name)
+        wanted = touched.among(stored) if touched else stored
+        return wanted.select(*stored.drop("_bucket").columns)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A write appends the new rows of the keys it names; a read takes each key's latest write.
 
-    A key may have several rows, but not unboundedly many.
+    A key may have several rows, but not unboundedly many. Reads select by the first key column.
     """
 
     name: str
@@ -28,29 +70,29 @@ class KeyedTable:
         if cleared is not None:
             entries = entries.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
         entries = entries.withColumn("_version", F.lit(draft.version))
-        return _rows(draft.append(self.name, entries, condense=self._latest))
+        return _rows(self._log.append(draft, entries, self._latest))
 
-    def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``.
+    def read(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
+        """The current rows, or only the ``touched`` ones."""
+        return _rows(self._latest(self._log.read(snapshot, touched)))
 
-        ``matching`` has some or all of the key columns. Only those keys' writes are compared.
-        """
-        entries = snapshot.read(self.name)
-        if matching is not None:
-            entries = entries.join(matching.distinct(), matching.columns, "left_semi")
-        return _rows(self._latest(entries))
-
-    def ever_held(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows and some superseded ones. Unlike :meth:`read`, this needs no shuffle."""
-        return _rows(snapshot.read(self.name))
+    def ever_held(self, snapshot: Snapshot, touched: Touched) -> DataFrame:
+        """The current rows and some superseded ones. Unlike :meth:`read`, this needs no sort."""
+        return _rows(self._log.read(snapshot, touched))
 
     def with_stored(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """``rows`` together with the current rows of their keys, if the table exists yet."""
         if self.name not in snapshot:
             return rows
-        stored = self.read(snapshot, rows.select(*self.keys))
+        stored = self.read(snapshot, Touched(rows, self.keys[0]))
+        if len(self.keys) > 1:
+            stored = stored.join(rows, list(self.keys), "left_semi")
         return stored.unionByName(rows, allowMissingColumns=True)
 
+    @property
+    def _log(self) -> Log:
+        return Log(self.name, self.keys[0])
+
     def _latest(self, entries: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return entries.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.dates import timestamp_literal
 from coverledger.sources.filesystem import FileSystem, unique_name
 
-# A delivery's folder is named after the last moment of its period.
+# A delivery's folder is named after the last moment of its period, and then after its run.
 _MOMENT = "%Y%m%dT%H%M%S%f"
 
 
@@ -21,16 +21,21 @@ def deliver(history: DataFrame, inbox: str, periods: int) -> Iterator[str]:
     files = FileSystem(history.sparkSession, inbox)
     received = F.col("received_at")
     if delivered := files.last_name(f"{inbox}/until=*"):
-        until = datetime.strptime(delivered, f"until={_MOMENT}")
-        history = history.where(received > timestamp_literal(until))
+        until = timestamp_literal(datetime.strptime(delivered.split("-")[0], f"until={_MOMENT}"))
+        # More rows may have landed at the very moment up to which the last delivery went.
+        reader = history.sparkSession.read.schema(history.schema)
+        had = reader.parquet(inbox, recursiveFileLookup=True)
+        missed = history.where(received == until).exceptAll(had.where(received == until))
+        history = history.where(received > until).union(missed)
     first, last = history.agg(F.min(received), F.max(received)).first()
     if first is None:
         return
 
     ends = [last - (last - first) * later / periods for later in reversed(range(periods))]
     labels = [F.when(received <= timestamp_literal(end), end.strftime(_MOMENT)) for end in ends]
-    waiting = f"{inbox}-{unique_name()}"
+    run = unique_name()
+    waiting = f"{inbox}-{run}"
     history.withColumn("until", F.coalesce(*labels)).write.partitionBy("until").parquet(waiting)
     for name in sorted(files.names(f"{waiting}/until=*")):
-        files.rename(f"{waiting}/{name}", f"{inbox}/{name}")
+        files.rename(f"{waiting}/{name}", f"{inbox}/{name}-{run}")
         yield name

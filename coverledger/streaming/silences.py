@@ -1,11 +1,13 @@
 """Alerts for companies whose claims have stopped arriving."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import timestamp_literal
 from coverledger.sources.store import Draft, Store
-from coverledger.streaming.keyed_table import KeyedTable
+from coverledger.streaming.keyed_table import KeyedTable, Touched
 from coverledger.streaming.runner import DELIVERIES, StreamJob
 
 # A silence is a pause of more than this many days between a company's claims.
@@ -13,6 +15,8 @@ LONGEST_PAUSE_DAYS = 30
 
 # One row per stretch in which a company kept sending, with the silence that follows it.
 ACTIVITY = KeyedTable("feed_activity", ["company_ein"])
+# The pauses that were no silence yet, sorted by their start, to find those that become one.
+PAUSES = "feed_pauses"
 
 
 class FeedSilences(StreamJob):
@@ -28,15 +32,21 @@ class FeedSilences(StreamJob):
         before = timestamp_literal(draft.state.get("now"))
         latest = F.greatest(F.max("received_at"), before)
         draft.state["now"] = batch.agg(latest.cast("string")).first()[0]
-        is_overdue = _is_silence(F.col("silent_since"), timestamp_literal(draft.state["now"]))
+        now = timestamp_literal(draft.state["now"])
 
         stretches = _stretches(batch)
         if ACTIVITY.name in draft:
-            was_overdue = _is_silence(F.col("silent_since"), before)
-            fallen_silent = ACTIVITY.ever_held(draft).where(is_overdue & ~was_overdue)
-            affected = batch.select("company_ein").union(fallen_silent.select("company_ein"))
+            longest = LONGEST_PAUSE_DAYS * 24 * 3600
+            comes_due = F.col("since").between(_seconds(before) - longest, _seconds(now) - longest)
+            due = draft.read(PAUSES).where(comes_due).select("company_ein")
+            affected = Touched(batch.select("company_ein").union(due), "company_ein")
             stretches = stretches.union(ACTIVITY.read(draft, affected).select(*stretches.columns))
-        ACTIVITY.write(draft, _merge_stretches(stretches).withColumn("is_alert", is_overdue))
+        is_alert = _is_silence(F.col("silent_since"), now)
+        merged = _merge_stretches(stretches).withColumn("is_alert", is_alert)
+        written = ACTIVITY.write(draft, merged)
+        since = _seconds(F.col("silent_since")).alias("since")
+        pauses = written.where(~F.col("is_alert")).select("company_ein", since)
+        draft.append(PAUSES, pauses, sort_by="since")
 
     def result(self) -> DataFrame:
         alerts = ACTIVITY.read(self.store.snapshot()).where("is_alert")
@@ -58,6 +68,11 @@ def _is_silence(since: Column, until: Column) -> Column:
     return until > since + F.make_dt_interval(days=F.lit(LONGEST_PAUSE_DAYS))
 
 
+def _seconds(moment: Column) -> Column:
+    """A time as a whole number, by which a scan can skip rows."""
+    return (moment - timestamp_literal(date.min)).cast("bigint")
+
+
 def _stretches(claims: DataFrame) -> DataFrame:
     """Each company's first and last arrival in each period that is too short to hold a silence."""
     period = F.floor(F.unix_date(F.to_date("received_at")) / LONGEST_PAUSE_DAYS)

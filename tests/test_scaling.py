@@ -4,15 +4,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.jobs import JOBS
+from coverledger.jobs import JOBS, STREAMS
 from coverledger.operators.joins import join_lookup
 from coverledger.operators.ordering import RowOrder
 from coverledger.plans.costs.spikes import spike_report_rows
 from coverledger.plans.coverage.timeline import gap_report_rows
 from coverledger.plans.domain import plan_cover
+from coverledger.plans.employees.cleaner import Selection, standard_cleaner
+from coverledger.plans.employees.identity import matching_ids
+from coverledger.plans.etl.history import person_versions
+from coverledger.schemas import TABLES
 from coverledger.session import session_settings
-from coverledger.sources.tables import read_table
-from tests.support import executed_plan
+from coverledger.sources.tables import RAW_TABLES, read_table
+from tests.support import executed_plan, records_read, table
 
 ROWS = 300_000
 
@@ -35,7 +39,7 @@ def skewed(spark):
 
 def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / ROWS
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(skewed):
@@ -82,3 +86,63 @@ def test_top_claims_are_cut_before_the_shuffle(spark, sample_dir):
 def test_range_and_pair_questions_use_only_key_joins(spark, sample_dir, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_pairs_of_one_crowded_name_are_made_by_many_tasks(spark):
+    namesake = {"full_name": "Sam Example", "company_ein": "a", "start_date": "2024-01-01"}
+    employees = table(spark, "employees_raw", [{**namesake, "person_id": n} for n in range(1500)])
+    pairs = matching_ids(employees)
+    assert pairs.count() == 1500 * 1499 / 2
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_the_versions_of_one_busy_person_are_spread(skewed):
+    states = skewed.selectExpr(
+        "key AS person_id",
+        "id AS change_id",
+        "TIMESTAMP_NTZ '2024-03-10' + make_dt_interval(0, 0, 0, id) AS updated_at",
+        *[f"string(id) AS {name}" for name in ("full_name", "title", "email", "company_ein")],
+        *["'' AS start_date", "false AS is_deleted"],
+    )
+    assert largest_task_share(person_versions(states)) < 0.1
+
+
+def test_cleaning_scans_whole_employee_rows_at_most_twice(spark, sample_dir):
+    employees = Selection.whole(read_table(spark, sample_dir, "employees_raw"))
+    plan = executed_plan(standard_cleaner(spark, sample_dir).clean(employees))
+    assert 1 <= plan.count("employees_raw.parquet") <= 2
+
+
+def test_a_run_with_nothing_new_reads_no_history(spark, sample_dir, store):
+    def run():
+        return JOBS["employee_etl"](spark, sample_dir, output_dir=store.root).collect()
+
+    run()
+    inputs = sum(read_table(spark, sample_dir, name).count() for name in RAW_TABLES)
+    assert records_read(spark, run) == pytest.approx(inputs, abs=5)
+
+
+def generated(spark, name: str, ids: range) -> DataFrame:
+    """An input table in which each id is a company and a person of its own."""
+    numbers = "file_pos person_id change_id claim_id company_ein amount expected".split()
+    values = {column: F.col("id") for column in numbers} | {"is_deleted": F.lit(False)}
+    other = F.lit("2024-01-01")
+    columns = [values.get(f.name, other).cast(f.dataType).alias(f.name) for f in TABLES[name]]
+    return spark.range(ids.start, ids.stop).select(*columns)
+
+
+@pytest.mark.parametrize(
+    "name", ["cost_spikes", "coverage_gaps", "employee_upsert", "roster_mismatch", "feed_silences"]
+)
+def test_a_batch_of_one_key_reads_little_of_a_large_state(spark, store, tmp_path, name):
+    keys = range(100_000)
+    if name == "roster_mismatch":
+        for needed in ("employees_raw", "expected_counts"):
+            generated(spark, needed, keys).write.parquet(f"{tmp_path}/{needed}.parquet")
+    job = STREAMS[name].prepare(store, str(tmp_path))
+    job.process(generated(spark, job.source, keys), 0)
+
+    batch = generated(spark, job.source, keys[7:8]).replace("7", "8", "company_ein")
+    batch = batch.replace(7, 10**6, "change_id") if "change_id" in batch.columns else batch
+    assert 0 < records_read(spark, lambda: job.process(batch, 1)) < 0.05 * len(keys)

@@ -101,6 +101,7 @@ def test_a_second_replay_takes_only_newer_rows(spark, store, tmp_path):
         return totals.first().claim_count
 
     assert [replay(2021, 2022), replay(2021, 2022), replay(2021, 2022, 2023)] == [2, 2, 3]
+    assert [replay(2021, 2022, 2023, 2023), replay(2021, 2022, 2023, 2023)] == [4, 4]
 
 
 def test_a_store_serves_one_stream_and_one_checkpoint(spark, store):
