@@ -7,6 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark cuts a file into pieces of no fewer bytes than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run each step in its own thread and return their results in order.
@@ -21,10 +24,13 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small file's rows out to all cores before costly work on each row.
 
-    A scan that has a task for every core is returned as it is, so large inputs are not shuffled.
+    A scan that is large enough to get a task for every core is returned as it is, so large inputs
+    are not shuffled. That is judged by the plan's estimate, and runs nothing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    estimate = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = estimate < cores * _SMALLEST_SPLIT and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
