@@ -36,7 +36,8 @@ def remove_boilerplate_lines(
     duplicates can keep one copy.
 
     Null counts as one site. A null text stays null, and one that loses all its lines is empty.
-    Repeats of a line, a text or a row on the same site add nothing. Ids may be null or repeated.
+    Repeats of a line, a text or a row on the same site add nothing. Ids may be null or repeated,
+    texts of any length count whole, and an empty table stays empty.
     """
     occurrences = materialize(line_occurrences(docs, site))
     widespread = widespread_lines(occurrences, min_sites, sketch_bits).select("line")

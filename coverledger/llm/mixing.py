@@ -44,9 +44,10 @@ def plan_mix(
     ``weights`` maps sources to weights, 0 for those that it omits. A sequence is instead dealt to
     the sources in the order of their names, over and over. Null is a source, and the last.
 
-    A document without words gets no copy. Rows with the same id, source and text share their
-    copies evenly. The result depends on ``seed`` but not on the order or partitioning of the rows.
-    The new columns replace any of the same name, and an empty table stays empty.
+    A null text or one without words gets no copy, and a long one is taken whole or not at all. Ids
+    may be null. Rows with the same id, source and text share their copies evenly. The result
+    depends on ``seed`` but not on the order or partitioning of the rows. The new columns replace
+    any of the same name, and an empty table stays empty.
     """
     identity = document_key("source")
     # As a struct, a null source is a join key like any other.

@@ -37,7 +37,8 @@ class PermutationIndex:
 
     A row takes no part, as a vector or as a query, if its id is null or its vector is null, zero,
     holds a null or non-finite component, or has another length than most. Rows that share an id are
-    one row, with the least of their vectors. Other columns are ignored.
+    one row, with the least of their vectors. Other columns are ignored. An index of no rows finds
+    nothing.
     """
 
     entries: DataFrame

@@ -34,7 +34,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (binary: little-endian uint32). A null or empty text is one piece, the end id. Every
-    row is a document, also if it is repeated or has no id. Other columns are ignored.
+    row is a document, also if it is repeated or has no id. Other columns are ignored, and an empty
+    table has no pieces.
     """
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     return texts.mapInArrow(

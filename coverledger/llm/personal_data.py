@@ -173,8 +173,9 @@ def find_personal_data(
     Places count code points from 0, and ends are exclusive. Spans are ordered by start, then as
     their recognizers are listed. Those of different kinds may overlap.
 
-    Each row is searched alone and whole, in time linear in its length, so ids, repeats and the size
-    of the table do not matter. A null text has no spans. A column called ``spans`` is replaced.
+    Each row is searched alone and whole, in time linear in its length, so ids may be null and rows
+    repeated. A null or empty text has no spans, and an empty table stays empty. Other columns pass
+    through, but one called ``spans`` is replaced.
     """
 
     def scored(span: Column) -> Column:

@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry."""
+    """Each document's text without the lines that ten or more sources carry, even if all do."""
     docs = read_documents(spark, data_dir)
     return remove_boilerplate_lines(docs).select("doc_id", "text", "n_removed_lines")
 

@@ -55,7 +55,8 @@ class ToxicityModel:
         """One row per row: ``doc_id``, ``n_clauses`` that matched, ``evidence`` and ``score``.
 
         Only the text counts, all of it, so ids may be null or repeated and other columns are
-        ignored. A null or empty text gets the lowest score, like any other without a match.
+        ignored. A null or empty text gets the lowest score, like any other without a match. Equal
+        texts score the same, and an empty table stays empty.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         log_odds = self.intercept + self.slope * F.sqrt("evidence")
