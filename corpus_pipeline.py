@@ -1,6 +1,10 @@
 """From raw documents to the layout of training sequences, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents,
+whatever further ones they have, with ``n_chars`` following the text.
+
+Every stage accepts nulls in any column, repeated ids and rows, texts of any length and an empty
+table, which stays empty. A null text counts as empty, and a null source as a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +38,18 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, once."""
+    """Keep the document with the smallest id of each group of copies and near copies, once.
+
+    Texts without words are copies of nothing, and stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document none to three times, under its own id, to meet the sources' weights."""
+    """Take each document none to three times, under its own id, to meet the sources' weights.
+
+    Texts without words are not taken.
+    """
     return take_copies(plan_mix(_wrapped(docs), SOURCE_WEIGHTS)).select("row.*")
 
 
