@@ -10,7 +10,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # How much text a task works on at once, which bounds its memory. A text is never divided.
 SLICE_BYTES = 2 << 20
@@ -85,10 +84,33 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, with A to Z in lower case, and the texts' offsets."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.view(np.int64)[words.indices.to_numpy()], offsets
+    # The padding ends each text's last word, and lets eight bytes be read from anywhere in it.
+    padded = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " " * 8)
+    data, text_offsets = from_binary(padded, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    eight_bytes = np.ndarray(max(len(data) - 7, 0), "<i8", data, strides=(1,))
+
+    def part(start: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Hash up to eight bytes together with how many are left of their word."""
+        return scramble(scramble(eight_bytes[start] << 64 - 8 * np.minimum(left, 8)) + left)
+
+    lengths = ends - starts
+    hashes = part(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    more = offsets_of((lengths[long] - 1) // 8)
+    word, done = long[row_numbers(more)], 8 * ranges(np.ones_like(long), np.diff(more))
+    hashes[long] += np.add.reduceat(part(starts[word] + done, lengths[word] - done), more[:-1])
+    return hashes, np.searchsorted(starts, text_offsets)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes, found faster by sorting them with their places inside."""
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (1 << bits) - 1
+    # Only hashes that differ in nothing but the overwritten bits can still be out of order.
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

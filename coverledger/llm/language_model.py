@@ -7,8 +7,8 @@ models in machine translation", 2007). The counts cover every n-gram of every do
 Documents are dealt into blocks. Then, for each order:
 
 1. each block lists its distinct n-grams with their counts, as 64-bit hashes;
-2. the lists are partitioned by hash, exploded, and summed into a count table;
-3. the table is joined back to the exploded n-grams, which tells a block the counts elsewhere.
+2. the lists are partitioned by hash into shards, and summed into a count table;
+3. the table is joined to the exploded lists, which tells each block the counts elsewhere.
 
 A block lists an n-gram once, so a frequent one makes no hot key. It leaves out an n-gram that has
 a part which occurs only once, since nothing else can hold that n-gram. The lists cross the network
@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from coverledger.llm.arrays import (
     extend_ngrams,
     flat,
+    hash_order,
     nested,
+    offsets_of,
     row_numbers,
     run_offsets,
     word_hashes,
@@ -40,8 +43,9 @@ from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import materialize
 
 _LISTS = "block bigint, shard bigint, ngrams array<bigint>, counts array<int>"
-_ANSWERS = "block bigint, shard bigint, places array<int>, elsewhere array<bigint>"
-_SHARDS_PER_TASK = 8
+_COUNT_TABLE = "shard bigint, ngrams array<bigint>, totals array<bigint>"
+_ANSWERS = "block bigint, shard bigint, size bigint, gaps binary, elsewhere binary"
+_SHARDS_PER_TASK = 4
 
 # Lets a join on shard and n-gram use the partitioning by shard that both sides already have.
 _JOIN_WITHIN_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -78,13 +82,14 @@ def backoff_scores(
     n_blocks = (texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
     n_blocks = max(n_blocks, spark.sparkContext.defaultParallelism)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-    model = _Model(order, backoff, (n_blocks * _SHARDS_PER_TASK).bit_length())
+    model = _Model(order, backoff, shard_bits=n_blocks.bit_length())
+    tasks = max(n_blocks // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
 
     answers = literal_table(spark, [], f"{_ANSWERS}, n int")
     for n in range(1, order + 1):
         lists = _by_block(blocks, answers, partial(model.list_ngrams, n), _LISTS)
         with session_settings(spark, _JOIN_WITHIN_SHARDS):
-            found = materialize(_counts_elsewhere(lists, n_blocks), release_shuffles=True)
+            found = materialize(_counts_elsewhere(lists, tasks), release_shuffles=True)
         answers = answers.unionByName(found.withColumn("n", F.lit(n)))
 
     schema = (
@@ -102,34 +107,70 @@ def _by_block(blocks: DataFrame, answers: DataFrame, task, schema: str) -> DataF
 
 def _counts_elsewhere(lists: DataFrame, tasks: int) -> DataFrame:
     """For the listed n-grams that other blocks have too: their places, and the counts there."""
-    ngrams = (
-        lists.repartition(tasks, "shard")
-        .select("block", "shard", "counts", F.posexplode("ngrams").alias("place", "ngram"))
-        .select("block", "shard", "place", "ngram", F.col("counts")[F.col("place")].alias("here"))
-    )
+    # Spark would add these conditions for the join alone, and then shuffle the lists a second time.
+    is_proper = F.isnotnull("shard") & F.isnotnull("ngrams") & (F.size("ngrams") > 0)
+    sharded = lists.where(is_proper).repartition(tasks, "shard")
     count_table = (
-        ngrams.groupBy("shard", "ngram")
-        .agg(F.sum("here").alias("total"), (F.min("block") < F.max("block")).alias("is_shared"))
-        .where("is_shared")
+        sharded.groupBy("shard")
+        .applyInArrow(_sum_shard, _COUNT_TABLE)
+        .repartition(tasks, "shard")
+        .select("shard", "totals", F.posexplode("ngrams").alias("place", "ngram"))
+        .select("shard", "ngram", F.get("totals", "place").alias("total"))
     )
+    ngrams = sharded.select(
+        "block", "shard", "counts", F.posexplode("ngrams").alias("place", "ngram")
+    ).select("block", "shard", "place", "ngram", F.get("counts", "place").alias("here"))
     return (
         ngrams.join(count_table.hint("shuffle_hash"), ["shard", "ngram"])
         .select("block", "shard", "place", (F.col("total") - F.col("here")).alias("elsewhere"))
-        .mapInArrow(_as_arrays, _ANSWERS)
+        .mapInArrow(_pack_answers, _ANSWERS)
+    )
+
+
+def _sum_shard(lists: pa.Table) -> pa.Table:
+    """A shard of the count table. An n-gram that only one block lists is counted there already."""
+    ngrams, counts = flat(lists["ngrams"])[0], flat(lists["counts"])[0]
+    order = hash_order(ngrams)
+    runs = run_offsets(ngrams[order])
+    shared = np.flatnonzero(np.diff(runs) > 1)
+    totals = np.diff(offsets_of(counts[order])[runs])
+    one_row = np.array([0, len(shared)])
+    return pa.table(
+        {
+            "shard": lists["shard"][:1],
+            "ngrams": nested(ngrams[order[runs[shared]]], one_row),
+            "totals": nested(totals[shared], one_row),
+        }
     )
 
 
-def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put neighbouring rows of the same block and shard together again."""
     for batch in batches:
         block, shard, place, elsewhere = (column.to_numpy() for column in batch.columns)
         runs = np.union1d(run_offsets(block), run_offsets(shard))
         yield pa.record_batch(
-            [block[runs[:-1]], shard[runs[:-1]], nested(place, runs), nested(elsewhere, runs)],
-            ["block", "shard", "places", "elsewhere"],
+            {
+                "block": block[runs[:-1]],
+                "shard": shard[runs[:-1]],
+                "size": np.diff(runs),
+                "gaps": [_pack(np.diff(place[a:b], prepend=0)) for a, b in pairwise(runs)],
+                "elsewhere": [_pack(elsewhere[a:b]) for a, b in pairwise(runs)],
+            }
         )
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which for small numbers are mostly zero."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return planes[: int(numbers.astype("<u8").max()).bit_length() // 8 + 1].tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(packed.ljust(8 * size, b"\0"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def _with_corpus_size(sums: DataFrame) -> DataFrame:
     """Divide the unigram counts by the number of words, which is known only now."""
     own_words = F.when(F.col("counted"), F.col("n_words")).otherwise(0)
@@ -150,45 +191,56 @@ def _with_corpus_size(sums: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """The words of a block's documents, and the n-grams that end at each, one order at a time."""
+    """The words of a block's documents, and the n-grams that end at each, one order at a time.
+
+    ``ngrams`` are the distinct listed ones of the current order, sorted, with their ``shards`` and
+    their ``counts`` in this block.
+    """
 
     def __init__(self, docs: pa.Table, answers: pa.Table, shard_bits: int):
         self._words, offsets = word_hashes(docs["text"].combine_chunks())
         self._answers, self._shard_bits = answers, shard_bits
-        self.doc = row_numbers(offsets)
+        self.doc = row_numbers(offsets).astype(np.int32)
         self.place = np.arange(len(self.doc)) - offsets[self.doc]
-        self._counted = docs["counted"].to_numpy()[self.doc]
-        self._n, self._ngrams, self._listed = 1, self._words, np.arange(len(self.doc))
-
-    def listing(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams, sorted; their shards and counts; and which ends at a listed word."""
-        ngrams, which = np.unique(self._ngrams[self._listed], return_inverse=True)
-        counts = np.bincount(which[self._counted[self._listed]], minlength=len(ngrams))
-        return ngrams, ngrams >> (64 - self._shard_bits), counts, which
-
-    def advance(self, *, without_own: bool = False) -> np.ndarray:
-        """Return the corpus count of the n-gram at each word, and go on to the next order.
-
-        ``without_own`` takes off what the word's own document adds.
-        """
-        _, shards, counts, which = self.listing()
-        answers = self._answers.filter(pc.field("n") == self._n)
-        places, offsets = flat(answers["places"])
-        places = places + np.searchsorted(shards, answers["shard"])[row_numbers(offsets)]
-        counts[places] += flat(answers["elsewhere"])[0]
-        recurs = np.bincount(which, minlength=len(counts)) > 1
-        recurs[places] = True
-
-        kept = (recurs & (counts > 0))[which]
-        words, which = self._listed[kept], which[kept]
-        at_word = np.zeros(len(self.doc), dtype=np.int64)
-        at_word[words] = counts[which]
-        self._listed = words[(self.place[words] >= self._n) & (at_word[words - 1] > 0)]
-        self._n, self._ngrams = self._n + 1, extend_ngrams(self._ngrams, self._words)
-        if without_own:
-            _, same = np.unique(self.doc[words] * len(counts) + which, return_inverse=True)
-            at_word[words] -= np.bincount(same)[same] * self._counted[words]
-        return at_word
+        self._is_counted = docs["counted"].to_numpy()[self.doc]
+        self._list(1, self._words, np.arange(len(self.doc)))
+
+    def advance(self) -> None:
+        """Go on to the n-grams that are one word longer, and whose two parts both recur."""
+        occurrences = np.diff(self._runs)
+        totals, is_elsewhere = self._totals()
+        recurs = np.zeros(len(self.doc), dtype=bool)
+        is_useful = (is_elsewhere | (occurrences > 1)) & (totals > 0)
+        recurs[self._ends] = np.repeat(is_useful, occurrences)
+        ends = np.flatnonzero(recurs & np.roll(recurs, 1) & (self.place >= self._n))
+        self._list(self._n + 1, extend_ngrams(self._at_word, self._words), ends)
+
+    def counts_in_others(self) -> np.ndarray:
+        """For each word, how often the other documents have the n-gram that ends in it."""
+        which = row_numbers(self._runs)
+        in_own = np.diff(run_offsets(which << 32 | self.doc[self._ends]))
+        own = np.repeat(in_own, in_own) * self._is_counted[self._ends]
+        counts = np.zeros(len(self.doc), dtype=np.int64)
+        counts[self._ends] = self._totals()[0][which] - own
+        return counts
+
+    def _list(self, n: int, at_word: np.ndarray, ends: np.ndarray) -> None:
+        self._n, self._at_word = n, at_word
+        self._ends = ends[hash_order(at_word[ends])]
+        in_order = at_word[self._ends]
+        self._runs = run_offsets(in_order)
+        self.ngrams = in_order[self._runs[:-1]]
+        self.shards = self.ngrams >> (64 - self._shard_bits)
+        self.counts = np.diff(offsets_of(self._is_counted[self._ends])[self._runs])
+
+    def _totals(self) -> tuple[np.ndarray, np.ndarray]:
+        totals, is_elsewhere = self.counts.copy(), np.zeros(len(self.counts), dtype=bool)
+        for answer in self._answers.filter(pc.equal(self._answers["n"], self._n)).to_pylist():
+            gaps, elsewhere = (_unpack(answer[c], answer["size"]) for c in ("gaps", "elsewhere"))
+            places = self.shards.searchsorted(answer["shard"]) + gaps.cumsum()
+            totals[places] += elsewhere
+            is_elsewhere[places] = True
+        return totals, is_elsewhere
 
 
 @dataclass(frozen=True)
@@ -201,14 +253,13 @@ class _Model:
         block = _Block(docs, answers, self.shard_bits)
         for _ in range(n - 1):
             block.advance()
-        ngrams, shards, counts, _ = block.listing()
-        runs = run_offsets(shards)
+        runs = run_offsets(block.shards)
         return pa.table(
             {
                 "block": pa.repeat(docs["block"][0], len(runs) - 1),
-                "shard": shards[runs[:-1]],
-                "ngrams": nested(ngrams, runs),
-                "counts": nested(counts.astype(np.int32), runs),
+                "shard": block.shards[runs[:-1]],
+                "ngrams": nested(block.ngrams, runs),
+                "counts": nested(block.counts.astype(np.int32), runs),
             }
         )
 
@@ -217,7 +268,9 @@ class _Model:
         matched = np.zeros(len(block.doc), dtype=np.int64)
         ratio, context = np.ones(len(block.doc)), np.ones(len(block.doc))
         for n in range(1, self.order + 1):
-            counts = block.advance(without_own=True)
+            if n > 1:
+                block.advance()
+            counts = block.counts_in_others()
             matched[counts > 0] = n
             np.divide(counts, context, out=ratio, where=counts > 0)
             context = np.roll(counts, 1)

@@ -1,9 +1,15 @@
-"""The vocabulary files that the tests encode with."""
+"""The vocabulary files that the tests encode with, and repeatable property tests."""
 
 import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
+
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")

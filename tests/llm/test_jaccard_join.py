@@ -96,7 +96,7 @@ def test_shingle_hashes_overlap_like_the_shingles(texts, width):
         assert len(set(found[a]) & set(found[b])) == len(expected[a] & expected[b])
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.integers(1, 300), st.integers(50, 100), st.floats(0, 0.5), st.integers(0, 10**9))
 def test_no_allocation_can_skip_all_steps_that_find_a_partner(shared, percent, lopsided, seed):
     apart = shared * (100 - percent) // percent
