@@ -79,7 +79,7 @@ def _clues(employees: DataFrame, fields: list[str]) -> DataFrame:
     ]
     each_field = F.transform("fields", lambda f: F.xxhash64(f["field_name"], f["field_value"]))
     clues = F.array_union(F.array(*combined, F.xxhash64(F.lit(-1), "person_id")), each_field)
-    return employees.withColumn("fields", fields_of("notes")).select(
+    return employees.withColumn("fields", F.coalesce(fields_of("notes"), F.array())).select(
         "file_pos", "title", F.explode(clues).alias("clue")
     )
 
