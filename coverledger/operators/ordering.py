@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coverledger.concurrency import shuffle_partitions
 from coverledger.functions.numbers import or_zero
+from coverledger.sources.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 50_000
@@ -179,6 +180,13 @@ class RowOrder:
         return blocked.repartition(*block).join(carries, block, "left")
 
 
+def running_total(rows: DataFrame, name: str, value: Column, order_by: Column) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and with each row, in an order of any type."""
+    position = F.monotonically_increasing_id()
+    ordered = materialize(rows.orderBy(order_by).withColumn("_position", position))
+    return RowOrder(ordered, "_position").scan(ordered, {name: Total(value)}).drop("_position")
+
+
 def _window(partition: list, order: list[str], backward: bool, through: int) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
     return ordered.rowsBetween(Window.unboundedPreceding, through)

@@ -54,8 +54,9 @@ def cost_spike_report(
 
     Publishes ``sql_spikes``.
     """
-    rows = spike_report_rows(read_table(spark, data_dir, "claims_raw"), threshold)
-    return SPIKE_REPORT.publish(Store(spark, output_dir), rows)
+    store = Store(spark, output_dir)
+    claims = read_table(spark, data_dir, "claims_raw", quarantine_in=store)
+    return SPIKE_REPORT.publish(store, spike_report_rows(claims, threshold))
 
 
 def rolling_claim_costs(spark: SparkSession, data_dir: str) -> DataFrame:

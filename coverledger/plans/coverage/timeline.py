@@ -38,8 +38,9 @@ def coverage_gap_report(
     The carrier on each side is named, as gaps usually come from a late renewal or switch. Nothing
     is reported before a company's first or after its last plan. Publishes ``sql_gaps``.
     """
-    gaps = gap_report_rows(_read_cover(spark, data_dir), longer_than)
-    return GAP_REPORT.publish(Store(spark, output_dir), gaps)
+    store = Store(spark, output_dir)
+    cover = plan_cover(read_table(spark, data_dir, "plans_raw", quarantine_in=store))
+    return GAP_REPORT.publish(store, gap_report_rows(cover, longer_than))
 
 
 def stitch_carrier_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,10 @@ def clean_employees(
 
     Publishes ``clean_data`` and ``validation_errors``.
     """
-    employees = Selection.whole(read_table(spark, data_dir, "employees_raw"))
+    store = Store(spark, output_dir)
+    employees = Selection.whole(read_table(spark, data_dir, "employees_raw", quarantine_in=store))
     cleaner = standard_cleaner(spark, data_dir, enricher)
-    with Store(spark, output_dir).commit() as draft:
+    with store.commit() as draft:
         clean, _ = together(
             spark,
             lambda: draft.replace(CLEAN_TABLE, cleaner.clean(employees)),
@@ -78,9 +79,9 @@ def employee_validation_errors(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """List every failed email and start date check by row. Publishes ``validation_errors``."""
-    employees = read_table(spark, data_dir, "employees_raw")
-    errors = EmployeeCleaner().errors(Selection.whole(employees))
-    return ERROR_REPORT.publish(Store(spark, output_dir), errors)
+    store = Store(spark, output_dir)
+    employees = read_table(spark, data_dir, "employees_raw", quarantine_in=store)
+    return ERROR_REPORT.publish(store, EmployeeCleaner().errors(Selection.whole(employees)))
 
 
 def dedupe_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,12 @@ def roster_mismatch_report(
 
     Rows count as delivered: repeats are included and no EIN is inferred. Publishes ``sql_roster``.
     """
-    rows = roster_report_rows(
-        read_table(spark, data_dir, "employees_raw"), read_table(spark, data_dir, "expected_counts")
+    store = Store(spark, output_dir)
+    employees, expected = (
+        read_table(spark, data_dir, name, quarantine_in=store)
+        for name in ("employees_raw", "expected_counts")
     )
-    return ROSTER_REPORT.publish(Store(spark, output_dir), rows)
+    return ROSTER_REPORT.publish(store, roster_report_rows(employees, expected))
 
 
 def roster_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

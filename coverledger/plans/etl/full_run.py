@@ -1,4 +1,4 @@
-"""The daily run: load the three sources, publish the three reports, then run the employee ETL."""
+"""The daily run: load the three sources, then make the three reports and run the employee ETL."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,30 +27,31 @@ def benefits_full_run(
     output_dir: str | None = None,
     enricher: Enricher | None = None,
 ) -> DataFrame:
-    """Load plans, claims and employees, write the three reports, then run the employee ETL.
+    """Load plans, claims and employees, write the three reports and run the employee ETL.
 
-    Running it again on the same ``output_dir`` rewrites the reports, and the ETL takes only what
-    is new. Lines of CSV sources that cannot be loaded are kept in ``source_quarantine``. Returns
-    the row count and a control total of each output, read back from its files.
+    The outputs and the marks are published together, once all are written. Running it again on the
+    same ``output_dir`` rewrites the reports, and the ETL takes only what is new. Lines of CSV
+    sources that cannot be loaded are kept in ``source_quarantine``. Returns the row count and a
+    control total of each output, read back from its files.
     """
     store = Store(spark, output_dir)
     sources = read_sources(spark, data_dir, store)
-    expected = read_table(spark, data_dir, "expected_counts")
-    cleaner = standard_cleaner(spark, data_dir, enricher)
+    expected = read_table(spark, data_dir, "expected_counts", quarantine_in=store)
+    etl = IncrementalEtl(store, standard_cleaner(spark, data_dir, enricher))
 
     with store.commit() as draft:
         draft.replace_all(**{**sources, "plans": normalized_plans(sources["plans"])})
         plans, claims, employees = map(draft.read, ("plans", "claims", "employees"))
         cover = Intervals(plans, COVER_KEYS, label="carrier_name")
+        # A mark keeps the time of day, which the loaded plans no longer have.
+        dated = {**sources, "claims": claims, "employees": employees}
         together(
             spark,
             lambda: GAP_REPORT.write(draft, gap_report_rows(cover)),
             lambda: SPIKE_REPORT.write(draft, spike_report_rows(claims)),
             lambda: ROSTER_REPORT.write(draft, roster_report_rows(employees, expected)),
+            lambda: etl.write_data(dated, draft=draft),
         )
-
-    # A mark keeps the time of day, which the loaded plans no longer have.
-    IncrementalEtl(store, cleaner).run({**sources, "claims": claims, "employees": employees})
     return _control_totals(store.snapshot())
 
 

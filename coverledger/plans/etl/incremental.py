@@ -107,39 +107,38 @@ class IncrementalEtl:
     def run(self, sources: Mapping[str, DataFrame], number: int | None = None) -> Run:
         """Load what is new, by default as the next run. Without new rows, nothing is written."""
         run = self.write_data(sources, number)
-        if run.skipped:
-            log.info("no source has new rows")
-            return run
-        state = run.draft.state
-        advanced = {name: increment.mark_after for name, increment in run.increments.items()}
-        state["marks"] = {**state.get("marks", {}), **advanced}
-        state["rows_stored"] = state.get("rows_stored", 0) + run.inserted
-        state["last_run"] = run.number
-        run.draft.publish()
-        for name, increment in run.increments.items():
-            log.info("%s: took %d of %d rows", name, increment.rows_new, increment.rows_read)
-        log.info("%d inserted, %d updated, %d errors", run.inserted, run.updated, run.error_count)
+        if not run.skipped:
+            run.draft.publish()
         return run
 
-    def write_data(self, sources: Mapping[str, DataFrame], number: int | None = None) -> Run:
-        """The first half of :meth:`run`: write the new rows, but publish neither them nor marks."""
-        draft = self.store.draft()
+    def write_data(
+        self,
+        sources: Mapping[str, DataFrame],
+        number: int | None = None,
+        draft: Draft | None = None,
+    ) -> Run:
+        """Write the new rows and advance the marks in a draft, which this does not publish."""
+        draft = draft or self.store.draft()
         if draft.state.setdefault("merge_key", self.merge_key) != self.merge_key:
             raise ValueError(f"{self.store.root} has the merge key {draft.state['merge_key']}")
         formats = self.cleaner.rules.date_formats if self.cleaner else ()
         dates = {name: parse_timestamp(SOURCE_DATES[name], formats) for name in sources}
         increments = find_increments(sources, dates, draft.state.get("marks", {}))
         run = Run(draft, increments, number or draft.state.get("last_run", 0) + 1)
+        if run.skipped:
+            log.info("no source has new rows")
+            return run
         steps = [
             partial(_keep_source, draft, name, increment)
             for name, increment in run.increments.items()
             if self.keep_sources and increment.rows_new
         ]
-        if self.cleaner and not run.skipped:
+        if self.cleaner:
             selection = _select_new(run.increments["employees"])
             steps.append(partial(self._merge_employees, run, selection))
             steps.append(partial(self._report_errors, run, selection))
         together(self.store.spark, *steps)
+        _advance_state(run)
         return run
 
     def _merge_employees(self, run: Run, selection: Selection) -> None:
@@ -159,6 +158,17 @@ class IncrementalEtl:
         run.error_count = ERROR_REPORT.write(run.draft, errors).count()
 
 
+def _advance_state(run: Run) -> None:
+    state = run.draft.state
+    advanced = {name: increment.mark_after for name, increment in run.increments.items()}
+    state["marks"] = {**state.get("marks", {}), **advanced}
+    state["rows_stored"] = state.get("rows_stored", 0) + run.inserted
+    state["last_run"] = run.number
+    for name, increment in run.increments.items():
+        log.info("%s: took %d of %d rows", name, increment.rows_new, increment.rows_read)
+    log.info("%d inserted, %d updated, %d errors", run.inserted, run.updated, run.error_count)
+
+
 def _select_new(employees: Increment) -> Selection:
     if employees.rows_new == employees.rows_read:
         return Selection.whole(employees.rows, employees.rows_read)

@@ -22,8 +22,9 @@ def normalize_plan_dates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the plans with true dates in place of date text. Publishes ``plans``."""
-    plans = normalized_plans(read_table(spark, data_dir, "plans_raw"))
-    return Store(spark, output_dir).replace("plans", plans)
+    store = Store(spark, output_dir)
+    plans = read_table(spark, data_dir, "plans_raw", quarantine_in=store)
+    return store.replace("plans", normalized_plans(plans))
 
 
 def lookup_json_merge(

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from coverledger.operators.csv_records import (
     records,
 )
 from coverledger.operators.joins import join_lookup
+from coverledger.operators.ordering import running_total
 from coverledger.schemas import TABLES
 from coverledger.sources.csv_files import number_lines, scan_lines
 from coverledger.sources.merging import append_unseen
@@ -70,13 +71,12 @@ class Delivery:
         """
         rows = self.checked.where(F.col("outcome") == "loaded")
         if "file_pos" in TABLES[self.name].names:
-            # This window has one row per file, like the list from which Spark plans a scan.
-            by_name = Window.partitionBy(F.col("size") > 0).orderBy("file_name")
-            size = F.max("line_no") - F.min("line_no") + 1
-            shifts = materialize(
-                self.checked.groupBy("file_name")
-                .agg(size.alias("size"), F.max("line_no").alias("last"))
-                .select("file_name", (F.sum("size").over(by_name) - F.col("last")).alias("shift"))
+            files = self.checked.groupBy("file_name").agg(
+                F.min("line_no").alias("first"), F.max("line_no").alias("last")
+            )
+            size = F.col("last") - F.col("first") + 1
+            shifts = running_total(files, "through", size, F.col("file_name")).select(
+                "file_name", (F.col("through") - F.col("last")).alias("shift")
             )
             rows = join_lookup(rows, shifts, ["file_name"])
             rows = rows.withColumn("file_pos", F.col("line_no") + F.col("shift"))
