@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coverledger.llm.documents import document_key, unused_name, whole_text, word_count
 from coverledger.operators.joins import join_lookup
-from coverledger.operators.ordering import RowOrder
+from coverledger.operators.ordering import running_total
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import materialize
 
@@ -111,14 +111,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
         named = literal_table(sources.sparkSession, weights.items(), "name string, weight double")
         by_source = named.select(F.struct("name").alias("source"), "weight")
         return sources.join(F.broadcast(by_source), "source", "left").fillna({"weight": 0.0})
-    ordered = materialize(
-        sources.orderBy(F.asc_nulls_last("source.name")).withColumn(
-            "position", F.monotonically_increasing_id()
-        )
-    )
-    numbered = RowOrder(ordered, "position").number(ordered, "turn")
-    weight = F.lit([float(value) for value in values])[(F.col("turn") % len(values)).cast("int")]
-    return numbered.select(*sources.columns, weight.alias("weight"))
+    numbered = running_total(sources, "turn", F.lit(1), F.asc_nulls_last("source.name"))
+    turn = ((F.col("turn") - 1) % len(values)).cast("int")
+    return numbered.select(*sources.columns, F.lit(list(map(float, values)))[turn].alias("weight"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:

@@ -14,12 +14,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from coverledger.llm import queries
 from coverledger.sources.scratch import materialize
-from tests.llm.corpora import awkward_rows, documents, prose
+from tests.llm.corpora import awkward_rows, documents, prose, words_of
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_packing import fills
 from tests.llm.test_personal_data import PLAIN_PATTERNS, core_spans
 from tests.llm.test_quality import measures
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, in_order, rows_of
 
 
 def read(data_dir, name, *columns):
@@ -135,6 +135,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert ids(row for row in rows_of(results[-1]) if row[1] == 0) == ids(mixed)
 
 
+def test_each_later_stage_accepts_what_the_first_would_have_dropped(spark):
+    docs = documents(spark, awkward_rows())
+    trimmed, distinct, mixed, packed = (
+        rows_of(stage(spark, docs, "")) for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert trimmed == rows_of(docs)
+    assert [row[0] for row in Counter(trimmed) - Counter(distinct)] == [4, 5, 8]
+    assert set(mixed) <= {row for row in trimmed if words_of(row[1])}
+    assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in trimmed]
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.language_model_scores])
+def test_a_query_counts_the_words_of_every_odd_row(spark, tmp_path, query):
+    documents(spark, awkward_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = in_order((doc_id, len(words_of(text))) for doc_id, text, _ in awkward_rows())
+    assert [row[:2] for row in rows_of(query(spark, str(tmp_path)))] == expected
+
+
 def test_the_pipeline_accepts_an_empty_corpus(spark, tmp_path):
     documents(spark, [], clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
