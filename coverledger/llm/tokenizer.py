@@ -1,8 +1,10 @@
 """Turning texts into token ids inside Spark tasks, with the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
 from pathlib import Path
+from string import ascii_letters
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,10 +19,16 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
+# A word of its own that stands between those of one call.
+_SEPARATOR = b" ~"
 
 # The first byte of every white-space character in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_STARTS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_STARTS_WORD = re.compile(b" [^%b]" % _SPACE_STARTS)
+_MAY_BE_SPACE = np.isin(np.arange(256), list(_SPACE_STARTS))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,:;!?"))
 
 _PROBE = " One of the  best,\tit's 1 000.5 (é à) \n\n in a   row . I 'm <|endoftext|> so  far  "
 
@@ -64,8 +72,7 @@ class Encoder:
         data, text_offsets = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+            is_cut[_word_edges(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
@@ -93,16 +100,33 @@ class Encoder:
         remembered = self._shared.value.words
         encoded = list(map(remembered.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            has_room = len(remembered) < _REMEMBERED_WORDS
-            for place, ids in zip(places, self._encode_anew([words[place] for place in places])):
-                encoded[place] = ids
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    remembered[words[place]] = ids
+        spaced = [place for place in unknown if self._by_word and _STARTS_WORD.match(words[place])]
+        others = sorted(set(unknown).difference(spaced))
+        for places, encode in ((spaced, self._encode_in_one), (others, self._encode_anew)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                for place, ids in zip(some, encode([words[place] for place in some])):
+                    encoded[place] = ids
+        for place in unknown[: _REMEMBERED_WORDS - len(remembered)]:
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                remembered[words[place]] = encoded[place]
         return encoded
 
+    def _encode_in_one(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text, which costs half as much, if the ids can be split again."""
+        separator, joined = self._encode_anew([_SEPARATOR, _SEPARATOR.join(words)])
+        parts = joined.split(separator or None)
+        is_clear = len(parts) == len(words) and not any(len(p) % TOKEN_ID.itemsize for p in parts)
+        return parts if separator and is_clear else self._encode_anew(words)
+
     def _encode_anew(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode() for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """The places of the last space before each word, and of punctuation right after a letter."""
+    places = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, at, after = (data[places + step] for step in (-1, 0, 1))
+    return places[(at == ord(" ")) & ~_MAY_BE_SPACE[after] | _IS_MARK[at] & _IS_LETTER[before]]
