@@ -114,7 +114,7 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of ``action`` read from files, by the driver's record of stages."""
+    """How many rows the tasks of ``action`` read from files."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
