@@ -124,7 +124,8 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    ran = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    planned = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
     return sum(stages.lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
