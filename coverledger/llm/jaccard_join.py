@@ -50,7 +50,10 @@ class JaccardJoin:
         linked by their texts alone, so ids may be null or repeated. Other columns are ignored.
         """
         return self._grouped(docs).select(
-            "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"
+            "key.doc_id",
+            "n_shingles",
+            F.col("first.doc_id").alias("component_id"),
+            "component_size",
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +82,9 @@ class JaccardJoin:
         )
         named = join_lookup(members, linked, _SET).select("key", "n_shingles", group.alias("group"))
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-        firsts = named.groupBy("group").agg(first.alias("first"), F.count("*").alias("component_size"))
+        firsts = named.groupBy("group").agg(
+            first.alias("first"), F.count("*").alias("component_size")
+        )
         return join_lookup(named, firsts, ["group"])
 
     def _open_sets(self, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -115,14 +120,15 @@ class JaccardJoin:
         oddness = F.least(F.ceil(256 * F.col("n_own") / F.col("n_shingles")), F.lit(127))
         node = F.shiftleft(oddness, 56) + F.monotonically_increasing_id()
         their_texts = join_lookup(texts, still_open, ["key"], "inner").drop("key")
-        sets = _map_texts(their_texts, self._tasks.shingle, "shingles array<bigint>").dropDuplicates(_SET)
-        return materialize(sets.select(node.alias("node"), *_SET, "shingles"), release_shuffles=True)
+        sets = _map_texts(their_texts, self._tasks.shingle, "shingles array<bigint>")
+        numbered = sets.dropDuplicates(_SET).select(node.alias("node"), *_SET, "shingles")
+        return materialize(numbered, release_shuffles=True)
 
     def _links(self, sets: DataFrame) -> DataFrame:
         """Verified links ``a``, ``b`` between nodes, enough to connect all that are similar."""
         anchors = sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("theirs"))
         planned = (
-            sets.join(self._allocate(sets), "node", "left")
+            sets.join(materialize(self._allocate(sets), release_shuffles=True), "node", "left")
             .withColumn("anchor", F.coalesce("anchor", "node"))
             .withColumn("probes", F.coalesce("probes", F.array()))
         )
@@ -142,7 +148,7 @@ class JaccardJoin:
         return to_anchors.union(self._links_between_crowds(placed))
 
     def _allocate(self, sets: DataFrame) -> DataFrame:
-        """Each ``node`` that shares a key with another: the ``probes`` it needs, and its ``anchor``.
+        """Each ``node`` that shares a key with another, with its ``probes`` and its ``anchor``.
 
         A step costs the lengths of the lists that it reads. A set skips its dearest steps, as many
         as its slack allows. Steps that find nothing are free and need no row.
@@ -159,7 +165,9 @@ class JaccardJoin:
 
         def of_step(step: int) -> Column:
             keys, costs = (F.when(F.col("step") == step, value) for value in (F.col("key"), cost))
-            return F.struct(F.collect_list(keys).alias("keys"), F.sum(costs.otherwise(0)).alias("cost"))
+            return F.struct(
+                F.collect_list(keys).alias("keys"), F.sum(costs.otherwise(0)).alias("cost")
+            )
 
         # A second step needs the first, so if it is the cheaper one, both cost their mean.
         first, second = F.col("first"), F.col("second")
@@ -168,13 +176,19 @@ class JaccardJoin:
             first.withField("cost", F.least(first.cost, mean)).withField("step", F.lit(1)),
             second.withField("cost", F.greatest(second.cost, mean)).withField("step", F.lit(2)),
         )
-        dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "segment", F.desc("step"))
+        dearest = Window.partitionBy("node", "band").orderBy(
+            F.desc("cost"), "segment", F.desc("step")
+        )
         return (
             join_lookup(probes, lists, ["key"], "inner")
             .where(cost > 0)
             .repartition("node")
             .groupBy("node", "band", "slack", "segment")
-            .agg(of_step(1).alias("first"), of_step(2).alias("second"), F.min("leader").alias("leader"))
+            .agg(
+                of_step(1).alias("first"),
+                of_step(2).alias("second"),
+                F.min("leader").alias("leader"),
+            )
             .select("node", "band", "slack", "segment", "leader", F.inline(steps))
             .withColumn("is_taken", F.row_number().over(dearest) > F.col("slack"))
             .groupBy("node")
@@ -206,13 +220,16 @@ class JaccardJoin:
         Of two blocks that must meet, the heavier is the host. It receives its guests in turns of
         about one full block each, so a large block is not copied once for every small one.
         """
-        asking = blocked.select(_block().alias("asking"), F.explode("probes").alias("key")).distinct()
+        probes = F.explode("probes").alias("key")
+        asking = blocked.select(_block().alias("asking"), probes).distinct()
         # One bit stands for every 64th part, so a crowd of any size has one row per key.
         part_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("part") % 64)
         crowd, holders = ["crowd", "weight", "parts"], F.bit_or("holders").alias("holders")
         holding = (
             blocked.select(*crowd, part_bit.alias("holders"), "shingles")
-            .mapInArrow(self._tasks.index, "crowd long, weight double, parts long, holders long, key long")
+            .mapInArrow(
+                self._tasks.index, "crowd long, weight double, parts long, holders long, key long"
+            )
             .groupBy("key", *crowd)
             .agg(holders)
         )
