@@ -4,6 +4,8 @@ Everything is a column expression over one row, so there is no shuffle and no Py
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +63,12 @@ class QualityRules:
             return (marks >= at_least) & (marks * self.words_per_mark >= word_count(line))
 
         is_short = F.length(line) <= self.longest_notice
+        has_sentence = line.endswith(".") | line.rlike(SENTENCE_END)
         return (
             F.when(~line.rlike(WORD), F.lit(None))
             .when(is_short & line.rlike(NAVIGATION) | crowded_with(SEPARATOR, 2), "navigation")
             .when(is_short & line.rlike(BOILERPLATE), "boilerplate")
-            .when(~line.rlike(SENTENCE_END) | crowded_with(MARK_RUN, 1), "punctuation")
+            .when(~has_sentence | crowded_with(MARK_RUN, 1), "punctuation")
         )
 
 
@@ -81,8 +84,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     null text is empty and is rejected. The new columns replace any of the same name.
     """
     text = whole_text()
-    working = [unused_name(docs, name) for name in ("words", "lines", "windows", "measures")]
-    words, lines, windows, measures = map(F.col, working)
+    working = [unused_name(docs, name) for name in "words lines hashes windows measures".split()]
+    words, lines, hashes, windows, measures = map(F.col, working)
 
     def judged(line: Column) -> Column:
         return F.struct(line.alias("text"), rules.failed_rule(line).alias("failed"))
@@ -103,7 +106,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     steps = [
         F.regexp_extract_all(text, F.lit(WORD), 0),
         F.transform(F.split(text, "\n"), judged),
-        _sorted_windows(words),
+        F.transform(words, lambda word: F.xxhash64(word)),
+        _sorted_windows(hashes),
         together,
     ]
     for name, step in zip(working, steps):
@@ -121,22 +125,20 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return docs.withColumns({name: measures[name] for name in measured} | verdicts).drop(*working)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The hash and the place of every window of words, sorted so that equal windows adjoin."""
-
-    def window(place: Column) -> Column:
-        content = F.xxhash64(*[words[place + step] for step in range(_WINDOW)])
-        return F.struct(content.alias("content"), place.alias("place"))
-
-    places = F.when(F.size(words) >= _WINDOW, F.sequence(F.lit(0), F.size(words) - _WINDOW))
-    return F.sort_array(F.transform(places, window))
+def _sorted_windows(hashes: Column) -> Column:
+    """The words' hashes and then the place of every window, sorted so that equal windows adjoin."""
+    count = F.size(hashes) - _WINDOW + 1
+    parts = [F.slice(hashes, step + 1, count) for step in range(_WINDOW)]
+    return F.when(count > 0, F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(0), count - 1))))
 
 
 def _repeated_words(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
-        before, after = (F.get(windows, at + step)["content"] for step in (-1, 1))
-        return (window["content"] == before) | (window["content"] == after)
+        def equals(other: Column) -> Column:
+            return reduce(and_, [window[str(n)] == other[str(n)] for n in reversed(range(_WINDOW))])
+
+        return equals(F.get(windows, at - 1)) | equals(F.get(windows, at + 1))
 
-    starts = F.filter(windows, has_twin)["place"]
+    starts = F.filter(windows, has_twin)[str(_WINDOW)]
     covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _WINDOW - 1)))
     return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)).cast("bigint")
