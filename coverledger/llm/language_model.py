@@ -47,8 +47,12 @@ _COUNT_TABLE = "shard bigint, ngrams array<bigint>, totals array<bigint>"
 _ANSWERS = "block bigint, shard bigint, size bigint, gaps binary, elsewhere binary"
 _SHARDS_PER_TASK = 4
 
-# Lets a join on shard and n-gram use the partitioning by shard that both sides already have.
-_JOIN_WITHIN_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_JOIN_SETTINGS = {
+    # Lets a join on shard and n-gram use the partitioning by shard that both sides already have.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The joined rows are tiny. Without a limit in bytes, Spark need not measure a batch after each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 
 def backoff_scores(
@@ -68,8 +72,9 @@ def backoff_scores(
     its words) and ``perplexity`` (10 to the power of minus the mean).
 
     Every row is a document and is scored whole, also if it has no id. Copies and repeated rows
-    count as other documents. A text without words has the score 0 and no perplexity. Other columns
-    are ignored. ``block_bytes`` bounds the memory of a task and changes no result.
+    count as other documents. A null text or one without words has the score 0 and no perplexity.
+    Other columns are ignored, and an empty table stays empty. ``block_bytes`` bounds the memory of
+    a task and changes no result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
@@ -88,7 +93,7 @@ def backoff_scores(
     answers = literal_table(spark, [], f"{_ANSWERS}, n int")
     for n in range(1, order + 1):
         lists = _by_block(blocks, answers, partial(model.list_ngrams, n), _LISTS)
-        with session_settings(spark, _JOIN_WITHIN_SHARDS):
+        with session_settings(spark, _JOIN_SETTINGS):
             found = materialize(_counts_elsewhere(lists, tasks), release_shuffles=True)
         answers = answers.unionByName(found.withColumn("n", F.lit(n)))
 
@@ -205,23 +210,30 @@ class _Block:
         self._is_counted = docs["counted"].to_numpy()[self.doc]
         self._list(1, self._words, np.arange(len(self.doc)))
 
-    def advance(self) -> None:
+    def totals(self) -> np.ndarray:
+        """The corpus count of each of ``ngrams``, or 0 for one that occurs only once."""
+        totals, recurs = self.counts.copy(), np.diff(self._runs) > 1
+        for answer in self._answers.filter(pc.equal(self._answers["n"], self._n)).to_pylist():
+            gaps, elsewhere = (_unpack(answer[c], answer["size"]) for c in ("gaps", "elsewhere"))
+            places = self.shards.searchsorted(answer["shard"]) + gaps.cumsum()
+            totals[places] += elsewhere
+            recurs[places] = True
+        return totals * recurs
+
+    def advance(self, totals: np.ndarray) -> None:
         """Go on to the n-grams that are one word longer, and whose two parts both recur."""
-        occurrences = np.diff(self._runs)
-        totals, is_elsewhere = self._totals()
         recurs = np.zeros(len(self.doc), dtype=bool)
-        is_useful = (is_elsewhere | (occurrences > 1)) & (totals > 0)
-        recurs[self._ends] = np.repeat(is_useful, occurrences)
+        recurs[self._ends] = np.repeat(totals > 0, np.diff(self._runs))
         ends = np.flatnonzero(recurs & np.roll(recurs, 1) & (self.place >= self._n))
         self._list(self._n + 1, extend_ngrams(self._at_word, self._words), ends)
 
-    def counts_in_others(self) -> np.ndarray:
+    def counts_in_others(self, totals: np.ndarray) -> np.ndarray:
         """For each word, how often the other documents have the n-gram that ends in it."""
         which = row_numbers(self._runs)
         in_own = np.diff(run_offsets(which << 32 | self.doc[self._ends]))
         own = np.repeat(in_own, in_own) * self._is_counted[self._ends]
         counts = np.zeros(len(self.doc), dtype=np.int64)
-        counts[self._ends] = self._totals()[0][which] - own
+        counts[self._ends] = np.maximum(totals[which] - own, 0)
         return counts
 
     def _list(self, n: int, at_word: np.ndarray, ends: np.ndarray) -> None:
@@ -233,15 +245,6 @@ class _Block:
         self.shards = self.ngrams >> (64 - self._shard_bits)
         self.counts = np.diff(offsets_of(self._is_counted[self._ends])[self._runs])
 
-    def _totals(self) -> tuple[np.ndarray, np.ndarray]:
-        totals, is_elsewhere = self.counts.copy(), np.zeros(len(self.counts), dtype=bool)
-        for answer in self._answers.filter(pc.equal(self._answers["n"], self._n)).to_pylist():
-            gaps, elsewhere = (_unpack(answer[c], answer["size"]) for c in ("gaps", "elsewhere"))
-            places = self.shards.searchsorted(answer["shard"]) + gaps.cumsum()
-            totals[places] += elsewhere
-            is_elsewhere[places] = True
-        return totals, is_elsewhere
-
 
 @dataclass(frozen=True)
 class _Model:
@@ -252,7 +255,7 @@ class _Model:
     def list_ngrams(self, n: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs, answers, self.shard_bits)
         for _ in range(n - 1):
-            block.advance()
+            block.advance(block.totals())
         runs = run_offsets(block.shards)
         return pa.table(
             {
@@ -268,12 +271,13 @@ class _Model:
         matched = np.zeros(len(block.doc), dtype=np.int64)
         ratio, context = np.ones(len(block.doc)), np.ones(len(block.doc))
         for n in range(1, self.order + 1):
-            if n > 1:
-                block.advance()
-            counts = block.counts_in_others()
+            totals = block.totals()
+            counts = block.counts_in_others(totals)
             matched[counts > 0] = n
             np.divide(counts, context, out=ratio, where=counts > 0)
             context = np.roll(counts, 1)
+            if n < self.order:
+                block.advance(totals)
         backoffs = np.minimum(block.place + 1, self.order) - matched
 
         def total(values: np.ndarray | None, dtype: type = np.int64) -> np.ndarray:
