@@ -27,6 +27,7 @@ from coverledger.sources.scratch import materialize
 _SET = ["n_shingles", "fingerprint"]
 # What a set weighs in a block besides its shingles, so that a block of tiny sets is bounded too.
 _SET_OVERHEAD = 64
+_BITMAP_WORDS = 1 << 20
 
 
 class JaccardJoin:
@@ -119,7 +120,8 @@ class JaccardJoin:
         )
         oddness = F.least(F.ceil(256 * F.col("n_own") / F.col("n_shingles")), F.lit(127))
         node = F.shiftleft(oddness, 56) + F.monotonically_increasing_id()
-        their_texts = join_lookup(texts, still_open, ["key"], "inner").drop("key")
+        likely = _likely_among(texts, still_open)
+        their_texts = join_lookup(likely, still_open, ["key"], "inner").drop("key")
         sets = _map_texts(their_texts, self._tasks.shingle, "shingles array<bigint>")
         numbered = sets.dropDuplicates(_SET).select(node.alias("node"), *_SET, "shingles")
         return materialize(numbered, release_shuffles=True)
@@ -223,7 +225,7 @@ class JaccardJoin:
         probes = F.explode("probes").alias("key")
         asking = blocked.select(_block().alias("asking"), probes).distinct()
         # One bit stands for every 64th part, so a crowd of any size has one row per key.
-        part_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("part") % 64)
+        part_bit = _bit(F.col("part"))
         crowd, holders = ["crowd", "weight", "parts"], F.bit_or("holders").alias("holders")
         holding = (
             blocked.select(*crowd, part_bit.alias("holders"), "shingles")
@@ -261,6 +263,23 @@ def _map_texts(texts: DataFrame, task, added: str) -> DataFrame:
     return texts.mapInArrow(task, ", ".join(columns))
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a ``key`` of ``wanted`` and some others, so that the rest is never shuffled.
+
+    The broadcast is a bitmap of at most ``_BITMAP_WORDS`` rows, however many keys there are.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(_BITMAP_WORDS))
+    bit = _bit(F.xxhash64("key"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _bit(number: Column) -> Column:
+    """One bit of 64, chosen by the remainder of ``number``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))
+
+
 def _block() -> Column:
     """A part of a crowd. Blocks compare by weight first."""
     return F.struct("weight", "crowd", "part")
