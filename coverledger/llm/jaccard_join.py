@@ -12,9 +12,12 @@ Candidates come from the partition of the shingle universe that :mod:`segments`
 
 No list of pairs is ever formed, no task holds more than a few blocks, and no link that would change
 a group is missed. Shingles are compared as 64-bit hashes.
+
+Counting each document's links skips step 3 and verifies every candidate. It forms no list of pairs
+either, but its work grows with the square of a crowd of different near copies.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import spread
@@ -67,10 +70,37 @@ class JaccardJoin:
         keyed = docs.withColumn(key, document_key())
         return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """One row per row: ``doc_id``, ``n_shingles`` and ``n_links``, the rows linked to it.
+
+        Only direct links count. A copy or a repeated row is one, and the row itself is not. Ids
+        may be null or repeated, and other columns are ignored.
+        """
+        members, sets = self._members_and_sets(docs)
+        copies = materialize(members.groupBy(*_SET).agg(F.count("*").alias("copies")))
+        apart = self._planned(sets).withColumn("crowd", F.bitwise_not("anchor")).drop("anchor")
+        placed, tasks = materialize(apart.join(copies, _SET), release_shuffles=True), self._tasks
+        near = materialize(
+            self._in_meetings(placed, "copies")
+            .applyInArrow(lambda sets: tasks.count_links(sets), "node bigint, near bigint")
+            .groupBy("node")
+            .agg(F.sum("near").alias("near"))
+            .join(sets.select("node", *_SET), "node"),
+            release_shuffles=True,
+        )
+        others = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
+        n_links = F.when(F.col("n_shingles") > 0, others).otherwise(0).alias("n_links")
+        counted = materialize(copies.join(near, _SET, "left").select(*_SET, n_links))
+        return join_lookup(members, counted, _SET).select("key.doc_id", "n_shingles", "n_links")
+
+    def _members_and_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Which set each row has, and the sets that may have a partner."""
         texts = spread(docs.select(document_key().alias("key"), whole_text().alias("text")))
         members = materialize(_map_texts(texts, self._tasks.identify, "n_bands bigint"))
-        sets = self._open_sets(texts, members)
+        return members, self._open_sets(texts, members)
+
+    def _grouped(self, docs: DataFrame) -> DataFrame:
+        members, sets = self._members_and_sets(docs)
         components = connected_components(self._links(sets))
         linked = sets.select("node", *_SET).join(components, "node").drop("node")
 
@@ -129,13 +159,9 @@ class JaccardJoin:
     def _links(self, sets: DataFrame) -> DataFrame:
         """Verified links ``a``, ``b`` between nodes, enough to connect all that are similar."""
         anchors = sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("theirs"))
-        planned = (
-            sets.join(materialize(self._allocate(sets), release_shuffles=True), "node", "left")
-            .withColumn("anchor", F.coalesce("anchor", "node"))
-            .withColumn("probes", F.coalesce("probes", F.array()))
-        )
+        planned, tasks = self._planned(sets), self._tasks
         shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
-        is_linked = (F.col("anchor") == F.col("node")) | self._tasks.is_similar(
+        is_linked = (F.col("anchor") == F.col("node")) | tasks.is_similar(
             shared, F.col("n_shingles"), F.size("theirs")
         )
         # The sets that are linked to an anchor are one crowd, and those that failed are another.
@@ -147,7 +173,18 @@ class JaccardJoin:
             release_shuffles=True,
         )
         to_anchors = placed.where(F.col("crowd") >= 0).select("node", "crowd").toDF("a", "b")
-        return to_anchors.union(self._links_between_crowds(placed))
+        between_crowds = self._in_meetings(placed).applyInArrow(
+            lambda sets: tasks.verify(sets), "a bigint, b bigint"
+        )
+        return to_anchors.union(between_crowds)
+
+    def _planned(self, sets: DataFrame) -> DataFrame:
+        """Add ``probes`` and ``anchor``. A set that shares no key is its own anchor."""
+        return (
+            sets.join(materialize(self._allocate(sets), release_shuffles=True), "node", "left")
+            .withColumn("anchor", F.coalesce("anchor", "node"))
+            .withColumn("probes", F.coalesce("probes", F.array()))
+        )
 
     def _allocate(self, sets: DataFrame) -> DataFrame:
         """Each ``node`` that shares a key with another, with its ``probes`` and its ``anchor``.
@@ -200,20 +237,21 @@ class JaccardJoin:
             )
         )
 
-    def _links_between_crowds(self, placed: DataFrame) -> DataFrame:
+    def _in_meetings(self, placed: DataFrame, *carried: str) -> GroupedData:
+        """The sets, cut into blocks and grouped by the tasks in which those must meet."""
         weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
         parts = F.ceil(weight / self._block_shingles)
         crowds = placed.groupBy("crowd").agg(parts.alias("parts"), (weight / parts).alias("weight"))
         blocked = join_lookup(placed, crowds, ["crowd"]).withColumn(
             "part", F.pmod(F.xxhash64("node"), "parts")
         )
-        members = blocked.select(_block().alias("block"), "node", "crowd", "shingles", "probes")
-        tasks = self._tasks
+        members = blocked.select(
+            _block().alias("block"), "node", "crowd", "shingles", "probes", *carried
+        )
         return (
             join_lookup(members, self._meetings(blocked), ["block"], "inner")
             .drop("block")
             .groupBy("host", "turn")
-            .applyInArrow(lambda sets: tasks.verify(sets), "a bigint, b bigint")
         )
 
     def _meetings(self, blocked: DataFrame) -> DataFrame:

@@ -60,29 +60,45 @@ class SetTasks:
 
     def verify(self, sets: pa.Table) -> pa.Table:
         """The links between a host and its guests that connect sets which were still apart."""
-        shingles, offsets = flat(sets["shingles"])
-        node, crowd, is_host, is_guest = (
-            sets[name].to_numpy() for name in ("node", "crowd", "is_host", "is_guest")
-        )
-        size, label = np.diff(offsets), np.where(crowd >= 0, crowd, node)
-        rank = np.argsort(np.lexsort((node, size)))
-        overlaps, links = _Overlaps(shingles, offsets), []
-        cuts = Segments(shingles, offsets, self.percent)
-        for x, is_found in _look_up(*flat(sets["probes"]), cuts):
-            faces_x = is_host[x] & is_guest | is_guest[x] & is_host
-            fits = (rank < rank[x]) & self.is_similar(size, size, size[x])
-            candidates = np.flatnonzero(is_found & faces_x & fits & (label != label[x]))
-            shared = overlaps.between(x, candidates)
-            for y in candidates[self.is_similar(shared, size[x], size[candidates])]:
+        node, crowd = sets["node"].to_numpy(), sets["crowd"].to_numpy()
+        label, links = np.where(crowd >= 0, crowd, node), []
+        for x, partners in self._partners(sets, label):
+            for y in partners:
                 if label[y] != label[x]:
                     label[label == label[y]] = label[x]
                     links.append((node[x], node[y]))
         return pa.table(list(np.array(links, dtype=np.int64).reshape(-1, 2).T), ["a", "b"])
 
+    def count_links(self, sets: pa.Table) -> pa.Table:
+        """For each ``node`` of a host and its guests, the ``copies`` of its partners there."""
+        node, copies = sets["node"].to_numpy(), sets["copies"].to_numpy()
+        near = np.zeros_like(copies)
+        for x, partners in self._partners(sets, node):
+            near[x] += copies[partners].sum()
+            near[partners] += copies[x]
+        return pa.table({"node": node, "near": near}).filter(near > 0)
+
     def is_similar(self, shared, size, other_size):
         """The test itself, for columns and arrays alike."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
+    def _partners(self, sets: pa.Table, label: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the similar ones that face it, every pair once.
+
+        Sets with the same ``label`` are not compared. The caller may merge labels on the way.
+        """
+        shingles, offsets = flat(sets["shingles"])
+        is_host, is_guest = sets["is_host"].to_numpy(), sets["is_guest"].to_numpy()
+        size = np.diff(offsets)
+        rank = np.argsort(np.lexsort((sets["node"].to_numpy(), size)))
+        overlaps, cuts = _Overlaps(shingles, offsets), Segments(shingles, offsets, self.percent)
+        for x, is_found in _look_up(*flat(sets["probes"]), cuts):
+            faces_x = is_host[x] & is_guest | is_guest[x] & is_host
+            fits = (rank < rank[x]) & self.is_similar(size, size, size[x])
+            candidates = np.flatnonzero(is_found & faces_x & fits & (label != label[x]))
+            shared = overlaps.between(x, candidates)
+            yield x, candidates[self.is_similar(shared, size[x], size[candidates])]
+
     def _sets_of(self, batches: Batches) -> Iterator[tuple]:
         for docs in text_slices(batches):
             shingles, offsets = shingle_sets(docs["text"], self.width)

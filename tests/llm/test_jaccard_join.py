@@ -22,12 +22,17 @@ def shingles(text, width=5):
     return set(zip(*[words[shift:] for shift in range(min(width, len(words)))]))
 
 
-def by_brute_force(rows, percent=80, width=5):
-    sets, group = [shingles(row[1], width) for row in rows], list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
+def all_links(sets, percent):
+    for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            group = [group[a] if label == group[b] else label for label in group]
+            yield a, b
+
+
+def by_brute_force(rows, percent=80, width=5):
+    sets, group = [shingles(row[1], width) for row in rows], list(range(len(rows)))
+    for a, b in all_links(sets, percent):
+        group = [group[a] if label == group[b] else label for label in group]
     ids = {label: [] for label in group}
     for row, label in zip(rows, group):
         ids[label] += [row[0]] * (row[0] is not None)
@@ -71,6 +76,20 @@ def test_groups_equal_those_of_all_pairs(spark, percent, width, block_shingles):
     assert rows_of(join.groups(documents(spark, rows))) == expected
 
 
+@pytest.mark.parametrize(("percent", "width", "block_shingles"), [(80, 5, 1500), (55, 2, 200_000)])
+def test_link_counts_equal_those_of_all_pairs(spark, percent, width, block_shingles):
+    random = Random(block_shingles)
+    near_copies = families(random)
+    rows = awkward_rows() + near_copies + random.choices(near_copies, k=100)
+    sets = [shingles(row[1], width) for row in rows]
+    n_links = Counter(end for link in all_links(sets, percent) for end in link)
+    assert len(set(n_links.values())) > 10
+    found = JaccardJoin(percent, width, block_shingles).link_counts(documents(spark, rows))
+    assert rows_of(found) == in_order(
+        (row[0], len(sets[at]), n_links[at]) for at, row in enumerate(rows)
+    )
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(104)]
     # With 100, 80, 64 and 51 shingles: a chain of two links at exactly 80%, and one just short.
@@ -83,8 +102,9 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(dropped.elements()) == [(4,), (5,), (8,), (29,), (30,)]
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert JaccardJoin().groups(documents(spark, [])).isEmpty()
+    assert JaccardJoin().link_counts(documents(spark, [])).isEmpty()
 
 
 @given(st.lists(st.text("abAé \n", max_size=60), max_size=5), st.integers(1, 5))
