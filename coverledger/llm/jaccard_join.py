@@ -21,16 +21,19 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import spread
+from coverledger.llm.arrays import SLICE_BYTES
 from coverledger.llm.documents import document_key, unused_name, whole_text
 from coverledger.llm.jaccard_tasks import SetTasks
 from coverledger.operators.components import connected_components
 from coverledger.operators.joins import join_lookup
+from coverledger.session import session_settings
 from coverledger.sources.scratch import materialize
 
 _SET = ["n_shingles", "fingerprint"]
 # What a set weighs in a block besides its shingles, so that a block of tiny sets is bounded too.
 _SET_OVERHEAD = 64
 _BITMAP_WORDS = 1 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 class JaccardJoin:
@@ -79,14 +82,13 @@ class JaccardJoin:
         members, sets = self._members_and_sets(docs)
         copies = materialize(members.groupBy(*_SET).agg(F.count("*").alias("copies")))
         apart = self._planned(sets).withColumn("crowd", F.bitwise_not("anchor")).drop("anchor")
-        placed, tasks = materialize(apart.join(copies, _SET), release_shuffles=True), self._tasks
-        near = materialize(
+        placed, tasks = _stored(apart.join(copies, _SET)), self._tasks
+        near = _stored(
             self._in_meetings(placed, "copies")
             .applyInArrow(lambda sets: tasks.count_links(sets), "node bigint, near bigint")
             .groupBy("node")
             .agg(F.sum("near").alias("near"))
-            .join(sets.select("node", *_SET), "node"),
-            release_shuffles=True,
+            .join(sets.select("node", *_SET), "node")
         )
         others = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
         n_links = F.when(F.col("n_shingles") > 0, others).otherwise(0).alias("n_links")
@@ -96,7 +98,7 @@ class JaccardJoin:
     def _members_and_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Which set each row has, and the sets that may have a partner."""
         texts = spread(docs.select(document_key().alias("key"), whole_text().alias("text")))
-        members = materialize(_map_texts(texts, self._tasks.identify, "n_bands bigint"))
+        members = _stored(_map_texts(texts, self._tasks.identify, "n_bands bigint"))
         return members, self._open_sets(texts, members)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
@@ -139,14 +141,13 @@ class JaccardJoin:
                 F.max("count").alias("n_own"),
             )
         )
-        still_open = materialize(
+        still_open = _stored(
             members.groupBy(*_SET, "n_bands")
             .agg(F.min("key").alias("key"))
             .join(own_segments, _SET, "left")
             .fillna(0, ["finished_bands", "n_own"])
             .where(F.col("finished_bands") < F.col("n_bands"))
-            .select("key", "n_own"),
-            release_shuffles=True,
+            .select("key", "n_own")
         )
         oddness = F.least(F.ceil(256 * F.col("n_own") / F.col("n_shingles")), F.lit(127))
         node = F.shiftleft(oddness, 56) + F.monotonically_increasing_id()
@@ -154,7 +155,7 @@ class JaccardJoin:
         their_texts = join_lookup(likely, still_open, ["key"], "inner").drop("key")
         sets = _map_texts(their_texts, self._tasks.shingle, "shingles array<bigint>")
         numbered = sets.dropDuplicates(_SET).select(node.alias("node"), *_SET, "shingles")
-        return materialize(numbered, release_shuffles=True)
+        return _stored(numbered)
 
     def _links(self, sets: DataFrame) -> DataFrame:
         """Verified links ``a``, ``b`` between nodes, enough to connect all that are similar."""
@@ -166,12 +167,8 @@ class JaccardJoin:
         )
         # The sets that are linked to an anchor are one crowd, and those that failed are another.
         crowd = F.when(is_linked, F.col("anchor")).otherwise(F.bitwise_not("anchor")).alias("crowd")
-        placed = materialize(
-            join_lookup(planned, anchors, ["anchor"]).select(
-                "node", "n_shingles", "shingles", "probes", crowd
-            ),
-            release_shuffles=True,
-        )
+        anchored = join_lookup(planned, anchors, ["anchor"])
+        placed = _stored(anchored.select("node", "n_shingles", "shingles", "probes", crowd))
         to_anchors = placed.where(F.col("crowd") >= 0).select("node", "crowd").toDF("a", "b")
         between_crowds = self._in_meetings(placed).applyInArrow(
             lambda sets: tasks.verify(sets), "a bigint, b bigint"
@@ -181,7 +178,7 @@ class JaccardJoin:
     def _planned(self, sets: DataFrame) -> DataFrame:
         """Add ``probes`` and ``anchor``. A set that shares no key is its own anchor."""
         return (
-            sets.join(materialize(self._allocate(sets), release_shuffles=True), "node", "left")
+            sets.join(_stored(self._allocate(sets)), "node", "left")
             .withColumn("anchor", F.coalesce("anchor", "node"))
             .withColumn("probes", F.coalesce("probes", F.array()))
         )
@@ -285,15 +282,24 @@ class JaccardJoin:
             .distinct()
         )
         arrived = F.sum("guest.weight").over(Window.partitionBy("host").orderBy("guest"))
-        return materialize(
+        return _stored(
             pairs.withColumn("turn", F.floor(arrived / self._block_shingles))
             .select("host", "turn", F.posexplode(F.array("host", "guest")).alias("role", "block"))
             .groupBy("host", "turn", "block")
-            .agg((F.min("role") == 0).alias("is_host"), (F.max("role") == 1).alias("is_guest")),
-            release_shuffles=True,
+            .agg((F.min("role") == 0).alias("is_host"), (F.max("role") == 1).alias("is_guest"))
         )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Run one large step to its end, and free its shuffle files.
+
+    Tasks get batches no larger than they work on at once. A batch lies outside the heap both in the
+    executor and in Python, and neither gives that memory back soon.
+    """
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows, release_shuffles=True)
+
+
 def _map_texts(texts: DataFrame, task, added: str) -> DataFrame:
     """Run a task that replaces ``text`` by the columns of its set, and then those of ``added``."""
     kept = texts.drop("text").schema.toDDL()
