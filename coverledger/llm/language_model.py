@@ -10,21 +10,21 @@ Documents are dealt into blocks. Then, for each order:
 2. the lists are partitioned by hash into shards, and summed into a count table;
 3. the table is joined to the exploded lists, which tells each block the counts elsewhere.
 
-A block lists an n-gram once, so a frequent one makes no hot key. It leaves out an n-gram that has
-a part which occurs only once, since nothing else can hold that n-gram. The lists cross the network
-as arrays, at about nine bytes an n-gram.
+A block lists an n-gram once, so a frequent one makes no hot key. From three words on, it leaves out
+an n-gram that has a part which occurs only once, since nothing else can hold that n-gram. No order
+waits for the single words, so they share the last pass. The lists cross the network as arrays, at
+about nine bytes an n-gram.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.llm.arrays import (
@@ -42,9 +42,9 @@ from coverledger.session import session_settings
 from coverledger.sources.literal import literal_table
 from coverledger.sources.scratch import materialize
 
-_LISTS = "block bigint, shard bigint, ngrams array<bigint>, counts array<int>"
-_COUNT_TABLE = "shard bigint, ngrams array<bigint>, totals array<bigint>"
-_ANSWERS = "block bigint, shard bigint, size bigint, gaps binary, elsewhere binary"
+_LISTS = "block bigint, shard int, ngrams array<bigint>, counts array<int>"
+_COUNT_TABLE = "shard int, ngrams array<bigint>, totals array<bigint>"
+_ANSWERS = "block bigint, shard int, size bigint, gaps binary, elsewhere binary"
 _SHARDS_PER_TASK = 4
 
 _JOIN_SETTINGS = {
@@ -52,6 +52,7 @@ _JOIN_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The joined rows are tiny. Without a limit in bytes, Spark need not measure a batch after each.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
 }
 
 
@@ -90,12 +91,12 @@ def backoff_scores(
     model = _Model(order, backoff, shard_bits=n_blocks.bit_length())
     tasks = max(n_blocks // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
 
-    answers = literal_table(spark, [], f"{_ANSWERS}, n int")
-    for n in range(1, order + 1):
-        lists = _by_block(blocks, answers, partial(model.list_ngrams, n), _LISTS)
+    answers = literal_table(spark, [], _ANSWERS)
+    for orders in [*([n] for n in range(2, order)), sorted({1, order})]:
+        lists = _by_block(blocks, answers, partial(model.list_ngrams, orders), _LISTS)
         with session_settings(spark, _JOIN_SETTINGS):
             found = materialize(_counts_elsewhere(lists, tasks), release_shuffles=True)
-        answers = answers.unionByName(found.withColumn("n", F.lit(n)))
+        answers = answers.unionByName(found)
 
     schema = (
         "doc_id bigint, scored boolean, counted boolean,"
@@ -112,6 +113,11 @@ def _by_block(blocks: DataFrame, answers: DataFrame, task, schema: str) -> DataF
 
 def _counts_elsewhere(lists: DataFrame, tasks: int) -> DataFrame:
     """For the listed n-grams that other blocks have too: their places, and the counts there."""
+
+    def at_place(name: str) -> Column:
+        return F.get(name, "place").alias(name)
+
+    low_half = F.shiftright(F.shiftleft("ngram", 32), 32).cast("int").alias("low_half")
     # Spark would add these conditions for the join alone, and then shuffle the lists a second time.
     is_proper = F.isnotnull("shard") & F.isnotnull("ngrams") & (F.size("ngrams") > 0)
     sharded = lists.where(is_proper).repartition(tasks, "shard")
@@ -120,14 +126,17 @@ def _counts_elsewhere(lists: DataFrame, tasks: int) -> DataFrame:
         .applyInArrow(_sum_shard, _COUNT_TABLE)
         .repartition(tasks, "shard")
         .select("shard", "totals", F.posexplode("ngrams").alias("place", "ngram"))
-        .select("shard", "ngram", F.get("totals", "place").alias("total"))
+        .select("shard", low_half, F.col("ngram").alias("counted"), at_place("totals"))
     )
+    list_id = (F.shiftleft("block", 32) + F.col("shard")).alias("list")
     ngrams = sharded.select(
-        "block", "shard", "counts", F.posexplode("ngrams").alias("place", "ngram")
-    ).select("block", "shard", "place", "ngram", F.get("counts", "place").alias("here"))
+        list_id, "shard", "counts", F.posexplode("ngrams").alias("place", "ngram")
+    ).select("list", "shard", low_half, "place", "ngram", at_place("counts"))
+    # Spark probes much faster by keys of eight bytes in all, so the whole hash is compared after.
     return (
-        ngrams.join(count_table.hint("shuffle_hash"), ["shard", "ngram"])
-        .select("block", "shard", "place", (F.col("total") - F.col("here")).alias("elsewhere"))
+        ngrams.join(count_table.hint("shuffle_hash"), ["shard", "low_half"])
+        .where(F.col("ngram").bitwiseXOR(F.col("counted")) == 0)
+        .select("list", "place", (F.col("totals") - F.col("counts")).alias("elsewhere"))
         .mapInArrow(_pack_answers, _ANSWERS)
     )
 
@@ -152,14 +161,17 @@ def _sum_shard(lists: pa.Table) -> pa.Table:
 def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put neighbouring rows of the same block and shard together again."""
     for batch in batches:
-        block, shard, place, elsewhere = (column.to_numpy() for column in batch.columns)
-        runs = np.union1d(run_offsets(block), run_offsets(shard))
+        lists, place, elsewhere = (column.to_numpy() for column in batch.columns)
+        runs = run_offsets(lists)
+        block, shard = np.divmod(lists[runs[:-1]], 1 << 32)
+        gaps = np.diff(place, prepend=0)
+        gaps[runs[:-1]] = place[runs[:-1]]
         yield pa.record_batch(
             {
-                "block": block[runs[:-1]],
-                "shard": shard[runs[:-1]],
+                "block": block,
+                "shard": shard.astype(np.int32),
                 "size": np.diff(runs),
-                "gaps": [_pack(np.diff(place[a:b], prepend=0)) for a, b in pairwise(runs)],
+                "gaps": [_pack(gaps[a:b]) for a, b in pairwise(runs)],
                 "elsewhere": [_pack(elsewhere[a:b]) for a, b in pairwise(runs)],
             }
         )
@@ -196,54 +208,86 @@ def _with_corpus_size(sums: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """The words of a block's documents, and the n-grams that end at each, one order at a time.
-
-    ``ngrams`` are the distinct listed ones of the current order, sorted, with their ``shards`` and
-    their ``counts`` in this block.
-    """
+    """The words of a block's documents, and what the joins have told it so far."""
 
     def __init__(self, docs: pa.Table, answers: pa.Table, shard_bits: int):
-        self._words, offsets = word_hashes(docs["text"].combine_chunks())
-        self._answers, self._shard_bits = answers, shard_bits
+        self.words, offsets = word_hashes(docs["text"].combine_chunks())
+        self.number, self.answers, self.shard_bits = docs["block"][0], answers, shard_bits
         self.doc = row_numbers(offsets).astype(np.int32)
-        self.place = np.arange(len(self.doc)) - offsets[self.doc]
-        self._is_counted = docs["counted"].to_numpy()[self.doc]
-        self._list(1, self._words, np.arange(len(self.doc)))
-
-    def totals(self) -> np.ndarray:
-        """The corpus count of each of ``ngrams``, or 0 for one that occurs only once."""
-        totals, recurs = self.counts.copy(), np.diff(self._runs) > 1
-        for answer in self._answers.filter(pc.equal(self._answers["n"], self._n)).to_pylist():
-            gaps, elsewhere = (_unpack(answer[c], answer["size"]) for c in ("gaps", "elsewhere"))
-            places = self.shards.searchsorted(answer["shard"]) + gaps.cumsum()
-            totals[places] += elsewhere
-            recurs[places] = True
-        return totals * recurs
+        self.place = np.arange(len(self.doc)) - np.repeat(offsets[:-1], np.diff(offsets))
+        self.is_counted = np.repeat(docs["counted"].to_numpy(), np.diff(offsets))
+
+    def ngrams(self, orders: Sequence[int]) -> Iterator["_Ngrams"]:
+        """The n-grams that the block lists, for each of some ascending orders."""
+        at_word, is_listed = self.words, self.place > 0
+        if 1 in orders:
+            yield _Ngrams(self, 1, at_word, np.arange(len(at_word)))
+        for n in range(2, orders[-1] + 1):
+            at_word = extend_ngrams(at_word, self.words)
+            ngrams = _Ngrams(self, n, at_word, np.flatnonzero(is_listed))
+            if n in orders:
+                yield ngrams
+            if n < orders[-1]:
+                recurs = ngrams.recurs()
+                is_listed = recurs & np.roll(recurs, 1)
+
+
+class _Ngrams:
+    """A block's distinct n-grams of one order, sorted by hash, and the words that they end in.
+
+    Each order has shard numbers of its own, so several can share a join.
+    """
+
+    def __init__(self, block: _Block, n: int, at_word: np.ndarray, ends: np.ndarray):
+        self._block, self._n = block, n
+        self._ends = ends[hash_order(at_word[ends])]
+        in_order = at_word[self._ends]
+        self._runs = run_offsets(in_order)
+        self._hashes = in_order[self._runs[:-1]]
+        middle_shard = (2 * n + 1) << (block.shard_bits - 1)
+        self._shards = middle_shard + (self._hashes >> (64 - block.shard_bits))
+        self._is_counted = block.is_counted[self._ends]
+        self._counts = np.diff(offsets_of(self._is_counted)[self._runs])
+
+    def lists(self) -> pa.Table:
+        """The n-grams with their counts in this block, as one row for each shard."""
+        runs = run_offsets(self._shards)
+        return pa.table(
+            {
+                "block": pa.repeat(self._block.number, len(runs) - 1),
+                "shard": self._shards[runs[:-1]].astype(np.int32),
+                "ngrams": nested(self._hashes, runs),
+                "counts": nested(self._counts.astype(np.int32), runs),
+            }
+        )
 
-    def advance(self, totals: np.ndarray) -> None:
-        """Go on to the n-grams that are one word longer, and whose two parts both recur."""
-        recurs = np.zeros(len(self.doc), dtype=bool)
-        recurs[self._ends] = np.repeat(totals > 0, np.diff(self._runs))
-        ends = np.flatnonzero(recurs & np.roll(recurs, 1) & (self.place >= self._n))
-        self._list(self._n + 1, extend_ngrams(self._at_word, self._words), ends)
+    def recurs(self) -> np.ndarray:
+        """For each word, whether an n-gram ends in it that the corpus has more than once."""
+        recurs = np.zeros(len(self._block.doc), dtype=bool)
+        recurs[self._ends] = np.repeat(self._totals > 0, np.diff(self._runs))
+        return recurs
 
-    def counts_in_others(self, totals: np.ndarray) -> np.ndarray:
+    def counts_in_others(self) -> np.ndarray:
         """For each word, how often the other documents have the n-gram that ends in it."""
         which = row_numbers(self._runs)
-        in_own = np.diff(run_offsets(which << 32 | self.doc[self._ends]))
-        own = np.repeat(in_own, in_own) * self._is_counted[self._ends]
-        counts = np.zeros(len(self.doc), dtype=np.int64)
-        counts[self._ends] = np.maximum(totals[which] - own, 0)
+        in_own = np.diff(run_offsets(which << 32 | self._block.doc[self._ends]))
+        own = np.repeat(in_own, in_own) * self._is_counted
+        counts = np.zeros(len(self._block.doc), dtype=np.int64)
+        counts[self._ends] = np.maximum(self._totals[which] - own, 0)
         return counts
 
-    def _list(self, n: int, at_word: np.ndarray, ends: np.ndarray) -> None:
-        self._n, self._at_word = n, at_word
-        self._ends = ends[hash_order(at_word[ends])]
-        in_order = at_word[self._ends]
-        self._runs = run_offsets(in_order)
-        self.ngrams = in_order[self._runs[:-1]]
-        self.shards = self.ngrams >> (64 - self._shard_bits)
-        self.counts = np.diff(offsets_of(self._is_counted[self._ends])[self._runs])
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        """The corpus count of each n-gram, or 0 for one that occurs only once."""
+        answers = self._block.answers
+        is_ours = answers["shard"].to_numpy() >> self._block.shard_bits == self._n
+        totals, recurs = self._counts.copy(), np.diff(self._runs) > 1
+        for answer in answers.filter(is_ours).to_pylist():
+            gaps, elsewhere = (_unpack(answer[c], answer["size"]) for c in ("gaps", "elsewhere"))
+            places = self._shards.searchsorted(answer["shard"]) + gaps.cumsum()
+            totals[places] += elsewhere
+            recurs[places] = True
+        return totals * recurs
 
 
 @dataclass(frozen=True)
@@ -252,32 +296,20 @@ class _Model:
     backoff: float
     shard_bits: int
 
-    def list_ngrams(self, n: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def list_ngrams(self, orders: Sequence[int], docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs, answers, self.shard_bits)
-        for _ in range(n - 1):
-            block.advance(block.totals())
-        runs = run_offsets(block.shards)
-        return pa.table(
-            {
-                "block": pa.repeat(docs["block"][0], len(runs) - 1),
-                "shard": block.shards[runs[:-1]],
-                "ngrams": nested(block.ngrams, runs),
-                "counts": nested(block.counts.astype(np.int32), runs),
-            }
-        )
+        return pa.concat_tables(ngrams.lists() for ngrams in block.ngrams(orders))
 
     def sum_up(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs, answers, self.shard_bits)
         matched = np.zeros(len(block.doc), dtype=np.int64)
         ratio, context = np.ones(len(block.doc)), np.ones(len(block.doc))
-        for n in range(1, self.order + 1):
-            totals = block.totals()
-            counts = block.counts_in_others(totals)
-            matched[counts > 0] = n
+        for ngrams in block.ngrams(range(1, self.order + 1)):
+            counts = ngrams.counts_in_others()
+            # Where an n-gram is known, so are the shorter ones that end in the same word.
+            matched += counts > 0
             np.divide(counts, context, out=ratio, where=counts > 0)
             context = np.roll(counts, 1)
-            if n < self.order:
-                block.advance(totals)
         backoffs = np.minimum(block.place + 1, self.order) - matched
 
         def total(values: np.ndarray | None, dtype: type = np.int64) -> np.ndarray:

@@ -39,7 +39,7 @@ def assert_scores(found, expected):
     assert [row[5] for row in found] == pytest.approx(perplexities)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(3, 4 << 20), (4, 15_000)])
+@pytest.mark.parametrize(("order", "block_bytes"), [(1, 50_000), (3, 4 << 20), (4, 15_000)])
 def test_each_document_is_scored_by_all_the_others(spark, order, block_bytes):
     random = Random(0)
     rows = awkward_rows() + [(100 + n, prose(random, 5 + n, 40)) for n in range(40)]
