@@ -89,19 +89,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, text_offsets = from_binary(padded, np.uint8)
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    return span_hashes(data, starts, ends - starts), np.searchsorted(starts, text_offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each span of one byte or more. Seven spare bytes must follow the last."""
     eight_bytes = np.ndarray(max(len(data) - 7, 0), "<i8", data, strides=(1,))
 
     def part(start: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Hash up to eight bytes together with how many are left of their word."""
         return scramble(scramble(eight_bytes[start] << 64 - 8 * np.minimum(left, 8)) + left)
 
-    lengths = ends - starts
     hashes = part(starts, lengths)
     long = np.flatnonzero(lengths > 8)
     more = offsets_of((lengths[long] - 1) // 8)
     word, done = long[row_numbers(more)], 8 * ranges(np.ones_like(long), np.diff(more))
     hashes[long] += np.add.reduceat(part(starts[word] + done, lengths[word] - done), more[:-1])
-    return hashes, np.searchsorted(starts, text_offsets)
+    return hashes
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:

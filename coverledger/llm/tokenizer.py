@@ -3,6 +3,9 @@
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
@@ -13,12 +16,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from coverledger.llm.arrays import as_binary, from_binary
+from coverledger.llm.word_cache import WordCache
 
 # In DataFrames, token ids are a binary column of these.
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 64
 # A word of its own that stands between those of one call.
 _SEPARATOR = b" ~"
@@ -58,7 +60,7 @@ class Encoder:
         self.end_id = end_id
         self._special_as_text = special_as_text
         self._shared = spark.sparkContext.broadcast(
-            SimpleNamespace(definition=Path(path).read_text("utf-8"), tokenizer=None, words={})
+            SimpleNamespace(definition=Path(path).read_text("utf-8"), tokenizer=None, cache=None)
         )
         self.greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
@@ -77,11 +79,11 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
 
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded.append(array("I", [self.end_id]).tobytes())
+        end = pa.array([array("I", [self.end_id]).tobytes()])
+        encoded = pa.concat_arrays([self._cache.look_up(words.dictionary, self._encode_words), end])
         word_offsets = np.searchsorted(cuts, text_offsets)
         with_ends = np.insert(words.indices.to_numpy(), word_offsets[1:], len(encoded) - 1)
-        ids, offsets = from_binary(pa.array(encoded, pa.large_binary()).take(with_ends), TOKEN_ID)
+        ids, offsets = from_binary(encoded.cast(pa.large_binary()).take(with_ends), TOKEN_ID)
         return ids, offsets[word_offsets + np.arange(len(word_offsets))]
 
     @property
@@ -96,21 +98,22 @@ class Encoder:
             shared.tokenizer.no_padding()
         return shared.tokenizer
 
+    @property
+    def _cache(self) -> WordCache:
+        shared = self._shared.value
+        if shared.cache is None:
+            shared.cache = WordCache()
+        return shared.cache
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        remembered = self._shared.value.words
-        encoded = list(map(remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        spaced = [place for place in unknown if self._by_word and _STARTS_WORD.match(words[place])]
-        others = sorted(set(unknown).difference(spaced))
-        for places, encode in ((spaced, self._encode_in_one), (others, self._encode_anew)):
-            for first in range(0, len(places), _WORDS_PER_CALL):
-                some = places[first : first + _WORDS_PER_CALL]
-                for place, ids in zip(some, encode([words[place] for place in some])):
-                    encoded[place] = ids
-        for place in unknown[: _REMEMBERED_WORDS - len(remembered)]:
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                remembered[words[place]] = encoded[place]
-        return encoded
+        def in_calls(encode, some: list[bytes]) -> Iterator[bytes]:
+            starts = range(0, len(some), _WORDS_PER_CALL)
+            return chain.from_iterable(encode(some[at : at + _WORDS_PER_CALL]) for at in starts)
+
+        is_spaced = [self._by_word and _STARTS_WORD.match(word) is not None for word in words]
+        spaced = in_calls(self._encode_in_one, list(compress(words, is_spaced)))
+        others = in_calls(self._encode_anew, list(compress(words, map(not_, is_spaced))))
+        return [next(spaced if has_space else others) for has_space in is_spaced]
 
     def _encode_in_one(self, words: list[bytes]) -> list[bytes]:
         """Encode words as one text, which costs half as much, if the ids can be split again."""
