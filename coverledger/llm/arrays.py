@@ -5,7 +5,9 @@ Rows of varying length are held as one flat array plus ``offsets``, where row ``
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """The offsets that make each run of equal values a row."""
-    if not len(values):
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets that make a row of each run in which no column changes."""
+    if not (size := len(columns[0])):
         return np.zeros(1, dtype=np.int64)
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+    changes = reduce(or_, [values[1:] != values[:-1] for values in columns])
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [size]])
 
 
 def row_numbers(offsets: np.ndarray) -> np.ndarray:

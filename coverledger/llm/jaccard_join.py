@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coverledger.concurrency import spread
 from coverledger.llm.arrays import SLICE_BYTES
 from coverledger.llm.documents import document_key, unused_name, whole_text
-from coverledger.llm.jaccard_tasks import SetTasks
+from coverledger.llm.jaccard_tasks import SetTasks, allocate_steps
 from coverledger.operators.components import connected_components
 from coverledger.operators.joins import join_lookup
 from coverledger.session import session_settings
@@ -198,40 +198,13 @@ class JaccardJoin:
         names = ("node", "band", "slack", "segment", "step", "own_entries", "key")
         probes = sets.mapInArrow(self._tasks.probe, ", ".join(f"{name} bigint" for name in names))
         cost = F.col("length") - F.col("own_entries")
-
-        def of_step(step: int) -> Column:
-            keys, costs = (F.when(F.col("step") == step, value) for value in (F.col("key"), cost))
-            return F.struct(
-                F.collect_list(keys).alias("keys"), F.sum(costs.otherwise(0)).alias("cost")
-            )
-
-        # A second step needs the first, so if it is the cheaper one, both cost their mean.
-        first, second = F.col("first"), F.col("second")
-        mean = (first.cost + second.cost) / 2
-        steps = F.array(
-            first.withField("cost", F.least(first.cost, mean)).withField("step", F.lit(1)),
-            second.withField("cost", F.greatest(second.cost, mean)).withField("step", F.lit(2)),
-        )
-        dearest = Window.partitionBy("node", "band").orderBy(
-            F.desc("cost"), "segment", F.desc("step")
-        )
         return (
             join_lookup(probes, lists, ["key"], "inner")
             .where(cost > 0)
+            .select("node", "band", "slack", "segment", "step", "key", "leader", cost.alias("cost"))
             .repartition("node")
-            .groupBy("node", "band", "slack", "segment")
-            .agg(
-                of_step(1).alias("first"),
-                of_step(2).alias("second"),
-                F.min("leader").alias("leader"),
-            )
-            .select("node", "band", "slack", "segment", "leader", F.inline(steps))
-            .withColumn("is_taken", F.row_number().over(dearest) > F.col("slack"))
-            .groupBy("node")
-            .agg(
-                F.flatten(F.collect_list(F.when(F.col("is_taken"), F.col("keys")))).alias("probes"),
-                F.mode("leader", deterministic=True).alias("anchor"),
-            )
+            .sortWithinPartitions("node")
+            .mapInArrow(allocate_steps, "node bigint, probes array<bigint>, anchor bigint")
         )
 
     def _in_meetings(self, placed: DataFrame, *carried: str) -> GroupedData:

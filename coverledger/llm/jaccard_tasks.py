@@ -6,7 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from coverledger.llm.arrays import flat, nested, offsets_of, ranges, run_offsets, text_slices
+from coverledger.llm.arrays import (
+    flat,
+    nested,
+    offsets_of,
+    ranges,
+    row_numbers,
+    run_offsets,
+    text_slices,
+)
 from coverledger.llm.segments import Segments, band_counts, shingle_sets
 
 Batches = Iterator[pa.RecordBatch]
@@ -113,6 +121,61 @@ class SetTasks:
                 yield sets.drop_columns("shingles"), Segments(*flat(sets["shingles"]), self.percent)
 
 
+def allocate_steps(batches: Batches) -> Batches:
+    """From priced lookups, sorted by ``node``: each set's chosen ``probes``, and its ``anchor``.
+
+    The anchor is the ``leader`` of most of the set's segments.
+    """
+    for table in _whole_runs(batches, "node"):
+        order = np.lexsort([table[name].to_numpy() for name in ("segment", "band", "node")])
+        node, band, slack, segment, step, key, leader, cost = (
+            column.to_numpy()[order] for column in table.columns
+        )
+        sets, cuts = run_offsets(node), run_offsets(node, band)
+        segments = run_offsets(node, band, segment)
+        starts = segments[:-1]
+
+        step_number = 2 * row_numbers(segments) + step - 1
+        first, second = np.bincount(step_number, cost, 2 * len(starts)).reshape(-1, 2).T
+        # A second step needs the first, so if it is the cheaper one, both cost their mean.
+        mean = (first + second) / 2
+        costs = np.column_stack([np.minimum(first, mean), np.maximum(second, mean)]).ravel()
+        is_taken = _dearer_steps(costs, 2 * segments.searchsorted(cuts))[step_number] >= slack
+        yield pa.record_batch(
+            {
+                "node": node[sets[:-1]],
+                "probes": nested(key[is_taken], offsets_of(is_taken)[sets]),
+                "anchor": _modes(np.minimum.reduceat(leader, starts), segments.searchsorted(sets)),
+            }
+        )
+
+
+def _whole_runs(batches: Batches, column: str) -> Iterator[pa.Table]:
+    """Cut the batches anew, so that no run of equal values is divided."""
+    pending = []
+    for batch in filter(len, batches):
+        if last_run := run_offsets(batch[column].to_numpy())[-2]:
+            yield pa.Table.from_batches([*pending, batch[:last_run]])
+            pending = []
+        pending.append(batch[last_run:])
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _dearer_steps(costs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each step, how many of its row are skipped before it. Later ones go first in a tie."""
+    row, places = row_numbers(offsets), np.arange(len(costs))
+    return np.argsort(np.lexsort((-places, -costs, row))) - offsets[row]
+
+
+def _modes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The most frequent value of each row, and of several such the least."""
+    row = row_numbers(offsets)
+    values = values[np.lexsort((values, row))]
+    counts = np.diff(run_offsets(row, values))
+    return values[np.lexsort((-np.repeat(counts, counts), row))[offsets[:-1]]]
+
+
 class _Overlaps:
     """Exact intersection sizes of one set with many others."""
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from coverledger.llm.arrays import offsets_of, scramble
 from coverledger.llm.jaccard_join import JaccardJoin
+from coverledger.llm.jaccard_tasks import allocate_steps
 from coverledger.llm.segments import Segments, shingle_sets
 from tests.llm.corpora import awkward_rows, documents, lower_words, prose
 from tests.support import in_order, rows_of
@@ -107,6 +108,24 @@ def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert JaccardJoin().link_counts(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("batch_size", [1, 3, 100])
+def test_a_set_skips_its_dearest_steps_but_no_first_before_its_second(batch_size):
+    names = ["node", "band", "slack", "segment", "step", "key", "leader", "cost"]
+    lookups = [
+        (7, 4, 1, 2, 1, 30, 5, 3),
+        (7, 4, 1, 0, 1, 10, 2, 90),
+        (7, 4, 1, 0, 2, 11, 6, 10),
+        (7, 4, 1, 1, 2, 21, 5, 40),
+        (8, 4, 2, 0, 1, 10, 4, 90),
+        (8, 3, 0, 0, 1, 50, 3, 99),
+    ]
+    batches = pa.table(list(map(list, zip(*lookups))), names).to_batches(batch_size)
+    assert pa.Table.from_batches(allocate_steps(iter(batches))).to_pylist() == [
+        {"node": 7, "probes": [10, 21, 30], "anchor": 5},
+        {"node": 8, "probes": [50], "anchor": 3},
+    ]
+
+
 @given(st.lists(st.text("abAé \n", max_size=60), max_size=5), st.integers(1, 5))
 def test_shingle_hashes_overlap_like_the_shingles(texts, width):
     hashes, offsets = shingle_sets(pa.array(texts, pa.string()), width)
