@@ -47,8 +47,9 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> DataFra
     spark, files = docs.sparkSession, FileSystem(docs.sparkSession, folder)
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
+    # Equal rows may lie in any order, so their partition can spread a crowd of them over shards.
     ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).orderBy(
-        F.asc_nulls_last("doc_id"), F.xxhash64("text")
+        F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()
     )
     shards = ordered.mapInArrow(
         partial(_write_shard, files.absolute(folder), encoder),

@@ -77,6 +77,15 @@ def test_token_files_hold_every_text_in_order(spark, tokenizer_dir, tmp_path, en
         assert [ids.tolist() for ids in Shard(folder, entry.shard, token_bytes)] == own
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_shards(spark, tokenizer_dir, tmp_path):
+    encoder = Encoder(spark, tokenizer_dir / "byte_bpe_50k.json", 0)
+    docs = spark.range(0, 3200, 1, 16).selectExpr("5 AS doc_id", "'again' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, str(tmp_path), encoder)
+    sizes = [shard.n_documents for shard in manifest.collect()]
+    assert sum(sizes) == 3200 and max(sizes) <= 800
+
+
 def test_an_empty_corpus_and_a_used_folder(spark, tokenizer_dir, tmp_path):
     encoder, folder = Encoder(spark, tokenizer_dir / "byte_bpe_50k.json", 0), tmp_path.as_uri()
     assert write_token_files(documents(spark, []), folder, encoder).isEmpty()
