@@ -106,8 +106,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     steps = [
         F.regexp_extract_all(text, F.lit(WORD), 0),
         F.transform(F.split(text, "\n"), judged),
-        F.transform(words, lambda word: F.xxhash64(word)),
-        _sorted_windows(hashes),
+        _window_hashes(words),
+        _suspect_windows(words, hashes),
         together,
     ]
     for name, step in zip(working, steps):
@@ -125,11 +125,34 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return docs.withColumns({name: measures[name] for name in measured} | verdicts).drop(*working)
 
 
-def _sorted_windows(hashes: Column) -> Column:
-    """The words' hashes and then the place of every window, sorted so that equal windows adjoin."""
-    count = F.size(hashes) - _WINDOW + 1
-    parts = [F.slice(hashes, step + 1, count) for step in range(_WINDOW)]
-    return F.when(count > 0, F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(0), count - 1))))
+def _window_at(words: Column, place: Column) -> list[Column]:
+    return [F.get(words, place + step if step else place) for step in range(_WINDOW)]
+
+
+def _window_hashes(words: Column) -> Column:
+    """For every window, 32 bits of hash followed by its place. Plain numbers sort fastest."""
+
+    def hashed(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, place)), 32).bitwiseOR(place)
+
+    last = F.size(words) - _WINDOW
+    return F.when(last > 0, F.sort_array(F.transform(F.sequence(F.lit(0), last), hashed)))
+
+
+def _suspect_windows(words: Column, hashes: Column) -> Column:
+    """The words and then the place of the windows that share a hash, with equal ones adjoining."""
+
+    def equals_previous(at: Column, before: Column) -> Column:
+        return F.shiftright(F.get(hashes, at).bitwiseXOR(F.get(hashes, before)), 32) == 0
+
+    def spelled_out(place: Column) -> Column:
+        parts = [*_window_at(words, place), place]
+        return F.struct(*[part.alias(str(n)) for n, part in enumerate(parts)])
+
+    seconds = F.filter(F.sequence(F.lit(1), F.array_size(hashes) - 1), equals_previous)
+    both = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+    places = F.transform(both, lambda at: F.get(hashes, at).bitwiseAND(2**31 - 1).cast("int"))
+    return F.sort_array(F.transform(places, spelled_out))
 
 
 def _repeated_words(windows: Column) -> Column:
