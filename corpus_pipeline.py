@@ -31,10 +31,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources carry. Every row stays.
 
-    A text that consists mostly of such lines is a widely copied one. It is left whole, so that the
-    next stage keeps one copy rather than none.
+    Only a text that as many sources carry in full is left whole, so that the next stage keeps one
+    copy rather than none.
     """
-    return _with_text(remove_boilerplate_lines(_wrapped(docs), spare_above=0.5), "text")
+    return _with_text(remove_boilerplate_lines(_wrapped(docs), spare_copies=True), "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def remove_boilerplate_lines(
     site: str = "source",
     min_sites: int = 10,
     *,
-    spare_above: float = 1.0,
+    spare_copies: bool = False,
     sketch_bits: int = 12,
 ) -> DataFrame:
     """Remove from every ``text`` the lines that are on ``min_sites`` or more different sites.
@@ -31,9 +31,9 @@ def remove_boilerplate_lines(
     Lines end at a line feed and are compared without the white space around them. Blank lines stay.
     All rows are returned, with ``n_removed_lines`` added in place of any column of that name.
 
-    A text that many sites copied consists of such lines too. If a document would lose more than
-    the share ``spare_above`` of its characters, it is left whole, so that a later search for
-    duplicates can keep one copy.
+    A text that many sites copied consists of such lines too. With ``spare_copies``, a text that is
+    itself on ``min_sites`` sites, line for line, is left whole, so that a later search for
+    duplicates can keep one copy. Every other text loses the lines, however little of it remains.
 
     Null counts as one site. A null text stays null, and one that loses all its lines is empty.
     Repeats of a line, a text or a row on the same site add nothing. Ids may be null or repeated,
@@ -41,32 +41,30 @@ def remove_boilerplate_lines(
     """
     occurrences = materialize(line_occurrences(docs, site))
     widespread = widespread_lines(occurrences, min_sites, sketch_bits).select("line")
-    key, places, rest = (unused_name(docs, name) for name in ("key", "places", "rest"))
+    key, places = (unused_name(docs, name) for name in ("key", "places"))
     to_remove = (
         join_lookup(occurrences, widespread, ["line"], "left_semi")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set("place").alias(places))
     )
-    marked = (
-        docs.withColumn(key, document_key())
-        .join(to_remove, key, "left")
-        .withColumn(rest, F.when(F.col(places).isNotNull(), _without(F.col(places))))
-    )
-    is_cut = F.length(rest) >= (1 - spare_above) * F.length(whole_text())
+    if spare_copies:
+        copies = _widely_copied(docs, site, min_sites, sketch_bits).toDF(key)
+        to_remove = to_remove.join(copies, key, "left_anti")
+    marked = docs.withColumn(key, document_key()).join(to_remove, key, "left")
+    is_cut = F.col(places).isNotNull()
     results = {
-        "text": F.when(is_cut, F.col(rest)).otherwise(F.col("text").cast("string")),
+        "text": F.when(is_cut, _without(F.col(places))).otherwise(F.col("text").cast("string")),
         "n_removed_lines": F.when(is_cut, F.size(places)).otherwise(0).cast("bigint"),
     }
-    return marked.withColumns(results).drop(key, places, rest)
+    return marked.withColumns(results).drop(key, places)
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
     """Each line that is not blank: its document's ``key``, its ``place``, and two hashes."""
-    site_hash = F.xxhash64(F.isnull(site), site).alias("site")
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("place", "content")
-    trimmed = F.btrim("content", F.lit(WHITE_SPACE))
+    trimmed = _trimmed(F.col("content"))
     return (
-        docs.select(document_key().alias("key"), site_hash, "text")
+        docs.select(document_key().alias("key"), _site_hash(site), "text")
         .select("key", "site", lines)
         .where(trimmed != "")
         .select("key", "place", "site", F.xxhash64(trimmed).alias("line"))
@@ -96,6 +94,27 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     return estimated.unionByName(counted.withColumn("is_exact", F.lit(True)))
 
 
+def _widely_copied(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The ``key`` of each document whose whole text is on at least ``min_sites`` sites.
+
+    A text is counted as one long line. Blank lines and white space around lines make no difference.
+    """
+    lines = F.array_remove(F.transform(F.split(whole_text(), "\n"), _trimmed), "")
+    texts = materialize(
+        docs.select(document_key().alias("key"), _site_hash(site), F.xxhash64(lines).alias("line"))
+    )
+    copied = widespread_lines(texts, min_sites, sketch_bits).select("line")
+    return join_lookup(texts, copied, ["line"], "left_semi").select("key").distinct()
+
+
+def _site_hash(site: str) -> Column:
+    return F.xxhash64(F.isnull(site), site).alias("site")
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def _without(places: Column) -> Column:
     """The text without the lines at ``places``, in time linear in its length."""
 

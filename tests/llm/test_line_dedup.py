@@ -57,12 +57,22 @@ def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
 def test_a_widely_copied_text_can_be_spared(spark):
     story = "A story that many sites copied.\nFooter"
     rows = [(1, story, site) for site in "abc"] + [(2, "A story of its own.\nFooter", "d")]
-    found = remove_boilerplate_lines(documents(spark, rows), min_sites=3, spare_above=0.5)
+    found = remove_boilerplate_lines(documents(spark, rows), min_sites=3, spare_copies=True)
     assert rows_of(found.select("doc_id", "text", "n_removed_lines").distinct()) == [
         (1, story, 0),
         (2, "A story of its own.", 1),
     ]
 
 
+def test_only_a_text_that_is_itself_on_enough_sites_is_spared(spark):
+    copies = [(None, "One\nTwo", "a"), (1, " One\r\n\nTwo\n", "b"), (2, "One\nTwo", None)]
+    others = [(3, "Two\nOne", "a"), (2, "One\nTwo\nI", "c")] + [(4, "One", site) for site in "aab"]
+    docs = documents(spark, copies + others)
+    found = remove_boilerplate_lines(docs, min_sites=3, spare_copies=True)
+    expected = [(doc_id, text, 0) for doc_id, text, _ in copies]
+    expected += [(3, "", 2), (2, "I", 2)] + [(4, "", 1)] * 3
+    assert rows_of(found.select("doc_id", "text", "n_removed_lines")) == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate_lines(documents(spark, [])).isEmpty()

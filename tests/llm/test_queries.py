@@ -135,6 +135,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert ids(row for row in rows_of(results[-1]) if row[1] == 0) == ids(mixed)
 
 
+def test_short_distinct_documents_lose_a_long_passage_that_they_share(spark):
+    random = Random(0)
+    passage = prose(random, 80).replace("\n", " ")
+    own = [(n, prose(random, 60), f"site{n:02d}") for n in range(10)]
+    docs = documents(spark, [(n, f"{text}\n{passage}", site) for n, text, site in own])
+    trimmed = corpus_pipeline.remove_boilerplate(spark, docs, "")
+    assert rows_of(trimmed.select("doc_id", "text", "source")) == own
+
+
 def test_each_later_stage_accepts_what_the_first_would_have_dropped(spark):
     docs = documents(spark, awkward_rows())
     trimmed, distinct, mixed, packed = (
