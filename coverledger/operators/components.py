@@ -25,11 +25,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has the columns ``a`` and ``b``, of one type; direction does not matter. Returns
     ``node`` and ``component`` for every node that is linked to a different one.
+
+    The first pass is spread over all cores, whatever the size of the graph. One task finishes what
+    is left after contraction, once that is fewer than ``links_per_task`` links.
     """
     merges = []
     for seed in itertools.count():
         links = _simplified(links)
         tasks = links.count() // links_per_task + 1
+        if not merges:
+            tasks = max(tasks, links.sparkSession.sparkContext.defaultParallelism, 2)
         dealt = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
         merges.append(_merge_targets(dealt, seed))
         if tasks == 1:

@@ -6,7 +6,9 @@ from random import Random
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
+from coverledger.operators import components
 from coverledger.operators.components import connected_components
 from coverledger.operators.similarity import candidate_pairs, similar_texts
 from coverledger.plans.employees.identity import employee_identity_clusters
@@ -51,6 +53,20 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark, node_type, links_pe
     assert dict(rows_of(connected_components(rows, links_per_task))) == least_reachable(links)
 
 
+def test_no_task_gets_all_links_of_a_small_graph(spark, monkeypatch):
+    loads, merge_targets = [], components._merge_targets
+
+    def recording(links, seed):
+        loads.extend(Counter(rows_of(links.select(F.spark_partition_id()))).values())
+        return merge_targets(links, seed)
+
+    monkeypatch.setattr(components, "_merge_targets", recording)
+    chain = [(n, n + 1) for n in range(2000)]
+    found = connected_components(frame(spark, chain, "a bigint, b bigint"))
+    assert dict(rows_of(found)) == least_reachable(chain)
+    assert max(loads) < 0.75 * len(chain)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_identity_clusters(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
