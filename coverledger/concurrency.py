@@ -1,15 +1,28 @@
-"""Keeping all cores busy when one step alone has too few tasks."""
+"""Keeping all cores busy when a step has too few tasks, and tasks small when it has much data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from coverledger.session import session_settings
+
 # Spark cuts a file into pieces of no fewer bytes than this.
 _SMALLEST_SPLIT = 4 << 20
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# About how many times larger rows are in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 4
+# What Spark reports for a source that it cannot measure.
+_UNKNOWN_SIZE = (1 << 63) - 1
+
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run each step in its own thread and return their results in order.
@@ -33,6 +46,33 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_small else scan
 
 
+@contextmanager
+def bounded_tasks(*scans: DataFrame, task_bytes: int = 16 << 20) -> Iterator[None]:
+    """Give each task in the ``with`` block about ``task_bytes``, however large the ``scans`` are.
+
+    Spark sizes tasks by compressed bytes, and short rows take up to forty times as much once they
+    are sorted or grouped. Here more data makes more tasks instead of larger ones. Where the session
+    already asks for smaller tasks, that holds.
+    """
+    spark, settings = scans[0].sparkSession, {}
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key in _TASK_SIZES:
+        if (size := spark.conf.get(key, None)) is None or as_bytes(size) > task_bytes:
+            settings[key] = str(task_bytes)
+    partitions = _SHUFFLE_GROWTH * sum(map(_stored_bytes, scans)) // task_bytes
+    if partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        settings[_FIRST_PARTITIONS] = str(partitions)
+    with session_settings(spark, settings):
+        yield
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the sources that ``rows`` is read from, as far as it is known."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a large shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

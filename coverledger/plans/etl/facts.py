@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import bounded_tasks
 from coverledger.functions.dates import (
     days_between,
     days_inclusive,
@@ -18,6 +19,7 @@ from coverledger.functions.dates import (
 )
 from coverledger.functions.identifiers import standard_ein, surrogate_key
 from coverledger.operators.enrichment import ATTRIBUTES, Enricher
+from coverledger.operators.sieve import sift_repeats
 from coverledger.operators.validation import error_count, failed_checks, require_one_row_per
 from coverledger.plans.domain import (
     CLAIM_VALUES,
@@ -34,7 +36,7 @@ from coverledger.plans.quality.checks import plan_checks
 from coverledger.schemas import PLAN
 from coverledger.sources.merging import append_unseen, replace_by_key
 from coverledger.sources.scratch import materialize
-from coverledger.sources.store import Draft, Store
+from coverledger.sources.store import Draft, Generated, Store
 from coverledger.sources.tables import read_table
 
 CLAIM_FACTS = "fact_claims"
@@ -127,32 +129,47 @@ def load_claim_facts(store: Store, claims: DataFrame) -> None:
     Only the months that gain or lose a claim are rewritten. Rows without an id are added to
     ``fact_claims_quarantine``.
     """
-    draft = store.draft()
+    with bounded_tasks(claims):
+        _load_claim_facts(store.draft(), claims)
+
+
+def _load_claim_facts(draft: Draft, claims: DataFrame) -> None:
     if mark := draft.state.get("claims_received_through"):
         claims = claims.where(F.col("received_at") >= timestamp_literal(mark))
     latest = claims.agg(F.max("received_at").cast("string")).first()[0] or mark
     is_changed = append_unseen(draft, "fact_claims_quarantine", claims.where(F.isnull("claim_id")))
 
-    derived = {
-        "claim_key": surrogate_key("claim_id"),
-        "service_month": period_label("service_date", "yyyy-MM"),
-    }
-    versioned = claims.withColumn("raw_version", F.struct(*CLAIM_VERSION))
-    incoming = draft.audited(standard_claims(versioned).withColumns(derived))
+    versioned = claims.dropna(subset="claim_id").withColumn("raw_version", F.struct(*CLAIM_VERSION))
+    sole, contested = sift_repeats(versioned, ["claim_id"])
+    incoming = sole.withColumns(_standard_values()).unionByName(standard_claims(contested))
     if mark:
         # Only a claim that was stored at the mark can be as recent as an incoming one.
         rivals = draft.read(CLAIM_FACTS).where(F.col("received_at") >= timestamp_literal(mark))
         rivals = rivals.select("claim_id", "raw_version").toDF("rival_id", "rival")
         is_beaten = (F.col("claim_id") == rivals.rival_id) & (F.col("raw_version") <= rivals.rival)
-        incoming = materialize(incoming.join(rivals, is_beaten, "left_anti"))
+        unbeaten = incoming.join(rivals, is_beaten, "left_anti").drop(*CLAIM_VERSION)
+        incoming = materialize(unbeaten).withColumns(_standard_values())
     if CLAIM_FACTS not in draft or not incoming.isEmpty():
-        replace_by_key(draft, CLAIM_FACTS, incoming, "claim_id", "service_month")
+        key = {"claim_key": surrogate_key("claim_id")}
+        month = period_label("service_date", "yyyy-MM")
+        facts = draft.audited(incoming.withColumns(key).withColumn("service_month", month))
+        generated = {**key, **_standard_values()}
+        replace_by_key(draft, CLAIM_FACTS, facts, "claim_id", "service_month", generated=generated)
         is_changed = True
     if is_changed:
         draft.state["claims_received_through"] = latest
         draft.publish()
 
 
+def _standard_values() -> Generated:
+    """What a claim's ``raw_version`` says, with a parsed date and a standard EIN."""
+    sent = {name: F.col("raw_version")[name] for name in CLAIM_VERSION}
+    return sent | {
+        "service_date": parse_date(sent["service_date"]),
+        "company_ein": standard_ein(sent["company_ein"]),
+    }
+
+
 def _replace_by_start_year(draft: Draft, name: str, facts: DataFrame) -> DataFrame:
     rows = draft.audited(facts).withColumn("start_year", period_label("start_date", "yyyy"))
     return draft.replace(name, rows, partition_by="start_year").select(*facts.columns)

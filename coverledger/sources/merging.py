@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverledger.operators.sieve import sift_matches
 from coverledger.sources.scratch import materialize
-from coverledger.sources.store import Draft
+from coverledger.sources.store import Draft, Generated
 
 
 def append_unseen(draft: Draft, name: str, rows: DataFrame) -> bool:
@@ -27,22 +28,24 @@ def replace_by_key(
     key: str,
     partition_by: str,
     keys: DataFrame | None = None,
+    generated: Generated | None = None,
 ) -> None:
     """Put ``rows`` in place of all stored rows of their keys.
 
     Only the partitions that gain or lose a row are rewritten. There must be few of them, with plain
     names such as months. ``rows`` is computed three times unless ``keys`` lists each of its keys
-    with its partition.
+    with its partition. ``generated`` is as for :meth:`Draft.replace`.
     """
     if name not in draft:
-        draft.replace(name, rows, partition_by)
+        draft.replace(name, rows, partition_by, generated)
         return
     stored, keys = draft.read(name), (rows if keys is None else keys).select(key, partition_by)
-    losing = stored.join(keys, key, "left_semi").select(partition_by)
-    touched = [row[0] for row in losing.union(keys.select(partition_by)).distinct().collect()]
-    kept = stored.where(F.col(partition_by).isin(touched)).join(keys, key, "left_anti")
+    losing = materialize(stored.join(keys, key, "left_semi").select(key, partition_by))
+    touched = [row[0] for row in losing.union(keys).select(partition_by).distinct().collect()]
+    spared, at_risk = sift_matches(stored.where(F.col(partition_by).isin(touched)), losing, [key])
+    kept = spared.unionByName(at_risk.join(losing, key, "left_anti"))
     merged = kept.unionByName(rows, allowMissingColumns=True)
-    draft.replace_partitions(name, merged, partition_by, touched)
+    draft.replace_partitions(name, merged, partition_by, touched, generated)
 
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:

@@ -12,12 +12,12 @@ A store has one writer at a time. Nothing is deleted, so earlier versions stay r
 
 import json
 import posixpath
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,9 @@ _APPENDS_PER_MERGE = 8
 # In a sorted table, the least that a read can skip or must take.
 _ROWS_PER_PAGE = 500
 
+# Columns of a table that follow from its other columns, each with its expression.
+Generated = Mapping[str, Column]
+
 
 class Store:
     """A folder of tables that change together. Without ``root``, a new one in working space."""
@@ -147,9 +150,18 @@ class Draft(Snapshot):
     Different tables can be written from different threads.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(name, rows, rows.schema, [], partition_by)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        generated: Generated | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table.
+
+        Its ``generated`` columns are not shuffled to the partitions, but worked out again there.
+        """
+        return self._write(name, rows, rows.schema, [], partition_by, generated)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
@@ -185,12 +197,17 @@ class Draft(Snapshot):
         return written
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, values: Collection[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        values: Collection[str],
+        generated: Generated | None = None,
     ) -> DataFrame:
         """Put ``rows`` in place of the partitions named by ``values``; keep the other files."""
         replaced = {f"{partition_by}={value}" for value in values}
         kept = [folder for folder in self.folders(name) if folder.split("/")[-1] not in replaced]
-        return self._write(name, rows, self._widened(name, rows), kept, partition_by)
+        return self._write(name, rows, self._widened(name, rows), kept, partition_by, generated)
 
     def export(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Write CSV files that take the place of ``<root>/<name>`` once this is published."""
@@ -228,6 +245,7 @@ class Draft(Snapshot):
         schema: StructType,
         kept: list[str],
         partition_by: str | None = None,
+        generated: Generated | None = None,
         sort_by: str | None = None,
     ) -> DataFrame:
         folder = f"write={unique_name()}"
@@ -235,7 +253,10 @@ class Draft(Snapshot):
         written = [folder]
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+            placed = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
+            complete = placed.withColumns(dict(generated)) if generated else placed
+            # Snappy cannot shrink hexadecimal keys at all, whereas Zstandard halves them.
+            complete.write.parquet(path, partitionBy=partition_by, compression="zstd")
             partitions = self.store.files.names(f"{path}/{partition_by}=*")
             written = [f"{folder}/{partition}" for partition in partitions]
         elif sort_by:

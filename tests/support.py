@@ -43,6 +43,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence | Mapping]) ->
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def many_claims(spark: SparkSession, count: int) -> DataFrame:
+    """Raw claims that differ only in their ids."""
+    claim = table(spark, "claims_raw", [(0, "01-0000001", "2022-01-05", 1, "Dental", RECEIVED)])
+    ids = spark.range(count).toDF("claim_id")
+    return ids.crossJoin(claim.drop("claim_id").hint("broadcast"))
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """Make ``folder`` a data folder with the given tables."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -115,6 +122,16 @@ def executed_plan(rows: DataFrame) -> str:
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_run(spark, action))
+
+
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's metrics of each stage that ``action`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -126,7 +143,7 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     planned = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
-    return sum(stages.lastStageAttempt(stage).inputRecords() for stage in ran)
+    return [stages.lastStageAttempt(stage) for stage in ran]
 
 
 def csv_lines(files: Mapping[str, str]) -> list[tuple]:
