@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverledger.concurrency import bounded_tasks
 from coverledger.functions.numbers import total_cost
 from coverledger.operators.rolling import daily_totals, spikes
 from coverledger.plans.costs.spikes import COST_SPIKE, WINDOW_DAYS, spike_measures
@@ -10,7 +11,7 @@ from coverledger.plans.domain import dated_claims
 from coverledger.schemas import CLAIM
 from coverledger.sources.store import Draft, Store
 from coverledger.streaming.keyed_table import KeyedTable, Log, Touched
-from coverledger.streaming.runner import DELIVERIES, StreamJob
+from coverledger.streaming.runner import DELIVERIES, TASK_BYTES, StreamJob
 
 DAILY_TOTALS = KeyedTable("daily_claim_totals", ["company_ein", "service_date"])
 DAILY_COSTS = Log("daily_costs", by="company_ein")
@@ -74,6 +75,10 @@ class CostSpikeAlerts(StreamJob):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         arrived = daily_totals(dated_claims(batch), ["company_ein"], "service_date", "amount")
         arrived = DAILY_COSTS.append(draft, arrived, _summed)
+        with bounded_tasks(DAILY_COSTS.read(draft), task_bytes=TASK_BYTES):
+            self._retest(draft, arrived)
+
+    def _retest(self, draft: Draft, arrived: DataFrame) -> None:
         companies = Touched(arrived, "company_ein")
         # A day's cost lies in the windows of this many later days.
         reach = 2 * WINDOW_DAYS - 1

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.dates import timestamp_literal
+from coverledger.session import session_settings
 from coverledger.sources.filesystem import FileSystem, unique_name
 
 # A delivery's folder is named after the last moment of its period, and then after its run.
 _MOMENT = "%Y%m%dT%H%M%S%f"
 
+# With a file open for each period, a task need not sort its rows by period first.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# A reader cannot split a row group, so large ones would make large tasks of a batch.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def deliver(history: DataFrame, inbox: str, periods: int) -> Iterator[str]:
     """Put the rows that ``inbox`` has not had yet into it, one period of ``received_at`` at a time.
@@ -35,7 +41,9 @@ def deliver(history: DataFrame, inbox: str, periods: int) -> Iterator[str]:
     labels = [F.when(received <= timestamp_literal(end), end.strftime(_MOMENT)) for end in ends]
     run = unique_name()
     waiting = f"{inbox}-{run}"
-    history.withColumn("until", F.coalesce(*labels)).write.partitionBy("until").parquet(waiting)
+    writer = history.withColumn("until", F.coalesce(*labels)).write.partitionBy("until")
+    with session_settings(history.sparkSession, _WITHOUT_SORTING):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
     for name in sorted(files.names(f"{waiting}/until=*")):
         files.rename(f"{waiting}/{name}", f"{inbox}/{name}-{run}")
         yield name

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from coverledger.concurrency import bounded_tasks
 from coverledger.operators.enrichment import Enricher
 from coverledger.schemas import TABLES
 from coverledger.sources.store import Draft, Store
@@ -16,6 +17,9 @@ from coverledger.streaming.replay import deliver
 # Into how many periods of arrival a stored table is cut when it is replayed.
 DELIVERIES = 3
 
+# How many compressed bytes one task takes of a batch, or of the stored rows that a batch touches.
+TASK_BYTES = 8 << 20
+
 # Without a watermark, state grows with the data. It is kept on disk instead of the executors'
 # heap, and only its changes are saved with each batch.
 _STATE_SETTINGS = {
@@ -106,10 +110,11 @@ class StreamJob(ABC):
         """
         inbox = f"{self.store.root}/inbox"
         history = read_table(self.store.spark, data_dir, self.source)
-        if self.store.files.exists(inbox):
-            self.start(inbox).awaitTermination()
-        for _ in deliver(history, inbox, deliveries):
-            self.start(inbox).awaitTermination()
+        with bounded_tasks(history, task_bytes=TASK_BYTES):
+            if self.store.files.exists(inbox):
+                self.start(inbox).awaitTermination()
+            for _ in deliver(history, inbox, deliveries):
+                self.start(inbox).awaitTermination()
         if "last_batch" not in self.store.snapshot().state:
             # There is no history. An empty batch gives the tables their columns.
             with self.store.commit() as draft:
