@@ -14,20 +14,29 @@ from coverledger.functions import ColumnOrName, as_column
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _LEAVES_OPEN = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+# A field without a comma or a quote in its value.
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+# A field of a well-formed line and its comma. The group leaves out the enclosing quotes.
+_FIELD_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
 
 
 def split_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a line, or null if it breaks the quoting."""
     line = as_column(line)
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(written, _unquote)
+    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(_consists_of(line, _SIMPLE_FIELD), F.split(F.replace(line, F.lit('"')), ","))
+        .when(_consists_of(line, _FIELD), F.transform(texts, _undoubled))
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def _undoubled(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
 
 
 def opens_quote(line: ColumnOrName) -> Column:

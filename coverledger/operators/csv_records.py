@@ -11,7 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from coverledger.concurrency import spread
 from coverledger.functions.csv_text import (
@@ -115,12 +115,22 @@ def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataF
       that is refused for its ``header`` or has ``no_rows``. Only these keep their ``line_text``
     - ``in_refused_file``, ``header`` or ``blank``
     """
-    texts = {name: null_if_empty(field_named(name)) for name in layout.names}
-    values = {f.name: texts[f.name].try_cast(f.dataType) for f in layout}
-    values |= {name: parse(texts[name]) for name, parse in parsers.items() if name in values}
-    has_bad_value = reduce(or_, [texts[name].isNotNull() & values[name].isNull() for name in texts])
+    # A column is looked up once per file, and its text and value are worked out once per line.
+    # Repeating them in every test makes Spark's generated code too long for the JVM to compile.
+    places, texts, values, misread = {}, {}, {}, []
+    for number, field in enumerate(layout):
+        place, text, value = f"_place{number}", f"_text{number}", f"_value{number}"
+        places[place] = _place_of(field.name)
+        texts[text] = null_if_empty(F.get("fields", F.col(place)))
+        parse = parsers.get(field.name)
+        values[value] = parse(F.col(text)) if parse else F.col(text).try_cast(field.dataType)
+        if parse or field.dataType != StringType():
+            misread.append(F.isnotnull(text) & F.isnull(value))
+    has_bad_value = reduce(or_, misread, F.lit(False))
     has_columns = F.array_size(F.array_except(F.lit(layout.names), "header")).eqNullSafe(0)
     refusal = F.when(~has_columns, "header").when(~F.col("has_rows"), "no_rows")
+    # Once their size is known, a few headers are broadcast without shuffling the lines first.
+    file_headers = materialize(headers(lines).withColumns({"refusal": refusal, **places}))
 
     is_sound = F.col("well_formed") & F.is_valid_utf8("line_text")
     kind = (
@@ -133,8 +143,11 @@ def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataF
     fault = F.when(~is_sound, "malformed").when(has_bad_value, "bad_value")
     reason = F.when(outcome == "header", F.col("refusal")).when(outcome == "loaded", fault)
     is_rejected = F.col("reject_reason").isNotNull()
+    loaded = [F.when(outcome == "loaded", F.col(value)) for value in values]
     return (
-        _split(lines, headers(lines).withColumn("refusal", refusal))
+        _split(lines, file_headers)
+        .withColumns(texts)
+        .withColumns(values)
         .withColumn("outcome", kind)
         .withColumn("reject_reason", reason)
         .withColumn("outcome", F.when(is_rejected, "rejected").otherwise(outcome))
@@ -143,7 +156,7 @@ def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataF
             *lines.columns,
             "outcome",
             "reject_reason",
-            *[F.when(outcome == "loaded", value).alias(name) for name, value in values.items()],
+            *[value.alias(name) for name, value in zip(layout.names, loaded)],
         )
     )
 
@@ -167,7 +180,11 @@ def _is_header() -> Column:
 
 def field_named(name: str) -> Column:
     """A record's field under the first header name that is exactly ``name``; null if none is."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+    return F.get("fields", _place_of(name))
+
+
+def _place_of(name: str) -> Column:
+    return F.array_position("header", name).cast("int") - 1
 
 
 def cells(file_records: DataFrame) -> DataFrame:
