@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.numbers import or_zero
+from coverledger.operators.sieve import sift_repeats
 
 
 class GrainError(ValueError):
@@ -42,7 +43,9 @@ def failed_checks(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str])
 
 def require_one_row_per(rows: DataFrame, key: str) -> None:
     """Raise :class:`GrainError` if ``key`` is null or repeated anywhere."""
-    counts = rows.groupBy(key).count()
+    keys = rows.select(key)
+    _, suspects = sift_repeats(keys.where(F.col(key).isNotNull()), [key])
+    counts = suspects.union(keys.where(F.col(key).isNull())).groupBy(key).count()
     example = counts.where((F.col("count") > 1) | F.col(key).isNull()).first()
     if example:
         raise GrainError(f"{example['count']} rows have {key} = {example[key]}")

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.concurrency import together
+from coverledger.concurrency import bounded_tasks, together
 from coverledger.functions.dates import parse_date, period_label
 from coverledger.functions.identifiers import standard_ein, surrogate_key
 from coverledger.functions.numbers import or_zero, total_cost
 from coverledger.operators.enrichment import Enricher
+from coverledger.operators.sieve import sift_repeats
 from coverledger.operators.validation import require_one_row_per
 from coverledger.plans.domain import SOURCE_DATES, recorded_enricher, with_inferred_ein
 from coverledger.schemas import PLAN
@@ -91,7 +92,7 @@ def warehouse_build(
         for name in FACTS
     }
     lookup = read_table(spark, data_dir, "company_lookup")
-    with store.commit() as draft:
+    with bounded_tasks(*sources.values()), store.commit() as draft:
         accounts = together(
             spark, *[partial(_build, draft, name, raw, lookup) for name, raw in sources.items()]
         )
@@ -121,9 +122,7 @@ def stage(raw: DataFrame) -> DataFrame:
     record = raw.drop(*arrival).columns
     dates = [name for name in record if name.endswith("_date")]
     return (
-        raw.groupBy(*record)
-        .agg(F.max(F.struct(*arrival)).alias("last"), F.count("*").alias("copies"))
-        .select(*record, "last.*", "copies")
+        _last_of(raw, record, arrival, "copies")
         .withColumns({f"raw_{name}": F.col(name) for name in ("company_ein", *dates)})
         .withColumns({name: parse_date(name) for name in dates})
         .withColumn("company_ein", standard_ein("company_ein"))
@@ -134,13 +133,22 @@ def derive(staged: DataFrame, fact: Fact) -> DataFrame:
     """The fact's rows, each with its surrogate key and how many staged ``versions`` it had."""
     others = staged.drop(*fact.grain, *fact.version, "copies").columns
     values = [name for name in (*fact.version, *others) if not name.startswith("raw_")]
-    return (
-        staged.where(fact.usable())
-        .groupBy(*fact.grain)
-        .agg(F.max(F.struct(*fact.version, *others)).alias("last"), F.count("*").alias("versions"))
-        .select(*fact.grain, "last.*", "versions")
-        .select(surrogate_key(*fact.grain).alias(fact.key), *fact.grain, *values, "versions")
+    last = _last_of(staged.where(fact.usable()), fact.grain, [*fact.version, *others], "versions")
+    return last.select(surrogate_key(*fact.grain).alias(fact.key), *fact.grain, *values, "versions")
+
+
+def _last_of(rows: DataFrame, keys: list[str], order: list[str], count: str) -> DataFrame:
+    """The greatest row by ``order`` of each ``keys``, with the ``count`` of rows that had them.
+
+    Most rows are alone with their keys, and are passed on without being shuffled.
+    """
+    sole, contested = sift_repeats(rows, keys)
+    last = (
+        contested.groupBy(*keys)
+        .agg(F.max(F.struct(*order)).alias("last"), F.count("*").alias(count))
+        .select(*keys, "last.*", count)
     )
+    return last.unionByName(sole.select(*keys, *order, F.lit(1).alias(count)))
 
 
 def _build(draft: Draft, name: str, raw: DataFrame, lookup: DataFrame) -> tuple:
@@ -149,7 +157,8 @@ def _build(draft: Draft, name: str, raw: DataFrame, lookup: DataFrame) -> tuple:
     staged = draft.replace(f"stg_{name}", draft.audited(stage(raw)))
     derived = derive(_with_inferred_ein(staged, lookup) if name == "employees" else staged, fact)
     dated = derived.withColumn("period", period_label(SOURCE_DATES[name], fact.period))
-    facts = draft.replace(f"fct_{name}", dated, partition_by="period")
+    key = {fact.key: surrogate_key(*fact.grain)}
+    facts = draft.replace(f"fct_{name}", dated, partition_by="period", generated=key)
 
     require_one_row_per(facts, fact.key)
     rows_in = raw.count()
