@@ -32,18 +32,20 @@ LINE = ["file_name", "line_no"]
 Parsers = Mapping[str, Callable[[Column], Column]]
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, has_open_quote: bool = True) -> DataFrame:
     """Make one line, under the first one's number, of the lines that a quoted value spans.
 
     A final carriage return is dropped. A line whose quote is never properly closed stays alone, so
     it is later rejected alone and cannot swallow the lines after it.
+
+    A caller who knows that no line ends inside a quoted value saves a pass by saying so.
     """
     text = F.col("line_text")
     # Only a line that cannot lie wholly inside a quoted value can begin or end one.
     edges = lines.where(text.contains('"') & ~stays_quoted(text)).select(
         *LINE, opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
     )
-    if not edges.where("opens").isEmpty():
+    if has_open_quote and not edges.where("opens").isEmpty():
         placed = join_lookup(lines, materialize(_spanned_lines(materialize(edges))), LINE)
         parts = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
         others = lines.drop("line_no", "line_text").columns
@@ -67,8 +69,10 @@ def _spanned_lines(edges: DataFrame) -> DataFrame:
     """
     order = RowOrder(edges, "line_no", "file_name")
     neighbours = {"edge_no": Total(F.lit(1)), "before": Previous(F.struct("line_no", "opens"))}
-    edges = materialize(order.scan(edges, neighbours, per_group=True))
     could_close = (F.col("closes") & F.col("before.opens")).eqNullSafe(True)
+    # Where all fields are quoted nearly every line is an edge, but few are part of a chain.
+    in_chain = F.col("opens") | could_close
+    edges = materialize(order.scan(edges, neighbours, per_group=True).where(in_chain))
     chain_start = Nearest(F.when(~could_close, F.col("edge_no")))
     first_line = F.col("before.line_no")
     return (

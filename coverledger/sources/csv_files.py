@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from coverledger.functions.csv_text import opens_quote
 from coverledger.sources.filesystem import FileSystem, unique_name
 from coverledger.sources.scratch import materialize
 
@@ -80,11 +81,12 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scan: DataFrame, path: str) -> DataFrame:
+def number_lines(scan: DataFrame, path: str) -> tuple[DataFrame, bool]:
     """``file_name`` (within ``path``), ``line_no`` (from 1), ``line_text`` and ``received_at``.
 
     A task reads a split of a file in order, so a line's number is its place in its split plus the
-    sizes of the splits before.
+    sizes of the splits before. The pass that measures the splits also finds out whether any line
+    ends inside a quoted value, which is returned with the lines.
     """
     split = ["source_file", "split_start"]
     lines = materialize(scan.withColumn("serial", F.monotonically_increasing_id()))
@@ -94,13 +96,16 @@ def number_lines(scan: DataFrame, path: str) -> DataFrame:
     root = FileSystem(scan.sparkSession, path).absolute(path).rstrip("/")
     relative = F.substr(F.regexp_replace(decoded, "^file:///", "file:/"), F.lit(len(root) + 2))
     file_name = F.when(relative != "", relative).otherwise(posixpath.basename(root))
+    shift = (through - F.col("last")).alias("shift")
+    has_open_quote = F.bool_or(opens_quote("line_text")).alias("has_open_quote")
     splits = materialize(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .select(*split, file_name.alias("file_name"), (through - F.col("last")).alias("shift"))
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"), has_open_quote)
+        .select(*split, file_name.alias("file_name"), shift, "has_open_quote")
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(splits, split).select("file_name", line_no, "line_text", "received_at")
+    numbered = lines.join(splits, split).select("file_name", line_no, "line_text", "received_at")
+    return numbered, not splits.where("has_open_quote").isEmpty()
 
 
 def _require_replaceable(files: FileSystem, path: str) -> None:

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Delivery:
     """The lines that were sent for the input table ``name``, checked against its columns.
 
     See :func:`~coverledger.operators.csv_records.check_lines` for the rules. ``checked`` has every
-    line with its outcome, and ``counts`` says how many had each.
+    line with its outcome.
     """
 
     def __init__(self, name: str, lines: DataFrame, parsers: Parsers = PLAIN_NUMBERS):
@@ -56,7 +57,11 @@ class Delivery:
         if "received_at" not in lines.columns:
             lines = lines.withColumn("received_at", F.localtimestamp())
         self.checked = materialize(check_lines(lines, sent, parsers))
-        self.counts = Counter(dict(self.checked.groupBy("outcome").count().collect()))
+
+    @cached_property
+    def counts(self) -> Counter:
+        """How many lines had each outcome."""
+        return Counter(dict(self.checked.groupBy("outcome").count().collect()))
 
     @property
     def is_refused(self) -> bool:
@@ -84,16 +89,18 @@ class Delivery:
 
     def quarantine(self, draft: Draft) -> bool:
         """Add the rejected lines to ``source_quarantine``, and say whether any was new there."""
-        if not self.counts["rejected"]:
-            return False
+        # Parquet's statistics let this filter skip the pages that have no rejected line.
         rejected = self.checked.where(F.col("outcome") == "rejected").select(
             F.lit(self.name).alias("table_name"), *LINE, "line_text", "reject_reason"
         )
+        count, first = rejected.agg(F.count("*"), F.min(F.struct(*LINE, "reject_reason"))).first()
+        if not count:
+            return False
         log.warning(
             "%s: %d lines rejected, first %s line %d (%s); see %s in %s",
             self.name,
-            self.counts["rejected"],
-            *rejected.select(*LINE, "reject_reason").orderBy(*LINE).first(),
+            count,
+            *first,
             QUARANTINE,
             draft.store.root,
         )
@@ -113,7 +120,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Every file is split over many tasks, also one whose quoted values span lines.
     """
-    return join_quoted_lines(number_lines(scan_lines(spark.read, path), path))
+    numbered, has_open_quote = number_lines(scan_lines(spark.read, path), path)
+    return join_quoted_lines(numbered, has_open_quote)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,8 @@ class CsvLanding(StreamJob):
         return scan_lines(reader, inbox)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        lines = join_quoted_lines(number_lines(batch, self._inbox))
+        numbered, has_open_quote = number_lines(batch, self._inbox)
+        lines = join_quoted_lines(numbered, has_open_quote)
         delivery = Delivery(self.source, lines, {"amount": parse_amount})
         delivery.quarantine(draft)
         landed = draft.append(self.source, draft.audited(delivery.rows()))
