@@ -59,6 +59,12 @@ def is_blank_line(line: ColumnOrName) -> Column:
     return as_column(line).rlike(r'\A(?:"")?+(?:,(?:"")?+)*+\z')
 
 
+def without_final_return(line: ColumnOrName) -> Column:
+    """The line less one carriage return at its end."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def without_bom(line: ColumnOrName) -> Column:
     """The line less a leading byte order mark."""
     return F.regexp_replace(line, r"\A\uFEFF", "")

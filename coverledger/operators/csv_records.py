@@ -21,6 +21,7 @@ from coverledger.functions.csv_text import (
     split_fields,
     stays_quoted,
     without_bom,
+    without_final_return,
 )
 from coverledger.functions.text import null_if_empty, safe_name
 from coverledger.operators.joins import join_lookup
@@ -32,20 +33,22 @@ LINE = ["file_name", "line_no"]
 Parsers = Mapping[str, Callable[[Column], Column]]
 
 
-def join_quoted_lines(lines: DataFrame, has_open_quote: bool = True) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, has_open_quote: bool | None = None) -> DataFrame:
     """Make one line, under the first one's number, of the lines that a quoted value spans.
 
     A final carriage return is dropped. A line whose quote is never properly closed stays alone, so
     it is later rejected alone and cannot swallow the lines after it.
 
-    A caller who knows that no line ends inside a quoted value saves a pass by saying so.
+    A caller who knows whether any line ends inside a quoted value saves a pass by saying so.
     """
     text = F.col("line_text")
     # Only a line that cannot lie wholly inside a quoted value can begin or end one.
     edges = lines.where(text.contains('"') & ~stays_quoted(text)).select(
         *LINE, opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
     )
-    if has_open_quote and not edges.where("opens").isEmpty():
+    if has_open_quote is None:
+        has_open_quote = not edges.where("opens").isEmpty()
+    if has_open_quote:
         placed = join_lookup(lines, materialize(_spanned_lines(materialize(edges))), LINE)
         parts = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
         others = lines.drop("line_no", "line_text").columns
@@ -57,8 +60,7 @@ def join_quoted_lines(lines: DataFrame, has_open_quote: bool = True) -> DataFram
         )
         single = placed.where(F.isnull("first_line")).drop("first_line")
         lines = materialize(single.unionByName(joined))
-    shortened = F.left(text, F.length(text) - 1)
-    return lines.withColumn("line_text", F.when(text.endswith("\r"), shortened).otherwise(text))
+    return lines.withColumn("line_text", without_final_return(text))
 
 
 def _spanned_lines(edges: DataFrame) -> DataFrame:
@@ -108,7 +110,9 @@ def records(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFram
     return split.where(~_is_header() & ~is_blank_line("line_text"))
 
 
-def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataFrame:
+def check_lines(
+    lines: DataFrame, layout: StructType, parsers: Parsers, outline: DataFrame | None = None
+) -> DataFrame:
     """Account for every line: add its ``outcome``, a ``reject_reason`` and the layout's columns.
 
     Columns are found by name, and others are ignored. A field is read by its entry in ``parsers``,
@@ -118,6 +122,9 @@ def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataF
     - ``rejected``: a line that is ``malformed`` or has a ``bad_value``, or the first line of a file
       that is refused for its ``header`` or has ``no_rows``. Only these keep their ``line_text``
     - ``in_refused_file``, ``header`` or ``blank``
+
+    An ``outline`` saves the pass that finds the headers. It is any part of ``lines`` that has each
+    file's first line and its last that is not blank.
     """
     # A column is looked up once per file, and its text and value are worked out once per line.
     # Repeating them in every test makes Spark's generated code too long for the JVM to compile.
@@ -133,8 +140,9 @@ def check_lines(lines: DataFrame, layout: StructType, parsers: Parsers) -> DataF
     has_bad_value = reduce(or_, misread, F.lit(False))
     has_columns = F.array_size(F.array_except(F.lit(layout.names), "header")).eqNullSafe(0)
     refusal = F.when(~has_columns, "header").when(~F.col("has_rows"), "no_rows")
+    found = headers(lines if outline is None else outline)
     # Once their size is known, a few headers are broadcast without shuffling the lines first.
-    file_headers = materialize(headers(lines).withColumns({"refusal": refusal, **places}))
+    file_headers = materialize(found.withColumns({"refusal": refusal, **places}))
 
     is_sound = F.col("well_formed") & F.is_valid_utf8("line_text")
     kind = (

@@ -3,12 +3,12 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from coverledger.functions.csv_text import opens_quote
+from coverledger.functions.csv_text import is_blank_line, opens_quote, without_final_return
 from coverledger.sources.filesystem import FileSystem, unique_name
 from coverledger.sources.scratch import materialize
 
@@ -81,12 +81,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scan: DataFrame, path: str) -> tuple[DataFrame, bool]:
+def number_lines(scan: DataFrame, path: str, *, with_outline: bool = False) -> tuple:
     """``file_name`` (within ``path``), ``line_no`` (from 1), ``line_text`` and ``received_at``.
 
     A task reads a split of a file in order, so a line's number is its place in its split plus the
     sizes of the splits before. The pass that measures the splits also finds out whether any line
     ends inside a quoted value, which is returned with the lines.
+
+    ``with_outline`` adds a third result from that pass: each split's first line and its last that
+    is not blank. These show every file's header and whether rows follow it. The outline is None if
+    a header ends inside a quoted value, as its first line may then not be all of it.
     """
     split = ["source_file", "split_start"]
     lines = materialize(scan.withColumn("serial", F.monotonically_increasing_id()))
@@ -97,15 +101,36 @@ def number_lines(scan: DataFrame, path: str) -> tuple[DataFrame, bool]:
     relative = F.substr(F.regexp_replace(decoded, "^file:///", "file:/"), F.lit(len(root) + 2))
     file_name = F.when(relative != "", relative).otherwise(posixpath.basename(root))
     shift = (through - F.col("last")).alias("shift")
-    has_open_quote = F.bool_or(opens_quote("line_text")).alias("has_open_quote")
+    # With a set among its aggregates, Spark picks out lines without first sorting all of them.
+    has_open_quote = F.array_max(F.collect_set(opens_quote("line_text"))).alias("has_open_quote")
+    ends = _end_lines() if with_outline else []
     splits = materialize(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"), has_open_quote)
-        .select(*split, file_name.alias("file_name"), shift, "has_open_quote")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"), has_open_quote, *ends)
+        .select("*", file_name.alias("file_name"), shift)
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     numbered = lines.join(splits, split).select("file_name", line_no, "line_text", "received_at")
-    return numbered, not splits.where("has_open_quote").isEmpty()
+    quoted = splits.where("has_open_quote")
+    if not with_outline:
+        return numbered, not quoted.isEmpty()
+
+    is_header = F.col("first_line.serial") + F.col("shift") == 1
+    is_header_open = (is_header & opens_quote("first_line.line_text")).alias("is_header_open")
+    found = quoted.select(is_header_open).orderBy(F.desc("is_header_open")).first()
+    outline = (
+        splits.select("file_name", "shift", F.inline(F.array("first_line", "last_filled")))
+        .dropna(subset="serial")
+        .select("file_name", line_no, without_final_return("line_text").alias("line_text"))
+    )
+    return numbered, found is not None, None if found and found.is_header_open else outline
+
+
+def _end_lines() -> list[Column]:
+    """Aggregates: the ``first_line``, and the ``last_filled`` one unless all are blank."""
+    line = F.struct("serial", "line_text")
+    is_filled = ~is_blank_line(without_final_return("line_text"))
+    return [F.min(line).alias("first_line"), F.max(F.when(is_filled, line)).alias("last_filled")]
 
 
 def _require_replaceable(files: FileSystem, path: str) -> None:

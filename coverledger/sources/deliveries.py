@@ -47,16 +47,22 @@ class RefusedSource(ValueError):
 class Delivery:
     """The lines that were sent for the input table ``name``, checked against its columns.
 
-    See :func:`~coverledger.operators.csv_records.check_lines` for the rules. ``checked`` has every
-    line with its outcome.
+    See :func:`~coverledger.operators.csv_records.check_lines` for the rules and for ``outline``.
+    ``checked`` has every line with its outcome.
     """
 
-    def __init__(self, name: str, lines: DataFrame, parsers: Parsers = PLAIN_NUMBERS):
+    def __init__(
+        self,
+        name: str,
+        lines: DataFrame,
+        parsers: Parsers = PLAIN_NUMBERS,
+        outline: DataFrame | None = None,
+    ):
         self.name = name
         sent = StructType([f for f in TABLES[name] if f.name not in ("file_pos", "received_at")])
         if "received_at" not in lines.columns:
             lines = lines.withColumn("received_at", F.localtimestamp())
-        self.checked = materialize(check_lines(lines, sent, parsers))
+        self.checked = materialize(check_lines(lines, sent, parsers, outline))
 
     @cached_property
     def counts(self) -> Counter:

@@ -38,9 +38,9 @@ class CsvLanding(StreamJob):
         return scan_lines(reader, inbox)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        numbered, has_open_quote = number_lines(batch, self._inbox)
+        numbered, has_open_quote, outline = number_lines(batch, self._inbox, with_outline=True)
         lines = join_quoted_lines(numbered, has_open_quote)
-        delivery = Delivery(self.source, lines, {"amount": parse_amount})
+        delivery = Delivery(self.source, lines, {"amount": parse_amount}, outline)
         delivery.quarantine(draft)
         landed = draft.append(self.source, draft.audited(delivery.rows()))
 

@@ -1,6 +1,9 @@
 """Landing CSV files takes few passes over their lines. All files are made up, some damaged."""
 
+import pytest
+
 from coverledger.schemas import CLAIM
+from coverledger.session import session_settings
 from coverledger.streaming.landing import CsvLanding
 from tests.support import records_read, rows_of
 
@@ -43,3 +46,30 @@ def test_odd_lines_land_or_are_quarantined(store, tmp_path, caplog):
     rejected = store.read("source_quarantine").select("file_name", "line_no", "reject_reason")
     assert rows_of(rejected) == [("a", 7, "malformed"), ("a", 9, "malformed"), ("b", 1, "no_rows")]
     assert "3 lines rejected, first a line 7 (malformed)" in caplog.text
+
+
+def test_no_pass_only_looks_for_headers(store, tmp_path):
+    assert land(store, tmp_path / "inbox", a=[HEADER, *QUOTED]) < 4.5 * LINES
+
+
+@pytest.mark.parametrize("extra_name", ["note", '"two\nlines"'])
+def test_odd_files_are_judged_whole_though_read_in_splits(store, tmp_path, extra_name):
+    header, blanks = f"{extra_name},{HEADER}", [',"",,,,\r', ""] * 20
+    files = {
+        "blank_first": ["", header, ",1,,,,lost"],
+        "blanks_only": [f"{header}\r", *blanks],
+        "header_only": [header],
+        "late_row": [f"{header}\r", *blanks, ",2,,,,late\r", *blanks],
+        "marked": [f"\ufeff{HEADER}", ',,,,"no', "", 'id"'],
+    }
+    with session_settings(store.spark, {"spark.sql.files.maxPartitionBytes": "128"}):
+        land(store, tmp_path / "inbox", **files)
+
+    landed = store.read("claims_raw").select("claim_id", "claim_type")
+    assert rows_of(landed) == [(None, "no\n\nid"), (2, "late")]
+    rejected = store.read("source_quarantine").select("file_name", "line_no", "reject_reason")
+    assert rows_of(rejected) == [
+        ("blank_first", 1, "header"),
+        ("blanks_only", 1, "no_rows"),
+        ("header_only", 1, "no_rows"),
+    ]
