warehouse_build: stop rereading staged and fact rows

Symptom: Staging and deriving each took three passes to set repeated rows aside, and the key test and row accounts read the new tables again.
Evidence: At sf0.1, 469,749 raw rows led to 6,621,412 rows read in 102 stages, 55 of them scans, with 39.0 MB shuffled and 33.9 s of task CPU.
Fix: Rows that share a fact's key are set aside once, for both layers. The row accounts reuse that split and the company aggregate, and the key test skips its second pass when no hash repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2121 -> 1780 s, shuffle 4.37 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 4.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 8323 -> 6961 s, shuffle 31.13 -> 30.03 GB, spill 0.00 -> 0.00 GB, read 49.30 -> 29.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 226 -> 247 MB; with hot keys, at 1 GB of input CPU 1783 -> 1662 s, shuffle 4.25 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 4.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -50,7 +50,9 @@ def _sift(rows: DataFrame, keys: Sequence[str], digests: DataFrame) -> tuple[Dat
     page, word, bit = _place(F.xxhash64(*keys))
     placed = rows.join(F.broadcast(bitmap), page == F.col("_page"), "left")
     is_marked = F.getbit(F.get("_words", word), bit).eqNullSafe(1)
-    clear, marked = placed.where(~is_marked), placed.where(is_marked)
+    # Asking for a page makes this an inner join, which reads no rows if the bitmap is empty.
+    marked = placed.where(F.isnotnull("_page") & is_marked)
+    clear = placed.where(~is_marked)
     return clear.drop(*bitmap.columns), marked.drop(*bitmap.columns)
 
 

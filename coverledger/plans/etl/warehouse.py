@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.concurrency import bounded_tasks, together
-from coverledger.functions.dates import parse_date, period_label
+from coverledger.functions.dates import parse_date, period_label, timestamp_literal
 from coverledger.functions.identifiers import standard_ein, surrogate_key
 from coverledger.functions.numbers import or_zero, total_cost
 from coverledger.operators.enrichment import Enricher
@@ -93,10 +93,13 @@ def warehouse_build(
     }
     lookup = read_table(spark, data_dir, "company_lookup")
     with bounded_tasks(*sources.values()), store.commit() as draft:
-        accounts = together(
+        intakes = together(
             spark, *[partial(_build, draft, name, raw, lookup) for name, raw in sources.items()]
         )
-        companies = (enricher or recorded_enricher(spark, data_dir)).enrich(_companies(draft))
+        by_company = _companies(draft)
+        accounts = _accounts(intakes, by_company)
+        known = by_company.dropna(subset="company_ein").drop(*map(_superseded, FACTS))
+        companies = (enricher or recorded_enricher(spark, data_dir)).enrich(known)
         draft.replace(COMPANY_SUMMARY, draft.audited(companies))
         draft.replace("row_accounts", draft.audited(literal_table(spark, accounts, _ACCOUNTS)))
 
@@ -113,60 +116,81 @@ def warehouse_build(
     return stack(totals, "model_name")
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, fact: Fact) -> tuple[DataFrame, DataFrame]:
     """Each distinct record once, with its ``copies`` and where the last of them came from.
 
     Dates are parsed and EINs standardized. What the sender wrote stays in the ``raw_`` columns.
+
+    Returns the records that are certainly alone in the fact's grain, and all others. Copies share
+    their grain too, so only the others need grouping, both here and in :func:`derive`.
     """
     arrival = [name for name in ("file_pos", "received_at", "source_file") if name in raw.columns]
     record = raw.drop(*arrival).columns
-    dates = [name for name in record if name.endswith("_date")]
+    dates = {name: parse_date(name) for name in record if name.endswith("_date")}
+    standard = {"company_ein": standard_ein("company_ein"), **dates}
+    as_sent = {f"raw_{name}": F.col(name) for name in standard}
+    grain = {f"_{name}": standard.get(name, F.col(name)) for name in fact.grain}
+
+    sole, contested = sift_repeats(raw.withColumns(grain), list(grain))
+    sole, contested = _last_of(sole, contested, record, arrival, "copies")
     return (
-        _last_of(raw, record, arrival, "copies")
-        .withColumns({f"raw_{name}": F.col(name) for name in ("company_ein", *dates)})
-        .withColumns({name: parse_date(name) for name in dates})
-        .withColumn("company_ein", standard_ein("company_ein"))
+        sole.withColumns(as_sent).withColumns(standard),
+        contested.withColumns(as_sent).withColumns(standard),
     )
 
 
-def derive(staged: DataFrame, fact: Fact) -> DataFrame:
+def derive(sole: DataFrame, contested: DataFrame, fact: Fact) -> DataFrame:
     """The fact's rows, each with its surrogate key and how many staged ``versions`` it had."""
-    others = staged.drop(*fact.grain, *fact.version, "copies").columns
-    values = [name for name in (*fact.version, *others) if not name.startswith("raw_")]
-    last = _last_of(staged.where(fact.usable()), fact.grain, [*fact.version, *others], "versions")
+    order = [*fact.version, *sole.drop(*fact.grain, *fact.version, "copies").columns]
+    values = [name for name in order if not name.startswith("raw_")]
+    usable = sole.where(fact.usable()), contested.where(fact.usable())
+    sole, winners = _last_of(*usable, fact.grain, order, "versions")
+    last = winners.unionByName(sole)
     return last.select(surrogate_key(*fact.grain).alias(fact.key), *fact.grain, *values, "versions")
 
 
-def _last_of(rows: DataFrame, keys: list[str], order: list[str], count: str) -> DataFrame:
+def _last_of(
+    sole: DataFrame, contested: DataFrame, keys: list[str], order: list[str], count: str
+) -> tuple[DataFrame, DataFrame]:
     """The greatest row by ``order`` of each ``keys``, with the ``count`` of rows that had them.
 
-    Most rows are alone with their keys, and are passed on without being shuffled.
+    The ``sole`` rows are alone with their keys. They are passed on apart, without being shuffled.
     """
-    sole, contested = sift_repeats(rows, keys)
     last = (
         contested.groupBy(*keys)
         .agg(F.max(F.struct(*order)).alias("last"), F.count("*").alias(count))
         .select(*keys, "last.*", count)
     )
-    return last.unionByName(sole.select(*keys, *order, F.lit(1).alias(count)))
+    return sole.select(*keys, *order, F.lit(1).cast("bigint").alias(count)), last
 
 
 def _build(draft: Draft, name: str, raw: DataFrame, lookup: DataFrame) -> tuple:
-    """Write and test a source's two models, and return where its rows went."""
+    """Write a source's two models and test the key. Count its rows, copies and rejected rows."""
     fact = FACTS[name]
-    staged = draft.replace(f"stg_{name}", draft.audited(stage(raw)))
-    derived = derive(_with_inferred_ein(staged, lookup) if name == "employees" else staged, fact)
+    sole, contested = _write_staged(draft, f"stg_{name}", *stage(raw, fact))
+    staged = sole, contested
+    if name == "employees":
+        staged = [_with_inferred_ein(part, lookup) for part in staged]
+    derived = derive(*staged, fact)
     dated = derived.withColumn("period", period_label(SOURCE_DATES[name], fact.period))
     key = {fact.key: surrogate_key(*fact.grain)}
     facts = draft.replace(f"fct_{name}", dated, partition_by="period", generated=key)
 
     require_one_row_per(facts, fact.key)
-    rows_in = raw.count()
-    set_aside = staged.agg(or_zero(F.sum(F.col("copies") - 1)), F.count_if(~fact.usable())).first()
-    merged = facts.agg(or_zero(F.sum(F.col("versions") - 1)), F.count("*")).first()
-    if rows_in != (accounted := sum(set_aside) + sum(merged)):
-        raise UnaccountedRows(f"{name}: {rows_in} rows went in, and {accounted} are accounted for")
-    return name, rows_in, *set_aside, *merged
+    doubtful = contested.unionByName(sole.where(~fact.usable()))
+    set_aside = doubtful.agg(or_zero(F.sum(F.col("copies") - 1)), F.count_if(~fact.usable()))
+    return name, raw.count(), *set_aside.first()
+
+
+def _write_staged(
+    draft: Draft, model: str, sole: DataFrame, contested: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Make both parts one table with one load time, and return each as stored."""
+    now = timestamp_literal(sole.sparkSession.sql("VALUES (string(localtimestamp()))").first()[0])
+    return (
+        draft.replace(model, draft.audited(sole).withColumn("loaded_at", now)),
+        draft.append(model, draft.audited(contested).withColumn("loaded_at", now)),
+    )
 
 
 def _with_inferred_ein(employees: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -176,11 +200,38 @@ def _with_inferred_ein(employees: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _companies(draft: Draft) -> DataFrame:
-    """Stacking the facts before one aggregate cannot multiply rows, as joining them would."""
+    """Per EIN, null included: each fact's rows, the versions they superseded, and the cost.
+
+    Stacking the facts before one aggregate cannot multiply rows, as joining them would.
+    """
     facts = stack({name: draft.read(f"fct_{name}") for name in FACTS}, "source_name")
-    counts = [
-        F.count_if(F.col("source_name") == name).alias(f"{name.removesuffix('s')}_count")
-        for name in FACTS
-    ]
-    by_company = facts.dropna(subset="company_ein").groupBy("company_ein")
+    counts = []
+    for name in FACTS:
+        is_own = F.col("source_name") == name
+        counts.append(F.count_if(is_own).alias(_count(name)))
+        counts.append(F.sum(F.when(is_own, F.col("versions") - 1)).alias(_superseded(name)))
+    by_company = facts.groupBy("company_ein")
     return materialize(by_company.agg(*counts, total_cost("amount").alias("total_cost")))
+
+
+def _accounts(intakes: list[tuple], by_company: DataFrame) -> list[tuple]:
+    """Where each source's rows went. Raises :class:`UnaccountedRows` unless they add up."""
+    columns = [*map(_superseded, FACTS), *map(_count, FACTS)]
+    totals = by_company.agg(*[or_zero(F.sum(column)).alias(column) for column in columns]).first()
+    accounts = []
+    for name, rows_in, *set_aside in intakes:
+        fates = [*set_aside, totals[_superseded(name)], totals[_count(name)]]
+        if rows_in != sum(fates):
+            raise UnaccountedRows(
+                f"{name}: {rows_in} rows went in, and {sum(fates)} are accounted for"
+            )
+        accounts.append((name, rows_in, *fates))
+    return accounts
+
+
+def _count(name: str) -> str:
+    return f"{name.removesuffix('s')}_count"
+
+
+def _superseded(name: str) -> str:
+    return f"superseded_{name}"

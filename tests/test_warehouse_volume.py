@@ -1,7 +1,7 @@
-"""Building the warehouse moves few bytes."""
+"""Building the warehouse moves few bytes and reads its rows few times."""
 
 from coverledger.plans.etl.warehouse import warehouse_build
-from tests.support import bytes_shuffled, many_claims, rows_of, write_tables
+from tests.support import RECEIVED, bytes_shuffled, many_claims, records_read, rows_of, write_tables
 
 CLAIMS = 50_000
 KEY_BYTES = 32
@@ -19,3 +19,38 @@ def test_neither_placing_nor_testing_facts_shuffles_their_keys(spark, store, tmp
     assert moved < 2 * KEY_BYTES * CLAIMS
     accounts = store.read("row_accounts").select("source_name", "copies", "superseded", "rows_out")
     assert rows_of(accounts)[0] == ("claims", 3, 2, CLAIMS)
+
+
+def test_repeats_are_sought_once_for_both_layers(spark, store, tmp_path):
+    others = ("employees_raw", "plans_raw", "company_lookup", "enrichment_replies")
+    data_dir = write_tables(tmp_path / "data", **dict.fromkeys(others, []))
+    claims = many_claims(spark, CLAIMS).union(many_claims(spark, 3))
+    claims.write.parquet(f"{data_dir}/claims_raw.parquet")
+
+    read = records_read(spark, lambda: warehouse_build(spark, data_dir, output_dir=store.root))
+    assert read < 7.5 * CLAIMS
+
+
+def test_null_keys_copies_and_other_spellings_are_accounted_for(spark, store, tmp_path):
+    plan = ("01-0000001", "Dental", None, "2022-01-01", "2022-12-31", RECEIVED)
+    respelled = ("01 0000001", "Dental", None, "2022-01-01 08:00:00", "2022-12-31", RECEIVED)
+    # The addresses are made up for the test.
+    people = [{"person_id": number, "email": "a@b.example"} for number in (1, 2, 2, None)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        claims_raw=[{}, {}, {"claim_id": 1}, {"claim_id": 1, "claim_type": ""}, {"claim_id": 2}],
+        plans_raw=[plan, plan, respelled, {}],
+        employees_raw=[{"person_id": 2, "company_ein": "02-0000002"}, *people],
+        company_lookup=[("b.example", "010000001")],
+        enrichment_replies=[],
+    )
+    warehouse_build(spark, data_dir, output_dir=store.root)
+
+    assert rows_of(store.read("row_accounts").drop("batch_id", "loaded_at")) == [
+        ("claims", 5, 1, 1, 1, 2),
+        ("employees", 5, 1, 1, 1, 2),
+        ("plans", 4, 1, 1, 1, 1),
+    ]
+    summary = store.read("company_summary").drop("batch_id", "loaded_at")
+    assert rows_of(summary) == [("01-0000001", 2, 1, 0, 0, None, None, None)]
+    assert store.read("stg_claims").select("batch_id", "loaded_at").dropna().distinct().count() == 1
