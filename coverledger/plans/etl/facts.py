@@ -135,7 +135,8 @@ def load_claim_facts(store: Store, claims: DataFrame) -> None:
 
 def _load_claim_facts(draft: Draft, claims: DataFrame) -> None:
     if mark := draft.state.get("claims_received_through"):
-        claims = claims.where(F.col("received_at") >= timestamp_literal(mark))
+        # A scan cannot skip rows by a time without a zone, so each pass would read all history.
+        claims = materialize(claims.where(F.col("received_at") >= timestamp_literal(mark)))
     latest = claims.agg(F.max("received_at").cast("string")).first()[0] or mark
     is_changed = append_unseen(draft, "fact_claims_quarantine", claims.where(F.isnull("claim_id")))
 
@@ -145,7 +146,8 @@ def _load_claim_facts(draft: Draft, claims: DataFrame) -> None:
     if mark:
         # Only a claim that was stored at the mark can be as recent as an incoming one.
         rivals = draft.read(CLAIM_FACTS).where(F.col("received_at") >= timestamp_literal(mark))
-        rivals = rivals.select("claim_id", "raw_version").toDF("rival_id", "rival")
+        # Once their size is known, a few rivals are broadcast without shuffling the claims first.
+        rivals = materialize(rivals.select("claim_id", "raw_version").toDF("rival_id", "rival"))
         is_beaten = (F.col("claim_id") == rivals.rival_id) & (F.col("raw_version") <= rivals.rival)
         unbeaten = incoming.join(rivals, is_beaten, "left_anti").drop(*CLAIM_VERSION)
         incoming = materialize(unbeaten).withColumns(_standard_values())

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from coverledger.operators.sieve import sift_matches, sift_repeats
 from coverledger.plans.etl.facts import load_claim_facts
 from coverledger.session import session_settings
-from tests.support import bytes_shuffled, frame, many_claims, rows_of, table
+from tests.support import bytes_shuffled, frame, many_claims, records_read, rows_of, table
 
 CLAIMS = 50_000
 KEY_BYTES = 32
@@ -33,3 +35,39 @@ def test_sifting_keeps_every_row_and_misses_no_key(spark):
     spared, at_risk = sift_matches(ids, ids.where("id % 2 = 0"), ["id"])
     assert spared.where("id % 2 = 0").isEmpty()
     assert CLAIMS - spared.count() == at_risk.count() < 0.51 * CLAIMS
+
+
+def test_a_later_load_reads_the_raw_history_once(spark, store, tmp_path):
+    def land(claims):
+        claims.write.parquet(str(tmp_path / "raw"), mode="append")
+        landed = spark.read.parquet(str(tmp_path / "raw"))
+        return records_read(spark, lambda: load_claim_facts(store, landed))
+
+    def claim(claim_id, year):
+        row = (claim_id, None, "2022-01-05", 2, None, datetime(year, 1, 1))
+        return table(spark, "claims_raw", [row])
+
+    land(many_claims(spark, CLAIMS).union(claim(-1, 2025)))
+    # The other three passes look up the stored versions and keys, and rewrite the month.
+    assert land(claim(-2, 2026)) < 4.5 * CLAIMS
+    assert store.read("fact_claims").count() == CLAIMS + 2
+
+
+def test_later_loads_keep_null_ids_copies_and_empty_rows_apart(spark, store):
+    def load(*claims):
+        rows = [(key, None, day, None, None, datetime(year, 1, 1)) for key, day, year in claims]
+        load_claim_facts(store, table(spark, "claims_raw", rows))
+        facts = store.read("fact_claims")
+        return rows_of(facts.select("claim_id", "service_month", F.year("received_at")))
+
+    first = [(1, "2022-01-05", 2023), (2, "2022-01-06", 2023), (3, None, 2023), (None, None, 2023)]
+    later = [(1, "", 2024), (4, "2022-02-05", 2024), (None, None, 2024)] * 2
+    loaded = load(*first)
+    assert load() == loaded
+    assert load(*first, *later) == [
+        (1, "undated", 2024),
+        (2, "2022-01", 2023),
+        (3, "undated", 2023),
+        (4, "2022-02", 2024),
+    ]
+    assert store.read("fact_claims_quarantine").count() == 3
